@@ -44,20 +44,17 @@ def _status_in(statuses: Sequence[str]) -> Column:
     return F.col("value_status").isin(*statuses)
 
 
-def lifecycle_and_waiting(events: DataFrame, rules: ResolutionRules = DEFAULT_RULES) -> DataFrame:
-    """One aggregation per ticket giving creation, resolution and waiting span.
-
-    Columns: ticket_id, first_new_at, last_resolved_at (both NULL when the
-    ticket has no such event), waiting_rows (waiting-status rows, timed or
-    not), waiting_micros (latest minus earliest timed waiting row, NULL
-    below two timed rows).  The sum of consecutive gaps between waiting
-    rows telescopes to that span, so no window is needed.  Every aggregate
-    is a min, max or count: map-side partial aggregation keeps even a ticket
-    with millions of rows to one partial row per task.
+def lifecycle_partials(events: DataFrame, rules: ResolutionRules = DEFAULT_RULES) -> DataFrame:
+    """Per-ticket aggregates that merge across loads by min, max and sum.
+
+    Columns: ticket_id, first_new_at, last_resolved_at, waiting_rows (waiting
+    status rows, timed or not), waiting_timed, waiting_first, waiting_last.
+    Every aggregate is a min, max or count, so map-side partial aggregation
+    keeps even a ticket with millions of rows to one partial row per task.
     """
     t = F.col("created_at")
     waiting = _status_in(rules.waiting_statuses)
-    per_ticket = events.groupBy("ticket_id").agg(
+    return events.groupBy("ticket_id").agg(
         F.min(F.when(F.col("value_status") == F.lit(rules.new_status), t)).alias("first_new_at"),
         F.max(F.when(_status_in(rules.resolved_statuses), t)).alias("last_resolved_at"),
         F.count_if(waiting).alias("waiting_rows"),
@@ -65,7 +62,28 @@ def lifecycle_and_waiting(events: DataFrame, rules: ResolutionRules = DEFAULT_RU
         F.min(F.when(waiting, t)).alias("waiting_first"),
         F.max(F.when(waiting, t)).alias("waiting_last"),
     )
-    return per_ticket.select(
+
+
+def merge_lifecycle_partials(partials: DataFrame) -> DataFrame:
+    """Combine lifecycle partials of several loads into one row per ticket."""
+    return partials.groupBy("ticket_id").agg(
+        F.min("first_new_at").alias("first_new_at"),
+        F.max("last_resolved_at").alias("last_resolved_at"),
+        F.sum("waiting_rows").cast("bigint").alias("waiting_rows"),
+        F.sum("waiting_timed").cast("bigint").alias("waiting_timed"),
+        F.min("waiting_first").alias("waiting_first"),
+        F.max("waiting_last").alias("waiting_last"),
+    )
+
+
+def finish_lifecycle(partials: DataFrame) -> DataFrame:
+    """Lifecycle partials to first_new_at, last_resolved_at, waiting_rows and waiting_micros.
+
+    The sum of consecutive gaps between waiting rows telescopes to the span
+    from the first to the last timed one, so no window is needed; below two
+    timed rows it is NULL.
+    """
+    return partials.select(
         "ticket_id",
         "first_new_at",
         "last_resolved_at",
@@ -76,6 +94,11 @@ def lifecycle_and_waiting(events: DataFrame, rules: ResolutionRules = DEFAULT_RU
     )
 
 
+def lifecycle_and_waiting(events: DataFrame, rules: ResolutionRules = DEFAULT_RULES) -> DataFrame:
+    """One aggregation per ticket giving creation, resolution and waiting span."""
+    return finish_lifecycle(lifecycle_partials(events, rules))
+
+
 def ticket_lifecycle(events: DataFrame, rules: ResolutionRules = DEFAULT_RULES) -> DataFrame:
     """Per ticket: first 'new' time and last 'solved'/'closed' time, each with its fallback.
 
@@ -101,22 +124,36 @@ def ticket_waiting_time(events: DataFrame, rules: ResolutionRules = DEFAULT_RULE
     )
 
 
-def _instants(events: DataFrame, new_status: str) -> DataFrame:
-    """Timed rows with an updater, collapsed per (ticket, instant).
+def instant_partials(events: DataFrame, new_status: str = DEFAULT_RULES.new_status) -> DataFrame:
+    """Timed rows with an updater, collapsed per (ticket, instant) into mergeable bounds.
 
-    sole: the instant's updater if it has exactly one, else NULL.
-    new_key: for an instant with 'new' rows, their updater if they share one,
-    else NULL; has_new flags such instants.
+    u_lo/u_hi: least and greatest updater at the instant; n_lo/n_hi: the same
+    over its 'new' rows (NULL without any).  Ties collapse map-side, so a
+    ticket's instants are bounded by its distinct times, not its rows.
     """
     t = F.col("created_at")
     is_new = F.col("value_status") == F.lit(new_status)
     rows = events.where(t.isNotNull() & F.col("updater_id").isNotNull())
-    inst = rows.groupBy("ticket_id", "created_at").agg(
+    return rows.groupBy("ticket_id", "created_at").agg(
         F.min("updater_id").alias("u_lo"),
         F.max("updater_id").alias("u_hi"),
         F.min(F.when(is_new, F.col("updater_id"))).alias("n_lo"),
         F.max(F.when(is_new, F.col("updater_id"))).alias("n_hi"),
     )
+
+
+def _instants(partials: DataFrame) -> DataFrame:
+    """Merged instants with ``sole`` (the one updater, else NULL) and ``new_key``.
+
+    new_key: for an instant with 'new' rows, their updater if they share
+    one, else NULL; has_new flags such instants.
+    """
+    inst = partials.groupBy("ticket_id", "created_at").agg(
+        F.min("u_lo").alias("u_lo"),
+        F.max("u_hi").alias("u_hi"),
+        F.min("n_lo").alias("n_lo"),
+        F.max("n_hi").alias("n_hi"),
+    )
     return inst.select(
         "ticket_id",
         "created_at",
@@ -138,6 +175,16 @@ def ticket_first_reply(
 ) -> DataFrame:
     """Per ticket with a reply: minutes from a 'new' row to the first later row by another updater.
 
+    See ``first_reply_from_instants`` for the method.
+    """
+    return first_reply_from_instants(instant_partials(events, rules.new_status), bucket)
+
+
+def first_reply_from_instants(
+    partials: DataFrame, bucket: dt.timedelta = dt.timedelta(days=1)
+) -> DataFrame:
+    """Per ticket with a reply: minutes from a 'new' row to the first later row by another updater.
+
     A pair is a 'new' row a and a strictly later row b of the same ticket
     with non-NULL, different updaters; b may have any status.  The result is
     the smallest gap over all pairs.  No pairs are formed:
@@ -154,7 +201,7 @@ def ticket_first_reply(
        whose rows per ticket are bounded by its time span, not its volume.
     """
     width = int(bucket.total_seconds() * 1_000_000)
-    inst = _instants(events, rules.new_status).withColumn(
+    inst = _instants(partials).withColumn(
         "bucket",
         F.floor(micros_between(ntz_literal("1970-01-01 00:00:00"), "created_at") / F.lit(width)).cast(
             "bigint"
@@ -230,17 +277,19 @@ def ticket_first_reply(
     )
 
 
-def ticket_resolution_metrics(
-    events: DataFrame, rules: ResolutionRules = DEFAULT_RULES, keep_micros: bool = False
+def metrics_from_partials(
+    life: DataFrame,
+    instants: DataFrame,
+    rules: ResolutionRules = DEFAULT_RULES,
+    keep_micros: bool = False,
 ) -> DataFrame:
-    """Per ticket: created/resolved times with total, waiting and first-reply minutes.
+    """Per-ticket metrics from lifecycle partials (one row per ticket) and instant partials.
 
-    Rows with no time never count.  The two per-ticket tables are joined on
-    ticket_id; both come out of aggregations hash-partitioned on ticket_id,
-    so the left join reuses that partitioning.
+    Both sides come out of aggregations hash-partitioned on ticket_id, so
+    the left join reuses that partitioning.
     """
-    lw = lifecycle_and_waiting(events, rules)
-    reply = ticket_first_reply(events, rules)
+    lw = finish_lifecycle(life)
+    reply = first_reply_from_instants(instants)
     created = F.coalesce("first_new_at", ntz_literal(rules.default_created))
     resolved = F.coalesce("last_resolved_at", ntz_literal(rules.default_resolved))
     joined = lw.join(reply, "ticket_id", "left").select(
@@ -269,6 +318,18 @@ def ticket_resolution_metrics(
     )
 
 
+def ticket_resolution_metrics(
+    events: DataFrame, rules: ResolutionRules = DEFAULT_RULES, keep_micros: bool = False
+) -> DataFrame:
+    """Per ticket: created/resolved times with total, waiting and first-reply minutes.
+
+    Rows with no time never count; no ticket is dropped.
+    """
+    return metrics_from_partials(
+        lifecycle_partials(events, rules), instant_partials(events, rules.new_status), rules, keep_micros
+    )
+
+
 def filter_min_duration(tickets: DataFrame, min_minutes: float) -> DataFrame:
     """Tickets whose total time is at least ``min_minutes``; exactly the threshold stays."""
     threshold = int(round(min_minutes * MICROS_PER_MINUTE))
