@@ -44,7 +44,9 @@ def _status_in(statuses: Sequence[str]) -> Column:
     return F.col("value_status").isin(*statuses)
 
 
-def lifecycle_partials(events: DataFrame, rules: ResolutionRules = DEFAULT_RULES) -> DataFrame:
+def lifecycle_partials(
+    events: DataFrame, rules: ResolutionRules = DEFAULT_RULES, extra_keys: Sequence[str] = ()
+) -> DataFrame:
     """Per-ticket aggregates that merge across loads by min, max and sum.
 
     Columns: ticket_id, first_new_at, last_resolved_at, waiting_rows (waiting
@@ -54,7 +56,7 @@ def lifecycle_partials(events: DataFrame, rules: ResolutionRules = DEFAULT_RULES
     """
     t = F.col("created_at")
     waiting = _status_in(rules.waiting_statuses)
-    return events.groupBy("ticket_id").agg(
+    return events.groupBy(*extra_keys, "ticket_id").agg(
         F.min(F.when(F.col("value_status") == F.lit(rules.new_status), t)).alias("first_new_at"),
         F.max(F.when(_status_in(rules.resolved_statuses), t)).alias("last_resolved_at"),
         F.count_if(waiting).alias("waiting_rows"),
@@ -124,7 +126,9 @@ def ticket_waiting_time(events: DataFrame, rules: ResolutionRules = DEFAULT_RULE
     )
 
 
-def instant_partials(events: DataFrame, new_status: str = DEFAULT_RULES.new_status) -> DataFrame:
+def instant_partials(
+    events: DataFrame, new_status: str = DEFAULT_RULES.new_status, extra_keys: Sequence[str] = ()
+) -> DataFrame:
     """Timed rows with an updater, collapsed per (ticket, instant) into mergeable bounds.
 
     u_lo/u_hi: least and greatest updater at the instant; n_lo/n_hi: the same
@@ -134,7 +138,7 @@ def instant_partials(events: DataFrame, new_status: str = DEFAULT_RULES.new_stat
     t = F.col("created_at")
     is_new = F.col("value_status") == F.lit(new_status)
     rows = events.where(t.isNotNull() & F.col("updater_id").isNotNull())
-    return rows.groupBy("ticket_id", "created_at").agg(
+    return rows.groupBy(*extra_keys, "ticket_id", "created_at").agg(
         F.min("updater_id").alias("u_lo"),
         F.max("updater_id").alias("u_hi"),
         F.min(F.when(is_new, F.col("updater_id"))).alias("n_lo"),

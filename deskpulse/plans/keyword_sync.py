@@ -101,6 +101,12 @@ def keyword_log_export_csv(
     return read_log_csv(spark, path)
 
 
+# Read back, the export holds exactly the stored log's rows.
+KEYWORD_LOG_EXPORT_CSV_SQL = """
+SELECT log_date, log_text FROM message_log
+"""
+
+
 def replay_requests(
     spark: SparkSession,
     current: DataFrame,
