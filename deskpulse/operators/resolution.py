@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.timeops import MICROS_PER_MINUTE, micros_between, ntz_literal
+from deskpulse.session import work_root
 
 
 @dataclass(frozen=True)
@@ -146,18 +147,21 @@ def instant_partials(
     )
 
 
-def _instants(partials: DataFrame) -> DataFrame:
-    """Merged instants with ``sole`` (the one updater, else NULL) and ``new_key``.
+def _instants(partials: DataFrame, merged: bool) -> DataFrame:
+    """Instants with ``sole`` (the one updater, else NULL) and ``new_key``.
 
     new_key: for an instant with 'new' rows, their updater if they share
-    one, else NULL; has_new flags such instants.
+    one, else NULL; has_new flags such instants.  Partials of several loads
+    are merged first unless ``merged`` says they are one row per instant.
     """
-    inst = partials.groupBy("ticket_id", "created_at").agg(
-        F.min("u_lo").alias("u_lo"),
-        F.max("u_hi").alias("u_hi"),
-        F.min("n_lo").alias("n_lo"),
-        F.max("n_hi").alias("n_hi"),
-    )
+    inst = partials
+    if not merged:
+        inst = partials.groupBy("ticket_id", "created_at").agg(
+            F.min("u_lo").alias("u_lo"),
+            F.max("u_hi").alias("u_hi"),
+            F.min("n_lo").alias("n_lo"),
+            F.max("n_hi").alias("n_hi"),
+        )
     return inst.select(
         "ticket_id",
         "created_at",
@@ -181,11 +185,11 @@ def ticket_first_reply(
 
     See ``first_reply_from_instants`` for the method.
     """
-    return first_reply_from_instants(instant_partials(events, rules.new_status), bucket)
+    return first_reply_from_instants(instant_partials(events, rules.new_status), bucket, merged=True)
 
 
 def first_reply_from_instants(
-    partials: DataFrame, bucket: dt.timedelta = dt.timedelta(days=1)
+    partials: DataFrame, bucket: dt.timedelta = dt.timedelta(days=1), merged: bool = False
 ) -> DataFrame:
     """Per ticket with a reply: minutes from a 'new' row to the first later row by another updater.
 
@@ -203,9 +207,14 @@ def first_reply_from_instants(
        long history is spread over many tasks; the few cross-bucket facts
        (first and last instant, first break) come from a per-bucket summary
        whose rows per ticket are bounded by its time span, not its volume.
+
+    The instants with their in-bucket window columns feed both the summary
+    and the final step, so they are checkpointed once to the session's
+    checkpoint directory rather than computed twice; the checkpoint keeps
+    their (ticket, bucket) partitioning, so neither use shuffles them again.
     """
     width = int(bucket.total_seconds() * 1_000_000)
-    inst = _instants(partials).withColumn(
+    inst = _instants(partials, merged).withColumn(
         "bucket",
         F.floor(micros_between(ntz_literal("1970-01-01 00:00:00"), "created_at") / F.lit(width)).cast(
             "bigint"
@@ -233,6 +242,8 @@ def first_reply_from_instants(
             local_desc.rowsBetween(Window.unboundedPreceding, -2)
         ),
     )
+    work_root(inst.sparkSession)
+    inst = inst.checkpoint(eager=True)
 
     summary = inst.groupBy("ticket_id", "bucket").agg(
         F.min("created_at").alias("first_t"),
