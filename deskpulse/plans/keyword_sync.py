@@ -142,21 +142,20 @@ def replay_requests(
     matches = kw.keyword_rows(current, keyword, None).select(
         F.col("sent_at").cast("timestamp_ntz").alias("sent"), *LOG_COLUMNS
     ).withColumn("hour", hour_no(F.col("sent")))
-    span = matches.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    first_hour = F.greatest(hour_no(F.col("start_at")), F.col("lo"))
-    last_hour = F.least(hour_no(F.col("end_at")), F.col("hi"))
-    spread = (
-        valid.crossJoin(F.broadcast(span))
-        .select(
-            "run_id",
-            "ord",
-            "start_at",
-            "end_at",
-            F.explode(F.when(F.col("lo").isNotNull() & (first_hour <= last_hour), F.sequence(first_hour, last_hour))).alias(
-                "hour"
-            ),
-        )
-        .where(F.col("hour").isNotNull())
+    # The hours that hold matches bound each request's spread; as scalar
+    # subqueries they are computed once and read as constants.
+    lo = matches.agg(F.min("hour")).scalar()
+    hi = matches.agg(F.max("hour")).scalar()
+    first_hour = F.greatest(hour_no(F.col("start_at")), lo)
+    last_hour = F.least(hour_no(F.col("end_at")), hi)
+    spread = valid.select(
+        "run_id",
+        "ord",
+        "start_at",
+        "end_at",
+        F.explode(
+            F.when(lo.isNotNull() & (first_hour <= last_hour), F.sequence(first_hour, last_hour))
+        ).alias("hour"),
     )
     pairs = matches.join(spread, "hour").where(F.col("sent").between(F.col("start_at"), F.col("end_at")))
     first = pairs.groupBy(*LOG_COLUMNS).agg(F.min("ord").alias("first_ord"))
