@@ -132,6 +132,8 @@ ORACLE_CASES = [
     ("daily_resolution_kpis", tr.daily_resolution_kpis, tr.DAILY_RESOLUTION_KPIS_SQL),
     ("ticket_status_profile", tr.ticket_status_profile, tr.TICKET_STATUS_PROFILE_SQL),
     ("scan_ticket_events", tr.scan_ticket_events_job, tr.SCAN_TICKET_EVENTS_SQL),
+    ("daily_ticket_flow", tr.daily_ticket_flow, tr.DAILY_TICKET_FLOW_SQL),
+    ("resolved_then_reopened", tr.resolved_then_reopened, tr.RESOLVED_THEN_REOPENED_SQL),
 ]
 
 
@@ -199,3 +201,20 @@ def test_approx_quantiles_rank_bound(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(vals) if abs(v - got) < 1e-9]
             assert ranks, (d, got)
             assert min(abs(r - target) for r in ranks) <= math.ceil(0.01 * n)
+
+
+def test_golden_flow_and_reopened(spark, scratch):
+    import os
+
+    path = os.path.join(scratch, "ticket_events.parquet")
+    _golden(spark).write.parquet(path)
+    flow = {r.day: (r.created, r.resolved, r.net) for r in tr.daily_ticket_flow(spark, scratch).collect()}
+    assert flow[dt.date(2024, 4, 15)] == (1, 0, 1)
+    assert flow[dt.date(2024, 4, 16)] == (2, 3, -1)
+    assert flow[dt.date(2024, 5, 2)] == (1, 0, 1)
+    reo = {r.Solved_date: (r.resolved, r.reopened) for r in tr.resolved_then_reopened(spark, scratch).collect()}
+    assert reo == {
+        dt.date(2024, 4, 16): (3, 0),
+        dt.date(2024, 4, 17): (1, 0),
+        dt.date(2024, 4, 19): (1, 0),
+    }
