@@ -219,13 +219,17 @@ def keyword_log_validation(
 ) -> DataFrame:
     """Log rows a sync could not have written, with the reason; passing rows are kept apart.
 
-    Both parts are written as tables under ``out_path`` (``passing`` and
-    ``quarantine``); the quarantined rows are returned.
+    One pass writes both parts under ``out_path``, as the partitions
+    ``outcome=passing`` and ``outcome=quarantine``; the quarantined rows
+    are returned.
     """
     out = out_path or fresh_path(spark, "keyword_log_validation")
-    classified = store(kw.classify_log_rows(_log(spark, tables_dir)), f"{out}/classified")
-    store(classified.where(F.col("reason").isNull()).drop("reason"), f"{out}/passing")
-    return store(classified.where(F.col("reason").isNotNull()), f"{out}/quarantine")
+    classified = kw.classify_log_rows(_log(spark, tables_dir)).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("passing")).otherwise(F.lit("quarantine"))
+    )
+    classified.write.partitionBy("outcome").parquet(out)
+    stored = spark.read.schema(classified.schema).parquet(out)
+    return stored.where(F.col("outcome") == "quarantine").drop("outcome")
 
 
 KEYWORD_LOG_VALIDATION_SQL = """

@@ -120,3 +120,24 @@ def test_replay_matches_sequential_syncs(spark, scratch):
         6: ("added", 7, 1),
     }
     assert ml.read_message_log(spark, path).count() == 2 + 6
+
+
+def test_stream_adds_only_unlogged_rows_and_replay_adds_none(spark, scratch):
+    from deskpulse import streaming
+
+    path = _seed(spark, scratch)
+    ks.sync_keyword_log(spark, _current(spark), path, "btc", kw.Bounds.whole_days("2024-04-15", "2024-04-16"))
+    src = os.path.join(scratch, "arrivals")
+    golden_versions(spark).repartition(3).write.parquet(src)
+
+    def run(checkpoint):
+        q = streaming.start_keyword_log_stream(spark, src, path, checkpoint, "main", "btc")
+        q.awaitTermination()
+        assert q.exception() is None
+        return sorted(rows(ml.read_message_log(spark, path)))
+
+    after = run(os.path.join(scratch, "ck1"))
+    assert len(after) == 8
+    assert ("2024-04-14 23:59:59", "btc too early") in after
+    assert ("2024-04-17 00:00:00", "btc next day") in after
+    assert run(os.path.join(scratch, "ck2")) == after
