@@ -387,12 +387,19 @@ def daily_resolution_quantiles(
 ) -> DataFrame:
     """Per resolution day: ticket count and approximate quantiles of total minutes.
 
+    Totals need only the lifecycle aggregation, not the reply metrics.
     ``percentile_approx`` keeps a mergeable sketch per day, so no day's
     tickets are gathered in one place; with ``accuracy`` 10,000 the rank
     error is at most 0.01 % of the day's count, and every value returned is
     one of the day's totals.
     """
-    tickets = filter_min_duration(ticket_resolution_metrics(events, rules, keep_micros=True), rules.min_minutes)
+    life = lifecycle_and_waiting(events, rules)
+    created = F.coalesce("first_new_at", ntz_literal(rules.default_created))
+    resolved = F.coalesce("last_resolved_at", ntz_literal(rules.default_resolved))
+    totals = life.select(
+        resolved.alias("solved_closed_at"), micros_between(created, resolved).alias("total_micros")
+    )
+    tickets = filter_min_duration(totals, rules.min_minutes)
     q = F.percentile_approx(F.col("total_micros"), list(quantiles), accuracy)
     per_day = tickets.groupBy(F.to_date("solved_closed_at").alias("Solved_date")).agg(
         F.count(F.lit(1)).alias("tickets"), q.alias("q")
