@@ -70,26 +70,51 @@ def sync_keyword_log(
     return outcome
 
 
-def _sync_job(spark: SparkSession, tables_dir: str, log_path: str, bounds: kw.Bounds) -> DataFrame:
+def channel_versions(spark: SparkSession, tables_dir: str, archive_path: str | None = None) -> DataFrame:
+    """The channel's current messages: from the raw fetched versions, or from a maintained archive.
+
+    The raw table needs one aggregation per message to pick its latest
+    version.  The archive (see ``upserts.merge_into_archive``) already holds
+    one row per message, so it is read as is and a sync's time range
+    reaches its Parquet scan.
+    """
     use_utc(spark)
-    current = current_messages(scan_messages(spark, table_path(tables_dir, "messages"), CHANNEL))
+    if archive_path is not None:
+        from deskpulse.plans.upserts import read_archive
+
+        return read_archive(spark, archive_path).where(F.col("channel") == F.lit(CHANNEL))
+    return current_messages(scan_messages(spark, table_path(tables_dir, "messages"), CHANNEL))
+
+
+def _sync_job(
+    spark: SparkSession, tables_dir: str, log_path: str, bounds: kw.Bounds, archive_path: str | None
+) -> DataFrame:
+    current = channel_versions(spark, tables_dir, archive_path)
     sync_keyword_log(spark, current, log_path, KEYWORD, bounds)
     return kw.log_newest_first(read_message_log(spark, log_path))
 
 
-def keyword_log_sync_range(spark: SparkSession, tables_dir: str, log_path: str) -> DataFrame:
+def keyword_log_sync_range(
+    spark: SparkSession, tables_dir: str, log_path: str, archive_path: str | None = None
+) -> DataFrame:
     """Terminal-style sync from start midnight to end midnight; returns the log newest first."""
-    return _sync_job(spark, tables_dir, log_path, kw.Bounds.range_to_midnight(RANGE_START, RANGE_END))
+    bounds = kw.Bounds.range_to_midnight(RANGE_START, RANGE_END)
+    return _sync_job(spark, tables_dir, log_path, bounds, archive_path)
 
 
-def keyword_log_sync_whole_days(spark: SparkSession, tables_dir: str, log_path: str) -> DataFrame:
+def keyword_log_sync_whole_days(
+    spark: SparkSession, tables_dir: str, log_path: str, archive_path: str | None = None
+) -> DataFrame:
     """Web-form sync over whole days from start through end; returns the log newest first."""
-    return _sync_job(spark, tables_dir, log_path, kw.Bounds.whole_days(RANGE_START, RANGE_END))
+    bounds = kw.Bounds.whole_days(RANGE_START, RANGE_END)
+    return _sync_job(spark, tables_dir, log_path, bounds, archive_path)
 
 
-def keyword_log_sync_last_day(spark: SparkSession, tables_dir: str, log_path: str) -> DataFrame:
+def keyword_log_sync_last_day(
+    spark: SparkSession, tables_dir: str, log_path: str, archive_path: str | None = None
+) -> DataFrame:
     """Sync from yesterday midnight up to now; returns the log newest first."""
-    return _sync_job(spark, tables_dir, log_path, kw.Bounds.last_day(NOW))
+    return _sync_job(spark, tables_dir, log_path, kw.Bounds.last_day(NOW), archive_path)
 
 
 def keyword_log_export_csv(
@@ -189,9 +214,10 @@ def replay_requests(
     )
 
 
-def keyword_log_replay_requests(spark: SparkSession, tables_dir: str, log_path: str) -> DataFrame:
+def keyword_log_replay_requests(
+    spark: SparkSession, tables_dir: str, log_path: str, archive_path: str | None = None
+) -> DataFrame:
     """Replay the stored extraction requests against the log at ``log_path``; one outcome per request."""
-    use_utc(spark)
-    current = current_messages(scan_messages(spark, table_path(tables_dir, "messages"), CHANNEL))
+    current = channel_versions(spark, tables_dir, archive_path)
     requests = scan_sync_requests(spark, table_path(tables_dir, "sync_requests"))
     return replay_requests(spark, current, requests, log_path, KEYWORD)
