@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.functions.timeops import event_day, hour_label, ntz_literal
+from deskpulse.functions.timeops import day_start, event_day, hour_label, micros_between, ntz_literal
 
 COUNTED_STATUSES = ("open", "new")
 
@@ -116,11 +116,19 @@ def backlog_snapshots(
     )
     last_slot = len(instants) - 1
 
-    # Slot of a row: index of the first snapshot at or after its time.
+    # Slot of a row: index of the first snapshot at or after its time.  With
+    # the listed hours h_0 < ... < h_(H-1), a row on day d whose clock time
+    # lies after j of them belongs to slot (d - first_day) * H + j; rows
+    # before the first snapshot fall into slot 0.  Arithmetic, not a lookup,
+    # so the cost per row does not grow with the number of snapshots.
     t = F.col("created_at")
-    slot_expr = F.lit(None).cast("int")
-    for i in reversed(range(len(instants))):
-        slot_expr = F.when(t <= ntz_literal(instants[i]), F.lit(i)).otherwise(slot_expr)
+    hours_sorted = sorted(int(h) for h in hours)
+    since_midnight = micros_between(day_start(t), t)
+    after = sum(
+        (since_midnight > F.lit(h * 3_600_000_000)).cast("int") for h in hours_sorted
+    )
+    day_index = F.datediff(event_day(t), F.lit(first_day.isoformat()).cast("date"))
+    slot_expr = F.greatest(day_index * F.lit(len(hours_sorted)) + after, F.lit(0))
 
     timed = events.where(t.isNotNull() & F.col("value_status").isNotNull())
     per_slot = (
