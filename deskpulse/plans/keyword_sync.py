@@ -7,19 +7,17 @@ The log is only appended to, never rewritten.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.functions.text import log_time_text
 from deskpulse.operators import keywords as kw
 from deskpulse.operators.requests import request_bounds
-from deskpulse.plans.message_reports import CHANNEL, KEYWORD, NOW, RANGE_END, RANGE_START
+from deskpulse.plans.message_reports import CHANNEL, KEYWORD, NOW, RANGE_END, RANGE_START, channel_current
 from deskpulse.schemas import LOG_COLUMNS
-from deskpulse.session import fresh_path, table_path, use_utc
+from deskpulse.session import fresh_path, table_path
 from deskpulse.sources.message_log import (
     append_log_rows,
     ensure_message_log,
@@ -27,7 +25,6 @@ from deskpulse.sources.message_log import (
     read_log_csv,
     read_message_log,
 )
-from deskpulse.sources.messages import current_messages, scan_messages
 from deskpulse.sources.requests import scan_sync_requests
 
 log = logging.getLogger(__name__)
@@ -71,19 +68,8 @@ def sync_keyword_log(
 
 
 def channel_versions(spark: SparkSession, tables_dir: str, archive_path: str | None = None) -> DataFrame:
-    """The channel's current messages: from the raw fetched versions, or from a maintained archive.
-
-    The raw table needs one aggregation per message to pick its latest
-    version.  The archive (see ``upserts.merge_into_archive``) already holds
-    one row per message, so it is read as is and a sync's time range
-    reaches its Parquet scan.
-    """
-    use_utc(spark)
-    if archive_path is not None:
-        from deskpulse.plans.upserts import read_archive
-
-        return read_archive(spark, archive_path).where(F.col("channel") == F.lit(CHANNEL))
-    return current_messages(scan_messages(spark, table_path(tables_dir, "messages"), CHANNEL))
+    """The extraction channel's current messages, from raw versions or from an archive."""
+    return channel_current(spark, tables_dir, CHANNEL, archive_path)
 
 
 def _sync_job(

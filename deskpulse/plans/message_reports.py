@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions.timeops import wall_clock_time
 from deskpulse.operators import keywords as kw
 from deskpulse.operators.requests import request_bounds
-from deskpulse.session import fresh_path, store, table_path, use_utc
+from deskpulse.session import fresh_path, table_path, use_utc
 from deskpulse.sources.message_log import read_message_log
 from deskpulse.sources.messages import current_messages, scan_channels, scan_messages
 from deskpulse.sources.requests import scan_sync_requests
@@ -28,9 +28,20 @@ RANGE_END = dt.date(2024, 4, 30)
 NOW = dt.datetime(2024, 4, 30, 12, 0, 0)
 
 
-def channel_current(spark: SparkSession, tables_dir: str, channel: str = CHANNEL) -> DataFrame:
-    """The channel's messages, one current version each."""
+def channel_current(
+    spark: SparkSession, tables_dir: str, channel: str = CHANNEL, archive_path: str | None = None
+) -> DataFrame:
+    """The channel's messages, one current version each.
+
+    From the raw fetched versions this takes one aggregation per message.
+    A maintained archive (``upserts.merge_into_archive``) already holds one
+    row per message, so it is read as is and later filters reach its scan.
+    """
     use_utc(spark)
+    if archive_path is not None:
+        from deskpulse.plans.upserts import read_archive
+
+        return read_archive(spark, archive_path).where(F.col("channel") == F.lit(channel))
     return current_messages(scan_messages(spark, table_path(tables_dir, "messages"), channel))
 
 
