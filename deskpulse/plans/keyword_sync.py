@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskpulse.operators import keywords as kw
@@ -136,7 +136,8 @@ def replay_requests(
        (clamped to the hours that hold matches) and equi-joined with the
        matches on the hour, then filtered to its exact bounds.  Join work is
        the sum of the requests' matches, which replaying them also reads.
-    2. Per (log_date, log_text), the first request holding it.
+    2. Per (log_date, log_text), the first request holding it (the
+       request order is the struct (requested_at, run_id)).
     3. A pair adds its row when its request is that first one and the row
        is not in the starting log; all such rows are appended at once.
     """
@@ -150,13 +151,15 @@ def replay_requests(
     def hour_no(c):
         return F.floor(F.timestamp_diff("MICROSECOND", epoch, c) / F.lit(hour_us)).cast("bigint")
 
-    matches = kw.keyword_rows(current, keyword, None).select(
+    matches_path = fresh_path(spark, "replay_matches")
+    kw.keyword_rows(current, keyword, None).select(
         F.col("sent_at").cast("timestamp_ntz").alias("sent"), *LOG_COLUMNS
-    ).withColumn("hour", hour_no(F.col("sent")))
-    # The hours that hold matches bound each request's spread; as scalar
-    # subqueries they are computed once and read as constants.
-    lo = matches.agg(F.min("hour")).scalar()
-    hi = matches.agg(F.max("hour")).scalar()
+    ).withColumn("hour", hour_no(F.col("sent"))).write.parquet(matches_path)
+    matches = spark.read.parquet(matches_path)
+    # The hours that hold matches bound each request's spread; one scalar
+    # subquery over the staged matches gives both ends as constants.
+    span = matches.agg(F.struct(F.min("hour").alias("lo"), F.max("hour").alias("hi"))).scalar()
+    lo, hi = span.getField("lo"), span.getField("hi")
     first_hour = F.greatest(hour_no(F.col("start_at")), lo)
     last_hour = F.least(hour_no(F.col("end_at")), hi)
     spread = valid.select(
@@ -169,10 +172,12 @@ def replay_requests(
         ).alias("hour"),
     )
     pairs = matches.join(spread, "hour").where(F.col("sent").between(F.col("start_at"), F.col("end_at")))
-    first = pairs.groupBy(*LOG_COLUMNS).agg(F.min("ord").alias("first_ord"))
+    # Per row value, the first request holding it.  A group is one text at
+    # one second, so the window never gathers more than that row's copies.
+    first = F.min("ord").over(Window.partitionBy(*LOG_COLUMNS))
     seen = kw.distinct_log_keys(stored).withColumn("_seen", F.lit(True))
     flagged = (
-        pairs.join(first, list(LOG_COLUMNS))
+        pairs.withColumn("first_ord", first)
         .join(seen, list(LOG_COLUMNS), "left")
         .withColumn("adds", (F.col("ord") == F.col("first_ord")) & F.col("_seen").isNull())
     )
