@@ -1,22 +1,27 @@
 """Stored tables kept current by merging loads of new rows.
 
-Plain Parquet has no MERGE, so each store is laid out so that a load
-rewrites only what it touches, and so that applying a load again, or
-repeating one that failed half-way, ends in the same state:
-
-* per-load inputs go to their own partition (``load_id=...``), written with
-  dynamic partition overwrite, so a repeat replaces rather than adds;
-* derived tables are recomputed from those inputs for the keys the load
-  touched, staged under the work area, then swapped in by partition;
-* a marker per load, written last, records that the load was applied.
-
-One writer per store at a time.
+Plain Parquet has no MERGE and no transactions, and nothing here deletes or
+overwrites files.  Each store is a folder with an append-only commit log:
+
+* every write goes to a new folder ``<table>/v=<version>``, with a fresh
+  version number larger than any before it;
+* rows of a keyed table are partitioned by their key (a hash bucket, or the
+  load they came from) inside that folder;
+* a write becomes visible only when its commit rows (table, key, version)
+  are appended to ``_commits``; all writes of one load commit together, in
+  one appended file, with a row that marks the load as applied;
+* readers take, per (table, key), the latest committed version.
+
+A load interrupted before its commit is never read, and repeating it starts
+from the same committed state, so it ends in the same result.  A load whose
+marker is committed is recognised and skipped.  Superseded versions stay on
+disk for a retention job outside this library.  One writer per store at a
+time.
 """
 
 from __future__ import annotations
 
-import os
-import re
+import time
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -28,66 +33,136 @@ from deskpulse.functions.text import contains_keyword
 from deskpulse.functions.timeops import hour_label
 from deskpulse.operators import backlog, resolution
 from deskpulse.schemas import MESSAGES
-from deskpulse.session import fresh_path
 from deskpulse.sources.messages import MESSAGE_KEY, current_messages
 
 DEFAULT_BUCKETS = 64
-_LOAD_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
+_LOAD_TABLE = "_load"
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("table", T.StringType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
 
 
 def _check_load_id(load_id: str) -> str:
-    if not _LOAD_ID.match(load_id):
-        raise ValueError(f"load id {load_id!r} must be letters, digits, '.', '_' or '-'")
+    ok = load_id and all(ch.isalnum() or ch in "._-" for ch in load_id) and load_id.isascii()
+    if not ok:
+        raise ValueError(f"load id {load_id!r} must be ASCII letters, digits, '.', '_' or '-'")
     return load_id
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+def _with_field(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name != name] + [T.StructField(name, dtype)])
+
+
+class Store:
+    """A folder of versioned tables with an append-only commit log."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.pending: list[tuple[str, str, int]] = []
+        self._last_version = self._max_committed_version()
+
+    # -- commit log -------------------------------------------------------
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return None
+            raise
+
+    def _max_committed_version(self) -> int:
+        commits = self._commits()
+        if commits is None:
+            return 0
+        return int(commits.agg(F.max("version")).first()[0] or 0)
+
+    def applied(self, load_ids: list[str]) -> set[str]:
+        """Which of ``load_ids`` have a committed marker."""
+        commits = self._commits()
+        if commits is None or not load_ids:
+            return set()
+        found = (
+            commits.where((F.col("table") == _LOAD_TABLE) & F.col("key").isin(load_ids))
+            .select("key")
+            .distinct()
+            .collect()
+        )
+        return {r.key for r in found}
+
+    def commit(self, load_ids: list[str] = ()) -> None:
+        """Make every pending write visible, and mark ``load_ids`` applied, in one append."""
+        version = self._new_version()
+        rows = list(self.pending) + [(_LOAD_TABLE, i, version) for i in load_ids]
+        if not rows:
+            return
+        self.spark.createDataFrame(rows, "table string, key string, version bigint").select(
+            "table", "key", "version", F.current_timestamp().alias("committed_at")
+        ).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self.pending = []
+
+    # -- tables -----------------------------------------------------------
+
+    def _new_version(self) -> int:
+        self._last_version = max(self._last_version + 1, time.time_ns())
+        return self._last_version
+
+    def write(self, table: str, df: DataFrame, key_col: str | None = None, keys: list | None = None) -> int:
+        """Write ``df`` as a new version of ``table``; visible after ``commit``.
+
+        For a keyed table, ``keys`` lists the key values the rows carry (the
+        caller knows them: buckets or load ids); each becomes a pending entry.
+        """
+        version = self._new_version()
+        path = f"{self.root}/{table}/v={version}"
+        writer = df.write.mode("errorifexists")
+        if key_col is None:
+            writer.parquet(path)
+            self.pending.append((table, "", version))
+        else:
+            writer.partitionBy(key_col).parquet(path)
+            self.pending.extend((table, str(k), version) for k in keys)
+        return version
+
+    def _latest(self, table: str) -> DataFrame | None:
+        """(key, v): the latest committed or pending version per key of ``table``."""
+        entries = self.spark.createDataFrame(
+            [(k, v) for t, k, v in self.pending if t == table], "key string, v bigint"
+        )
+        commits = self._commits()
+        if commits is not None:
+            committed = commits.where(F.col("table") == table).select("key", F.col("version").alias("v"))
+            entries = committed.unionByName(entries)
+        latest = entries.groupBy("key").agg(F.max("v").alias("v"))
+        return latest
+
+    def read(self, table: str, schema: T.StructType, key_col: str | None = None) -> DataFrame | None:
+        """The current rows of ``table``, or None if it was never written."""
+        latest = self._latest(table)
+        if key_col is None:
+            v = latest.agg(F.max("v")).first()[0]
+            if v is None:
+                return None
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/v={v}")
+        if latest.limit(1).count() == 0:
             return None
-        raise
-
-
-def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
-    (
-        df.write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy(column)
-        .parquet(path)
-    )
-
-
-MARKER_SCHEMA = T.StructType(
-    [T.StructField("applied_at", T.TimestampType()), T.StructField("load_id", T.StringType())]
-)
-
-
-def _has_marker(spark: SparkSession, store: str, load_id: str) -> bool:
-    return load_id in _applied(spark, store, [load_id])
-
-
-def _applied(spark: SparkSession, store: str, load_ids: list[str]) -> set[str]:
-    """Which of ``load_ids`` the store has recorded as applied."""
-    markers = _read_or_none(spark, os.path.join(store, "loads"), MARKER_SCHEMA)
-    if markers is None or not load_ids:
-        return set()
-    found = markers.where(F.col("load_id").isin(load_ids)).select("load_id").distinct().collect()
-    return {r.load_id for r in found}
-
-
-def _write_marker(spark: SparkSession, store: str, load_id: str | list[str]) -> None:
-    ids = [load_id] if isinstance(load_id, str) else list(load_id)
-    marker = spark.createDataFrame([(i,) for i in ids], "load_id string").select(
-        F.current_timestamp().alias("applied_at"), "load_id"
-    )
-    _overwrite_partitions(marker, os.path.join(store, "loads"), "load_id")
+        full = _with_field(schema, "v", T.LongType())
+        data = self.spark.read.schema(full).parquet(f"{self.root}/{table}")
+        wanted = latest.select(F.col("key").alias("_key"), F.col("v").alias("_v"))
+        joined = data.join(
+            wanted, (data[key_col].cast("string") == wanted["_key"]) & (data["v"] == wanted["_v"]), "left_semi"
+        )
+        return joined.drop("v")
 
 
-def _new_loads(spark: SparkSession, store: str, loads: DataFrame) -> tuple[DataFrame, list[str]]:
+def _new_loads(store: Store, loads: DataFrame) -> tuple[DataFrame, list[str]]:
     """The rows of loads not applied yet, and their load ids.
 
     A batch holds few loads (one per file or per call), so their ids are
@@ -96,18 +171,19 @@ def _new_loads(spark: SparkSession, store: str, loads: DataFrame) -> tuple[DataF
     ids = sorted(r.load_id for r in loads.select("load_id").distinct().collect())
     for i in ids:
         _check_load_id(i)
-    todo = [i for i in ids if i not in _applied(spark, store, ids)]
+    done = store.applied(ids)
+    todo = [i for i in ids if i not in done]
     return loads.where(F.col("load_id").isin(todo)), todo
 
 
-# ---------------------------------------------------------------------------
-# Current-version message archive
-
-
 def _bucket(cols: list[str], buckets: int):
     return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
 
 
+# ---------------------------------------------------------------------------
+# Current-version message archive
+
+ARCHIVE_TABLE = "messages"
 ARCHIVE_SCHEMA = T.StructType(MESSAGES.fields + [T.StructField("bucket", T.IntegerType())])
 
 
@@ -119,61 +195,57 @@ class ArchiveChange:
     after: DataFrame
 
 
-def merge_into_archive(
-    spark: SparkSession, archive_path: str, load: DataFrame, buckets: int = DEFAULT_BUCKETS,
-    stage_path: str | None = None,
-) -> ArchiveChange:
-    """Merge a load of message versions into the archive: one row per (channel, message_id).
-
-    The archive is partitioned by a hash bucket of the key.  Only buckets
-    the load touches are read, merged with the load (latest ``fetched_at``
-    wins, so an older version never replaces a newer one) and overwritten;
-    the rest of the archive is not read.  Merging the same load again
-    leaves the archive as it is.  With ``stage_path`` the versions stored
-    before the merge are kept there, and reused if the merge is repeated.
-    """
-    stage = stage_path or fresh_path(spark, "archive-stage")
+def _merge_archive(store: Store, load: DataFrame, buckets: int) -> ArchiveChange:
+    spark = store.spark
     incoming = current_messages(load.select(*MESSAGES.fieldNames())).withColumn(
         "bucket", _bucket(list(MESSAGE_KEY), buckets)
     )
-    incoming.write.mode("overwrite").parquet(f"{stage}/incoming")
-    incoming = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{stage}/incoming")
+    store.write("incoming", incoming)
+    incoming = store.read("incoming", ARCHIVE_SCHEMA)
     keys = incoming.select(*MESSAGE_KEY, "bucket")
     touched = sorted(r.bucket for r in incoming.select("bucket").distinct().collect())
 
-    existing = _read_or_none(spark, archive_path, ARCHIVE_SCHEMA)
-    before = _read_or_none(spark, f"{stage}/before", ARCHIVE_SCHEMA)
-    if before is None:
-        if existing is None:
-            spark.createDataFrame([], ARCHIVE_SCHEMA).write.parquet(f"{stage}/before")
-        else:
-            existing.where(F.col("bucket").isin(touched)).join(
-                keys, [*MESSAGE_KEY, "bucket"], "left_semi"
-            ).write.parquet(f"{stage}/before")
-        before = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{stage}/before")
-
+    existing = store.read(ARCHIVE_TABLE, ARCHIVE_SCHEMA, "bucket")
     if existing is None:
+        before = spark.createDataFrame([], ARCHIVE_SCHEMA)
         merged = incoming
     else:
         old = existing.where(F.col("bucket").isin(touched))
+        before = old.join(keys, [*MESSAGE_KEY, "bucket"], "left_semi")
         merged = current_messages(old.drop("bucket").unionByName(incoming.drop("bucket"))).withColumn(
             "bucket", _bucket(list(MESSAGE_KEY), buckets)
         )
-    merged.write.mode("overwrite").parquet(f"{stage}/merged")
-    _overwrite_partitions(spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{stage}/merged"), archive_path, "bucket")
-
-    after = (
-        spark.read.schema(ARCHIVE_SCHEMA)
-        .parquet(archive_path)
-        .where(F.col("bucket").isin(touched))
-        .join(keys, [*MESSAGE_KEY, "bucket"], "left_semi")
-    )
+    store.write("before", before)
+    before = store.read("before", ARCHIVE_SCHEMA)
+    store.write(ARCHIVE_TABLE, merged, "bucket", touched)
+    after = store.read(ARCHIVE_TABLE, ARCHIVE_SCHEMA, "bucket").where(F.col("bucket").isin(touched))
+    after = after.join(keys, [*MESSAGE_KEY, "bucket"], "left_semi")
     return ArchiveChange(before=before.drop("bucket"), after=after.drop("bucket"))
 
 
+def merge_into_archive(
+    spark: SparkSession, archive_path: str, load: DataFrame, buckets: int = DEFAULT_BUCKETS
+) -> ArchiveChange:
+    """Merge a load of message versions into the archive: one row per (channel, message_id).
+
+    Rows are spread over hash buckets of the key.  Only the buckets the load
+    touches are read, merged with the load (the latest ``fetched_at`` wins,
+    so an older version never replaces a newer one) and written as their
+    new version; the rest of the archive is not read.  Merging a load again
+    gives the same rows.
+    """
+    store = Store(spark, archive_path)
+    change = _merge_archive(store, load, buckets)
+    store.commit()
+    return change
+
+
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
-    """The archive's rows with the six message columns."""
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_path).drop("bucket")
+    """The archive's current rows with the six message columns."""
+    rows = Store(spark, archive_path).read(ARCHIVE_TABLE, ARCHIVE_SCHEMA, "bucket")
+    if rows is None:
+        return spark.createDataFrame([], MESSAGES)
+    return rows.drop("bucket")
 
 
 # ---------------------------------------------------------------------------
@@ -186,6 +258,14 @@ DAILY_SCHEMA = T.StructType(
         T.StructField("matches", T.LongType()),
     ]
 )
+DELTA_SCHEMA = T.StructType(
+    [
+        T.StructField("channel", T.StringType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("delta", T.LongType()),
+        T.StructField("load_id", T.StringType()),
+    ]
+)
 
 
 def _daily_counts(rows: DataFrame, keyword: str) -> DataFrame:
@@ -197,7 +277,7 @@ def _daily_counts(rows: DataFrame, keyword: str) -> DataFrame:
 
 
 def apply_keyword_day_load(
-    spark: SparkSession, store: str, load: DataFrame, load_id: str, keyword: str
+    spark: SparkSession, store_path: str, load: DataFrame, load_id: str, keyword: str
 ) -> bool:
     """Merge a load into the store's archive and update its daily keyword counts.
 
@@ -207,11 +287,10 @@ def apply_keyword_day_load(
     Returns False when the load was applied before.
     """
     _check_load_id(load_id)
-    if _has_marker(spark, store, load_id):
+    store = Store(spark, store_path)
+    if store.applied([load_id]):
         return False
-    change = merge_into_archive(
-        spark, f"{store}/archive", load, stage_path=f"{store}/stage/load_id={load_id}"
-    )
+    change = _merge_archive(store, load, DEFAULT_BUCKETS)
     new = _daily_counts(change.after, keyword).withColumn("sign", F.lit(1))
     old = _daily_counts(change.before, keyword).withColumn("sign", F.lit(-1))
     delta = (
@@ -220,28 +299,25 @@ def apply_keyword_day_load(
         .agg(F.sum(F.col("n") * F.col("sign")).cast("bigint").alias("delta"))
         .withColumn("load_id", F.lit(load_id))
     )
-    _overwrite_partitions(delta, f"{store}/deltas", "load_id")
-    deltas = spark.read.schema(delta.schema).parquet(f"{store}/deltas")
-    touched = deltas.where(F.col("load_id") == load_id).select("channel", "day")
+    store.write("deltas", delta, "load_id", [load_id])
+    deltas = store.read("deltas", DELTA_SCHEMA, "load_id")
+    touched = deltas.where(F.col("load_id") == load_id).select("channel", "day").distinct()
     recount = (
         deltas.join(touched, ["channel", "day"], "left_semi")
         .groupBy("channel", "day")
         .agg(F.sum("delta").cast("bigint").alias("matches"))
         .where(F.col("matches") > 0)
     )
-    current = _read_or_none(spark, f"{store}/daily", DAILY_SCHEMA)
+    current = store.read("daily", DAILY_SCHEMA)
     kept = None if current is None else current.join(touched, ["channel", "day"], "left_anti")
-    updated = recount if kept is None else kept.unionByName(recount)
-    staged = fresh_path(spark, "daily-stage")
-    updated.write.parquet(staged)
-    spark.read.schema(DAILY_SCHEMA).parquet(staged).write.mode("overwrite").parquet(f"{store}/daily")
-    _write_marker(spark, store, load_id)
+    store.write("daily", recount if kept is None else kept.unionByName(recount))
+    store.commit([load_id])
     return True
 
 
-def read_keyword_days(spark: SparkSession, store: str, channels: DataFrame) -> DataFrame:
+def read_keyword_days(spark: SparkSession, store_path: str, channels: DataFrame) -> DataFrame:
     """The stored daily counts with channel id and language from the directory."""
-    daily = _read_or_none(spark, f"{store}/daily", DAILY_SCHEMA)
+    daily = Store(spark, store_path).read("daily", DAILY_SCHEMA)
     if daily is None:
         daily = spark.createDataFrame([], DAILY_SCHEMA)
     listed = channels.select("channel", "channel_id", "lang")
@@ -259,19 +335,28 @@ REPORT_SCHEMA = T.StructType(
         T.StructField("Total", T.LongType()),
     ]
 )
+REPORT_DELTA_SCHEMA = T.StructType(
+    [
+        T.StructField("Date", T.StringType()),
+        T.StructField("Tickets_Open", T.LongType()),
+        T.StructField("Tickets_New", T.LongType()),
+        T.StructField("load_id", T.StringType()),
+    ]
+)
 
 
 def apply_backlog_loads(
-    spark: SparkSession, store: str, loads: DataFrame, period_end: str, hours=(0, 7)
+    spark: SparkSession, store_path: str, loads: DataFrame, period_end: str, hours=(0, 7)
 ) -> list[str]:
     """Merge loads of ticket events (rows tagged with ``load_id``) into the stored hourly report.
 
-    Each load's counts per hour are kept as its own partition of deltas;
-    the report rows of the hours the loads touch are re-summed from all
-    deltas and replace the old ones, and other hours are left as they are.
-    Loads applied before are skipped; returns the ids applied now.
+    Each load's counts per hour are kept as its own deltas; the report rows
+    of the hours the loads touch are re-summed from all deltas and replace
+    the old ones, and other hours are left as they are.  Loads applied
+    before are skipped; returns the ids applied now.
     """
-    loads, todo = _new_loads(spark, store, loads)
+    store = Store(spark, store_path)
+    loads, todo = _new_loads(store, loads)
     if not todo:
         return []
     kept = backlog.filter_hours(backlog.filter_through_period_end(loads, period_end), hours)
@@ -283,8 +368,8 @@ def apply_backlog_loads(
         )
         .select("Date", "Tickets_Open", "Tickets_New", "load_id")
     )
-    _overwrite_partitions(per_load, f"{store}/deltas", "load_id")
-    deltas = spark.read.schema(per_load.schema).parquet(f"{store}/deltas")
+    store.write("deltas", per_load, "load_id", todo)
+    deltas = store.read("deltas", REPORT_DELTA_SCHEMA, "load_id")
     touched = deltas.where(F.col("load_id").isin(todo)).select("Date").distinct()
     resummed = (
         deltas.join(touched, "Date", "left_semi")
@@ -295,26 +380,24 @@ def apply_backlog_loads(
         )
         .withColumn("Total", F.col("Tickets_Open") + F.col("Tickets_New"))
     )
-    current = _read_or_none(spark, f"{store}/report", REPORT_SCHEMA)
+    current = store.read("report", REPORT_SCHEMA)
     updated = resummed if current is None else current.join(touched, "Date", "left_anti").unionByName(resummed)
-    staged = fresh_path(spark, "report-stage")
-    updated.write.parquet(staged)
-    spark.read.schema(REPORT_SCHEMA).parquet(staged).write.mode("overwrite").parquet(f"{store}/report")
-    _write_marker(spark, store, todo)
+    store.write("report", updated)
+    store.commit(todo)
     return todo
 
 
 def apply_backlog_load(
-    spark: SparkSession, store: str, load: DataFrame, load_id: str, period_end: str, hours=(0, 7)
+    spark: SparkSession, store_path: str, load: DataFrame, load_id: str, period_end: str, hours=(0, 7)
 ) -> bool:
     """Merge one load of ticket events into the stored report; False if it was applied before."""
     tagged = load.withColumn("load_id", F.lit(_check_load_id(load_id)))
-    return bool(apply_backlog_loads(spark, store, tagged, period_end, hours))
+    return bool(apply_backlog_loads(spark, store_path, tagged, period_end, hours))
 
 
-def read_backlog_report(spark: SparkSession, store: str) -> DataFrame:
+def read_backlog_report(spark: SparkSession, store_path: str) -> DataFrame:
     """The stored hourly backlog report, ordered by Date."""
-    report = _read_or_none(spark, f"{store}/report", REPORT_SCHEMA)
+    report = Store(spark, store_path).read("report", REPORT_SCHEMA)
     if report is None:
         report = spark.createDataFrame([], REPORT_SCHEMA)
     return report.orderBy("Date")
@@ -333,7 +416,7 @@ TICKET_SCHEMA = T.StructType(
         T.StructField("bucket", T.IntegerType()),
     ]
 )
-KPI_STATE_SCHEMA = T.StructType(
+KPI_SCHEMA = T.StructType(
     [
         T.StructField("Solved_date", T.DateType()),
         T.StructField("AVG_Total_time", T.DoubleType()),
@@ -345,34 +428,34 @@ KPI_STATE_SCHEMA = T.StructType(
 
 def apply_kpi_loads(
     spark: SparkSession,
-    store: str,
+    store_path: str,
     loads: DataFrame,
     rules: resolution.ResolutionRules = resolution.DEFAULT_RULES,
     buckets: int = DEFAULT_BUCKETS,
 ) -> list[str]:
-    """Merge one load of ticket events into the stored per-ticket metrics and daily KPIs.
+    """Merge loads of ticket events into the stored per-ticket metrics and daily KPIs.
 
     A load keeps its per-ticket lifecycle partials and its per-instant
-    updater bounds (both merge by min, max and sum) in its own partition.
-    Tickets the load touches are recomputed from the partials of every
-    load; their resolution day before this load comes from the other loads'
-    partials alone, so a repeated attempt finds the same days.  KPI rows of
-    the days that gained or lost tickets are recomputed; a day left without
-    tickets disappears.  Rows carry their load in ``load_id``; loads
-    applied before are skipped.  Returns the ids applied now.
+    updater bounds (both merge by min, max and sum) as its own rows.
+    Tickets the loads touch are recomputed from the partials of every load;
+    their resolution day before these loads comes from the other loads'
+    partials.  KPI rows of the days that gained or lost tickets are
+    recomputed; a day left without tickets disappears.  Rows carry their
+    load in ``load_id``; loads applied before are skipped.  Returns the ids
+    applied now.
     """
-    loads, todo = _new_loads(spark, store, loads)
+    store = Store(spark, store_path)
+    loads, todo = _new_loads(store, loads)
     if not todo:
         return []
-    life_path, inst_path = f"{store}/life", f"{store}/instants"
     life_part = resolution.lifecycle_partials(loads, rules, ["load_id"])
     inst_part = resolution.instant_partials(loads, rules.new_status, ["load_id"])
-    _overwrite_partitions(life_part, life_path, "load_id")
-    _overwrite_partitions(inst_part, inst_path, "load_id")
-    life_all = spark.read.schema(life_part.schema).parquet(life_path)
+    store.write("life", life_part, "load_id", todo)
+    store.write("instants", inst_part, "load_id", todo)
+    life_all = store.read("life", life_part.schema, "load_id")
     touched = life_all.where(F.col("load_id").isin(todo)).select("ticket_id").distinct()
     life = life_all.join(touched, "ticket_id", "left_semi")
-    instants = spark.read.schema(inst_part.schema).parquet(inst_path).join(touched, "ticket_id", "left_semi")
+    instants = store.read("instants", inst_part.schema, "load_id").join(touched, "ticket_id", "left_semi")
 
     fresh = (
         resolution.metrics_from_partials(
@@ -381,65 +464,56 @@ def apply_kpi_loads(
         .select("ticket_id", "solved_closed_at", "total_micros", "waiting_micros", "first_reply_micros")
         .withColumn("bucket", _bucket(["ticket_id"], buckets))
     )
-    before = resolution.merge_lifecycle_partials(life.where(~F.col("load_id").isin(todo)).drop("load_id"))
-    old_days = before.select(
-        F.to_date(F.coalesce("last_resolved_at", F.lit(rules.default_resolved).cast("timestamp_ntz"))).alias(
-            "Solved_date"
-        )
-    )
-    staged = fresh_path(spark, "kpi-stage")
-    fresh.write.parquet(f"{staged}/fresh")
-    fresh = spark.read.schema(TICKET_SCHEMA).parquet(f"{staged}/fresh")
+    store.write("fresh", fresh)
+    fresh = store.read("fresh", TICKET_SCHEMA)
     touched_buckets = sorted(r.bucket for r in fresh.select("bucket").distinct().collect())
 
-    tickets_path = f"{store}/tickets"
-    stored = _read_or_none(spark, tickets_path, TICKET_SCHEMA)
+    before = resolution.merge_lifecycle_partials(life.where(~F.col("load_id").isin(todo)).drop("load_id"))
+    default_resolved = F.lit(rules.default_resolved).cast("timestamp_ntz")
+    old_days = before.select(F.to_date(F.coalesce("last_resolved_at", default_resolved)).alias("Solved_date"))
+    days = fresh.select(F.to_date("solved_closed_at").alias("Solved_date")).unionByName(old_days).distinct()
+    store.write("days", days)
+    days = store.read("days", T.StructType([T.StructField("Solved_date", T.DateType())]))
+
+    stored = store.read("tickets", TICKET_SCHEMA, "bucket")
     if stored is None:
         rebuilt = fresh
     else:
-        untouched = stored.where(F.col("bucket").isin(touched_buckets)).join(fresh.select("ticket_id"), "ticket_id", "left_anti")
+        untouched = stored.where(F.col("bucket").isin(touched_buckets)).join(
+            fresh.select("ticket_id"), "ticket_id", "left_anti"
+        )
         rebuilt = untouched.unionByName(fresh)
-    rebuilt.write.parquet(f"{staged}/tickets")
-    _overwrite_partitions(spark.read.schema(TICKET_SCHEMA).parquet(f"{staged}/tickets"), tickets_path, "bucket")
+    store.write("tickets", rebuilt, "bucket", touched_buckets)
 
-    days = (
-        fresh.select(F.to_date("solved_closed_at").alias("Solved_date"))
-        .unionByName(old_days)
-        .distinct()
-    )
-    days.write.parquet(f"{staged}/days")
-    days = spark.read.schema("Solved_date date").parquet(f"{staged}/days")
-    tickets = spark.read.schema(TICKET_SCHEMA).parquet(tickets_path)
+    # The day list is bounded by the calendar; it is broadcast only below a checked size.
+    day_side = F.broadcast(days) if days.count() <= 100_000 else days
+    tickets = store.read("tickets", TICKET_SCHEMA, "bucket")
     on_days = tickets.withColumn("Solved_date", F.to_date("solved_closed_at")).join(
-        F.broadcast(days) if days.count() <= 100_000 else days, "Solved_date", "left_semi"
-    )
-    recomputed = resolution.daily_metric_averages(
-        resolution.filter_min_duration(on_days, rules.min_minutes)
+        day_side, "Solved_date", "left_semi"
     )
-    kpi_path = f"{store}/kpi"
-    current = _read_or_none(spark, kpi_path, KPI_STATE_SCHEMA)
+    recomputed = resolution.daily_metric_averages(resolution.filter_min_duration(on_days, rules.min_minutes))
+    current = store.read("kpi", KPI_SCHEMA)
     updated = recomputed if current is None else current.join(days, "Solved_date", "left_anti").unionByName(recomputed)
-    updated.write.parquet(f"{staged}/kpi")
-    spark.read.schema(KPI_STATE_SCHEMA).parquet(f"{staged}/kpi").write.mode("overwrite").parquet(kpi_path)
-    _write_marker(spark, store, todo)
+    store.write("kpi", updated)
+    store.commit(todo)
     return todo
 
 
 def apply_kpi_load(
     spark: SparkSession,
-    store: str,
+    store_path: str,
     load: DataFrame,
     load_id: str,
     rules: resolution.ResolutionRules = resolution.DEFAULT_RULES,
 ) -> bool:
     """Merge one load of ticket events into the KPI store; False if it was applied before."""
     tagged = load.withColumn("load_id", F.lit(_check_load_id(load_id)))
-    return bool(apply_kpi_loads(spark, store, tagged, rules))
+    return bool(apply_kpi_loads(spark, store_path, tagged, rules))
 
 
-def read_kpis(spark: SparkSession, store: str) -> DataFrame:
+def read_kpis(spark: SparkSession, store_path: str) -> DataFrame:
     """The stored KPI table, ordered by Solved_date."""
-    kpi = _read_or_none(spark, f"{store}/kpi", KPI_STATE_SCHEMA)
+    kpi = Store(spark, store_path).read("kpi", KPI_SCHEMA)
     if kpi is None:
-        kpi = spark.createDataFrame([], KPI_STATE_SCHEMA)
+        kpi = spark.createDataFrame([], KPI_SCHEMA)
     return kpi.orderBy("Solved_date")

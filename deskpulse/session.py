@@ -44,11 +44,12 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def store(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet and return the table read back.
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table at ``path`` and return it read back.
 
-    Reading the written files back cuts the lineage, so a lost executor
-    recomputes nothing upstream of the stored table.
+    An existing path is an error, never replaced.  Reading the written files
+    back cuts the lineage, so a lost executor recomputes nothing upstream of
+    the stored table.
     """
-    df.write.mode(mode).parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -17,8 +17,11 @@ def duck(tables_dir: str, sql: str, extra: dict[str, str] | None = None) -> list
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     for name, path in (extra or {}).items():
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
     return [tuple(r) for r in con.execute(sql).fetchall()]
