@@ -128,20 +128,21 @@ def merge_message_log(log: DataFrame, new_rows: DataFrame) -> DataFrame:
     return log.select(*LOG_COLUMNS).unionByName(new_rows.select(*LOG_COLUMNS))
 
 
-def prune_log(log: DataFrame, bounds: Bounds | None) -> DataFrame:
+def prune_log(log: DataFrame, bounds: Bounds | tuple[str, str] | None) -> DataFrame:
     """Log rows that could equal a row in ``bounds``: those with a date text in range.
 
     Log dates are 'YYYY-MM-DD HH:MM:SS' text, which sorts like time, so a
     row in range can only equal a log row whose text lies between the
-    bounds' texts.  The comparison reaches the log's Parquet scan.
+    bounds' texts.  ``bounds`` may also be that pair of texts itself.  The
+    comparison reaches the log's Parquet scan.
     """
     if bounds is None:
         return log
-    lo, hi = bounds.date_text_range()
+    lo, hi = bounds.date_text_range() if isinstance(bounds, Bounds) else bounds
     return log.where(F.col("log_date").between(lo, hi))
 
 
-def mark_unseen(rows: DataFrame, log: DataFrame, bounds: Bounds | None = None) -> DataFrame:
+def mark_unseen(rows: DataFrame, log: DataFrame, bounds: Bounds | tuple[str, str] | None = None) -> DataFrame:
     """``rows`` with ``unseen``: true unless some log row equals it exactly.
 
     Repeats among the rows keep their own flag each, so two identical new

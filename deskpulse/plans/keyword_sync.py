@@ -45,17 +45,31 @@ class SyncOutcome:
 
 
 def sync_keyword_log(
-    spark: SparkSession, current: DataFrame, log_path: str, keyword: str, bounds: kw.Bounds | None
+    spark: SparkSession,
+    current: DataFrame,
+    log_path: str,
+    keyword: str,
+    bounds: kw.Bounds | None,
+    prune_to_rows: bool = False,
 ) -> SyncOutcome:
     """Append the unseen keyword rows of ``current`` within ``bounds`` to the log at ``log_path``.
 
     Creates the log if absent and fails if it has other columns.  Matching,
     the comparison with the log and the append are one Spark job; the two
-    counts are observed metrics of that job.
+    counts are observed metrics of that job.  The log is read only for the
+    date texts the rows can have: those of ``bounds``, or with no bounds and
+    ``prune_to_rows``, the rows' own first and last date text (two strings
+    fetched first, so the range reaches the log's scan).
     """
     stored = ensure_message_log(spark, log_path)
     rows = kw.drop_incomplete_rows(kw.keyword_rows(current, keyword, bounds).select(*LOG_COLUMNS))
-    marked = kw.mark_unseen(rows, stored, bounds)
+    log_range: kw.Bounds | tuple[str, str] | None = bounds
+    if bounds is None and prune_to_rows:
+        lo, hi = rows.agg(F.min("log_date"), F.max("log_date")).first()
+        if lo is None:
+            return SyncOutcome(0, 0)
+        log_range = (lo, hi)
+    marked = kw.mark_unseen(rows, stored, log_range)
     counts = Observation("keyword_sync")
     observed = marked.observe(
         counts, F.count(F.lit(1)).alias("matched"), F.count_if(F.col("unseen")).alias("added")
