@@ -297,14 +297,16 @@ def metrics_from_partials(
     instants: DataFrame,
     rules: ResolutionRules = DEFAULT_RULES,
     keep_micros: bool = False,
+    merged: bool = False,
 ) -> DataFrame:
     """Per-ticket metrics from lifecycle partials (one row per ticket) and instant partials.
 
-    Both sides come out of aggregations hash-partitioned on ticket_id, so
-    the left join reuses that partitioning.
+    ``merged`` says the instant partials hold one row per (ticket, instant)
+    already.  Both sides come out of aggregations hash-partitioned on
+    ticket_id, so the left join reuses that partitioning.
     """
     lw = finish_lifecycle(life)
-    reply = first_reply_from_instants(instants)
+    reply = first_reply_from_instants(instants, merged=merged)
     created = F.coalesce("first_new_at", ntz_literal(rules.default_created))
     resolved = F.coalesce("last_resolved_at", ntz_literal(rules.default_resolved))
     joined = lw.join(reply, "ticket_id", "left").select(
@@ -341,7 +343,7 @@ def ticket_resolution_metrics(
     Rows with no time never count; no ticket is dropped.
     """
     return metrics_from_partials(
-        lifecycle_partials(events, rules), instant_partials(events, rules.new_status), rules, keep_micros
+        lifecycle_partials(events, rules), instant_partials(events, rules.new_status), rules, keep_micros, True
     )
 
 

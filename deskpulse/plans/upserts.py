@@ -433,46 +433,78 @@ def apply_kpi_loads(
     rules: resolution.ResolutionRules = resolution.DEFAULT_RULES,
     buckets: int = DEFAULT_BUCKETS,
 ) -> list[str]:
-    """Merge loads of ticket events into the stored per-ticket metrics and daily KPIs.
-
-    A load keeps its per-ticket lifecycle partials and its per-instant
-    updater bounds (both merge by min, max and sum) as its own rows.
-    Tickets the loads touch are recomputed from the partials of every load;
-    their resolution day before these loads comes from the other loads'
-    partials.  KPI rows of the days that gained or lost tickets are
-    recomputed; a day left without tickets disappears.  Rows carry their
-    load in ``load_id``; loads applied before are skipped.  Returns the ids
-    applied now.
+    """Merge loads of ticket events into the stored per-ticket state, metrics and daily KPIs.
+
+    The state is kept merged, in hash buckets of ticket_id: one row of
+    lifecycle partials per ticket and one row of updater bounds per (ticket,
+    instant); both merge by min, max and sum.  A load reads and rewrites
+    only the buckets its tickets fall into, recomputes the metrics of its
+    tickets, and recomputes the KPI rows of the days they left or joined; a
+    day left without tickets disappears.  Rows carry their load in
+    ``load_id``; loads applied before are skipped.  Returns the ids applied
+    now.
     """
     store = Store(spark, store_path)
     loads, todo = _new_loads(store, loads)
     if not todo:
         return []
-    life_part = resolution.lifecycle_partials(loads, rules, ["load_id"])
-    inst_part = resolution.instant_partials(loads, rules.new_status, ["load_id"])
-    store.write("life", life_part, "load_id", todo)
-    store.write("instants", inst_part, "load_id", todo)
-    life_all = store.read("life", life_part.schema, "load_id")
-    touched = life_all.where(F.col("load_id").isin(todo)).select("ticket_id").distinct()
-    life = life_all.join(touched, "ticket_id", "left_semi")
-    instants = store.read("instants", inst_part.schema, "load_id").join(touched, "ticket_id", "left_semi")
+    bucket_of = _bucket(["ticket_id"], buckets)
+    life_load = resolution.lifecycle_partials(loads, rules).withColumn("bucket", bucket_of)
+    inst_load = resolution.instant_partials(loads, rules.new_status).withColumn("bucket", bucket_of)
+    store.write("load_life", life_load)
+    life_load = store.read("load_life", life_load.schema)
+    touched = life_load.select("ticket_id")
+    touched_buckets = sorted(r.bucket for r in life_load.select("bucket").distinct().collect())
+
+    old_life = store.read("life", life_load.schema, "bucket")
+    old_inst = store.read("instants", inst_load.schema, "bucket")
+    if old_life is None:
+        life_rows, inst_rows = life_load, inst_load
+        before = None
+    else:
+        old_life = old_life.where(F.col("bucket").isin(touched_buckets))
+        before = old_life.join(touched, "ticket_id", "left_semi")
+        life_rows = old_life.unionByName(life_load)
+        inst_rows = old_inst.where(F.col("bucket").isin(touched_buckets)).unionByName(inst_load)
+    new_life = resolution.merge_lifecycle_partials(life_rows.drop("bucket")).withColumn("bucket", bucket_of)
+    new_inst = (
+        inst_rows.groupBy("ticket_id", "created_at")
+        .agg(
+            F.min("u_lo").alias("u_lo"),
+            F.max("u_hi").alias("u_hi"),
+            F.min("n_lo").alias("n_lo"),
+            F.max("n_hi").alias("n_hi"),
+        )
+        .withColumn("bucket", bucket_of)
+    )
+    store.write("life", new_life, "bucket", touched_buckets)
+    store.write("instants", new_inst, "bucket", touched_buckets)
+    life = store.read("life", life_load.schema, "bucket").where(F.col("bucket").isin(touched_buckets))
+    instants = store.read("instants", inst_load.schema, "bucket").where(F.col("bucket").isin(touched_buckets))
 
     fresh = (
         resolution.metrics_from_partials(
-            resolution.merge_lifecycle_partials(life.drop("load_id")), instants.drop("load_id"), rules, True
+            life.join(touched, "ticket_id", "left_semi").drop("bucket"),
+            instants.join(touched, "ticket_id", "left_semi").drop("bucket"),
+            rules,
+            keep_micros=True,
+            merged=True,
         )
         .select("ticket_id", "solved_closed_at", "total_micros", "waiting_micros", "first_reply_micros")
-        .withColumn("bucket", _bucket(["ticket_id"], buckets))
+        .withColumn("bucket", bucket_of)
     )
     store.write("fresh", fresh)
     fresh = store.read("fresh", TICKET_SCHEMA)
-    touched_buckets = sorted(r.bucket for r in fresh.select("bucket").distinct().collect())
 
-    before = resolution.merge_lifecycle_partials(life.where(~F.col("load_id").isin(todo)).drop("load_id"))
-    default_resolved = F.lit(rules.default_resolved).cast("timestamp_ntz")
-    old_days = before.select(F.to_date(F.coalesce("last_resolved_at", default_resolved)).alias("Solved_date"))
-    days = fresh.select(F.to_date("solved_closed_at").alias("Solved_date")).unionByName(old_days).distinct()
-    store.write("days", days)
+    day_cols = [F.to_date("solved_closed_at").alias("Solved_date")]
+    days = fresh.select(*day_cols)
+    if before is not None:
+        default_resolved = F.lit(rules.default_resolved).cast("timestamp_ntz")
+        old_days = before.select(
+            F.to_date(F.coalesce("last_resolved_at", default_resolved)).alias("Solved_date")
+        )
+        days = days.unionByName(old_days)
+    store.write("days", days.distinct())
     days = store.read("days", T.StructType([T.StructField("Solved_date", T.DateType())]))
 
     stored = store.read("tickets", TICKET_SCHEMA, "bucket")
