@@ -171,10 +171,16 @@ def sync_status(matched: Column, added: Column) -> Column:
 
 
 def count_new_messages(rows: DataFrame, log: DataFrame, bounds: Bounds | None = None) -> DataFrame:
-    """One row: matched rows, unseen rows among them, and the outcome status."""
-    marked = mark_unseen(drop_incomplete_rows(rows), log, bounds)
+    """One row: matched rows, unseen rows among them, and the outcome status.
+
+    Identical rows are counted as one row with a count, so copies never
+    pile up in one partition of the comparison with the log.
+    """
+    copies = drop_incomplete_rows(rows).groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    marked = mark_unseen(copies, log, bounds)
     agg = marked.agg(
-        F.count(F.lit(1)).alias("matched"), F.count_if(F.col("unseen")).alias("added")
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("matched"),
+        F.coalesce(F.sum(F.when(F.col("unseen"), F.col("copies"))), F.lit(0)).cast("bigint").alias("added"),
     )
     return agg.select("matched", "added", sync_status(F.col("matched"), F.col("added")).alias("status"))
 

@@ -69,12 +69,20 @@ def sync_keyword_log(
         if lo is None:
             return SyncOutcome(0, 0)
         log_range = (lo, hi)
-    marked = kw.mark_unseen(rows, stored, log_range)
+    # Identical rows collapse to one with a count before meeting the log, so
+    # a flood of copies is one row in the join; the append writes each copy.
+    copies = rows.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    marked = kw.mark_unseen(copies, stored, log_range)
     counts = Observation("keyword_sync")
     observed = marked.observe(
-        counts, F.count(F.lit(1)).alias("matched"), F.count_if(F.col("unseen")).alias("added")
+        counts,
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("matched"),
+        F.coalesce(F.sum(F.when(F.col("unseen"), F.col("copies"))), F.lit(0)).alias("added"),
     )
-    observed.where("unseen").select(*LOG_COLUMNS).write.mode("append").parquet(log_path)
+    new_rows = observed.where("unseen").select(
+        *LOG_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")
+    )
+    new_rows.select(*LOG_COLUMNS).write.mode("append").parquet(log_path)
     metrics = counts.get
     outcome = SyncOutcome(int(metrics.get("matched") or 0), int(metrics.get("added") or 0))
     log.info("keyword sync: %s matched, %s added (%s)", outcome.matched, outcome.added, outcome.status)
@@ -166,9 +174,13 @@ def replay_requests(
         return F.floor(F.timestamp_diff("MICROSECOND", epoch, c) / F.lit(hour_us)).cast("bigint")
 
     matches_path = fresh_path(spark, "replay_matches")
+    # Copies (same time, same text) collapse to one row with a count, so
+    # neither the range join nor the per-value window sees a flood of them.
     kw.keyword_rows(current, keyword, None).select(
         F.col("sent_at").cast("timestamp_ntz").alias("sent"), *LOG_COLUMNS
-    ).withColumn("hour", hour_no(F.col("sent"))).write.parquet(matches_path)
+    ).groupBy("sent", *LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).withColumn(
+        "hour", hour_no(F.col("sent"))
+    ).write.parquet(matches_path)
     matches = spark.read.parquet(matches_path)
     # The hours that hold matches bound each request's spread; one scalar
     # subquery over the staged matches gives both ends as constants.
@@ -186,8 +198,8 @@ def replay_requests(
         ).alias("hour"),
     )
     pairs = matches.join(spread, "hour").where(F.col("sent").between(F.col("start_at"), F.col("end_at")))
-    # Per row value, the first request holding it.  A group is one text at
-    # one second, so the window never gathers more than that row's copies.
+    # Per row value, the first request holding it.  A group holds one row
+    # per request and distinct time of that value, never its copies.
     first = F.min("ord").over(Window.partitionBy(*LOG_COLUMNS))
     seen = kw.distinct_log_keys(stored).withColumn("_seen", F.lit(True))
     flagged = (
@@ -196,12 +208,15 @@ def replay_requests(
         .withColumn("adds", (F.col("ord") == F.col("first_ord")) & F.col("_seen").isNull())
     )
     staged_path = fresh_path(spark, "replay_pairs")
-    flagged.select("run_id", "adds", *LOG_COLUMNS).write.parquet(staged_path)
+    flagged.select("run_id", "adds", "copies", *LOG_COLUMNS).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    append_log_rows(staged.where("adds"), log_path)
+    appended = staged.where("adds").select(
+        *LOG_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")
+    )
+    append_log_rows(appended, log_path)
 
     per_run = staged.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("matched"), F.count_if("adds").alias("added")
+        F.sum("copies").alias("matched"), F.sum(F.when(F.col("adds"), F.col("copies"))).alias("added")
     )
     out = bounds.join(per_run, "run_id", "left").select(
         "run_id",
