@@ -58,10 +58,14 @@ def append_log_rows(rows: DataFrame, path: str) -> int:
     return int(counted.get.get("rows", 0) or 0)
 
 
-def newest_first_order(date_col: str = "log_date") -> list[Column]:
-    """Sort keys of the log as users see it: date text descending, blank dates last."""
+def newest_first_order(date_col: str = "log_date", text_col: str = "log_text") -> list[Column]:
+    """Sort keys of the log as users see it: date text descending, blank dates last.
+
+    The text breaks ties between equal dates, so the order is stable and a
+    range sort can split rows that share a date across tasks.
+    """
     blank = F.col(date_col).isNull() | (F.col(date_col) == F.lit(""))
-    return [blank.asc(), F.col(date_col).desc()]
+    return [blank.asc(), F.col(date_col).desc(), F.col(text_col).asc()]
 
 
 # Options that keep every character of a cell through a CSV round trip:
@@ -92,7 +96,7 @@ def export_log_csv(log: DataFrame, path: str, single_file: bool = True) -> None:
     """
     sheet = log.select(
         F.col(LOG_COLUMNS[0]).alias(LOG_HEADINGS[0]), F.col(LOG_COLUMNS[1]).alias(LOG_HEADINGS[1])
-    ).orderBy(*newest_first_order(LOG_HEADINGS[0]))
+    ).orderBy(*newest_first_order(LOG_HEADINGS[0], LOG_HEADINGS[1]))
     if single_file:
         sheet = sheet.coalesce(1)
     writer = sheet.write.mode("errorifexists")
