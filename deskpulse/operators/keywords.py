@@ -156,9 +156,17 @@ def mark_unseen(rows: DataFrame, log: DataFrame, bounds: Bounds | tuple[str, str
 
 
 def unseen_messages(rows: DataFrame, log: DataFrame, bounds: Bounds | None = None) -> DataFrame:
-    """The rows no log row equals exactly; repeats among them all stay."""
+    """The rows no log row equals exactly; repeats among them all stay.
+
+    Identical rows meet the log as one row with a count and are expanded
+    again afterwards, so copies never pile up in one join partition.
+    """
     keys = distinct_log_keys(prune_log(log, bounds))
-    return rows.join(keys, list(LOG_COLUMNS), "left_anti")
+    copies = rows.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    unseen = copies.join(keys, list(LOG_COLUMNS), "left_anti")
+    return unseen.select(*LOG_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).drop(
+        "_copy"
+    )
 
 
 def sync_status(matched: Column, added: Column) -> Column:
