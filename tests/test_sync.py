@@ -163,3 +163,26 @@ def test_sync_from_archive_equals_sync_from_versions(spark, sf001, scratch):
     with contextlib.redirect_stdout(buf):
         kw.filter_bounds(ks.channel_versions(spark, sf001, archive), kw.Bounds.whole_days("2024-04-15", "2024-04-16")).explain()
     assert "GreaterThanOrEqual(sent_at" in buf.getvalue()
+
+
+def test_parallel_export_keeps_order_across_part_files(spark, odd, scratch):
+    log = ml.read_message_log(spark, os.path.join(odd, "message_log.parquet")).repartition(5)
+    out = os.path.join(scratch, "csv-parts")
+    # Small data would be coalesced into one sorted partition; keep several.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        ml.export_log_csv(log, out, single_file=False)
+    finally:
+        spark.conf.set(key, before)
+    parts = sorted(f for f in os.listdir(out) if f.endswith(".csv"))
+    assert len(parts) > 1
+    ordered = []
+    for name in parts:
+        ordered.extend(rows(ml.read_log_csv(spark, os.path.join(out, name))))
+    assert sorted(ordered, key=repr) == sorted(rows(log), key=repr)
+    keys = [(d is None or d == "", d or "") for d, _ in ordered]
+    filled = [d for blank, d in keys if not blank]
+    assert filled == sorted(filled, reverse=True)
+    assert all(blank for blank, _ in keys[len(filled):])
