@@ -79,14 +79,17 @@ FROM cur WHERE channel = 'muenzkai_de'
 )
 
 
-def _matches(spark: SparkSession, tables_dir: str, bounds: kw.Bounds | None) -> DataFrame:
-    return kw.keyword_rows(channel_current(spark, tables_dir), KEYWORD, bounds)
+def _matches(
+    spark: SparkSession, tables_dir: str, bounds: kw.Bounds | None, archive_path: str | None = None
+) -> DataFrame:
+    current = channel_current(spark, tables_dir, CHANNEL, archive_path)
+    return kw.keyword_rows(current, KEYWORD, bounds)
 
 
-def keyword_matches_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keyword_matches_range(spark: SparkSession, tables_dir: str, archive_path: str | None = None) -> DataFrame:
     """The channel's keyword messages from start midnight to end midnight, newest first."""
     bounds = kw.Bounds.range_to_midnight(RANGE_START, RANGE_END)
-    return kw.newest_messages_first(_matches(spark, tables_dir, bounds))
+    return kw.newest_messages_first(_matches(spark, tables_dir, bounds, archive_path))
 
 
 KEYWORD_MATCHES_RANGE_SQL = (
@@ -99,10 +102,12 @@ ORDER BY sent_utc DESC, message_id DESC
 )
 
 
-def keyword_matches_whole_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keyword_matches_whole_days(
+    spark: SparkSession, tables_dir: str, archive_path: str | None = None
+) -> DataFrame:
     """The channel's keyword messages for whole days from start through end, newest first."""
     bounds = kw.Bounds.whole_days(RANGE_START, RANGE_END)
-    return kw.newest_messages_first(_matches(spark, tables_dir, bounds))
+    return kw.newest_messages_first(_matches(spark, tables_dir, bounds, archive_path))
 
 
 KEYWORD_MATCHES_WHOLE_DAYS_SQL = (
@@ -115,9 +120,11 @@ ORDER BY sent_utc DESC, message_id DESC
 )
 
 
-def keyword_matches_last_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keyword_matches_last_day(
+    spark: SparkSession, tables_dir: str, archive_path: str | None = None
+) -> DataFrame:
     """The channel's keyword messages from yesterday midnight up to now, newest first."""
-    return kw.newest_messages_first(_matches(spark, tables_dir, kw.Bounds.last_day(NOW)))
+    return kw.newest_messages_first(_matches(spark, tables_dir, kw.Bounds.last_day(NOW), archive_path))
 
 
 KEYWORD_MATCHES_LAST_DAY_SQL = (

@@ -187,3 +187,15 @@ def test_approx_texts_within_bound(spark, sf001):
     for d, n, texts in exact:
         assert got[d].matches == n
         assert abs(got[d].texts_estimate - texts) <= 0.05 * texts
+
+
+def test_matches_from_archive_equal_matches_from_versions(spark, odd, scratch):
+    import os
+
+    from deskpulse.plans import upserts
+    from deskpulse.sources.messages import scan_messages
+
+    archive = os.path.join(scratch, "archive")
+    upserts.merge_into_archive(spark, archive, scan_messages(spark, os.path.join(odd, "messages.parquet")))
+    for job in (mr.keyword_matches_range, mr.keyword_matches_whole_days, mr.keyword_matches_last_day):
+        assert rows(job(spark, odd, archive_path=archive)) == rows(job(spark, odd))
