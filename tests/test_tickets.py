@@ -218,3 +218,35 @@ def test_golden_flow_and_reopened(spark, scratch):
         dt.date(2024, 4, 17): (1, 0),
         dt.date(2024, 4, 19): (1, 0),
     }
+
+
+def test_first_reply_across_day_buckets(spark):
+    # Made-up tickets whose reply lies several day buckets after the 'new'.
+    d = dt.datetime(2024, 4, 10, 10)
+    day = dt.timedelta(days=1)
+    data = [
+        # same updater for three more days, then another one
+        (1, 1, d, "new", 1), (2, 1, d + day, "open", 1), (3, 1, d + 2 * day, "open", 1),
+        (4, 1, d + 3 * day, "hold", 1), (5, 1, d + 4 * day, "solved", 2),
+        # the run ends inside the next bucket
+        (6, 2, d, "new", 1), (7, 2, d + day, "open", 1), (8, 2, d + day + dt.timedelta(hours=2), "open", 3),
+        # two 'new' rows at one instant by different updaters: any next instant answers
+        (9, 3, d, "new", 1), (10, 3, d, "new", 2), (11, 3, d + 2 * day, "open", 1),
+        # a mixed instant right after, then a long run
+        (12, 4, d, "new", 5), (13, 4, d + day, "open", 5), (14, 4, d + day, "open", 6),
+        # never answered by anyone else
+        (15, 5, d, "new", 7), (16, 5, d + day, "open", 7), (17, 5, d + 5 * day, "open", 7),
+        # NULL updater in between is no reply
+        (18, 6, d, "new", 8), (19, 6, d + day, "open", None), (20, 6, d + 2 * day, "open", 9),
+    ]
+    ev = spark.createDataFrame(data, TICKET_EVENTS)
+    fast = resolution.ticket_first_reply(ev).select("ticket_id", "first_reply_micros")
+    assert sorted(rows(fast)) == sorted(rows(_pairwise_first_reply(ev)))
+    got = dict(rows(fast))
+    hour_us = 3_600_000_000
+    assert got[1] == 4 * 24 * hour_us
+    assert got[2] == 26 * hour_us
+    assert got[3] == 48 * hour_us
+    assert got[4] == 24 * hour_us
+    assert 5 not in got
+    assert got[6] == 48 * hour_us
