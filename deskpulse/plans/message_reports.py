@@ -349,3 +349,40 @@ SELECT matched, added,
 FROM c
 """
 )
+
+
+def keyword_log_coverage_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, the channel's keyword messages and how many of them the log lacks.
+
+    A message is missing when no log row equals its (time text, text)
+    exactly, as a sync would judge it; a day with missing rows is one a
+    sync over it would add to.  Identical rows are compared once, with a
+    count, and the log is joined by its distinct keys.
+    """
+    rows = _matches(spark, tables_dir, None).select(
+        F.to_date(F.col("sent_at").cast("timestamp_ntz")).alias("day"), "log_date", "log_text"
+    )
+    copies = rows.groupBy("day", "log_date", "log_text").agg(F.count(F.lit(1)).alias("copies"))
+    marked = kw.mark_unseen(copies, _log(spark, tables_dir))
+    return (
+        marked.groupBy("day")
+        .agg(
+            F.sum("copies").cast("bigint").alias("matches"),
+            F.coalesce(F.sum(F.when(F.col("unseen"), F.col("copies"))), F.lit(0)).cast("bigint").alias("missing"),
+        )
+        .orderBy("day")
+    )
+
+
+KEYWORD_LOG_COVERAGE_BY_DAY_SQL = (
+    _CURRENT_CTE
+    + """
+SELECT CAST(sent_utc AS DATE) AS day, CAST(count(*) AS BIGINT) AS matches,
+       CAST(count(*) FILTER (WHERE NOT EXISTS (
+           SELECT 1 FROM message_log l WHERE l.log_date = h.log_date AND l.log_text = h.log_text
+       )) AS BIGINT) AS missing
+FROM hits h
+GROUP BY 1
+ORDER BY 1
+"""
+)

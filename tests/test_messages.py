@@ -119,6 +119,7 @@ ORACLE_CASES = [
     ("sync_request_bounds", mr.sync_request_bounds, mr.SYNC_REQUEST_BOUNDS_SQL),
     ("keyword_sync_unseen_rows", mr.keyword_sync_unseen_rows, mr.KEYWORD_SYNC_UNSEEN_ROWS_SQL),
     ("keyword_sync_counts", mr.keyword_sync_counts, mr.KEYWORD_SYNC_COUNTS_SQL),
+    ("keyword_log_coverage_by_day", mr.keyword_log_coverage_by_day, mr.KEYWORD_LOG_COVERAGE_BY_DAY_SQL),
 ]
 
 
@@ -199,3 +200,14 @@ def test_matches_from_archive_equal_matches_from_versions(spark, odd, scratch):
     upserts.merge_into_archive(spark, archive, scan_messages(spark, os.path.join(odd, "messages.parquet")))
     for job in (mr.keyword_matches_range, mr.keyword_matches_whole_days, mr.keyword_matches_last_day):
         assert rows(job(spark, odd, archive_path=archive)) == rows(job(spark, odd))
+
+
+def test_coverage_agrees_with_sync_counts(spark, odd):
+    cov = mr.keyword_log_coverage_by_day(spark, odd).where(F.col("day").between("2024-04-15", "2024-04-29"))
+    whole = mr.keyword_log_coverage_by_day(spark, odd).where(F.col("day") == "2024-04-30").collect()
+    counts = mr.keyword_sync_counts(spark, odd).first()
+    # The terminal range also holds 2024-04-30 00:00:00 exactly, so compare
+    # the days fully inside it and bound the last one.
+    inside = cov.agg(F.sum("matches"), F.sum("missing")).first()
+    assert inside[0] <= counts.matched <= inside[0] + (whole[0].matches if whole else 0)
+    assert inside[1] <= counts.added <= inside[1] + (whole[0].missing if whole else 0)
