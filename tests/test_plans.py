@@ -35,6 +35,9 @@ JOBS = [
     mr.sync_request_bounds,
     mr.keyword_sync_unseen_rows,
     mr.keyword_sync_counts,
+    mr.keyword_log_coverage_by_day,
+    tr.daily_ticket_flow,
+    tr.resolved_then_reopened,
 ]
 
 
