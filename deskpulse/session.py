@@ -1,15 +1,12 @@
 """Session settings and the shared work area that jobs write to.
 
-Jobs write their tables under the folder the session names in
-``spark.checkpoint.dir``, which on a cluster is shared storage.  Only when
-the setting is absent (a laptop, a test) does a job pick a local folder and
-record it as the checkpoint directory, so later jobs reuse it.
+Jobs write their tables under the checkpoint folder of the session.  On a
+cluster it must be shared storage, so the library never picks one itself.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +18,21 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for written tables: the session's checkpoint dir."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for written tables: the session's checkpoint folder.
+
+    It is ``spark.checkpoint.dir``, or else the folder given to
+    ``SparkContext.setCheckpointDir``; without either this raises.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    in_use = spark.sparkContext.getCheckpointDir()
+    if configured and in_use is None:
+        spark.sparkContext.setCheckpointDir(configured)
+    root = configured or in_use
     if not root:
-        root = tempfile.mkdtemp(prefix="deskpulse-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        raise ValueError(
+            "no folder for written tables: set spark.checkpoint.dir to shared storage "
+            "when building the session, or call SparkContext.setCheckpointDir"
+        )
     return root
 
 

@@ -14,11 +14,10 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="deskpulse-tests-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="deskpulse-tests-"))
     yield session
     session.stop()
 
@@ -30,7 +29,7 @@ def data_root():
 
 
 @pytest.fixture(scope="session")
-def sf001(data_root):
+def sf0_01(data_root):
     return os.path.join(data_root, "sf0.01")
 
 

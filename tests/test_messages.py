@@ -68,14 +68,14 @@ def test_cursor_page(spark):
     assert [r.message_id for r in page.collect()] == [9, 7, 6]
 
 
-def test_cursor_pages_continue_without_gaps(spark, sf001):
-    first = mr.messages_before_cursor(spark, sf001, 0, 100).collect()
-    second = mr.messages_before_cursor(spark, sf001, first[-1].message_id, 100).collect()
+def test_cursor_pages_continue_without_gaps(spark, sf0_01):
+    first = mr.messages_before_cursor(spark, sf0_01, 0, 100).collect()
+    second = mr.messages_before_cursor(spark, sf0_01, first[-1].message_id, 100).collect()
     both = [r.message_id for r in first + second]
     expected = [
         r[0]
         for r in duck(
-            sf001,
+            sf0_01,
             "SELECT DISTINCT message_id FROM messages WHERE channel = 'muenzkai_de' ORDER BY 1 DESC LIMIT 200",
         )
     ]
@@ -124,7 +124,7 @@ ORACLE_CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", ORACLE_CASES, ids=[c[0] for c in ORACLE_CASES])
-@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("which", ["sf0_01", "odd"])
 def test_against_duckdb(spark, request, name, job, sql, which):
     folder = request.getfixturevalue(which)
     assert same_bag(job(spark, folder), duck(folder, sql))
@@ -138,8 +138,8 @@ ORDERED = [
 
 
 @pytest.mark.parametrize("name,job,sql", ORDERED, ids=[c[0] for c in ORDERED])
-def test_order_matches(spark, sf001, name, job, sql):
-    assert rows(job(spark, sf001)) == rows(duck(sf001, sql))
+def test_order_matches(spark, sf0_01, name, job, sql):
+    assert rows(job(spark, sf0_01)) == rows(duck(sf0_01, sql))
 
 
 def test_log_newest_first_order(spark, odd):
@@ -169,18 +169,18 @@ def test_counts_equal_unseen_rows(spark, odd):
     assert 0 <= counts.added <= counts.matched
 
 
-def test_by_day_law(spark, sf001):
-    by_day = mr.keyword_matches_by_day(spark, sf001)
+def test_by_day_law(spark, sf0_01):
+    by_day = mr.keyword_matches_by_day(spark, sf0_01)
     total = by_day.where(
         (F.col("channel") == "muenzkai_de") & F.col("day").between("2024-04-15", "2024-04-30")
     ).agg(F.sum("matches")).first()[0]
-    assert total == mr.keyword_matches_whole_days(spark, sf001).count()
+    assert total == mr.keyword_matches_whole_days(spark, sf0_01).count()
 
 
-def test_approx_texts_within_bound(spark, sf001):
-    got = {r.day: r for r in mr.approx_distinct_keyword_texts_by_day(spark, sf001).collect()}
+def test_approx_texts_within_bound(spark, sf0_01):
+    got = {r.day: r for r in mr.approx_distinct_keyword_texts_by_day(spark, sf0_01).collect()}
     exact = duck(
-        sf001,
+        sf0_01,
         mr._CURRENT_CTE
         + "SELECT CAST(sent_utc AS DATE), count(*), count(DISTINCT log_text) FROM hits GROUP BY 1",
     )

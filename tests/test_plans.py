@@ -42,38 +42,38 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
-def test_no_python_and_no_pairs(spark, sf001, job):
-    text = plan_text(job(spark, sf001))
+def test_no_python_and_no_pairs(spark, sf0_01, job):
+    text = plan_text(job(spark, sf0_01))
     for bad in ("EvalPython", "CartesianProduct", "NestedLoopJoin", "PythonUDF"):
         assert bad not in text, bad
 
 
-def test_replay_plan_has_no_nested_loop(spark, sf001, scratch):
+def test_replay_plan_has_no_nested_loop(spark, sf0_01, scratch):
     from deskpulse.plans import keyword_sync as ks
     from deskpulse.sources.messages import current_messages, scan_messages
     from deskpulse.sources.requests import scan_sync_requests
 
-    current = current_messages(scan_messages(spark, f"{sf001}/messages.parquet", mr.CHANNEL))
-    requests = scan_sync_requests(spark, f"{sf001}/sync_requests.parquet")
+    current = current_messages(scan_messages(spark, f"{sf0_01}/messages.parquet", mr.CHANNEL))
+    requests = scan_sync_requests(spark, f"{sf0_01}/sync_requests.parquet")
     out = ks.replay_requests(spark, current, requests, f"{scratch}/log", mr.KEYWORD)
     assert "NestedLoopJoin" not in plan_text(out)
 
 
-def test_backlog_cut_off_reaches_the_scan(spark, sf001):
+def test_backlog_cut_off_reaches_the_scan(spark, sf0_01):
     from deskpulse.operators import backlog
     from deskpulse.sources.tickets import scan_ticket_events
 
-    events = scan_ticket_events(spark, f"{sf001}/ticket_events.parquet")
+    events = scan_ticket_events(spark, f"{sf0_01}/ticket_events.parquet")
     text = plan_text(backlog.hourly_backlog(events, tr.PERIOD_END))
     assert "LessThanOrEqual(created_at,2024-04-30T23:59:59)" in text
     assert "ReadSchema: struct<created_at:timestamp_ntz,value_status:string>" in text
 
 
-def test_channel_filter_reaches_the_scan(spark, sf001):
-    text = plan_text(mr.keyword_matches_range(spark, sf001))
+def test_channel_filter_reaches_the_scan(spark, sf0_01):
+    text = plan_text(mr.keyword_matches_range(spark, sf0_01))
     assert "EqualTo(channel,muenzkai_de)" in text
 
 
-def test_log_prune_reaches_the_scan(spark, sf001):
-    text = plan_text(mr.keyword_sync_unseen_rows(spark, sf001))
+def test_log_prune_reaches_the_scan(spark, sf0_01):
+    text = plan_text(mr.keyword_sync_unseen_rows(spark, sf0_01))
     assert "GreaterThanOrEqual(log_date,2024-04-15 00:00:00)" in text

@@ -143,25 +143,25 @@ def test_stream_adds_only_unlogged_rows_and_replay_adds_none(spark, scratch):
     assert run(os.path.join(scratch, "ck2")) == after
 
 
-def test_sync_from_archive_equals_sync_from_versions(spark, sf001, scratch):
+def test_sync_from_archive_equals_sync_from_versions(spark, sf0_01, scratch):
     from deskpulse.plans import upserts
     from deskpulse.sources.messages import scan_messages
 
     archive = os.path.join(scratch, "archive")
-    upserts.merge_into_archive(spark, archive, scan_messages(spark, os.path.join(sf001, "messages.parquet")))
-    seed = spark.read.parquet(os.path.join(sf001, "message_log.parquet"))
+    upserts.merge_into_archive(spark, archive, scan_messages(spark, os.path.join(sf0_01, "messages.parquet")))
+    seed = spark.read.parquet(os.path.join(sf0_01, "message_log.parquet"))
     a, b = os.path.join(scratch, "log-a"), os.path.join(scratch, "log-b")
     seed.write.parquet(a)
     seed.write.parquet(b)
-    from_versions = ks.keyword_log_sync_whole_days(spark, sf001, a)
-    from_archive = ks.keyword_log_sync_whole_days(spark, sf001, b, archive_path=archive)
+    from_versions = ks.keyword_log_sync_whole_days(spark, sf0_01, a)
+    from_archive = ks.keyword_log_sync_whole_days(spark, sf0_01, b, archive_path=archive)
     assert same_bag(from_versions, from_archive)
     import contextlib
     import io
 
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        kw.filter_bounds(ks.channel_versions(spark, sf001, archive), kw.Bounds.whole_days("2024-04-15", "2024-04-16")).explain()
+        kw.filter_bounds(ks.channel_versions(spark, sf0_01, archive), kw.Bounds.whole_days("2024-04-15", "2024-04-16")).explain()
     assert "GreaterThanOrEqual(sent_at" in buf.getvalue()
 
 

@@ -138,16 +138,16 @@ ORACLE_CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", ORACLE_CASES, ids=[c[0] for c in ORACLE_CASES])
-@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("which", ["sf0_01", "odd"])
 def test_against_duckdb(spark, request, name, job, sql, which):
     folder = request.getfixturevalue(which)
     assert same_bag(job(spark, folder), duck(folder, sql))
 
 
-def test_ordered_reports_are_sorted(spark, sf001):
-    got = [r.Date for r in tr.hourly_backlog_report(spark, sf001).collect()]
+def test_ordered_reports_are_sorted(spark, sf0_01):
+    got = [r.Date for r in tr.hourly_backlog_report(spark, sf0_01).collect()]
     assert got == sorted(got)
-    days = [r.Solved_date for r in tr.daily_resolution_kpis(spark, sf001).collect()]
+    days = [r.Solved_date for r in tr.daily_resolution_kpis(spark, sf0_01).collect()]
     assert days == sorted(days)
 
 
@@ -166,10 +166,10 @@ def test_status_profile_sums_to_rows(spark, odd):
     assert total == tr.scan_ticket_events_job(spark, odd).count()
 
 
-def test_approx_distinct_within_bound(spark, sf001):
-    est = tr.approx_hourly_distinct_tickets(spark, sf001)
+def test_approx_distinct_within_bound(spark, sf0_01):
+    est = tr.approx_hourly_distinct_tickets(spark, sf0_01)
     exact = duck(
-        sf001,
+        sf0_01,
         "SELECT strftime(created_at, '%Y-%m-%d %H') || ':00:00', count(DISTINCT ticket_id) "
         "FROM ticket_events WHERE created_at IS NOT NULL GROUP BY 1",
     )
@@ -179,10 +179,10 @@ def test_approx_distinct_within_bound(spark, sf001):
     assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
-def test_approx_quantiles_rank_bound(spark, sf001):
-    q = {r.Solved_date: r for r in tr.approx_daily_resolution_quantiles(spark, sf001).collect()}
+def test_approx_quantiles_rank_bound(spark, sf0_01):
+    q = {r.Solved_date: r for r in tr.approx_daily_resolution_quantiles(spark, sf0_01).collect()}
     metrics = duck(
-        sf001,
+        sf0_01,
         tr._METRICS_CTES
         + " SELECT CAST(solved_closed_at AS DATE), CAST(total_us AS DOUBLE) / 6e7 FROM m WHERE total_us >= 3600000000",
     )

@@ -25,8 +25,8 @@ def test_uncommitted_write_is_invisible(spark, scratch):
     assert upserts.Store(spark, store.root).read("report", upserts.REPORT_SCHEMA) is None
 
 
-def test_interrupted_load_retried_equals_clean_load(spark, sf001, scratch, monkeypatch):
-    a, b = _halves(spark, sf001)
+def test_interrupted_load_retried_equals_clean_load(spark, sf0_01, scratch, monkeypatch):
+    a, b = _halves(spark, sf0_01)
     path = os.path.join(scratch, "kpi")
     assert upserts.apply_kpi_load(spark, path, a, "a")
     real_commit = upserts.Store.commit
@@ -42,24 +42,24 @@ def test_interrupted_load_retried_equals_clean_load(spark, sf001, scratch, monke
     a.write.parquet(os.path.join(only_a, "ticket_events.parquet"))
     assert same_bag(upserts.read_kpis(spark, path), duck(only_a, tr.DAILY_RESOLUTION_KPIS_SQL))
     assert upserts.apply_kpi_load(spark, path, b, "b")
-    assert same_bag(upserts.read_kpis(spark, path), duck(sf001, tr.DAILY_RESOLUTION_KPIS_SQL))
+    assert same_bag(upserts.read_kpis(spark, path), duck(sf0_01, tr.DAILY_RESOLUTION_KPIS_SQL))
 
 
-def test_loads_never_remove_files(spark, sf001, scratch):
-    a, b = _halves(spark, sf001)
+def test_loads_never_remove_files(spark, sf0_01, scratch):
+    a, b = _halves(spark, sf0_01)
     path = os.path.join(scratch, "backlog")
     upserts.apply_backlog_load(spark, path, a, "a", tr.PERIOD_END)
     first = _files(path)
     upserts.apply_backlog_load(spark, path, b, "b", tr.PERIOD_END)
     assert first <= _files(path)
     assert not upserts.apply_backlog_load(spark, path, b, "b", tr.PERIOD_END)
-    assert same_bag(upserts.read_backlog_report(spark, path), duck(sf001, tr.HOURLY_BACKLOG_REPORT_SQL))
+    assert same_bag(upserts.read_backlog_report(spark, path), duck(sf0_01, tr.HOURLY_BACKLOG_REPORT_SQL))
 
 
-def test_archive_merge_keeps_newest_whatever_the_order(spark, sf001, scratch):
+def test_archive_merge_keeps_newest_whatever_the_order(spark, sf0_01, scratch):
     from deskpulse.plans.message_reports import CHANNEL
 
-    msgs = spark.read.parquet(os.path.join(sf001, "messages.parquet"))
+    msgs = spark.read.parquet(os.path.join(sf0_01, "messages.parquet"))
     late, early = msgs.where(F.col("fetched_at") >= "2024-04-20"), msgs.where(F.col("fetched_at") < "2024-04-20")
     path = os.path.join(scratch, "archive")
     upserts.merge_into_archive(spark, path, late)
@@ -67,7 +67,7 @@ def test_archive_merge_keeps_newest_whatever_the_order(spark, sf001, scratch):
     upserts.merge_into_archive(spark, path, late)
     got = upserts.read_archive(spark, path).where(F.col("channel") == CHANNEL)
     expected = duck(
-        sf001,
+        sf0_01,
         "SELECT message_id, channel, sent_at, edited_at, text, fetched_at FROM (SELECT *, row_number() "
         "OVER (PARTITION BY channel, message_id ORDER BY fetched_at DESC) rn FROM messages) "
         f"WHERE rn = 1 AND channel = '{CHANNEL}'",
