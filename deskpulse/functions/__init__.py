@@ -7,8 +7,6 @@ from deskpulse.functions.timeops import (
     event_hour,
     hour_label,
     micros_between,
-    minutes_between,
-    timestamp_or_default,
     wall_clock_time,
 )
 
@@ -21,7 +19,5 @@ __all__ = [
     "is_filled",
     "log_time_text",
     "micros_between",
-    "minutes_between",
-    "timestamp_or_default",
     "wall_clock_time",
 ]

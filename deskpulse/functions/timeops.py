@@ -50,16 +50,6 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
 
 
-def minutes_between(start: Column | str, end: Column | str) -> Column:
-    """Signed fractional minutes from ``start`` to ``end``, exact to the microsecond."""
-    return micros_between(start, end).cast("double") / F.lit(float(MICROS_PER_MINUTE))
-
-
-def timestamp_or_default(ts: Column | str, default: str | dt.datetime) -> Column:
-    """``ts``, or the fixed fallback time when it is missing."""
-    return F.coalesce(_col(ts), ntz_literal(default))
-
-
 def wall_clock_time(ts: Column | str) -> Column:
     """An instant as zone-less clock time of the session zone (UTC in our jobs)."""
     return _col(ts).cast("timestamp_ntz")

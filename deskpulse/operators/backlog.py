@@ -27,11 +27,6 @@ def filter_hours(events: DataFrame, hours: Sequence[int]) -> DataFrame:
     return events.where(F.hour("created_at").isin(*[int(h) for h in hours]))
 
 
-def filter_statuses(events: DataFrame, statuses: Sequence[str]) -> DataFrame:
-    """Events with a listed status, compared exactly (case and spaces matter)."""
-    return events.where(F.col("value_status").isin(*statuses))
-
-
 def hourly_status_counts(events: DataFrame, statuses: Sequence[str] = COUNTED_STATUSES) -> DataFrame:
     """Per (day, hour) with any timed event: event rows in 'open', in 'new', and both.
 

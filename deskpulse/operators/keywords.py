@@ -66,38 +66,17 @@ def filter_bounds(messages: DataFrame, bounds: Bounds) -> DataFrame:
     return messages.where((sent >= utc_instant(bounds.start)) & (sent <= utc_instant(bounds.end)))
 
 
-def filter_date_range(messages: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
-    """Terminal-style range: start midnight through end midnight; a reversed range raises."""
-    return filter_bounds(messages, Bounds.range_to_midnight(start, end))
-
-
-def filter_whole_days(messages: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
-    """Web-style range: whole days from start through end; a reversed range raises."""
-    return filter_bounds(messages, Bounds.whole_days(start, end))
-
-
-def filter_last_day(messages: DataFrame, now: dt.datetime) -> DataFrame:
-    """From yesterday midnight through ``now``."""
-    return filter_bounds(messages, Bounds.last_day(now))
-
-
 def filter_keyword(messages: DataFrame, keyword: str) -> DataFrame:
     """Messages whose filled text contains the keyword, ignoring case."""
     return messages.where(contains_keyword("text", keyword))
 
 
-def project_log_rows(messages: DataFrame) -> DataFrame:
-    """A message as a log row: post time to the second as text, and the text unchanged."""
-    return messages.select(log_time_text("sent_at").alias("log_date"), F.col("text").alias("log_text"))
-
-
-def keyword_rows(current: DataFrame, keyword: str, bounds: Bounds | None) -> DataFrame:
-    """Log rows of the current messages with the keyword, within ``bounds`` if given.
+def keyword_rows(current: DataFrame, keyword: str) -> DataFrame:
+    """Log rows of the current messages with the keyword.
 
     Keeps ``sent_at`` and ``message_id`` for ordering.
     """
-    selected = current if bounds is None else filter_bounds(current, bounds)
-    return filter_keyword(selected, keyword).select(
+    return filter_keyword(current, keyword).select(
         "sent_at",
         "message_id",
         log_time_text("sent_at").alias("log_date"),
@@ -123,11 +102,6 @@ def distinct_log_keys(log: DataFrame) -> DataFrame:
     return log.select(*LOG_COLUMNS).distinct()
 
 
-def merge_message_log(log: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The log with ``new_rows`` added, as a bag."""
-    return log.select(*LOG_COLUMNS).unionByName(new_rows.select(*LOG_COLUMNS))
-
-
 def prune_log(log: DataFrame, bounds: Bounds | tuple[str, str] | None) -> DataFrame:
     """Log rows that could equal a row in ``bounds``: those with a date text in range.
 
@@ -198,8 +172,8 @@ def messages_before_cursor(current_source: DataFrame, offset_id: int = 0, limit:
 
     ``current_source`` holds message versions of one channel.  The page's
     ids are found from ids alone (a distinct top-k, which moves only ids),
-    then only those at most ``limit`` ids are joined back, by broadcast,
-    and reduced to their current versions.
+    then only those at most ``limit`` ids are joined back and reduced to
+    their current versions.
     """
     from deskpulse.sources.messages import current_messages
 
@@ -209,7 +183,7 @@ def messages_before_cursor(current_source: DataFrame, offset_id: int = 0, limit:
     page_ids = (
         versions.select("message_id").distinct().orderBy(F.col("message_id").desc()).limit(int(limit))
     )
-    page = versions.join(F.broadcast(page_ids), "message_id", "left_semi")
+    page = versions.join(page_ids, "message_id", "left_semi")
     current = current_messages(page)
     return current.select(
         "message_id", log_time_text("sent_at").alias("Date"), "text"

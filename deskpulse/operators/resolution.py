@@ -210,8 +210,7 @@ def first_reply_from_instants(
 
     The instants with their in-bucket window columns feed both the summary
     and the final step, so they are checkpointed once to the session's
-    checkpoint directory rather than computed twice; the checkpoint keeps
-    their (ticket, bucket) partitioning, so neither use shuffles them again.
+    checkpoint directory rather than computed twice.
     """
     width = int(bucket.total_seconds() * 1_000_000)
     inst = _instants(partials, merged).withColumn(

@@ -7,6 +7,7 @@ The log is only appended to, never rewritten.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from deskpulse.operators import keywords as kw
 from deskpulse.operators.requests import request_bounds
 from deskpulse.plans.message_reports import CHANNEL, KEYWORD, NOW, RANGE_END, RANGE_START, channel_current
 from deskpulse.schemas import LOG_COLUMNS
-from deskpulse.session import fresh_path, table_path
+from deskpulse.session import fresh_path, store, table_path
 from deskpulse.sources.message_log import (
     append_log_rows,
     ensure_message_log,
@@ -49,7 +50,7 @@ def sync_keyword_log(
     current: DataFrame,
     log_path: str,
     keyword: str,
-    bounds: kw.Bounds | None,
+    bounds: kw.Bounds | None = None,
     prune_to_rows: bool = False,
 ) -> SyncOutcome:
     """Append the unseen keyword rows of ``current`` within ``bounds`` to the log at ``log_path``.
@@ -62,7 +63,8 @@ def sync_keyword_log(
     fetched first, so the range reaches the log's scan).
     """
     stored = ensure_message_log(spark, log_path)
-    rows = kw.drop_incomplete_rows(kw.keyword_rows(current, keyword, bounds).select(*LOG_COLUMNS))
+    within = current if bounds is None else kw.filter_bounds(current, bounds)
+    rows = kw.drop_incomplete_rows(kw.keyword_rows(within, keyword).select(*LOG_COLUMNS))
     log_range: kw.Bounds | tuple[str, str] | None = bounds
     if bounds is None and prune_to_rows:
         lo, hi = rows.agg(F.min("log_date"), F.max("log_date")).first()
@@ -89,40 +91,64 @@ def sync_keyword_log(
     return outcome
 
 
-def channel_versions(spark: SparkSession, tables_dir: str, archive_path: str | None = None) -> DataFrame:
-    """The extraction channel's current messages, from raw versions or from an archive."""
-    return channel_current(spark, tables_dir, CHANNEL, archive_path)
-
-
-def _sync_job(
-    spark: SparkSession, tables_dir: str, log_path: str, bounds: kw.Bounds, archive_path: str | None
-) -> DataFrame:
-    current = channel_versions(spark, tables_dir, archive_path)
-    sync_keyword_log(spark, current, log_path, KEYWORD, bounds)
-    return kw.log_newest_first(read_message_log(spark, log_path))
+def sync_channel(
+    spark: SparkSession,
+    tables_dir: str,
+    log_path: str,
+    bounds: kw.Bounds,
+    archive_path: str | None = None,
+    channel: str = CHANNEL,
+    keyword: str = KEYWORD,
+) -> SyncOutcome:
+    """Append a channel's unseen keyword messages within ``bounds`` to the log; returns the counts."""
+    current = channel_current(spark, tables_dir, channel, archive_path, bounds)
+    return sync_keyword_log(spark, current, log_path, keyword, bounds)
 
 
 def keyword_log_sync_range(
-    spark: SparkSession, tables_dir: str, log_path: str, archive_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    log_path: str,
+    archive_path: str | None = None,
+    start: str | dt.date = RANGE_START,
+    end: str | dt.date = RANGE_END,
+    channel: str = CHANNEL,
+    keyword: str = KEYWORD,
 ) -> DataFrame:
     """Terminal-style sync from start midnight to end midnight; returns the log newest first."""
-    bounds = kw.Bounds.range_to_midnight(RANGE_START, RANGE_END)
-    return _sync_job(spark, tables_dir, log_path, bounds, archive_path)
+    bounds = kw.Bounds.range_to_midnight(start, end)
+    sync_channel(spark, tables_dir, log_path, bounds, archive_path, channel, keyword)
+    return kw.log_newest_first(read_message_log(spark, log_path))
 
 
 def keyword_log_sync_whole_days(
-    spark: SparkSession, tables_dir: str, log_path: str, archive_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    log_path: str,
+    archive_path: str | None = None,
+    start: str | dt.date = RANGE_START,
+    end: str | dt.date = RANGE_END,
+    channel: str = CHANNEL,
+    keyword: str = KEYWORD,
 ) -> DataFrame:
     """Web-form sync over whole days from start through end; returns the log newest first."""
-    bounds = kw.Bounds.whole_days(RANGE_START, RANGE_END)
-    return _sync_job(spark, tables_dir, log_path, bounds, archive_path)
+    bounds = kw.Bounds.whole_days(start, end)
+    sync_channel(spark, tables_dir, log_path, bounds, archive_path, channel, keyword)
+    return kw.log_newest_first(read_message_log(spark, log_path))
 
 
 def keyword_log_sync_last_day(
-    spark: SparkSession, tables_dir: str, log_path: str, archive_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    log_path: str,
+    archive_path: str | None = None,
+    now: dt.datetime = NOW,
+    channel: str = CHANNEL,
+    keyword: str = KEYWORD,
 ) -> DataFrame:
     """Sync from yesterday midnight up to now; returns the log newest first."""
-    return _sync_job(spark, tables_dir, log_path, kw.Bounds.last_day(NOW), archive_path)
+    sync_channel(spark, tables_dir, log_path, kw.Bounds.last_day(now), archive_path, channel, keyword)
+    return kw.log_newest_first(read_message_log(spark, log_path))
 
 
 def keyword_log_export_csv(
@@ -140,6 +166,48 @@ SELECT log_date, log_text FROM message_log
 """
 
 
+def requests_over_time(matches: DataFrame, valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Which request holds each match first, and how many matches each request holds.
+
+    ``matches`` has ``sent`` and ``copies``, one row per post time; ``valid``
+    has ``ord``, ``start_at`` and ``end_at``.  Every range starts at a
+    midnight.  So a request holds the start of each of its days: whole days,
+    and its last day up to ``end_at``.  On each day, one pass in time order
+    sums the matches up to every request's end, and one pass backwards finds
+    the first request that ends later than a match.  Rows grow with the
+    matches and with the requests' days, never with their product.
+
+    Returns (``sent``, ``holder``) and (``ord``, ``matched``).
+    """
+    day = F.to_date("at")
+    ends = valid.select(
+        "ord",
+        "end_at",
+        F.explode(F.sequence(F.to_date("start_at"), F.to_date("end_at"))).alias("day"),
+    ).select(
+        "day",
+        F.when(F.to_date("end_at") == F.col("day"), F.col("end_at")).alias("at"),
+        "ord",
+        F.lit(0).cast("bigint").alias("copies"),
+    )
+    times = matches.select(F.col("sent").alias("at"), "copies").select(
+        day.alias("day"), "at", F.lit(None).cast(valid.schema["ord"].dataType).alias("ord"), "copies"
+    )
+    # An end without a time is the end of the day.  A match at the very time
+    # of an end is held.
+    is_end = F.col("ord").isNotNull()
+    forward = Window.partitionBy("day").orderBy(F.col("at").asc_nulls_last(), is_end)
+    backward = Window.partitionBy("day").orderBy(F.col("at").desc_nulls_first(), is_end.desc())
+    line = ends.unionByName(times).select(
+        "at",
+        "ord",
+        F.sum("copies").over(forward).alias("so_far"),
+        F.min("ord").over(backward).alias("holder"),
+    )
+    held = line.where(~is_end).select(F.col("at").alias("sent"), "holder")
+    return held, line.where(is_end).groupBy("ord").agg(F.sum("so_far").alias("matched"))
+
+
 def replay_requests(
     spark: SparkSession,
     current: DataFrame,
@@ -149,80 +217,55 @@ def replay_requests(
 ) -> DataFrame:
     """Apply extraction requests in order (requested_at, then run_id) to the log; one outcome row each.
 
-    Running them one after another would be one Spark job per request.
-    The same outcome follows from one set-based job: a keyword row is added
-    by the first valid request whose range holds it, unless the starting
-    log already has it; every later request finds it logged.  So:
-
-    1. Each valid request is spread over the hours its range covers
-       (clamped to the hours that hold matches) and equi-joined with the
-       matches on the hour, then filtered to its exact bounds.  Join work is
-       the sum of the requests' matches, which replaying them also reads.
-    2. Per (log_date, log_text), the first request holding it (the
-       request order is the struct (requested_at, run_id)).
-    3. A pair adds its row when its request is that first one and the row
-       is not in the starting log; all such rows are appended at once.
+    Running them one after another would be one Spark job per request.  The
+    same outcome follows from one set-based job: a keyword row is added by the
+    first valid request whose range holds it, unless the starting log already
+    has it; every later request finds it logged.
     """
     stored = ensure_message_log(spark, log_path)
     bounds = request_bounds(requests).withColumn("ord", F.struct("requested_at", "run_id"))
-    valid = bounds.where(F.col("status") == "ok")
-
-    hour_us = 3_600_000_000
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-    def hour_no(c):
-        return F.floor(F.timestamp_diff("MICROSECOND", epoch, c) / F.lit(hour_us)).cast("bigint")
-
-    matches_path = fresh_path(spark, "replay_matches")
-    # Copies (same time, same text) collapse to one row with a count, so
-    # neither the range join nor the per-value window sees a flood of them.
-    kw.keyword_rows(current, keyword, None).select(
-        F.col("sent_at").cast("timestamp_ntz").alias("sent"), *LOG_COLUMNS
-    ).groupBy("sent", *LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).withColumn(
-        "hour", hour_no(F.col("sent"))
-    ).write.parquet(matches_path)
-    matches = spark.read.parquet(matches_path)
-    # The hours that hold matches bound each request's spread; one scalar
-    # subquery over the staged matches gives both ends as constants.
-    span = matches.agg(F.struct(F.min("hour").alias("lo"), F.max("hour").alias("hi"))).scalar()
-    lo, hi = span.getField("lo"), span.getField("hi")
-    first_hour = F.greatest(hour_no(F.col("start_at")), lo)
-    last_hour = F.least(hour_no(F.col("end_at")), hi)
-    spread = valid.select(
-        "run_id",
-        "ord",
-        "start_at",
-        "end_at",
-        F.explode(
-            F.when(lo.isNotNull() & (first_hour <= last_hour), F.sequence(first_hour, last_hour))
-        ).alias("hour"),
+    valid = bounds.where(F.col("status") == "ok").select("ord", "start_at", "end_at")
+    # Copies (same time, same text) collapse to one row with a count.
+    matches = store(
+        kw.keyword_rows(current, keyword)
+        .select(F.col("sent_at").cast("timestamp_ntz").alias("sent"), *LOG_COLUMNS)
+        .groupBy("sent", *LOG_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies")),
+        fresh_path(spark, "replay_matches"),
     )
-    pairs = matches.join(spread, "hour").where(F.col("sent").between(F.col("start_at"), F.col("end_at")))
-    # Per row value, the first request holding it.  A group holds one row
-    # per request and distinct time of that value, never its copies.
-    first = F.min("ord").over(Window.partitionBy(*LOG_COLUMNS))
+    by_time = matches.groupBy("sent").agg(F.sum("copies").alias("copies"))
+    span = by_time.agg(F.min("sent").alias("first"), F.max("sent").alias("last")).first()
+    # Days without matches tell nothing.
+    midnight = F.lit(span["first"]).cast("timestamp_ntz").cast("date").cast("timestamp_ntz")
+    close = F.timestamp_add("DAY", F.lit(1), F.lit(span["last"]).cast("timestamp_ntz").cast("date").cast("timestamp_ntz"))
+    near = valid.select(
+        "ord", F.greatest("start_at", midnight).alias("start_at"), F.least("end_at", close).alias("end_at")
+    ).where("start_at <= end_at")
+    held, matched = requests_over_time(by_time, near)
+    # A value posted at several times within a second is logged once seen.
+    first = F.min("holder").over(Window.partitionBy(*LOG_COLUMNS))
     seen = kw.distinct_log_keys(stored).withColumn("_seen", F.lit(True))
-    flagged = (
-        pairs.withColumn("first_ord", first)
+    new_rows = store(
+        matches.join(held.where("holder IS NOT NULL"), "sent")
+        .withColumn("first_holder", first)
         .join(seen, list(LOG_COLUMNS), "left")
-        .withColumn("adds", (F.col("ord") == F.col("first_ord")) & F.col("_seen").isNull())
-    )
-    staged_path = fresh_path(spark, "replay_pairs")
-    flagged.select("run_id", "adds", "copies", *LOG_COLUMNS).write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    appended = staged.where("adds").select(
-        *LOG_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")
+        .where((F.col("holder") == F.col("first_holder")) & F.col("_seen").isNull())
+        .select("holder", "copies", *LOG_COLUMNS),
+        fresh_path(spark, "replay_rows"),
     )
+    appended = new_rows.select(*LOG_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"))
     append_log_rows(appended, log_path)
 
-    per_run = staged.groupBy("run_id").agg(
-        F.sum("copies").alias("matched"), F.sum(F.when(F.col("adds"), F.col("copies"))).alias("added")
-    )
-    out = bounds.join(per_run, "run_id", "left").select(
-        "run_id",
-        "status",
-        F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"),
-        F.coalesce("added", F.lit(0)).cast("bigint").alias("added"),
+    added = new_rows.groupBy(F.col("holder").alias("ord")).agg(F.sum("copies").alias("added"))
+    out = (
+        bounds.join(matched, "ord", "left")
+        .join(added, "ord", "left")
+        .select(
+            "run_id",
+            "status",
+            F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"),
+            F.coalesce("added", F.lit(0)).cast("bigint").alias("added"),
+        )
     )
     return out.select(
         "run_id",
@@ -238,6 +281,6 @@ def keyword_log_replay_requests(
     spark: SparkSession, tables_dir: str, log_path: str, archive_path: str | None = None
 ) -> DataFrame:
     """Replay the stored extraction requests against the log at ``log_path``; one outcome per request."""
-    current = channel_versions(spark, tables_dir, archive_path)
+    current = channel_current(spark, tables_dir, CHANNEL, archive_path)
     requests = scan_sync_requests(spark, table_path(tables_dir, "sync_requests"))
     return replay_requests(spark, current, requests, log_path, KEYWORD)

@@ -29,20 +29,27 @@ NOW = dt.datetime(2024, 4, 30, 12, 0, 0)
 
 
 def channel_current(
-    spark: SparkSession, tables_dir: str, channel: str = CHANNEL, archive_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    channel: str = CHANNEL,
+    archive_path: str | None = None,
+    bounds: kw.Bounds | None = None,
 ) -> DataFrame:
-    """The channel's messages, one current version each.
+    """The channel's messages posted within ``bounds``, one current version each.
 
     From the raw fetched versions this takes one aggregation per message.
-    A maintained archive (``upserts.merge_into_archive``) already holds one
-    row per message, so it is read as is and later filters reach its scan.
+    An edit changes a message's text but not its post time, so the range is
+    applied to the versions and reaches their scan.  A maintained archive
+    (``upserts.merge_into_archive``) already holds one row per message.
     """
     use_utc(spark)
     if archive_path is not None:
         from deskpulse.plans.upserts import read_archive
 
-        return read_archive(spark, archive_path).where(F.col("channel") == F.lit(channel))
-    return current_messages(scan_messages(spark, table_path(tables_dir, "messages"), channel))
+        stored = read_archive(spark, archive_path).where(F.col("channel") == F.lit(channel))
+        return stored if bounds is None else kw.filter_bounds(stored, bounds)
+    versions = scan_messages(spark, table_path(tables_dir, "messages"), channel)
+    return current_messages(versions if bounds is None else kw.filter_bounds(versions, bounds))
 
 
 def channel_messages_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,16 +87,28 @@ FROM cur WHERE channel = 'muenzkai_de'
 
 
 def _matches(
-    spark: SparkSession, tables_dir: str, bounds: kw.Bounds | None, archive_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    bounds: kw.Bounds | None,
+    archive_path: str | None = None,
+    channel: str = CHANNEL,
+    keyword: str = KEYWORD,
 ) -> DataFrame:
-    current = channel_current(spark, tables_dir, CHANNEL, archive_path)
-    return kw.keyword_rows(current, KEYWORD, bounds)
+    return kw.keyword_rows(channel_current(spark, tables_dir, channel, archive_path, bounds), keyword)
 
 
-def keyword_matches_range(spark: SparkSession, tables_dir: str, archive_path: str | None = None) -> DataFrame:
+def keyword_matches_range(
+    spark: SparkSession,
+    tables_dir: str,
+    archive_path: str | None = None,
+    start: str | dt.date = RANGE_START,
+    end: str | dt.date = RANGE_END,
+    channel: str = CHANNEL,
+    keyword: str = KEYWORD,
+) -> DataFrame:
     """The channel's keyword messages from start midnight to end midnight, newest first."""
-    bounds = kw.Bounds.range_to_midnight(RANGE_START, RANGE_END)
-    return kw.newest_messages_first(_matches(spark, tables_dir, bounds, archive_path))
+    bounds = kw.Bounds.range_to_midnight(start, end)
+    return kw.newest_messages_first(_matches(spark, tables_dir, bounds, archive_path, channel, keyword))
 
 
 KEYWORD_MATCHES_RANGE_SQL = (
@@ -103,11 +122,17 @@ ORDER BY sent_utc DESC, message_id DESC
 
 
 def keyword_matches_whole_days(
-    spark: SparkSession, tables_dir: str, archive_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    archive_path: str | None = None,
+    start: str | dt.date = RANGE_START,
+    end: str | dt.date = RANGE_END,
+    channel: str = CHANNEL,
+    keyword: str = KEYWORD,
 ) -> DataFrame:
     """The channel's keyword messages for whole days from start through end, newest first."""
-    bounds = kw.Bounds.whole_days(RANGE_START, RANGE_END)
-    return kw.newest_messages_first(_matches(spark, tables_dir, bounds, archive_path))
+    bounds = kw.Bounds.whole_days(start, end)
+    return kw.newest_messages_first(_matches(spark, tables_dir, bounds, archive_path, channel, keyword))
 
 
 KEYWORD_MATCHES_WHOLE_DAYS_SQL = (
@@ -121,10 +146,16 @@ ORDER BY sent_utc DESC, message_id DESC
 
 
 def keyword_matches_last_day(
-    spark: SparkSession, tables_dir: str, archive_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    archive_path: str | None = None,
+    now: dt.datetime = NOW,
+    channel: str = CHANNEL,
+    keyword: str = KEYWORD,
 ) -> DataFrame:
     """The channel's keyword messages from yesterday midnight up to now, newest first."""
-    return kw.newest_messages_first(_matches(spark, tables_dir, kw.Bounds.last_day(NOW), archive_path))
+    bounds = kw.Bounds.last_day(now)
+    return kw.newest_messages_first(_matches(spark, tables_dir, bounds, archive_path, channel, keyword))
 
 
 KEYWORD_MATCHES_LAST_DAY_SQL = (

@@ -49,21 +49,3 @@ LOG_COLUMNS = ("log_date", "log_text")
 # Spreadsheet headings of the two log columns.
 LOG_HEADINGS = ("Date", "BTC Messages")
 MESSAGE_LOG = T.StructType([T.StructField(c, T.StringType()) for c in LOG_COLUMNS])
-
-HOURLY_REPORT = T.StructType(
-    [
-        T.StructField("Date", T.StringType()),
-        T.StructField("Tickets_Open", T.LongType()),
-        T.StructField("Tickets_New", T.LongType()),
-        T.StructField("Total", T.LongType()),
-    ]
-)
-
-KPI_REPORT = T.StructType(
-    [
-        T.StructField("Solved_date", T.DateType()),
-        T.StructField("AVG_Total_time", T.DoubleType()),
-        T.StructField("AVG_Waiting_time", T.DoubleType()),
-        T.StructField("AVG_FRT", T.DoubleType()),
-    ]
-)

@@ -9,7 +9,7 @@ from deskpulse.sources.message_log import (
 )
 from deskpulse.sources.messages import current_messages, scan_channels, scan_messages
 from deskpulse.sources.requests import scan_sync_requests
-from deskpulse.sources.tickets import scan_ticket_events
+from deskpulse.sources.tickets import read_ticket_csv, scan_ticket_events
 
 __all__ = [
     "append_log_rows",
@@ -18,6 +18,7 @@ __all__ = [
     "export_log_csv",
     "read_log_csv",
     "read_message_log",
+    "read_ticket_csv",
     "scan_channels",
     "scan_messages",
     "scan_sync_requests",

@@ -7,6 +7,8 @@ nothing new.  Plain Parquet has no transactions, so one writer at a time.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -83,22 +85,19 @@ _CSV_OPTIONS = {
 }
 
 
-_READ_NULL = "\u0000"
-
-
 def export_log_csv(log: DataFrame, path: str, single_file: bool = True) -> None:
     """Write the log as spreadsheet-style CSV: a header line, then rows newest first.
 
-    With ``single_file`` the sorted rows stream through one writer task into
-    one file, as a spreadsheet import wants.  Without it each range of the
+    With ``single_file`` one task sorts and writes all rows into one file, as
+    a spreadsheet import wants.  Without it each range of the
     sort is written by its own task, and the part files in name order hold
     the rows newest first.
     """
     sheet = log.select(
         F.col(LOG_COLUMNS[0]).alias(LOG_HEADINGS[0]), F.col(LOG_COLUMNS[1]).alias(LOG_HEADINGS[1])
-    ).orderBy(*newest_first_order(LOG_HEADINGS[0], LOG_HEADINGS[1]))
-    if single_file:
-        sheet = sheet.coalesce(1)
+    )
+    order = newest_first_order(*LOG_HEADINGS)
+    sheet = sheet.repartition(1).sortWithinPartitions(*order) if single_file else sheet.orderBy(*order)
     writer = sheet.write.mode("errorifexists")
     for key, value in _CSV_OPTIONS.items():
         if value is not None:
@@ -115,8 +114,8 @@ def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
             reader = reader.option(key, value)
     # An unquoted empty field is NULL and a quoted one the empty string.  The
     # reader maps both to its nullValue unless that differs from "", so it
-    # gets a control character that a log cell never consists of alone.
-    df = reader.option("emptyValue", "").option("nullValue", _READ_NULL).csv(path)
+    # gets a random word that no cell can have been written with.
+    df = reader.option("emptyValue", "").option("nullValue", uuid.uuid4().hex).csv(path)
     return df.select(
         F.col(LOG_HEADINGS[0]).alias(LOG_COLUMNS[0]), F.col(LOG_HEADINGS[1]).alias(LOG_COLUMNS[1])
     )

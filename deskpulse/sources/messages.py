@@ -33,9 +33,9 @@ def current_messages(versions: DataFrame) -> DataFrame:
     """One row per (channel, message_id): the version with the latest ``fetched_at``.
 
     Versions that agree on (channel, message_id, fetched_at) are copies of
-    one fetch, so the choice is deterministic.  This is a hash aggregation
-    with map-side partial results: copies collapse before the shuffle, and
-    no message key gathers more than its own versions.
+    one fetch, so the choice is deterministic.  Each task
+    reduces its versions before the shuffle, and no message key gathers more
+    than its own versions.
     """
     payload = [c for c in versions.columns if c not in MESSAGE_KEY]
     latest = F.max_by(F.struct(*payload), F.col("fetched_at")).alias("v")

@@ -4,6 +4,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from deskpulse.plans import message_reports as mr
 from deskpulse.plans import ticket_reports as tr
@@ -77,3 +78,21 @@ def test_channel_filter_reaches_the_scan(spark, sf0_01):
 def test_log_prune_reaches_the_scan(spark, sf0_01):
     text = plan_text(mr.keyword_sync_unseen_rows(spark, sf0_01))
     assert "GreaterThanOrEqual(log_date,2024-04-15 00:00:00)" in text
+
+
+@pytest.mark.parametrize(
+    "job",
+    [mr.keyword_matches_range, mr.keyword_matches_whole_days, mr.keyword_matches_last_day, mr.keyword_sync_unseen_rows, mr.keyword_sync_counts],
+    ids=lambda j: j.__name__,
+)
+def test_date_range_reaches_the_message_scan(spark, sf0_01, job):
+    text = plan_text(job(spark, sf0_01))
+    assert "GreaterThanOrEqual(sent_at" in text
+    assert "LessThanOrEqual(sent_at" in text
+
+
+@pytest.mark.parametrize("which", ["sf0_01", "odd"])
+def test_messages_keep_their_post_time_in_every_version(spark, request, which):
+    versions = spark.read.parquet(f"{request.getfixturevalue(which)}/messages.parquet")
+    times = versions.groupBy("channel", "message_id").agg(F.count_distinct("sent_at").alias("times"))
+    assert times.where("times <> 1").count() == 0

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.operators import keywords as kw
 from deskpulse.plans import keyword_sync as ks
+from deskpulse.plans.message_reports import channel_current
 from deskpulse.sources import message_log as ml
 from deskpulse.sources.messages import current_messages
 from tests.helpers import rows, same_bag
@@ -161,7 +162,7 @@ def test_sync_from_archive_equals_sync_from_versions(spark, sf0_01, scratch):
 
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        kw.filter_bounds(ks.channel_versions(spark, sf0_01, archive), kw.Bounds.whole_days("2024-04-15", "2024-04-16")).explain()
+        channel_current(spark, sf0_01, archive_path=archive, bounds=kw.Bounds.whole_days("2024-04-15", "2024-04-16")).explain()
     assert "GreaterThanOrEqual(sent_at" in buf.getvalue()
 
 
@@ -186,3 +187,41 @@ def test_parallel_export_keeps_order_across_part_files(spark, odd, scratch):
     filled = [d for blank, d in keys if not blank]
     assert filled == sorted(filled, reverse=True)
     assert all(blank for blank, _ in keys[len(filled):])
+
+
+def test_single_file_is_newest_first_and_keeps_every_cell(spark, scratch):
+    log = spark.createDataFrame(
+        [(f"2024-04-{d:02d} 08:00:00", f"btc {d}") for d in range(1, 29)] + [("\u0000", "\u0000"), (None, ""), ("", None)],
+        "log_date string, log_text string",
+    ).repartition(6)
+    out = os.path.join(scratch, "sheet")
+    ml.export_log_csv(log, out)
+    (name,) = [f for f in os.listdir(out) if f.endswith(".csv")]
+    with open(os.path.join(out, name), encoding="utf-8") as sheet:
+        dates = [line.split(",")[0] for line in sheet][1:29]
+    assert dates == [f"2024-04-{d:02d} 08:00:00" for d in range(28, 0, -1)]
+    assert same_bag(ml.read_log_csv(spark, out), log)
+
+
+def test_sync_reports_its_counts_for_any_channel_and_range(spark, sf0_01, scratch):
+    bounds = kw.Bounds.whole_days("2024-04-02", "2024-04-20")
+    path = os.path.join(scratch, "new-log")
+    channel = "muenzkai_status"
+    first = ks.sync_channel(spark, sf0_01, path, bounds, channel=channel, keyword="e")
+    again = ks.sync_channel(spark, sf0_01, path, bounds, channel=channel, keyword="e")
+    assert first.matched == first.added == ml.read_message_log(spark, path).count() > 0
+    assert (again.matched, again.added, again.status) == (first.matched, 0, "none_new")
+
+
+def test_requests_and_matches_are_never_paired(spark):
+    """Each request holds every match here, yet rows only add up."""
+    matches = spark.range(500).selectExpr("timestamp_seconds(1713000000 + id * 60)::timestamp_ntz AS sent", "2L AS copies")
+    valid = spark.range(300).selectExpr(
+        "struct(id AS run_id) AS ord", "timestamp_ntz'2024-04-13 00:00:00' AS start_at", "timestamp_ntz'2024-04-14 12:00:00' AS end_at"
+    )
+    held, matched = ks.requests_over_time(matches, valid)
+    assert [r.run_id for r in held.select("holder.run_id").distinct().collect()] == [0]
+    assert held.count() == 500
+    assert {r.matched for r in matched.collect()} == {1000}
+    for part in (held, matched):
+        assert "Join" not in part._jdf.queryExecution().toString()
