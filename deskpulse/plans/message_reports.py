@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.functions.text import contains_keyword, log_time_text
 from deskpulse.functions.timeops import wall_clock_time
 from deskpulse.operators import keywords as kw
 from deskpulse.operators.requests import request_bounds
@@ -417,3 +418,65 @@ GROUP BY 1
 ORDER BY 1
 """
 )
+
+
+def keyword_activity_by_author(spark: SparkSession, tables_dir: str, keyword: str = KEYWORD) -> DataFrame:
+    """Per channel and author with a match: their current messages, and those with the keyword.
+
+    Messages whose author is not known form one row per channel.
+    """
+    use_utc(spark)
+    key = ["channel", "message_id"]
+    current = current_messages(scan_messages(spark, table_path(tables_dir, "messages")).select(*key, "fetched_at", "text"))
+    authors = spark.read.parquet(table_path(tables_dir, "message_authors")).groupBy(*key).agg(
+        F.max("author_id").alias("author_id")
+    )
+    counts = current.join(authors, key, "left").groupBy("channel", "author_id").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(contains_keyword("text", keyword)).alias("matches")
+    )
+    return counts.where("matches > 0")
+
+
+KEYWORD_ACTIVITY_BY_AUTHOR_SQL = """
+WITH cur AS (
+    SELECT channel, message_id, arg_max(coalesce(text, ''), fetched_at) AS text FROM messages GROUP BY ALL
+), who AS (SELECT DISTINCT * FROM message_authors)
+SELECT channel, author_id, count(*) AS messages, count(*) FILTER (contains(lower(text), 'btc')) AS matches
+FROM cur LEFT JOIN who USING (channel, message_id) GROUP BY ALL HAVING matches > 0
+"""
+
+
+def keyword_log_trace(spark: SparkSession, tables_dir: str, channel: str = CHANNEL) -> DataFrame:
+    """Every log row with the message it came from.
+
+    ``origin`` is 'current' if a message still reads so, 'outdated' if only an
+    earlier version did, 'unknown' if no message explains the row.
+    """
+    use_utc(spark)
+    versions = scan_messages(spark, table_path(tables_dir, "messages"), channel)
+    newest = versions.groupBy("message_id").agg(F.max("fetched_at").alias("newest"))
+    said = versions.where("text <> ''").join(newest, "message_id").groupBy(
+        log_time_text("sent_at").alias("log_date"), F.col("text").alias("log_text")
+    ).agg(
+        F.min(F.when(F.col("fetched_at") == F.col("newest"), F.col("message_id"))).alias("current_id"),
+        F.min("message_id").alias("any_id"),
+    )
+    origin = F.when(F.col("current_id").isNotNull(), "current").when(F.col("any_id").isNotNull(), "outdated").otherwise("unknown")
+    return _log(spark, tables_dir).join(said, ["log_date", "log_text"], "left").select(
+        "log_date", "log_text", origin.alias("origin"), F.coalesce("current_id", "any_id").alias("message_id")
+    )
+
+
+KEYWORD_LOG_TRACE_SQL = """
+WITH v AS (
+    SELECT message_id, strftime(sent_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS log_date, text AS log_text,
+           fetched_at = max(fetched_at) OVER (PARTITION BY message_id) AS is_current
+    FROM messages WHERE channel = 'muenzkai_de'
+)
+SELECT l.log_date, l.log_text,
+       CASE WHEN bool_or(is_current) THEN 'current' WHEN count(message_id) > 0 THEN 'outdated' ELSE 'unknown' END AS origin,
+       coalesce(min(message_id) FILTER (is_current), min(message_id)) AS message_id
+FROM (SELECT *, row_number() OVER () AS n FROM message_log) l
+LEFT JOIN v ON l.log_date = v.log_date AND l.log_text = v.log_text AND l.log_text <> ''
+GROUP BY n, l.log_date, l.log_text
+"""

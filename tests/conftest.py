@@ -28,6 +28,11 @@ def data_root():
     return root
 
 
+@pytest.fixture(scope="session")
+def sf0_001(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sf0_01(data_root):
     return os.path.join(data_root, "sf0.01")

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("ticket_events", "messages", "message_log", "sync_requests", "channels")
+TABLES = ("ticket_events", "messages", "message_log", "sync_requests", "channels", "message_authors")
 
 
 def duck(tables_dir: str, sql: str, extra: dict[str, str] | None = None) -> list[tuple]:
