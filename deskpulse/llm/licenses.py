@@ -66,7 +66,7 @@ _HINT = re.compile(HINT)
 def sentences(text: str) -> list[str]:
     """Lower-case sentences with comment marks and line breaks removed."""
     flat = re.sub(r"[\s*#/|\"'`“”]+", " ", text.lower())
-    return re.split(r"[.;:!?]+ (?!version\b)|(?<=[a-z]): ?(?=redistribution)", flat)
+    return re.split(r"(?<!identifier)[.;:!?]+ (?!version\b)", flat)
 
 
 def identify(text: str) -> tuple[list[tuple[str, str]], int]:
