@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,10 +43,22 @@ def ngrams(text: str) -> np.ndarray:
     return packed
 
 
+def _squeezed(text: Column) -> Column:
+    """Texts as compressed UTF-8, for a shuffle of whole documents."""
+
+    @F.arrow_udf("binary")
+    def squeeze(texts: pa.Array) -> pa.Array:
+        compress = zstandard.ZstdCompressor(level=5).compress
+        return pa.array([compress((t or "").encode()) for t in texts.to_pylist()], pa.binary())
+
+    return squeeze(text)
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct n-grams of each batch with their number, and that in texts to learn from."""
+    """Distinct n-grams of each batch of squeezed texts with their number, and that in texts to learn from."""
+    expand = zstandard.ZstdDecompressor().decompress
     for batch in batches:
-        grams = [ngrams(t or "") for t in batch.column(0).to_pylist()]
+        grams = [ngrams(expand(t).decode()) for t in batch.column(0).to_pylist()]
         if not sum(map(len, grams)):
             continue
         learns = np.repeat(np.asarray(batch.column(1).to_numpy(zero_copy_only=False), dtype=bool), [len(g) for g in grams])
@@ -139,14 +152,21 @@ def document_perplexity(
     and ``good``.  An empty or NULL text has no perplexity and is not good.
     """
     spark = docs.sparkSession
-    ids = trusted.toDF("trusted_id").where("trusted_id IS NOT NULL").distinct()
-    texts = (
-        docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("body"))
-        .join(ids, F.col("id") == F.col("trusted_id"), "left")
-        .withColumn("fold", F.when(F.col("trusted_id").isNotNull(), F.pmod(F.xxhash64("id"), F.lit(5))))
+    folds = (
+        trusted.toDF("trusted_id")
+        .where("trusted_id IS NOT NULL")
+        .distinct()
+        .withColumn("fold", F.pmod(F.xxhash64("trusted_id"), F.lit(5)))
     )
-    counts = texts.select("body", (F.coalesce("fold", F.lit(0)) > 0).alias("learns")).mapInArrow(
-        _counted, "gram long, seen long, trusted long"
+    texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("body"))
+    # The list of trusted documents grows with the documents, so it is joined
+    # by a shuffle at any size.  It is the only one that moves texts.
+    learns = folds.where("fold > 0").hint("merge")
+    counts = (
+        texts.select("id", _squeezed(F.col("body")).alias("squeezed"))
+        .join(learns, F.col("id") == F.col("trusted_id"), "left")
+        .select("squeezed", F.col("fold").isNotNull().alias("learns"))
+        .mapInArrow(_counted, "gram long, seen long, trusted long")
     )
     counts = store(
         counts.groupBy("gram").agg(F.sum("seen").alias("seen"), F.sum("trusted").alias("trusted")),
@@ -177,8 +197,8 @@ def document_perplexity(
 
     rare_type = pa.list_(pa.struct([("gram", pa.int64()), ("times", pa.int64())]))
     scored = store(
-        texts.select("id", "lang", "fold", look_up("body").alias("found"), F.monotonically_increasing_id().alias("row")).select(
-            "id", "lang", "fold", "row", "found.*"
+        texts.select("id", "lang", look_up("body").alias("found"), F.monotonically_increasing_id().alias("row")).select(
+            "id", "lang", "row", "found.*"
         ),
         fresh_path(spark, "text-scores"),
     )
@@ -189,7 +209,7 @@ def document_perplexity(
         .join(more, "row", "left")
         .withColumn("perplexity", F.when(F.col("n_chars") > 0, F.exp(-(F.col("log_p") + F.coalesce("more", F.lit(0.0))) / F.col("n_chars"))))
     )
-    held = results.where("fold = 0")
+    held = results.join(folds.where("fold = 0"), F.col("id") == F.col("trusted_id"))
     bound = F.lit(slack) * F.percentile_approx("perplexity", quantile)
     limits = held.where("lang IS NOT NULL").groupBy("lang").agg(bound.alias("own_limit"))
     common_limit = held.agg(bound).first()[0]
