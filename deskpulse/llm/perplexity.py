@@ -28,6 +28,9 @@ BITS = 12
 #: N-grams whose probabilities are sent to each executor, twelve bytes each.
 COMMON_NGRAMS = 1 << 20
 
+#: Characters whose n-grams a task holds at once; a longer text is held whole.
+COUNTED_CHARS = 2_000_000
+
 
 def ngrams(text: str) -> np.ndarray:
     """One packed n-gram per character, the first ones padded at the start.
@@ -54,20 +57,31 @@ def _squeezed(text: Column) -> Column:
     return squeeze(text)
 
 
+def _count(grams: list[np.ndarray], learns: list[bool]) -> pa.RecordBatch:
+    """Distinct n-grams with their number, and that in texts to learn from."""
+    everything = np.concatenate(grams)
+    learned, times = np.unique(everything[np.repeat(learns, [len(g) for g in grams])], return_counts=True)
+    found, seen = np.unique(everything, return_counts=True)
+    trusted = np.zeros(len(found), dtype=np.int64)
+    trusted[np.searchsorted(found, learned)] = times
+    return pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen), pa.array(trusted)], names=["gram", "seen", "trusted"])
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct n-grams of each batch of squeezed texts with their number, and that in texts to learn from."""
+    """N-gram counts of squeezed texts, a bounded number of characters at a time."""
     expand = zstandard.ZstdDecompressor().decompress
     for batch in batches:
-        grams = [ngrams(expand(t).decode()) for t in batch.column(0).to_pylist()]
-        if not sum(map(len, grams)):
-            continue
-        learns = np.repeat(np.asarray(batch.column(1).to_numpy(zero_copy_only=False), dtype=bool), [len(g) for g in grams])
-        everything = np.concatenate(grams)
-        found, seen = np.unique(everything, return_counts=True)
-        learned, times = np.unique(everything[learns], return_counts=True)
-        trusted = np.zeros(len(found), dtype=np.int64)
-        trusted[np.searchsorted(found, learned)] = times
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen), pa.array(trusted)], names=["gram", "seen", "trusted"])
+        grams, learns, size = [], [], 0
+        for squeezed, learn in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            found = ngrams(expand(squeezed).decode())
+            grams.append(found)
+            learns.append(learn)
+            size += len(found)
+            if size >= COUNTED_CHARS:
+                yield _count(grams, learns)
+                grams, learns, size = [], [], 0
+        if size:
+            yield _count(grams, learns)
 
 
 def _tail(gram: Column, order: int) -> Column:
