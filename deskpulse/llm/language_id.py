@@ -150,25 +150,19 @@ def fit_language_model(
     taught = docs.select(
         F.col(text_col).alias("body"), F.col(lang_col).alias("lang"), F.xxhash64(id_col, F.lit(seed)).alias("draw")
     ).where(F.col("lang").isNotNull() & F.col("body").rlike(r"\p{L}"))
-    per_language = taught.groupBy("lang").count()
-    share = F.lit(1_000_000 * rows_per_language) / F.col("count")
-    sample = store(
-        taught.join(per_language, "lang")
-        .where(F.pmod("draw", F.lit(1_000_000)) < share)
-        .select("body", "lang", "draw"),
-        fresh_path(spark, "language-sample"),
-    )
-    languages = [r.lang for r in per_language.orderBy("lang").select("lang").collect()]
+    rows = {r.lang: r["count"] for r in taught.groupBy("lang").count().collect()}
+    languages = sorted(rows)
+    share = F.create_map(*[F.lit(v) for lang, n in rows.items() for v in (lang, 1e6 * rows_per_language / n)])
     counts = taught.select("body").mapInArrow(_document_counts, "bucket long, texts long").groupBy("bucket").sum("texts")
     seen = counts.collect()
-    total = per_language.agg(F.sum("count")).first()[0] or 0
+    total = sum(rows.values())
     idf = np.full(BUCKETS, np.log(1.0 + total) + 1)
     for bucket, texts in seen:
         idf[bucket] = np.log((1 + total) / (1 + texts)) + 1
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = sorted((r["draw"], r["body"], r["lang"]) for batch in batches for r in batch.to_pylist())
-        vectors = [(*tf_idf(body, idf), languages.index(lang)) for _, body, lang in rows]
+        drawn = sorted((r["draw"], r["body"], r["lang"]) for batch in batches for r in batch.to_pylist())
+        vectors = [(*tf_idf(body, idf), languages.index(lang)) for _, body, lang in drawn]
         kept, tested = [v for i, v in enumerate(vectors) if i % 5], vectors[::5]
         weights = train_ftrl(kept, len(languages))
         scores = np.array([values @ weights[found] for found, values, _ in tested])
@@ -178,6 +172,9 @@ def fit_language_model(
         )
 
     if languages:
+        sample = store(
+            taught.where(F.pmod("draw", F.lit(1_000_000)) < share[F.col("lang")]), fresh_path(spark, "language-sample")
+        )
         fitted = sample.coalesce(1).mapInArrow(fit, "weights binary, temperature double").first()
         weights, temperature = np.frombuffer(fitted.weights, "<f8").reshape(BUCKETS, -1), fitted.temperature
     else:
