@@ -36,6 +36,9 @@ class ResolutionRules:
 
 DEFAULT_RULES = ResolutionRules()
 
+#: Metrics averaged per day, and the report's names for the means.
+DAILY_METRICS = {"total": "AVG_Total_time", "waiting": "AVG_Waiting_time", "first_reply": "AVG_FRT"}
+
 
 def _minutes(micros: Column) -> Column:
     return micros.cast("double") / F.lit(float(MICROS_PER_MINUTE))
@@ -147,6 +150,16 @@ def instant_partials(
     )
 
 
+def merge_instant_partials(partials: DataFrame) -> DataFrame:
+    """Combine instant partials of several loads into one row per (ticket, instant)."""
+    return partials.groupBy("ticket_id", "created_at").agg(
+        F.min("u_lo").alias("u_lo"),
+        F.max("u_hi").alias("u_hi"),
+        F.min("n_lo").alias("n_lo"),
+        F.max("n_hi").alias("n_hi"),
+    )
+
+
 def _instants(partials: DataFrame, merged: bool) -> DataFrame:
     """Instants with ``sole`` (the one updater, else NULL) and ``new_key``.
 
@@ -154,14 +167,7 @@ def _instants(partials: DataFrame, merged: bool) -> DataFrame:
     one, else NULL; has_new flags such instants.  Partials of several loads
     are merged first unless ``merged`` says they are one row per instant.
     """
-    inst = partials
-    if not merged:
-        inst = partials.groupBy("ticket_id", "created_at").agg(
-            F.min("u_lo").alias("u_lo"),
-            F.max("u_hi").alias("u_hi"),
-            F.min("n_lo").alias("n_lo"),
-            F.max("n_hi").alias("n_hi"),
-        )
+    inst = partials if merged else merge_instant_partials(partials)
     return inst.select(
         "ticket_id",
         "created_at",
@@ -183,7 +189,7 @@ def ticket_first_reply(
 ) -> DataFrame:
     """Per ticket with a reply: minutes from a 'new' row to the first later row by another updater.
 
-    See ``first_reply_from_instants`` for the method.
+    See ``reply_gaps`` for the method.
     """
     return first_reply_from_instants(instant_partials(events, rules.new_status), bucket, merged=True)
 
@@ -193,9 +199,38 @@ def first_reply_from_instants(
 ) -> DataFrame:
     """Per ticket with a reply: minutes from a 'new' row to the first later row by another updater.
 
+    The result is the smallest gap of the ticket's ``reply_gaps``.
+    """
+    return (
+        reply_gaps(partials, bucket, merged)
+        .groupBy("ticket_id")
+        .agg(F.min("gap").alias("first_reply_micros"))
+        .select("ticket_id", "first_reply_micros", _minutes(F.col("first_reply_micros")).alias("first_reply_time_minutes"))
+    )
+
+
+def first_responders(events: DataFrame, rules: ResolutionRules = DEFAULT_RULES) -> DataFrame:
+    """Per ticket with a reply: the updater who gave the first one.
+
+    Of replies with the same shortest gap it is the earliest, then the one
+    with the smallest event id.
+    """
+    gaps = reply_gaps(instant_partials(events, rules.new_status), merged=True)
+    first = gaps.groupBy("ticket_id").agg(F.min(F.struct("gap", "reply_at", "new_key")).alias("first"))
+    first = first.select("ticket_id", F.col("first.reply_at").alias("created_at"), "first.new_key")
+    replies = events.where(F.col("updater_id").isNotNull()).join(first, ["ticket_id", "created_at"])
+    by_another = F.col("new_key").isNull() | (F.col("updater_id") != F.col("new_key"))
+    return replies.where(by_another).groupBy("ticket_id").agg(F.min_by("updater_id", "event_id").alias("updater_id"))
+
+
+def reply_gaps(
+    partials: DataFrame, bucket: dt.timedelta = dt.timedelta(days=1), merged: bool = False
+) -> DataFrame:
+    """Per answered 'new' instant: its ``new_key``, the time of the first reply and the gap to it.
+
     A pair is a 'new' row a and a strictly later row b of the same ticket
-    with non-NULL, different updaters; b may have any status.  The result is
-    the smallest gap over all pairs.  No pairs are formed:
+    with non-NULL, different updaters; b may have any status.  No pairs are
+    formed:
 
     1. Rows collapse to *instants* (ticket, time) with ``sole`` (the one
        updater, or NULL for several) and, for 'new' instants, ``new_key``
@@ -282,12 +317,9 @@ def first_reply_from_instants(
         F.coalesce("next_inner_break_t", "break_after2")
     )
     reply_t = F.when(_same_sole(j1_sole, F.col("new_key")), after_j1).otherwise(j1_t)
-    gaps = news.select("ticket_id", micros_between(F.col("created_at"), reply_t).alias("gap"))
-    return (
-        gaps.where(F.col("gap").isNotNull())
-        .groupBy("ticket_id")
-        .agg(F.min("gap").alias("first_reply_micros"))
-        .select("ticket_id", "first_reply_micros", _minutes(F.col("first_reply_micros")).alias("first_reply_time_minutes"))
+    gaps = news.select("ticket_id", "new_key", "created_at", reply_t.alias("reply_at"))
+    return gaps.where(F.col("reply_at").isNotNull()).select(
+        "ticket_id", "new_key", "reply_at", micros_between("created_at", "reply_at").alias("gap")
     )
 
 
@@ -352,10 +384,30 @@ def filter_min_duration(tickets: DataFrame, min_minutes: float) -> DataFrame:
     return tickets.where(F.col("total_micros") >= F.lit(threshold))
 
 
-def _mean_minutes(micros: str) -> Column:
-    """Mean of a microsecond column in minutes: exact decimal sum, one division."""
-    total = F.sum(F.col(micros).cast("decimal(38,0)")).cast("double")
-    return F.try_divide(total, F.count(micros).cast("double")) / F.lit(float(MICROS_PER_MINUTE))
+def daily_metric_sums(tickets: DataFrame) -> DataFrame:
+    """Per resolution day: the exact sum and the count of each metric; NULLs count as absent.
+
+    Both add up over any split of the tickets.
+    """
+    zero = F.lit(0).cast("decimal(38,0)")
+    sums = []
+    for metric in DAILY_METRICS:
+        micros = F.col(f"{metric}_micros")
+        sums.append(F.coalesce(F.sum(micros.cast("decimal(38,0)")), zero).alias(f"{metric}_sum"))
+        sums.append(F.count(micros).alias(f"{metric}_count"))
+    return tickets.groupBy(F.to_date("solved_closed_at").alias("Solved_date")).agg(*sums)
+
+
+def daily_means(sums: DataFrame) -> DataFrame:
+    """Means in minutes from daily sums and counts; NULL when the day has no value."""
+    means = [
+        (
+            F.try_divide(F.col(f"{metric}_sum").cast("double"), F.col(f"{metric}_count").cast("double"))
+            / F.lit(float(MICROS_PER_MINUTE))
+        ).alias(name)
+        for metric, name in DAILY_METRICS.items()
+    ]
+    return sums.select("Solved_date", *means)
 
 
 def daily_metric_averages(tickets: DataFrame) -> DataFrame:
@@ -363,15 +415,7 @@ def daily_metric_averages(tickets: DataFrame) -> DataFrame:
 
     Each mean skips its own NULLs and is NULL when the day has none.
     """
-    return (
-        tickets.groupBy(F.to_date("solved_closed_at").alias("Solved_date"))
-        .agg(
-            _mean_minutes("total_micros").alias("AVG_Total_time"),
-            _mean_minutes("waiting_micros").alias("AVG_Waiting_time"),
-            _mean_minutes("first_reply_micros").alias("AVG_FRT"),
-        )
-        .orderBy("Solved_date")
-    )
+    return daily_means(daily_metric_sums(tickets)).orderBy("Solved_date")
 
 
 def daily_resolution_kpis(events: DataFrame, rules: ResolutionRules = DEFAULT_RULES) -> DataFrame:

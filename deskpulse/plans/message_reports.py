@@ -16,6 +16,7 @@ from deskpulse.functions.text import contains_keyword, log_time_text
 from deskpulse.functions.timeops import wall_clock_time
 from deskpulse.operators import keywords as kw
 from deskpulse.operators.requests import request_bounds
+from deskpulse.plans.upserts import archive_versions
 from deskpulse.session import fresh_path, table_path, use_utc
 from deskpulse.sources.message_log import read_message_log
 from deskpulse.sources.messages import current_messages, scan_channels, scan_messages
@@ -38,18 +39,16 @@ def channel_current(
 ) -> DataFrame:
     """The channel's messages posted within ``bounds``, one current version each.
 
-    From the raw fetched versions this takes one aggregation per message.
     An edit changes a message's text but not its post time, so the range is
-    applied to the versions and reaches their scan.  A maintained archive
-    (``upserts.merge_into_archive``) already holds one row per message.
+    applied to the fetched versions and reaches their scan.  They come from
+    the stored table, or from a maintained archive
+    (``upserts.merge_into_archive``).
     """
     use_utc(spark)
-    if archive_path is not None:
-        from deskpulse.plans.upserts import read_archive
-
-        stored = read_archive(spark, archive_path).where(F.col("channel") == F.lit(channel))
-        return stored if bounds is None else kw.filter_bounds(stored, bounds)
-    versions = scan_messages(spark, table_path(tables_dir, "messages"), channel)
+    if archive_path is None:
+        versions = scan_messages(spark, table_path(tables_dir, "messages"), channel)
+    else:
+        versions = archive_versions(spark, archive_path).where(F.col("channel") == F.lit(channel))
     return current_messages(versions if bounds is None else kw.filter_bounds(versions, bounds))
 
 

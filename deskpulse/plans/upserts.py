@@ -5,12 +5,16 @@ overwrites files.  Each store is a folder with an append-only commit log:
 
 * every write goes to a new folder ``<table>/v=<version>``, with a fresh
   version number larger than any before it;
-* rows of a keyed table are partitioned by their key (a hash bucket, or the
-  load they came from) inside that folder;
-* a write becomes visible only when its commit rows (table, key, version)
-  are appended to ``_commits``; all writes of one load commit together, in
-  one appended file, with a row that marks the load as applied;
-* readers take, per (table, key), the latest committed version.
+* a write either *appends* to the table's earlier versions or *replaces*
+  them; a table's rows are its last replacement and all appends since;
+* a write becomes visible only when its row is appended to ``_commits``; all
+  writes of one load commit together, in one appended file, with a row that
+  marks the load as applied.
+
+Loads append only what they bring or change, so a small load writes little
+however large the store is; readers merge the versions of a key.  Only small
+summaries (rows per hour or day) are replaced.  The ``compact_`` functions
+merge a store's versions now and then, to keep reading fast.
 
 A load interrupted before its commit is never read, and repeating it starts
 from the same committed state, so it ends in the same result.  A load whose
@@ -22,10 +26,9 @@ time.
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,17 +38,9 @@ from deskpulse.operators import backlog, resolution
 from deskpulse.schemas import MESSAGES
 from deskpulse.sources.messages import MESSAGE_KEY, current_messages
 
-DEFAULT_BUCKETS = 64
-_LOAD_TABLE = "_load"
+_APPEND, _REPLACE, _LOAD = "append", "replace", "load"
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("table", T.StringType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("version", T.LongType()),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
+COMMIT_SCHEMA = "entry string, name string, version bigint, committed_at timestamp"
 
 
 def _check_load_id(load_id: str) -> str:
@@ -55,10 +50,6 @@ def _check_load_id(load_id: str) -> str:
     return load_id
 
 
-def _with_field(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
-    return T.StructType([f for f in schema.fields if f.name != name] + [T.StructField(name, dtype)])
-
-
 class Store:
     """A folder of versioned tables with an append-only commit log."""
 
@@ -66,7 +57,8 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.pending: list[tuple[str, str, int]] = []
-        self._last_version = self._max_committed_version()
+        commits = self._commits()
+        self._last_version = 0 if commits is None else int(commits.agg(F.max("version")).first()[0] or 0)
 
     # -- commit log -------------------------------------------------------
 
@@ -78,33 +70,22 @@ class Store:
                 return None
             raise
 
-    def _max_committed_version(self) -> int:
-        commits = self._commits()
-        if commits is None:
-            return 0
-        return int(commits.agg(F.max("version")).first()[0] or 0)
-
     def applied(self, load_ids: list[str]) -> set[str]:
         """Which of ``load_ids`` have a committed marker."""
         commits = self._commits()
         if commits is None or not load_ids:
             return set()
-        found = (
-            commits.where((F.col("table") == _LOAD_TABLE) & F.col("key").isin(load_ids))
-            .select("key")
-            .distinct()
-            .collect()
-        )
-        return {r.key for r in found}
+        found = commits.where((F.col("entry") == _LOAD) & F.col("name").isin(load_ids))
+        return {r.name for r in found.select(F.col("name")).distinct().collect()}
 
     def commit(self, load_ids: list[str] = ()) -> None:
         """Make every pending write visible, and mark ``load_ids`` applied, in one append."""
         version = self._new_version()
-        rows = list(self.pending) + [(_LOAD_TABLE, i, version) for i in load_ids]
+        rows = self.pending + [(_LOAD, i, version) for i in load_ids]
         if not rows:
             return
-        self.spark.createDataFrame(rows, "table string, key string, version bigint").select(
-            "table", "key", "version", F.current_timestamp().alias("committed_at")
+        self.spark.createDataFrame(rows, "entry string, name string, version bigint").withColumn(
+            "committed_at", F.current_timestamp()
         ).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
         self.pending = []
 
@@ -114,52 +95,43 @@ class Store:
         self._last_version = max(self._last_version + 1, time.time_ns())
         return self._last_version
 
-    def write(self, table: str, df: DataFrame, key_col: str | None = None, keys: list | None = None) -> int:
-        """Write ``df`` as a new version of ``table``; visible after ``commit``.
-
-        For a keyed table, ``keys`` lists the key values the rows carry (the
-        caller knows them: buckets or load ids); each becomes a pending entry.
-        """
-        version = self._new_version()
-        path = f"{self.root}/{table}/v={version}"
-        writer = df.write.mode("errorifexists")
-        if key_col is None:
-            writer.parquet(path)
-            self.pending.append((table, "", version))
+    def _write(self, entry: str, table: str, df: DataFrame, partition_by: str | None) -> DataFrame:
+        path = f"{self.root}/{table}/v={self._new_version()}"
+        if partition_by is None:
+            df.write.mode("errorifexists").parquet(path)
         else:
-            writer.partitionBy(key_col).parquet(path)
-            self.pending.extend((table, str(k), version) for k in keys)
-        return version
-
-    def _latest(self, table: str) -> DataFrame | None:
-        """(key, v): the latest committed or pending version per key of ``table``."""
-        entries = self.spark.createDataFrame(
-            [(k, v) for t, k, v in self.pending if t == table], "key string, v bigint"
-        )
+            # One task per partition value, or several for a large one: few files.
+            rows = df.hint("rebalance", partition_by)
+            rows.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+        self.pending.append((entry, table, self._last_version))
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def append(self, table: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Add ``df`` to ``table`` and return it read back; visible to others after ``commit``."""
+        return self._write(_APPEND, table, df, partition_by)
+
+    def replace(self, table: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Put ``df`` in place of ``table`` and return it read back; visible to others after ``commit``."""
+        return self._write(_REPLACE, table, df, partition_by)
+
+    def read(self, table: str, schema: T.StructType) -> DataFrame:
+        """The rows of ``table`` as of now, none if it was never written.
+
+        A column ``v`` in ``schema`` gives each row's version.  The versions
+        are listed on the driver: one number per load since the last
+        replacement.  Later writes do not change a DataFrame returned earlier.
+        """
+        entries = [(e, v) for e, name, v in self.pending if name == table]
         commits = self._commits()
         if commits is not None:
-            committed = commits.where(F.col("table") == table).select("key", F.col("version").alias("v"))
-            entries = committed.unionByName(entries)
-        latest = entries.groupBy("key").agg(F.max("v").alias("v"))
-        return latest
-
-    def read(self, table: str, schema: T.StructType, key_col: str | None = None) -> DataFrame | None:
-        """The current rows of ``table``, or None if it was never written."""
-        latest = self._latest(table)
-        if key_col is None:
-            v = latest.agg(F.max("v")).first()[0]
-            if v is None:
-                return None
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/v={v}")
-        if latest.limit(1).count() == 0:
-            return None
-        full = _with_field(schema, "v", T.LongType())
-        data = self.spark.read.schema(full).parquet(f"{self.root}/{table}")
-        wanted = latest.select(F.col("key").alias("_key"), F.col("v").alias("_v"))
-        joined = data.join(
-            wanted, (data[key_col].cast("string") == wanted["_key"]) & (data["v"] == wanted["_v"]), "left_semi"
-        )
-        return joined.drop("v")
+            own = commits.where((F.col("entry") != _LOAD) & (F.col("name") == table))
+            entries += [tuple(r) for r in own.select("entry", "version").collect()]
+        start = max((v for e, v in entries if e == _REPLACE), default=0)
+        paths = [f"{self.root}/{table}/v={v}" for _, v in sorted(entries) if v >= start]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
+        return rows.select(*schema.fieldNames())
 
 
 def _new_loads(store: Store, loads: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -176,76 +148,57 @@ def _new_loads(store: Store, loads: DataFrame) -> tuple[DataFrame, list[str]]:
     return loads.where(F.col("load_id").isin(todo)), todo
 
 
-def _bucket(cols: list[str], buckets: int):
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+def _add_up(rows: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
+    """Sums of every other column per key, in the types of ``schema``."""
+    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in keys]
+    return rows.groupBy(*keys).agg(*sums)
 
 
 # ---------------------------------------------------------------------------
-# Current-version message archive
+# Message archive
 
 ARCHIVE_TABLE = "messages"
-ARCHIVE_SCHEMA = T.StructType(MESSAGES.fields + [T.StructField("bucket", T.IntegerType())])
+ARCHIVE_SCHEMA = T.StructType(MESSAGES.fields + [T.StructField("sent_day", T.LongType())])
 
 
-@dataclass(frozen=True)
-class ArchiveChange:
-    """Versions of the keys a load touched: as stored before it, and after."""
+def _with_sent_day(messages: DataFrame) -> DataFrame:
+    """Days since 1970 in UTC, whatever the session's time zone; 0 without a post time."""
+    day = F.floor(F.unix_seconds("sent_at") / F.lit(86_400)).cast("bigint")
+    return messages.withColumn("sent_day", F.coalesce(day, F.lit(0).cast("bigint")))
 
-    before: DataFrame
-    after: DataFrame
 
+def _append_messages(store: Store, load: DataFrame) -> DataFrame:
+    newest = current_messages(load.select(*MESSAGES.fieldNames()))
+    return store.append(ARCHIVE_TABLE, _with_sent_day(newest), "sent_day")
 
-def _merge_archive(store: Store, load: DataFrame, buckets: int) -> ArchiveChange:
-    spark = store.spark
-    incoming = current_messages(load.select(*MESSAGES.fieldNames())).withColumn(
-        "bucket", _bucket(list(MESSAGE_KEY), buckets)
-    )
-    store.write("incoming", incoming)
-    incoming = store.read("incoming", ARCHIVE_SCHEMA)
-    keys = incoming.select(*MESSAGE_KEY, "bucket")
-    touched = sorted(r.bucket for r in incoming.select("bucket").distinct().collect())
-
-    existing = store.read(ARCHIVE_TABLE, ARCHIVE_SCHEMA, "bucket")
-    if existing is None:
-        before = spark.createDataFrame([], ARCHIVE_SCHEMA)
-        merged = incoming
-    else:
-        old = existing.where(F.col("bucket").isin(touched))
-        before = old.join(keys, [*MESSAGE_KEY, "bucket"], "left_semi")
-        merged = current_messages(old.drop("bucket").unionByName(incoming.drop("bucket"))).withColumn(
-            "bucket", _bucket(list(MESSAGE_KEY), buckets)
-        )
-    store.write("before", before)
-    before = store.read("before", ARCHIVE_SCHEMA)
-    store.write(ARCHIVE_TABLE, merged, "bucket", touched)
-    after = store.read(ARCHIVE_TABLE, ARCHIVE_SCHEMA, "bucket").where(F.col("bucket").isin(touched))
-    after = after.join(keys, [*MESSAGE_KEY, "bucket"], "left_semi")
-    return ArchiveChange(before=before.drop("bucket"), after=after.drop("bucket"))
-
-
-def merge_into_archive(
-    spark: SparkSession, archive_path: str, load: DataFrame, buckets: int = DEFAULT_BUCKETS
-) -> ArchiveChange:
-    """Merge a load of message versions into the archive: one row per (channel, message_id).
-
-    Rows are spread over hash buckets of the key.  Only the buckets the load
-    touches are read, merged with the load (the latest ``fetched_at`` wins,
-    so an older version never replaces a newer one) and written as their
-    new version; the rest of the archive is not read.  Merging a load again
-    gives the same rows.
+
+def merge_into_archive(spark: SparkSession, archive_path: str, load: DataFrame) -> None:
+    """Merge a load of message versions into the archive, which shows one row per (channel, message_id).
+
+    Only the load's own rows are written, by day of posting.  Readers take
+    the version with the latest ``fetched_at``, so an older version never
+    replaces a newer one, and merging a load again gives the same rows.
     """
     store = Store(spark, archive_path)
-    change = _merge_archive(store, load, buckets)
+    _append_messages(store, load)
     store.commit()
-    return change
+
+
+def archive_versions(spark: SparkSession, archive_path: str) -> DataFrame:
+    """The message versions in the archive, outdated ones included; filters on them reach the scan."""
+    return Store(spark, archive_path).read(ARCHIVE_TABLE, MESSAGES)
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """The archive's current rows with the six message columns."""
-    rows = Store(spark, archive_path).read(ARCHIVE_TABLE, ARCHIVE_SCHEMA, "bucket")
-    if rows is None:
-        return spark.createDataFrame([], MESSAGES)
-    return rows.drop("bucket")
+    return current_messages(archive_versions(spark, archive_path)).select(*MESSAGES.fieldNames())
+
+
+def compact_archive(spark: SparkSession, archive_path: str) -> None:
+    """Store the current rows alone, so that readers no longer meet outdated versions."""
+    store = Store(spark, archive_path)
+    store.replace(ARCHIVE_TABLE, _with_sent_day(read_archive(spark, archive_path)), "sent_day")
+    store.commit()
 
 
 # ---------------------------------------------------------------------------
@@ -258,22 +211,29 @@ DAILY_SCHEMA = T.StructType(
         T.StructField("matches", T.LongType()),
     ]
 )
-DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("channel", T.StringType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("delta", T.LongType()),
-        T.StructField("load_id", T.StringType()),
-    ]
-)
 
 
-def _daily_counts(rows: DataFrame, keyword: str) -> DataFrame:
-    return (
-        rows.where(contains_keyword("text", keyword))
-        .groupBy("channel", F.to_date(F.col("sent_at").cast("timestamp_ntz")).alias("day"))
-        .agg(F.count(F.lit(1)).alias("n"))
+def _keyword_day_changes(stored: DataFrame, incoming: DataFrame, keyword: str) -> DataFrame:
+    """By how much the incoming versions change the matches of each (channel, day).
+
+    A message counts on its day if its latest version has the keyword: once
+    more for the latest version of all, once less for the latest stored one.
+    """
+    key = list(MESSAGE_KEY)
+    stored = stored.join(incoming.select(*key), key, "left_semi")
+    versions = stored.withColumn("is_stored", F.lit(True)).unionByName(incoming.withColumn("is_stored", F.lit(False)))
+    match = F.struct(
+        F.to_date(F.col("sent_at").cast("timestamp_ntz")).alias("day"),
+        F.coalesce(contains_keyword("text", keyword), F.lit(False)).cast("bigint").alias("matches"),
+    )
+    versions = versions.select(*key, "fetched_at", "is_stored", match.alias("match"))
+    messages = versions.groupBy(*key).agg(
+        F.max_by("match", "fetched_at").alias("now"),
+        F.max_by("match", F.when(F.col("is_stored"), F.col("fetched_at"))).alias("was"),
     )
+    more = messages.select("channel", "now.day", "now.matches")
+    less = messages.select("channel", "was.day", (-F.col("was.matches")).alias("matches"))
+    return _add_up(more.unionByName(less).where("matches <> 0"), ["channel", "day"], DAILY_SCHEMA)
 
 
 def apply_keyword_day_load(
@@ -281,36 +241,20 @@ def apply_keyword_day_load(
 ) -> bool:
     """Merge a load into the store's archive and update its daily keyword counts.
 
-    The count change of a load is (matches among the touched keys' new
-    versions) minus (matches among their old versions), per (channel, day);
-    it is kept per load, and only the days it touches are rewritten.
+    A message keeps its post time in every version, so earlier versions are
+    looked up only among the days on which the load's messages were posted.
     Returns False when the load was applied before.
     """
     _check_load_id(load_id)
     store = Store(spark, store_path)
     if store.applied([load_id]):
         return False
-    change = _merge_archive(store, load, DEFAULT_BUCKETS)
-    new = _daily_counts(change.after, keyword).withColumn("sign", F.lit(1))
-    old = _daily_counts(change.before, keyword).withColumn("sign", F.lit(-1))
-    delta = (
-        new.unionByName(old)
-        .groupBy("channel", "day")
-        .agg(F.sum(F.col("n") * F.col("sign")).cast("bigint").alias("delta"))
-        .withColumn("load_id", F.lit(load_id))
-    )
-    store.write("deltas", delta, "load_id", [load_id])
-    deltas = store.read("deltas", DELTA_SCHEMA, "load_id")
-    touched = deltas.where(F.col("load_id") == load_id).select("channel", "day").distinct()
-    recount = (
-        deltas.join(touched, ["channel", "day"], "left_semi")
-        .groupBy("channel", "day")
-        .agg(F.sum("delta").cast("bigint").alias("matches"))
-        .where(F.col("matches") > 0)
-    )
-    current = store.read("daily", DAILY_SCHEMA)
-    kept = None if current is None else current.join(touched, ["channel", "day"], "left_anti")
-    store.write("daily", recount if kept is None else kept.unionByName(recount))
+    stored = store.read(ARCHIVE_TABLE, ARCHIVE_SCHEMA)
+    incoming = _append_messages(store, load)
+    days = [r.sent_day for r in incoming.select("sent_day").distinct().collect()]
+    changes = _keyword_day_changes(stored.where(F.col("sent_day").isin(days)), incoming, keyword)
+    counts = store.read("daily", DAILY_SCHEMA).unionByName(changes)
+    store.replace("daily", _add_up(counts, ["channel", "day"], DAILY_SCHEMA).where("matches > 0"))
     store.commit([load_id])
     return True
 
@@ -318,8 +262,6 @@ def apply_keyword_day_load(
 def read_keyword_days(spark: SparkSession, store_path: str, channels: DataFrame) -> DataFrame:
     """The stored daily counts with channel id and language from the directory."""
     daily = Store(spark, store_path).read("daily", DAILY_SCHEMA)
-    if daily is None:
-        daily = spark.createDataFrame([], DAILY_SCHEMA)
     listed = channels.select("channel", "channel_id", "lang")
     return daily.join(listed, "channel", "left").select("channel", "channel_id", "lang", "day", "matches")
 
@@ -335,14 +277,6 @@ REPORT_SCHEMA = T.StructType(
         T.StructField("Total", T.LongType()),
     ]
 )
-REPORT_DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("Date", T.StringType()),
-        T.StructField("Tickets_Open", T.LongType()),
-        T.StructField("Tickets_New", T.LongType()),
-        T.StructField("load_id", T.StringType()),
-    ]
-)
 
 
 def apply_backlog_loads(
@@ -350,39 +284,21 @@ def apply_backlog_loads(
 ) -> list[str]:
     """Merge loads of ticket events (rows tagged with ``load_id``) into the stored hourly report.
 
-    Each load's counts per hour are kept as its own deltas; the report rows
-    of the hours the loads touch are re-summed from all deltas and replace
-    the old ones, and other hours are left as they are.  Loads applied
-    before are skipped; returns the ids applied now.
+    The loads' counts are added to those stored; earlier loads are not read.
+    Loads applied before are skipped; returns the ids applied now.
     """
     store = Store(spark, store_path)
     loads, todo = _new_loads(store, loads)
     if not todo:
         return []
     kept = backlog.filter_hours(backlog.filter_through_period_end(loads, period_end), hours)
-    per_load = (
-        kept.groupBy("load_id", hour_label("created_at").alias("Date"))
-        .agg(
-            F.count_if(F.col("value_status") == "open").alias("Tickets_Open"),
-            F.count_if(F.col("value_status") == "new").alias("Tickets_New"),
-        )
-        .select("Date", "Tickets_Open", "Tickets_New", "load_id")
+    added = kept.groupBy(hour_label("created_at").alias("Date")).agg(
+        F.count_if(F.col("value_status") == "open").alias("Tickets_Open"),
+        F.count_if(F.col("value_status") == "new").alias("Tickets_New"),
+        F.count_if(F.col("value_status").isin("open", "new")).alias("Total"),
     )
-    store.write("deltas", per_load, "load_id", todo)
-    deltas = store.read("deltas", REPORT_DELTA_SCHEMA, "load_id")
-    touched = deltas.where(F.col("load_id").isin(todo)).select("Date").distinct()
-    resummed = (
-        deltas.join(touched, "Date", "left_semi")
-        .groupBy("Date")
-        .agg(
-            F.sum("Tickets_Open").cast("bigint").alias("Tickets_Open"),
-            F.sum("Tickets_New").cast("bigint").alias("Tickets_New"),
-        )
-        .withColumn("Total", F.col("Tickets_Open") + F.col("Tickets_New"))
-    )
-    current = store.read("report", REPORT_SCHEMA)
-    updated = resummed if current is None else current.join(touched, "Date", "left_anti").unionByName(resummed)
-    store.write("report", updated)
+    report = store.read("report", REPORT_SCHEMA).unionByName(added)
+    store.replace("report", _add_up(report, ["Date"], REPORT_SCHEMA))
     store.commit(todo)
     return todo
 
@@ -397,15 +313,33 @@ def apply_backlog_load(
 
 def read_backlog_report(spark: SparkSession, store_path: str) -> DataFrame:
     """The stored hourly backlog report, ordered by Date."""
-    report = Store(spark, store_path).read("report", REPORT_SCHEMA)
-    if report is None:
-        report = spark.createDataFrame([], REPORT_SCHEMA)
-    return report.orderBy("Date")
+    return Store(spark, store_path).read("report", REPORT_SCHEMA).orderBy("Date")
 
 
 # ---------------------------------------------------------------------------
 # Daily resolution KPIs
 
+LIFE_SCHEMA = T.StructType(
+    [
+        T.StructField("ticket_id", T.LongType()),
+        T.StructField("first_new_at", T.TimestampNTZType()),
+        T.StructField("last_resolved_at", T.TimestampNTZType()),
+        T.StructField("waiting_rows", T.LongType()),
+        T.StructField("waiting_timed", T.LongType()),
+        T.StructField("waiting_first", T.TimestampNTZType()),
+        T.StructField("waiting_last", T.TimestampNTZType()),
+    ]
+)
+INSTANT_SCHEMA = T.StructType(
+    [
+        T.StructField("ticket_id", T.LongType()),
+        T.StructField("created_at", T.TimestampNTZType()),
+        T.StructField("u_lo", T.LongType()),
+        T.StructField("u_hi", T.LongType()),
+        T.StructField("n_lo", T.LongType()),
+        T.StructField("n_hi", T.LongType()),
+    ]
+)
 TICKET_SCHEMA = T.StructType(
     [
         T.StructField("ticket_id", T.LongType()),
@@ -413,120 +347,80 @@ TICKET_SCHEMA = T.StructType(
         T.StructField("total_micros", T.LongType()),
         T.StructField("waiting_micros", T.LongType()),
         T.StructField("first_reply_micros", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
     ]
 )
-KPI_SCHEMA = T.StructType(
+DAY_SCHEMA = T.StructType(
     [
         T.StructField("Solved_date", T.DateType()),
-        T.StructField("AVG_Total_time", T.DoubleType()),
-        T.StructField("AVG_Waiting_time", T.DoubleType()),
-        T.StructField("AVG_FRT", T.DoubleType()),
+        T.StructField("total_sum", T.DecimalType(38, 0)),
+        T.StructField("total_count", T.LongType()),
+        T.StructField("waiting_sum", T.DecimalType(38, 0)),
+        T.StructField("waiting_count", T.LongType()),
+        T.StructField("first_reply_sum", T.DecimalType(38, 0)),
+        T.StructField("first_reply_count", T.LongType()),
     ]
 )
 
+#: A ticket's instants are joined in this many groups, so that one busy ticket keeps several tasks at work.
+_SLOTS = 16
+
+
+def _instants_of(instants: DataFrame, tickets: DataFrame) -> DataFrame:
+    """The instants of the listed tickets."""
+    slot = F.pmod(F.xxhash64("created_at"), F.lit(_SLOTS))
+    slots = tickets.select("ticket_id", F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1))).alias("slot"))
+    return instants.withColumn("slot", slot).join(slots, ["ticket_id", "slot"], "left_semi").drop("slot")
+
+
+def _latest_metrics(store: Store) -> DataFrame:
+    """Each ticket's metrics as last stored."""
+    rows = store.read("tickets", T.StructType(TICKET_SCHEMA.fields + [T.StructField("v", T.LongType())]))
+    metrics = F.struct(*TICKET_SCHEMA.fieldNames()[1:])
+    return rows.groupBy("ticket_id").agg(F.max_by(metrics, F.col("v")).alias("m")).select("ticket_id", "m.*")
+
+
+def _day_sums(tickets: DataFrame, rules: resolution.ResolutionRules, sign: Column) -> DataFrame:
+    sums = resolution.daily_metric_sums(resolution.filter_min_duration(tickets, rules.min_minutes))
+    return sums.select("Solved_date", *[(F.col(c) * sign).alias(c) for c in DAY_SCHEMA.fieldNames()[1:]])
+
 
 def apply_kpi_loads(
     spark: SparkSession,
     store_path: str,
     loads: DataFrame,
     rules: resolution.ResolutionRules = resolution.DEFAULT_RULES,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> list[str]:
     """Merge loads of ticket events into the stored per-ticket state, metrics and daily KPIs.
 
-    The state is kept merged, in hash buckets of ticket_id: one row of
-    lifecycle partials per ticket and one row of updater bounds per (ticket,
-    instant); both merge by min, max and sum.  A load reads and rewrites
-    only the buckets its tickets fall into, recomputes the metrics of its
-    tickets, and recomputes the KPI rows of the days they left or joined; a
-    day left without tickets disappears.  Rows carry their load in
-    ``load_id``; loads applied before are skipped.  Returns the ids applied
-    now.
+    The state is one row of lifecycle partials per load and ticket, and one
+    of updater bounds per load, ticket and instant; both merge by min, max
+    and sum.  A load appends its own partials and the new metrics of its
+    tickets.  The days keep exact sums and counts: the tickets' old metrics
+    are taken off them and the new ones added, and a day left without tickets
+    disappears.  Rows carry their load in ``load_id``; loads applied before
+    are skipped.  Returns the ids applied now.
     """
     store = Store(spark, store_path)
     loads, todo = _new_loads(store, loads)
     if not todo:
         return []
-    bucket_of = _bucket(["ticket_id"], buckets)
-    life_load = resolution.lifecycle_partials(loads, rules).withColumn("bucket", bucket_of)
-    inst_load = resolution.instant_partials(loads, rules.new_status).withColumn("bucket", bucket_of)
-    store.write("load_life", life_load)
-    life_load = store.read("load_life", life_load.schema)
-    touched = life_load.select("ticket_id")
-    touched_buckets = sorted(r.bucket for r in life_load.select("bucket").distinct().collect())
-
-    old_life = store.read("life", life_load.schema, "bucket")
-    old_inst = store.read("instants", inst_load.schema, "bucket")
-    if old_life is None:
-        life_rows, inst_rows = life_load, inst_load
-        before = None
-    else:
-        old_life = old_life.where(F.col("bucket").isin(touched_buckets))
-        before = old_life.join(touched, "ticket_id", "left_semi")
-        life_rows = old_life.unionByName(life_load)
-        inst_rows = old_inst.where(F.col("bucket").isin(touched_buckets)).unionByName(inst_load)
-    new_life = resolution.merge_lifecycle_partials(life_rows.drop("bucket")).withColumn("bucket", bucket_of)
-    new_inst = (
-        inst_rows.groupBy("ticket_id", "created_at")
-        .agg(
-            F.min("u_lo").alias("u_lo"),
-            F.max("u_hi").alias("u_hi"),
-            F.min("n_lo").alias("n_lo"),
-            F.max("n_hi").alias("n_hi"),
-        )
-        .withColumn("bucket", bucket_of)
-    )
-    store.write("life", new_life, "bucket", touched_buckets)
-    store.write("instants", new_inst, "bucket", touched_buckets)
-    life = store.read("life", life_load.schema, "bucket").where(F.col("bucket").isin(touched_buckets))
-    instants = store.read("instants", inst_load.schema, "bucket").where(F.col("bucket").isin(touched_buckets))
-
-    fresh = (
-        resolution.metrics_from_partials(
-            life.join(touched, "ticket_id", "left_semi").drop("bucket"),
-            instants.join(touched, "ticket_id", "left_semi").drop("bucket"),
-            rules,
-            keep_micros=True,
-            merged=True,
-        )
-        .select("ticket_id", "solved_closed_at", "total_micros", "waiting_micros", "first_reply_micros")
-        .withColumn("bucket", bucket_of)
+    touched = store.append("life", resolution.lifecycle_partials(loads, rules)).select("ticket_id")
+    store.append("instants", resolution.instant_partials(loads, rules.new_status))
+    before = _latest_metrics(store).join(touched, "ticket_id", "left_semi")
+
+    life = store.read("life", LIFE_SCHEMA).join(touched, "ticket_id", "left_semi")
+    instants = _instants_of(store.read("instants", INSTANT_SCHEMA), touched)
+    metrics = resolution.metrics_from_partials(
+        resolution.merge_lifecycle_partials(life), instants, rules, keep_micros=True
     )
-    store.write("fresh", fresh)
-    fresh = store.read("fresh", TICKET_SCHEMA)
-
-    day_cols = [F.to_date("solved_closed_at").alias("Solved_date")]
-    days = fresh.select(*day_cols)
-    if before is not None:
-        default_resolved = F.lit(rules.default_resolved).cast("timestamp_ntz")
-        old_days = before.select(
-            F.to_date(F.coalesce("last_resolved_at", default_resolved)).alias("Solved_date")
-        )
-        days = days.unionByName(old_days)
-    store.write("days", days.distinct())
-    days = store.read("days", T.StructType([T.StructField("Solved_date", T.DateType())]))
-
-    stored = store.read("tickets", TICKET_SCHEMA, "bucket")
-    if stored is None:
-        rebuilt = fresh
-    else:
-        untouched = stored.where(F.col("bucket").isin(touched_buckets)).join(
-            fresh.select("ticket_id"), "ticket_id", "left_anti"
-        )
-        rebuilt = untouched.unionByName(fresh)
-    store.write("tickets", rebuilt, "bucket", touched_buckets)
-
-    # The day list is bounded by the calendar; it is broadcast only below a checked size.
-    day_side = F.broadcast(days) if days.count() <= 100_000 else days
-    tickets = store.read("tickets", TICKET_SCHEMA, "bucket")
-    on_days = tickets.withColumn("Solved_date", F.to_date("solved_closed_at")).join(
-        day_side, "Solved_date", "left_semi"
+    fresh = store.append("tickets", metrics.select(*TICKET_SCHEMA.fieldNames()))
+
+    days = (
+        store.read("days", DAY_SCHEMA)
+        .unionByName(_day_sums(fresh, rules, F.lit(1)))
+        .unionByName(_day_sums(before, rules, F.lit(-1)))
     )
-    recomputed = resolution.daily_metric_averages(resolution.filter_min_duration(on_days, rules.min_minutes))
-    current = store.read("kpi", KPI_SCHEMA)
-    updated = recomputed if current is None else current.join(days, "Solved_date", "left_anti").unionByName(recomputed)
-    store.write("kpi", updated)
+    store.replace("days", _add_up(days, ["Solved_date"], DAY_SCHEMA).where("total_count > 0"))
     store.commit(todo)
     return todo
 
@@ -543,9 +437,15 @@ def apply_kpi_load(
     return bool(apply_kpi_loads(spark, store_path, tagged, rules))
 
 
+def compact_kpis(spark: SparkSession, store_path: str) -> None:
+    """Store one row of state per ticket, and per ticket and instant, in place of one per load."""
+    store = Store(spark, store_path)
+    store.replace("life", resolution.merge_lifecycle_partials(store.read("life", LIFE_SCHEMA)))
+    store.replace("instants", resolution.merge_instant_partials(store.read("instants", INSTANT_SCHEMA)))
+    store.replace("tickets", _latest_metrics(store))
+    store.commit()
+
+
 def read_kpis(spark: SparkSession, store_path: str) -> DataFrame:
     """The stored KPI table, ordered by Solved_date."""
-    kpi = Store(spark, store_path).read("kpi", KPI_SCHEMA)
-    if kpi is None:
-        kpi = spark.createDataFrame([], KPI_SCHEMA)
-    return kpi.orderBy("Solved_date")
+    return resolution.daily_means(Store(spark, store_path).read("days", DAY_SCHEMA)).orderBy("Solved_date")

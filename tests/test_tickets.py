@@ -128,6 +128,7 @@ ORACLE_CASES = [
     ("ticket_lifecycle", tr.ticket_lifecycle, tr.TICKET_LIFECYCLE_SQL),
     ("ticket_waiting_time", tr.ticket_waiting_time, tr.TICKET_WAITING_TIME_SQL),
     ("ticket_first_reply", tr.ticket_first_reply, tr.TICKET_FIRST_REPLY_SQL),
+    ("agent_first_reply_share", tr.agent_first_reply_share, tr.AGENT_FIRST_REPLY_SHARE_SQL),
     ("ticket_resolution_metrics", tr.ticket_resolution_metrics, tr.TICKET_RESOLUTION_METRICS_SQL),
     ("daily_resolution_kpis", tr.daily_resolution_kpis, tr.DAILY_RESOLUTION_KPIS_SQL),
     ("ticket_status_profile", tr.ticket_status_profile, tr.TICKET_STATUS_PROFILE_SQL),
@@ -250,3 +251,21 @@ def test_first_reply_across_day_buckets(spark):
     assert got[4] == 24 * hour_us
     assert 5 not in got
     assert got[6] == 48 * hour_us
+
+
+def test_first_responder_of_equal_gaps(spark):
+    # Made-up tickets with several replies after the same shortest gap.
+    d = dt.datetime(2024, 4, 10, 10)
+    hour = dt.timedelta(hours=1)
+    data = [
+        # two answers at one instant: the smaller event id, but never the asker's own
+        (1, 1, d, "new", 1), (2, 1, d + hour, "open", 1), (4, 1, d + hour, "open", 3), (3, 1, d + hour, None, 2),
+        # two questions, each answered after an hour: the earlier answer
+        (6, 2, d, "new", 1), (9, 2, d + hour, "open", 5), (7, 2, d + 5 * hour, "new", 5), (8, 2, d + 6 * hour, "open", 4),
+        # askers of one instant answer each other's question
+        (10, 3, d, "new", 1), (11, 3, d, "new", 2), (12, 3, d + hour, "open", 1),
+        # nobody else answers
+        (13, 4, d, "new", 1), (14, 4, d + hour, "open", 1), (15, 4, d + hour, "open", None),
+    ]
+    got = resolution.first_responders(spark.createDataFrame(data + data[:4], TICKET_EVENTS))
+    assert dict(rows(got)) == {1: 2, 2: 5, 3: 1}

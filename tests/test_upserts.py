@@ -20,9 +20,9 @@ def _halves(spark, folder):
 
 def test_uncommitted_write_is_invisible(spark, scratch):
     store = upserts.Store(spark, os.path.join(scratch, "store"))
-    store.write("report", spark.createDataFrame([("x", 1, 1, 2)], upserts.REPORT_SCHEMA))
-    assert store.read("report", upserts.REPORT_SCHEMA) is not None
-    assert upserts.Store(spark, store.root).read("report", upserts.REPORT_SCHEMA) is None
+    store.replace("report", spark.createDataFrame([("x", 1, 1, 2)], upserts.REPORT_SCHEMA))
+    assert store.read("report", upserts.REPORT_SCHEMA).count() == 1
+    assert upserts.Store(spark, store.root).read("report", upserts.REPORT_SCHEMA).count() == 0
 
 
 def test_interrupted_load_retried_equals_clean_load(spark, sf0_01, scratch, monkeypatch):
@@ -74,3 +74,37 @@ def test_archive_merge_keeps_newest_whatever_the_order(spark, sf0_01, scratch):
     )
     assert same_bag(got, expected)
     assert len(rows(got)) == len({r[0] for r in expected})
+
+
+def test_small_load_writes_little(spark, sf0_01, scratch):
+    events = tr.scan_ticket_events_job(spark, sf0_01)
+    ticket = events.where("value_status = 'new'").agg(F.max("ticket_id")).first()[0]
+    small = events.where(F.col("ticket_id") == ticket)
+    path = os.path.join(scratch, "kpi_small")
+    assert upserts.apply_kpi_load(spark, path, events.where(F.col("ticket_id") != ticket), "most")
+    first = _files(path)
+    assert upserts.apply_kpi_load(spark, path, small, "one")
+    added = [f for f in _files(path) - first if f.endswith(".parquet")]
+    per_ticket = [f for f in added if f"{os.sep}days{os.sep}" not in f and "_commits" not in f]
+    assert sum(spark.read.parquet(f).count() for f in per_ticket) <= 2 + small.count()
+    upserts.compact_kpis(spark, path)
+    assert not upserts.apply_kpi_load(spark, path, small, "one")
+    assert upserts.apply_kpi_load(spark, path, small, "again")
+    assert same_bag(upserts.read_kpis(spark, path), duck(sf0_01, tr.DAILY_RESOLUTION_KPIS_SQL))
+
+
+def test_archive_writes_the_load_alone(spark, sf0_01, scratch):
+    msgs = spark.read.parquet(os.path.join(sf0_01, "messages.parquet"))
+    path = os.path.join(scratch, "archive_small")
+    upserts.merge_into_archive(spark, path, msgs)
+    before = rows(upserts.read_archive(spark, path))
+    first = _files(path)
+    some = msgs.where("message_id % 50 = 0")
+    upserts.merge_into_archive(spark, path, some.repartition(40))
+    added = [f for f in _files(path) - first if f.endswith(".parquet") and "_commits" not in f]
+    assert len(added) <= some.select(F.to_date("sent_at")).distinct().count()
+    written = sum(spark.read.parquet(f).count() for f in added)
+    assert written == some.select("channel", "message_id").distinct().count()
+    assert same_bag(upserts.read_archive(spark, path), before)
+    upserts.compact_archive(spark, path)
+    assert same_bag(upserts.read_archive(spark, path), before)
