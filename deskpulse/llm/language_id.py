@@ -8,7 +8,6 @@ fitted on rows kept apart, makes its probabilities honest.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,10 @@ from deskpulse.session import fresh_path, store
 BUCKETS = 1 << 15
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+
+def has_letter(text: str) -> bool:
+    """Whether any character is a Unicode letter; ``²`` and ``½`` are none."""
+    return any(map(str.isalpha, text))
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +108,7 @@ class LanguageModel:
             idf, weights, temperature = parts.value
             names, scores = [], []
             for text in texts.to_pylist():
-                if not languages or not text or not _LETTER.search(text):
+                if not languages or not text or not has_letter(text):
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                     continue

@@ -25,10 +25,10 @@ def test_held_out_texts_are_recognised(make_docs):
 
 
 def test_texts_without_letters_are_undetermined(make_docs):
-    docs = make_docs((1, None), (2, ""), (3, "12 -- 3"), (4, "the ing " * 20_000))
+    docs = make_docs((1, None), (2, ""), (3, "12 -- 3"), (4, "the ing " * 20_000), (5, "5² ½"))
     model = fit_language_model(make_docs(*made_up_texts(60, 3)))
     got = {r.doc_id: r.found.lang for r in docs.select("doc_id", model.predict(F.col("text")).alias("found")).collect()}
-    assert got == {1: "und", 2: "und", 3: "und", 4: "aa"}
+    assert got == {1: "und", 2: "und", 3: "und", 4: "aa", 5: "und"}
     untaught = fit_language_model(docs)
     assert {r[0] for r in docs.select(untaught.predict(F.col("text")).alias("f")).select("f.lang").collect()} == {"und"}
 
