@@ -13,27 +13,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Licence sentences by identifier, as patterns over lower-case text with
-#: single spaces.  A version that a pattern captures is added to the identifier.
+#: Licence sentences by identifier: words that each such sentence contains, and
+#: a pattern, both over lower-case text with single spaces.  The words are quick
+#: to look for.  A version that a pattern captures is added to the identifier.
 SENTENCES = {
-    "apache": r"\bapache license,? (?:version|v\.?) ?(\d(?:\.\d)?)",
-    "agpl": r"\bgnu affero general public license\b(?:.*?\bversion (\d(?:\.\d)?))?",
-    "lgpl": r"\bgnu (?:lesser|library) general public license\b(?:.*?\bversion (\d(?:\.\d)?))?",
-    "gpl": r"\bgnu general public license\b(?:.*?\bversion (\d(?:\.\d)?))?",
-    "mpl": r"\bmozilla public license\b(?:,? (?:version|v\.?) ?(\d(?:\.\d)?))?",
-    "mit-name": r"\b(?:under|subject to) the (?:terms of the )?mit license\b",
-    "mit-grant": r"\bpermission is hereby granted, free of charge, to any person obtaining a copy\b",
-    "mit-notice": r"\babove copyright notice and this permission notice shall be included\b",
-    "isc-grant": r"\bpermission to use, copy, modify, and(?:/or)? distribute this software for any purpose\b",
-    "bsd-forms": r"\bredistribution and use in source and binary forms\b",
-    "bsd-source": r"\bredistributions of source code must retain\b",
-    "bsd-binary": r"\bredistributions in binary form must reproduce\b",
-    "bsd-endorse": r"\bneither the name of\b.*\bendorse or promote\b",
-    "as-is": r"\bsoftware is provided\b.*\bas is\b",
-    "cc0": r"\bcc0(?: (\d\.\d))?\b",
-    "cc": r"\b(?:cc|creative commons)[ -](by(?:-(?:nc-sa|nc-nd|nc|sa|nd))?[ -]\d\.\d)",
-    "spdx": r"\bspdx-license-identifier: ?([a-z0-9.+-]+)",
-    "reserved": r"\ball rights reserved\b",
+    "apache": ("apache license", r"\bapache license,? (?:version|v\.?) ?(\d(?:\.\d)?)"),
+    "agpl": ("gnu affero", r"\bgnu affero general public license\b(?:.*?\bversion (\d(?:\.\d)?))?"),
+    "lgpl": ("gnu l", r"\bgnu (?:lesser|library) general public license\b(?:.*?\bversion (\d(?:\.\d)?))?"),
+    "gpl": ("gnu general", r"\bgnu general public license\b(?:.*?\bversion (\d(?:\.\d)?))?"),
+    "mpl": ("mozilla public", r"\bmozilla public license\b(?:,? (?:version|v\.?) ?(\d(?:\.\d)?))?"),
+    "mit-name": ("mit license", r"\b(?:under|subject to) the (?:terms of the )?mit license\b"),
+    "mit-grant": ("permission is hereby granted", r"\bpermission is hereby granted, free of charge, to any person obtaining a copy\b"),
+    "mit-notice": ("this permission notice", r"\babove copyright notice and this permission notice shall be included\b"),
+    "isc-grant": ("permission to use, copy", r"\bpermission to use, copy, modify, and(?:/or)? distribute this software for any purpose\b"),
+    "bsd-forms": ("redistribution and use", r"\bredistribution and use in source and binary forms\b"),
+    "bsd-source": ("redistributions of source", r"\bredistributions of source code must retain\b"),
+    "bsd-binary": ("redistributions in binary", r"\bredistributions in binary form must reproduce\b"),
+    "bsd-endorse": ("endorse or promote", r"\bneither the name of\b.*\bendorse or promote\b"),
+    "as-is": ("software is provided", r"\bsoftware is provided\b.*\bas is\b"),
+    "cc0": ("cc0", r"\bcc0(?: (\d\.\d))?\b"),
+    "cc": ("by", r"\b(?:cc|creative commons)[ -](by(?:-(?:nc-sa|nc-nd|nc|sa|nd))?[ -]\d\.\d)"),
+    "spdx": ("spdx-license", r"\bspdx-license-identifier: ?([a-z0-9.+-]+)"),
+    "reserved": ("rights reserved", r"\ball rights reserved\b"),
 }
 
 #: Licences by their sequence of sentences.  The first rule that fits at a
@@ -56,26 +57,27 @@ RULES = (
     (("reserved",), "all-rights-reserved"),
 )
 
-#: What every licence sentence has; texts without it are not looked at closer.
-HINT = r"(?i)licen[cs]e|permission|redistribution|neither the name|software is provided|\bcc0|creative commons|rights reserved"
+_KNOWN = [(name, words, re.compile(pattern)) for name, (words, pattern) in SENTENCES.items()]
+_MARKS = str.maketrans(dict.fromkeys("*#/|\"'`“”", " "))
 
-_KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
-_HINT = re.compile(HINT)
 
+def flatten(text: str) -> str:
+    """Lower-case text with comment marks and line breaks removed."""
+    return " ".join(text.lower().translate(_MARKS).split())
 
-def sentences(text: str) -> list[str]:
-    """Lower-case sentences with comment marks and line breaks removed."""
-    flat = re.sub(r"[\s*#/|\"'`“”]+", " ", text.lower())
+
+def sentences(flat: str) -> list[str]:
+    """The sentences of a flattened text."""
     return re.split(r"(?<!identifier)[.;:!?]+ (?!version\b)", flat)
 
 
 def identify(text: str) -> tuple[list[tuple[str, str]], int]:
     """Known licence sentences in order with their versions, and the number of unknown ones."""
+    flat = flatten(text)
+    known = [(name, words, pattern) for name, words, pattern in _KNOWN if words in flat]
     found, unknown = [], 0
-    for sentence in sentences(text):
-        if not _HINT.search(sentence):
-            continue
-        match = next(((name, m) for name, pattern in _KNOWN if (m := pattern.search(sentence))), None)
+    for sentence in sentences(flat) if known or "licen" in flat else []:
+        match = next(((n, m) for n, words, pattern in known if words in sentence and (m := pattern.search(sentence))), None)
         if match:
             found.append((match[0], (match[1].group(1) or "") if match[1].re.groups else ""))
         else:
@@ -116,7 +118,7 @@ def license_statements(text: Column) -> Column:
             names=["licenses", "sentences", "unknown"],
         )
 
-    return scan(F.when(text.rlike(HINT), text))
+    return scan(text)
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

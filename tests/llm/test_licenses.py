@@ -1,6 +1,6 @@
 import pytest
 
-from deskpulse.llm.licenses import apply_rules, identify, scan_licenses
+from deskpulse.llm.licenses import SENTENCES, apply_rules, identify, scan_licenses
 
 BSD = """ * Redistribution and use in source and binary forms, with or without modification, are permitted
  * provided that the following conditions are met:
@@ -22,6 +22,7 @@ The software is provided "as is", without warranty of any kind."""
         ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3"]),
         ("under the GNU Lesser General Public License", ["LGPL-any"]),
         ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+        ("Available under CC-BY-SA-4.0.", ["CC-BY-SA-4.0"]),
         (BSD + ENDORSE + AS_IS, ["BSD-3-Clause"]),
         (BSD + AS_IS, ["BSD-2-Clause"]),
         (MIT, ["MIT"]),
@@ -40,3 +41,35 @@ def test_unknown_statements_are_counted(make_docs):
     rows = scan_licenses(docs).collect()
     assert sorted((r.doc_id, r.licenses, r.unknown) for r in rows) == [(1, [], 0), (1, [], 1), (2, [], 0), (3, [], 0), (4, [], 0)]
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+#: One sentence for each identifier.
+KNOWN = {
+    "apache": "Under the Apache License, Version 2.0",
+    "agpl": "Under the GNU Affero General Public License",
+    "lgpl": "Under the GNU Library General Public License",
+    "gpl": "Under the GNU General Public License",
+    "mpl": "Under the Mozilla Public License",
+    "mit-name": "Subject to the terms of the MIT License",
+    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy",
+    "mit-notice": "The above copyright notice and this permission notice shall be included",
+    "isc-grant": "Permission to use, copy, modify, and distribute this software for any purpose",
+    "bsd-forms": "Redistribution and use in source and binary forms",
+    "bsd-source": "Redistributions of source code must retain the notice",
+    "bsd-binary": "Redistributions in binary form must reproduce the notice",
+    "bsd-endorse": "Neither the name of the holder may be used to endorse or promote products",
+    "as-is": "The software is provided as is",
+    "cc0": "Available under CC0 1.0",
+    "cc": "Available under CC BY-SA 4.0",
+    "spdx": "SPDX-License-Identifier: MIT",
+    "reserved": "All rights reserved",
+}
+
+
+def test_every_known_sentence_is_found_alone_and_wrapped(make_docs):
+    assert set(KNOWN) == set(SENTENCES)
+    texts = [form for s in KNOWN.values() for form in (s, s.replace(" ", "\n"), s.replace(" ", "\n * "))]
+    rows = scan_licenses(make_docs(*enumerate(texts))).collect()
+    found = {r.doc_id: [s.removesuffix("-2.0").removesuffix("-1.0") for s in r.sentences] for r in rows}
+    for i, name in enumerate(n for n in KNOWN for _ in range(3)):
+        assert len(found[i]) == 1 and found[i][0].startswith(name), texts[i]
