@@ -13,29 +13,48 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Licence sentences by identifier: words that each such sentence contains, and
-#: a pattern, both over lower-case text with single spaces.  The words are quick
-#: to look for.  A version that a pattern captures is added to the identifier.
-SENTENCES = {
-    "apache": ("apache license", r"\bapache license,? (?:version|v\.?) ?(\d(?:\.\d)?)"),
-    "agpl": ("gnu affero", r"\bgnu affero general public license\b(?:.*?\bversion (\d(?:\.\d)?))?"),
-    "lgpl": ("gnu l", r"\bgnu (?:lesser|library) general public license\b(?:.*?\bversion (\d(?:\.\d)?))?"),
-    "gpl": ("gnu general", r"\bgnu general public license\b(?:.*?\bversion (\d(?:\.\d)?))?"),
-    "mpl": ("mozilla public", r"\bmozilla public license\b(?:,? (?:version|v\.?) ?(\d(?:\.\d)?))?"),
-    "mit-name": ("mit license", r"\b(?:under|subject to) the (?:terms of the )?mit license\b"),
-    "mit-grant": ("permission is hereby granted", r"\bpermission is hereby granted, free of charge, to any person obtaining a copy\b"),
-    "mit-notice": ("this permission notice", r"\babove copyright notice and this permission notice shall be included\b"),
-    "isc-grant": ("permission to use, copy", r"\bpermission to use, copy, modify, and(?:/or)? distribute this software for any purpose\b"),
-    "bsd-forms": ("redistribution and use", r"\bredistribution and use in source and binary forms\b"),
-    "bsd-source": ("redistributions of source", r"\bredistributions of source code must retain\b"),
-    "bsd-binary": ("redistributions in binary", r"\bredistributions in binary form must reproduce\b"),
-    "bsd-endorse": ("endorse or promote", r"\bneither the name of\b.*\bendorse or promote\b"),
-    "as-is": ("software is provided", r"\bsoftware is provided\b.*\bas is\b"),
-    "cc0": ("cc0", r"\bcc0(?: (\d\.\d))?\b"),
-    "cc": ("by", r"\b(?:cc|creative commons)[ -](by(?:-(?:nc-sa|nc-nd|nc|sa|nd))?[ -]\d\.\d)"),
-    "spdx": ("spdx-license", r"\bspdx-license-identifier: ?([a-z0-9.+-]+)"),
-    "reserved": ("rights reserved", r"\ball rights reserved\b"),
-}
+#: A version right after a licence's name.
+_VERSION = r"(?:[ ,(-]*(?:version |v\.? ?)?(\d(?:\.\d)?)(?!\d))?"
+
+#: The version of a GNU licence, before its name or later in the sentence.
+_OF = r"(?:\bversion (\d(?:\.\d)?) (?:\([^)]*\) )?of the )?"
+_LATER = r"(?:(?:(?!apache|boost|eclipse|mozilla|gnu|mit licen).)*?\b(?:version |v\.? ?)(\d(?:\.\d)?))?"
+
+#: Licence sentences: an identifier, words that each such sentence contains, and
+#: a pattern, both over lower-case text with single spaces and no slashes.  The
+#: words are quick to look for.  A version that a pattern captures is added to
+#: the identifier.
+SENTENCES = (
+    ("apache", "apache", r"\bapache(?: software)? license" + _VERSION),
+    ("apache", "apache", r"\bapache[ -](\d\.\d) license"),
+    ("agpl", "gnu affero", _OF + r"\bgnu affero general public license\b" + _LATER),
+    ("lgpl", "gnu l", _OF + r"\bgnu (?:lesser|library) general public license\b" + _LATER),
+    ("gpl", "gnu general", _OF + r"\bgnu general public license\b" + _LATER),
+    ("mpl", "mozilla public", r"\bmozilla public license\b" + _VERSION),
+    ("epl", "eclipse public", r"\beclipse public license\b" + _VERSION),
+    ("boost", "boost software", r"\bboost software license\b" + _VERSION),
+    ("boost-grant", "any person or organization", r"\bpermission is hereby granted, free of charge, to any person or organization obtaining a copy\b"),
+    ("boost-grant", "license_1_0.txt", r"\blicense_1_0\.txt\b"),
+    ("mit-name", "mit license", r"\b(?:under|subject to|or|and) (?:the )?(?:terms of the )?mit license\b"),
+    ("mit-grant", "permission is hereby granted", r"\bpermission is hereby granted, free of charge, to any person obtaining a copy\b"),
+    ("mit-notice", "this permission notice", r"\babove copyright notice and this permission notice shall be included\b"),
+    ("isc-grant", "permission to use, copy", r"\bpermission to use, copy, modify, and(?: or)? distribute this software for any purpose\b"),
+    ("zlib-grant", "permission is granted to anyone", r"\bpermission is granted to anyone to use this software for any purpose\b"),
+    ("unlicense", "unencumbered software", r"\bfree and unencumbered software released into the public domain\b"),
+    ("unlicense", "unlicense.org", r"\bunlicense\.org\b"),
+    ("bsd-forms", "redistribution and use", r"\bredistribution and use in source and binary forms\b"),
+    ("bsd-source", "redistributions of source", r"\bredistributions of source code must retain\b"),
+    ("bsd-binary", "redistributions in binary", r"\bredistributions in binary form must reproduce\b"),
+    ("bsd-endorse", "endorse or promote", r"\bneither the name of\b.*\bendorse or promote\b"),
+    ("as-is", "software is provided", r"\bsoftware is provided\b.*\bas[ -]is\b"),
+    ("cc0", "cc0", r"\bcc0(?:[ -](\d\.\d))?\b"),
+    ("cc", "cc by", r"\bcc (by(?:-(?:nc-sa|nc-nd|nc|sa|nd))?[ -]\d\.\d)"),
+    ("cc", "cc-by", r"\bcc-(by(?:-(?:nc-sa|nc-nd|nc|sa|nd))?[ -]\d\.\d)"),
+    ("cc", "creative commons", r"\bcreative commons[ -](by(?:-(?:nc-sa|nc-nd|nc|sa|nd))?[ -]\d\.\d)"),
+    ("cc", "creative commons", r"\bcreative commons (attribution(?:[ -](?:non-?commercial|share ?alike|no ?deriv(?:ative)?s))*(?: (?:license )?\d\.\d)?)"),
+    ("spdx", "spdx-license", r"\bspdx-license-identifier: ?\(*([a-z0-9.+-]+(?:\)* (?:or|and|with) \(*[a-z0-9.+-]+)*)"),
+    ("reserved", "rights reserved", r"\ball rights reserved\b"),
+)
 
 #: Licences by their sequence of sentences.  The first rule that fits at a
 #: sentence wins; {} stands for the version of its first sentence.
@@ -43,60 +62,98 @@ RULES = (
     (("bsd-forms", "bsd-source", "bsd-binary", "bsd-endorse", "as-is"), "BSD-3-Clause"),
     (("bsd-forms", "bsd-source", "bsd-binary", "as-is"), "BSD-2-Clause"),
     (("mit-grant", "mit-notice", "as-is"), "MIT"),
-    (("isc-grant", "as-is"), "ISC"),
+    (("isc-grant",), "ISC"),
     (("mit-grant",), "MIT"),
     (("mit-name",), "MIT"),
+    (("zlib-grant",), "Zlib"),
+    (("unlicense",), "Unlicense"),
+    (("boost-grant",), "BSL-1.0"),
+    (("boost",), "BSL-{}"),
     (("apache",), "Apache-{}"),
     (("agpl",), "AGPL-{}"),
     (("lgpl",), "LGPL-{}"),
     (("gpl",), "GPL-{}"),
     (("mpl",), "MPL-{}"),
+    (("epl",), "EPL-{}"),
     (("cc0",), "CC0-{}"),
     (("cc",), "CC-{}"),
     (("spdx",), "{}"),
     (("reserved",), "all-rights-reserved"),
 )
 
-_KNOWN = [(name, words, re.compile(pattern)) for name, (words, pattern) in SENTENCES.items()]
-_MARKS = str.maketrans(dict.fromkeys("*#/|\"'`“”", " "))
+#: Parts of Creative Commons names, and their short forms.
+_SHORT = (("attribution", "by"), (r"non-?commercial", "nc"), (r"share ?alike", "sa"), (r"no ?deriv(?:ative)?s", "nd"), (" license", ""))
+
+_KNOWN = [(name, words, re.compile(pattern)) for name, words, pattern in SENTENCES]
+_MARKS = str.maketrans(dict.fromkeys("*#/|\"'`“”‘’", " "))
+#: Comment marks that are only such at the start of a line.
+_LINE_MARKS = re.compile(r"\n[^\S\n]*(?:--+|;+|%+|>+)(?=\s)")
+#: How the sentences after a licence's name speak of it.
+_REFERS = re.compile(r"\b(?:the|this)(?: above)? licen[cs]e\b|\.org licenses\b")
 
 
 def flatten(text: str) -> str:
     """Lower-case text with comment marks and line breaks removed."""
-    return " ".join(text.lower().translate(_MARKS).split())
+    return " ".join(_LINE_MARKS.sub("\n", text.lower()).translate(_MARKS).split())
 
 
 def sentences(flat: str) -> list[str]:
-    """The sentences of a flattened text."""
-    return re.split(r"(?<!identifier)[.;:!?]+ (?!version\b)", flat)
+    """The sentences of a flattened text; a version stays with the name before it."""
+    return re.split(r"(?<!identifier)(?<!\bv)[.;:!?]+ (?!(?:either )?(?:version\b|v\.? ?\d))", flat)
+
+
+def _version(name: str, match: re.Match) -> str:
+    """What a pattern captured, with the parts of Creative Commons names in their short form."""
+    version = next(filter(None, match.groups()), "")
+    if name == "cc":
+        for part, short in _SHORT:
+            version = re.sub(part, short, version)
+    return version.rstrip(".")
 
 
 def identify(text: str) -> tuple[list[tuple[str, str]], int]:
-    """Known licence sentences in order with their versions, and the number of unknown ones."""
+    """Known licence sentences in order with their versions, and the number of unknown ones.
+
+    A sentence that states several licences is listed once for each.
+    """
     flat = flatten(text)
     known = [(name, words, pattern) for name, words, pattern in _KNOWN if words in flat]
     found, unknown = [], 0
     for sentence in sentences(flat) if known or "licen" in flat else []:
-        match = next(((n, m) for n, words, pattern in known if words in sentence and (m := pattern.search(sentence))), None)
-        if match:
-            found.append((match[0], (match[1].group(1) or "") if match[1].re.groups else ""))
-        else:
-            unknown += "licen" in sentence
+        matches = sorted(
+            (m.start(), name, _version(name, m))
+            for name, words, pattern in known
+            if words in sentence
+            for m in pattern.finditer(sentence)
+        )
+        found += [(name, version) for _, name, version in matches]
+        unknown += not matches and "licen" in sentence and not (found and _REFERS.search(sentence))
     return found, unknown
 
 
+def _spelled(version: str) -> list[str]:
+    """Versions and SPDX expressions in their usual spelling, one per licence."""
+    usual = {"APACHE": "Apache", "ZLIB": "Zlib", "CLAUSE": "Clause", "UNLICENSE": "Unlicense"}
+    usual |= {"ONLY": "only", "OR": "or", "LATER": "later"}
+    parts = re.split(r"\)* (?:OR|AND) \(*", version.upper())
+    return [re.sub("[A-Z]+", lambda m: usual.get(m[0], m[0]), p).replace(" ", "-") or "any" for p in parts]
+
+
 def apply_rules(found: list[tuple[str, str]]) -> list[str]:
-    """Licences that a sequence of identified sentences states, in order, once each."""
+    """Licences that a sequence of identified sentences states, in order, once each.
+
+    A licence named without a version is the one named with a version, if any is.
+    """
     names = tuple(name for name, _ in found)
     licenses: list[str] = []
     at = 0
     while at < len(found):
         rule = next(((sequence, name) for sequence, name in RULES if names[at : at + len(sequence)] == sequence), None)
         if rule:
-            version = found[at][1]
-            licenses.append(rule[1].format(version.upper().replace(" ", "-") or "any"))
+            licenses += [rule[1].format(version) for version in _spelled(found[at][1])]
         at += len(rule[0]) if rule else 1
-    return list(dict.fromkeys(licenses))
+    versioned = {name.split("-")[0] for name in licenses if not name.endswith("-any")}
+    return [n for n in dict.fromkeys(licenses) if not n.endswith("-any") or n.split("-")[0] not in versioned]
 
 
 def license_statements(text: Column) -> Column:

@@ -45,6 +45,11 @@ def test_unknown_statements_are_counted(make_docs):
 
 #: One sentence for each identifier.
 KNOWN = {
+    "epl": "Under the Eclipse Public License",
+    "boost": "Under the Boost Software License",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose",
+    "unlicense": "This is free and unencumbered software released into the public domain",
     "apache": "Under the Apache License, Version 2.0",
     "agpl": "Under the GNU Affero General Public License",
     "lgpl": "Under the GNU Library General Public License",
@@ -67,9 +72,82 @@ KNOWN = {
 
 
 def test_every_known_sentence_is_found_alone_and_wrapped(make_docs):
-    assert set(KNOWN) == set(SENTENCES)
+    assert set(KNOWN) == {name for name, *_ in SENTENCES}
     texts = [form for s in KNOWN.values() for form in (s, s.replace(" ", "\n"), s.replace(" ", "\n * "))]
     rows = scan_licenses(make_docs(*enumerate(texts))).collect()
     found = {r.doc_id: [s.removesuffix("-2.0").removesuffix("-1.0") for s in r.sentences] for r in rows}
     for i, name in enumerate(n for n in KNOWN for _ in range(3)):
         assert len(found[i]) == 1 and found[i][0].startswith(name), texts[i]
+
+
+GNU = """This program is free software: you can redistribute it and/or modify it under the terms of
+the {0} as published by the Free Software Foundation{1} version {2} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY. See the
+{0} for more details.
+
+You should have received a copy of the {0} along with this program. If not, see
+<https://www.gnu.org/licenses/>."""
+AS_IS_ALL = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.'
+NOTICES = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS. See the License for the specific language governing permissions and limitations under the License.""",
+    "GPL-3": GNU.format("GNU General Public License", ", either", 3),
+    "GPL-2": GNU.format("GNU General Public License", "; either", 2),
+    "LGPL-2.1": GNU.format("GNU Lesser General Public License", "; either", 2.1),
+    "AGPL-3": GNU.format("GNU Affero General Public License", ", either", 3),
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "EPL-2.0": """This program and the accompanying materials are made available under the terms of the Eclipse Public
+License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/""",
+    "EPL-1.0": "made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution",
+    "BSL-1.0": """Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or
+copy at http://www.boost.org/LICENSE_1_0.txt)""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+
+""" + AS_IS_ALL,
+    "Zlib": """This software is provided 'as-is', without any express or implied warranty. In no event will the authors
+be held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it
+and redistribute it freely, subject to the following restrictions:""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.\n\n" + AS_IS_ALL
+    + "\n\nFor more information, please refer to <https://unlicense.org>",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+
+""" + AS_IS_ALL,
+    "CC-BY-NC-SA-4.0": "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+}
+
+
+@pytest.mark.parametrize("name", NOTICES)
+@pytest.mark.parametrize("mark", ["", " * ", "# ", "// ", "-- ", ";; "])
+def test_standard_notices(name, mark):
+    text = "".join(f"{mark}{line}\n" for line in NOTICES[name].split("\n"))
+    found, unknown = identify(text)
+    assert apply_rules(found) == [name]
+    assert unknown == 0
+
+
+@pytest.mark.parametrize(
+    "text,licenses",
+    [
+        ("under the terms of version 2 of the GNU General Public License.", ["GPL-2"]),
+        ("Under either of the Apache License, Version 2.0 or the MIT License.", ["Apache-2.0", "MIT"]),
+        ("SPDX-License-Identifier: (MIT OR Apache-2.0)", ["MIT", "Apache-2.0"]),
+        ("The GNU General Public License and the Apache License, Version 2.0.", ["GPL-any", "Apache-2.0"]),
+    ],
+)
+def test_several_licences_and_leading_versions(text, licenses):
+    assert apply_rules(identify(text)[0]) == licenses
