@@ -1,4 +1,4 @@
-"""Text quality by the perplexity of a character n-gram model.
+"""Text quality by the perplexity of a word n-gram model.
 
 An interpolated modified Kneser-Ney model is counted on trusted text.  Counts
 live in tables that Spark shards by n-gram.  Joins between them give the
@@ -7,11 +7,14 @@ n-grams, a bounded number, are sent to each executor; the others are joined to
 the documents that contain them.  A document is good if its perplexity is
 within what trusted text of its language shows.
 
-An n-gram is one long: twelve bits for each of its five characters.
+An n-gram is one long: a 31-bit hash for each of its two words.  So a text of
+known words in an order that trusted text does not have is an unlikely one.
 """
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,27 +25,32 @@ from pyspark.sql import functions as F
 
 from deskpulse.session import fresh_path, store
 
-ORDER = 5
-BITS = 12
+ORDER = 2
+BITS = 31
 
 #: N-grams whose probabilities are sent to each executor, twelve bytes each.
 COMMON_NGRAMS = 1 << 20
 
-#: Characters whose n-grams a task holds at once; a longer text is held whole.
-COUNTED_CHARS = 2_000_000
+#: Words whose n-grams a task holds at once; a longer text is held whole.
+COUNTED_WORDS = 2_000_000
+
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese: no spaces between words.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+|[^\w\s{_UNSPACED}]+")
 
 
 def ngrams(text: str) -> np.ndarray:
-    """One packed n-gram per character, the first ones padded at the start.
+    """One packed n-gram per word, the first ones padded at the start.
 
-    Characters from U+0FFF on share 2,047 classes.
+    Words are runs of letters and digits, and runs of signs.  In scripts that
+    put no spaces between words, each character is one.
     """
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64)
-    points = np.where(points < 0xFFF, points + 1, 2049 + points % 2047)
-    padded = np.concatenate([np.zeros(ORDER - 1, dtype=np.int64), points])
-    packed = np.zeros(len(points), dtype=np.int64)
+    words = _WORD.findall(text)
+    hashes = {w: zlib.crc32(w.encode("utf-8", "surrogatepass")) % ((1 << BITS) - 1) + 1 for w in set(words)}
+    padded = np.array([0] * (ORDER - 1) + [hashes[w] for w in words], dtype=np.int64)
+    packed = np.zeros(len(words), dtype=np.int64)
     for i in range(ORDER):
-        packed = (packed << BITS) | padded[i : i + len(points)]
+        packed = (packed << BITS) | padded[i : i + len(words)]
     return packed
 
 
@@ -68,7 +76,7 @@ def _count(grams: list[np.ndarray], learns: list[bool]) -> pa.RecordBatch:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-gram counts of squeezed texts, a bounded number of characters at a time."""
+    """N-gram counts of squeezed texts, a bounded number of words at a time."""
     expand = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         grams, learns, size = [], [], 0
@@ -77,7 +85,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             grams.append(found)
             learns.append(learn)
             size += len(found)
-            if size >= COUNTED_CHARS:
+            if size >= COUNTED_WORDS:
                 yield _count(grams, learns)
                 grams, learns, size = [], [], 0
         if size:
@@ -85,7 +93,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tail(gram: Column, order: int) -> Column:
-    """The last ``order`` characters of an n-gram."""
+    """The last ``order`` words of an n-gram."""
     return gram.bitwiseAND(F.lit((1 << BITS * order) - 1))
 
 
@@ -99,12 +107,12 @@ def discounts(times: dict[int, int]) -> list[float]:
     return [min(max(d, 0.05), i + 0.95) for i, d in enumerate(found)]
 
 
-def ngram_probabilities(counts: DataFrame, characters: int = 1 << BITS) -> DataFrame:
+def ngram_probabilities(counts: DataFrame, words: int = 1 << BITS) -> DataFrame:
     """The model's probability of every n-gram in ``counts``.
 
     ``counts`` has ``gram``, ``seen`` and ``trusted``.  Full n-grams count as
     often as trusted text has them, shorter ones by the number of different
-    characters before them.  Returns ``gram``, ``seen`` and ``p``.
+    words before them.  Returns ``gram``, ``seen`` and ``p``.
     """
     spark = counts.sparkSession
     learned = {ORDER: counts.where("trusted > 0").select("gram", F.col("trusted").alias("n"))}
@@ -125,7 +133,7 @@ def ngram_probabilities(counts: DataFrame, characters: int = 1 << BITS) -> DataF
             .join(contexts, "context", "left")
         )
         if lower is None:
-            below = F.lit(1.0 / characters)
+            below = F.lit(1.0 / words)
         else:
             rows = rows.withColumn("tail", _tail(F.col("gram"), order - 1)).join(lower.toDF("tail", "below"), "tail")
             below = F.col("below")
@@ -153,17 +161,16 @@ def document_perplexity(
     text_col: str = "text",
     lang_col: str = "lang",
     quantile: float = 0.99,
-    slack: float = 1.1,
     common_ngrams: int = COMMON_NGRAMS,
 ) -> DataFrame:
-    """Perplexity per character of each row of ``docs``, and whether it is acceptable.
+    """Perplexity per word of each row of ``docs``, and whether it is acceptable.
 
     ``trusted`` has one column, the ids of trusted documents.  Four fifths of
-    them are counted.  The others set each language's ``limit``: ``slack``
-    times the ``quantile`` of their perplexities.  Languages without trusted
+    them are counted.  The others set each language's ``limit``: the
+    ``quantile`` of their perplexities.  Languages without trusted
     text, and rows without a language, go by the limit over all languages.
     Returns ``id_col``, ``lang_col``, ``n_chars``, ``perplexity``, ``limit``
-    and ``good``.  An empty or NULL text has no perplexity and is not good.
+    and ``good``.  A text without words has no perplexity and is not good.
     """
     spark = docs.sparkSession
     folds = (
@@ -191,7 +198,7 @@ def document_perplexity(
     table = common.select("gram", F.log("p").cast("float").alias("log_p")).orderBy("gram").toArrow()
     sent = spark.sparkContext.broadcast((table.column(0).to_numpy(), table.column(1).to_numpy()))
 
-    @F.arrow_udf("n_chars long, log_p double, rare array<struct<gram:long,times:long>>")
+    @F.arrow_udf("n_chars long, n_words long, log_p double, rare array<struct<gram:long,times:long>>")
     def look_up(bodies: pa.Array) -> pa.Array:
         keys, values = sent.value
         rows = []
@@ -202,12 +209,13 @@ def document_perplexity(
             rare, times = np.unique(grams[~known], return_counts=True)
             rows.append(
                 {
-                    "n_chars": len(grams),
+                    "n_chars": len(text or ""),
+                    "n_words": len(grams),
                     "log_p": float(values[at[known]].sum(dtype=np.float64)),
                     "rare": [{"gram": g, "times": t} for g, t in zip(rare.tolist(), times.tolist(), strict=True)],
                 }
             )
-        return pa.array(rows, pa.struct([("n_chars", pa.int64()), ("log_p", pa.float64()), ("rare", rare_type)]))
+        return pa.array(rows, pa.struct([("n_chars", pa.int64()), ("n_words", pa.int64()), ("log_p", pa.float64()), ("rare", rare_type)]))
 
     rare_type = pa.list_(pa.struct([("gram", pa.int64()), ("times", pa.int64())]))
     scored = store(
@@ -221,10 +229,10 @@ def document_perplexity(
     results = (
         scored.drop("rare")
         .join(more, "row", "left")
-        .withColumn("perplexity", F.when(F.col("n_chars") > 0, F.exp(-(F.col("log_p") + F.coalesce("more", F.lit(0.0))) / F.col("n_chars"))))
+        .withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(-(F.col("log_p") + F.coalesce("more", F.lit(0.0))) / F.col("n_words"))))
     )
     held = results.join(folds.where("fold = 0"), F.col("id") == F.col("trusted_id"))
-    bound = F.lit(slack) * F.percentile_approx("perplexity", quantile)
+    bound = F.percentile_approx("perplexity", quantile)
     limits = held.where("lang IS NOT NULL").groupBy("lang").agg(bound.alias("own_limit"))
     common_limit = held.agg(bound).first()[0]
     limit = F.coalesce(F.col("own_limit"), F.lit(common_limit).cast("double"))

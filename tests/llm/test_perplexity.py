@@ -72,3 +72,30 @@ def test_empty_and_repeated_rows(make_docs):
     docs = make_docs((1, "a b"), (1, "a b"), (None, "a b"))
     assert document_perplexity(docs, docs.select("doc_id")).count() == 3
     assert document_perplexity(docs.limit(0), docs.select("doc_id").limit(0)).count() == 0
+
+
+def test_known_words_in_a_meaningless_order_are_not_good(make_docs):
+    follows = {w: WORDS[(5 * i + 3) % 12 :][:2] or WORDS[:2] for i, w in enumerate(WORDS)}
+
+    def ordered(seed):
+        pick = random.Random(seed)
+        words = [pick.choice(WORDS)]
+        while len(words) < 80:
+            words.append(pick.choice(follows[words[-1]]))
+        return words
+
+    texts = {i: " ".join(ordered(i)) for i in range(300)}
+    for i in range(300, 340):
+        words = ordered(i)
+        texts[i] = " ".join(words)
+        random.Random(i).shuffle(words)
+        texts[i + 100] = " ".join(words)
+    docs = make_docs(*texts.items())
+    good = {r.doc_id: r.good for r in document_perplexity(docs, docs.select("doc_id").where("doc_id < 300")).collect()}
+    assert sum(good[i] for i in range(300, 340)) >= 36
+    assert sum(good[i] for i in range(400, 440)) <= 2
+
+
+def test_characters_of_unspaced_scripts_are_words_of_their_own():
+    assert len(set(ngrams("".join(map(chr, range(0x4E00, 0x9FFF)))).tolist())) == 0x9FFF - 0x4E00
+    assert len(ngrams("one two, 漢字")) == 5
