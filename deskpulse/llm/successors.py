@@ -37,7 +37,15 @@ def map_with_next(
     rows, first = texts.agg(F.count("id"), F.min("id")).first()
     blocks = max(1, -(-rows // block_rows))
     cuts = texts.stat.approxQuantile("id", [i / blocks for i in range(1, blocks)], 0.2 / blocks) if blocks > 1 else []
-    starts = np.array(sorted({int(c) for c in cuts} - {first}), dtype=np.int64)
+    # Quantiles are doubles, which large ids are not: each block starts at its smallest id.
+    bounds = np.array(sorted({min(int(c), (1 << 63) - 1) for c in cuts}), dtype=np.int64)
+
+    @F.arrow_udf("int")
+    def between(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, np.asarray(ids), side="right"), pa.int32())
+
+    smallest = texts.groupBy(between("id").alias("part")).agg(F.min("id").alias("id")).collect() if cuts else []
+    starts = np.array(sorted({r.id for r in smallest} - {first}), dtype=np.int64)
 
     @F.arrow_udf("array<int>")
     def places(ids: pa.Array) -> pa.Array:

@@ -61,6 +61,17 @@ def test_next_document_in_id_order(spark, make_docs):
         assert r.f == to_text(anchors(text))
 
 
+def test_large_ids_keep_every_document(spark, make_docs):
+    ids = [(1 << 62) + 7_919 * i for i in range(300)] + [(1 << 63) - 1]
+    docs = make_docs(*[(i, str(i)) for i in ids])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = map_with_next(docs, list, "id long, text string, after string", block_rows=30).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r.id, r.after) for r in rows) == list(zip(ids, map(str, ids[1:] + ids[:1]), strict=True))
+
+
 def test_single_and_no_documents(make_docs):
     schema = "id long, text string, after string"
     assert [tuple(r) for r in map_with_next(make_docs((5, "a")), list, schema).collect()] == [(5, "a", "a")]
