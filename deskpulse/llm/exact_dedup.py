@@ -22,7 +22,11 @@ def _shared(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def find_copies(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix_chars: int = 128
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    prefix_chars: int = 128,
+    digest_col: str | None = None,
 ) -> DataFrame:
     """Per row of ``docs``, the document that stands for its text.
 
@@ -32,13 +36,16 @@ def find_copies(
     and ``kept`` (whether the row's id is ``keep_id``).  An id names one
     document: rows that repeat it are counted, and stay or go together.  Rows
     without an id are never merged.  An empty table gives an empty result.
+    ``digest_col`` names a further column for the SHA-256 of each row's text.
     """
     texts = docs.select(F.col(id_col).alias("id"), one_space(F.col(text_col)).alias("body"))
+    digest = [F.sha2("body", 256).alias("digest")] if digest_col else []
     marks = store(
         texts.select(
             "id",
             F.length("body").alias("length"),
             F.xxhash64(F.substring("body", 1, prefix_chars)).alias("prefix"),
+            *digest,
         ),
         fresh_path(docs.sparkSession, "text-marks"),
     )
@@ -62,6 +69,7 @@ def find_copies(
         F.coalesce("keep_id", "id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         (F.col("keep_id").isNull() | (F.col("keep_id") == F.col("id"))).alias("kept"),
+        *([F.col("digest").alias(digest_col)] if digest_col else []),
     )
 
 

@@ -23,7 +23,6 @@ from deskpulse.llm.sentencepiece_codec import decode_pieces, encode_pieces, toke
 from deskpulse.llm.simhash import near_copy_groups
 from deskpulse.llm.successors import map_with_next
 from deskpulse.llm.syncmers import anchors, likeness, to_text
-from deskpulse.llm.texts import one_space
 from deskpulse.llm.toxicity import fit_toxicity
 from deskpulse.session import table_path
 
@@ -110,9 +109,7 @@ def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document, the one that stands for its text, and a digest of that text."""
-    docs = read_table(spark, tables_dir, "documents")
-    digests = docs.select("doc_id", F.sha2(one_space(F.col("text")), 256).alias("text_sha256"))
-    return find_copies(docs).join(digests, "doc_id")
+    return find_copies(read_table(spark, tables_dir, "documents"), digest_col="text_sha256")
 
 
 def _fingerprint_rows(documents: Iterator[tuple[int, str, str]]) -> Iterator[tuple]:

@@ -1,8 +1,10 @@
+import hashlib
 import re
 
 from pyspark.sql import functions as F
 
 from deskpulse.llm.exact_dedup import drop_copies, find_copies
+from deskpulse.llm.jobs import exact_copies
 
 
 def test_equal_texts_share_the_smallest_id(make_docs):
@@ -25,6 +27,14 @@ def test_repeated_rows_and_missing_ids(make_docs):
     ]
 
 
+def test_each_stored_row_has_its_own_digest(spark, make_docs, scratch):
+    rows = [(1, "a"), (1, "b"), (2, "a  c"), (None, "d"), (None, None)]
+    make_docs(*rows).write.parquet(f"{scratch}/documents.parquet")
+    got = [(r.doc_id or 0, r.text_sha256) for r in exact_copies(spark, scratch).collect()]
+    digests = [(i or 0, hashlib.sha256((t or "").replace("  ", " ").encode()).hexdigest()) for i, t in rows]
+    assert sorted(got) == sorted(digests)
+
+
 def test_dropping_keeps_columns_and_clashing_names(make_docs):
     docs = make_docs((1, "a"), (2, "a"), (3, "b"), (None, "a"))
     docs = docs.withColumns({"dropped_id": F.lit(1), "keep_id": F.lit(2), "length": F.lit(3)})
