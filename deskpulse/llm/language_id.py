@@ -150,7 +150,9 @@ def fit_language_model(
     """
     spark = docs.sparkSession
     taught = docs.select(
-        F.col(text_col).alias("body"), F.col(lang_col).alias("lang"), F.xxhash64(id_col, F.lit(seed)).alias("draw")
+        F.col(text_col).alias("body"),
+        F.col(lang_col).alias("lang"),
+        F.xxhash64(id_col, text_col, F.lit(seed)).alias("draw"),
     ).where(F.col("lang").isNotNull() & F.col("body").rlike(r"\p{L}"))
     rows = {r.lang: r["count"] for r in taught.groupBy("lang").count().collect()}
     languages = sorted(rows)

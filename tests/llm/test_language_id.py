@@ -24,6 +24,15 @@ def test_held_out_texts_are_recognised(make_docs):
     assert all(0 <= r.found.score <= 1 for r in tested)
 
 
+def test_rows_without_ids_teach(make_docs):
+    docs = make_docs(*[(None, text, lang) for _, text, lang in made_up_texts(600, 4)])
+    tested = make_docs(*made_up_texts(100, 5))
+    for seed in range(3):
+        model = fit_language_model(docs, rows_per_language=50, seed=seed)
+        found = tested.select("lang", model.predict(F.col("text")).alias("found")).collect()
+        assert sum(r.lang == r.found.lang for r in found) >= 90
+
+
 def test_texts_without_letters_are_undetermined(make_docs):
     docs = make_docs((1, None), (2, ""), (3, "12 -- 3"), (4, "the ing " * 20_000), (5, "5² ½"))
     model = fit_language_model(make_docs(*made_up_texts(60, 3)))
