@@ -23,6 +23,7 @@ from deskpulse.llm.sentencepiece_codec import decode_pieces, encode_pieces, toke
 from deskpulse.llm.simhash import near_copy_groups
 from deskpulse.llm.successors import map_with_next
 from deskpulse.llm.syncmers import anchors, likeness, to_text
+from deskpulse.llm.text_likelihood import text_likelihoods
 from deskpulse.llm.toxicity import fit_toxicity
 from deskpulse.session import table_path
 
@@ -112,6 +113,17 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_copies(read_table(spark, tables_dir, "documents"), digest_col="text_sha256")
 
 
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a language model; a tenth of the documents is held out from training.
+
+    A document without an id is never held out.
+    """
+    held_out = F.coalesce(_fold(10) == 0, F.lit(False))
+    return text_likelihoods(read_table(spark, tables_dir, "documents"), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def _fingerprint_rows(documents: Iterator[tuple[int, str, str]]) -> Iterator[tuple]:
     """Fingerprints of a text, of the text with its last quarter exchanged, and of the next text."""
     following: tuple | None = None
