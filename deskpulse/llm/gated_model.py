@@ -10,12 +10,11 @@ ends; gradients stop at the edge of a window.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 
 import numpy as np
 
 #: Words in one class of the output.
-CLASS_WORDS = 64
+CLASS_WORDS = 32
 
 #: Steps in one window, and texts that run side by side.
 WINDOW = 32
@@ -66,7 +65,8 @@ def _share(
     ``given`` is returned.
     """
     scores = given @ weights.T
-    np.minimum(scores, 80, out=scores)
+    if np.abs(weights).sum(axis=1).max() > 80:  # states are within 1, so no score overflows otherwise
+        np.minimum(scores, 80, out=scores)
     found = scores[np.arange(len(chosen)), chosen]
     np.exp(scores, out=scores)
     total = scores @ np.ones(len(weights), dtype=np.float32)
@@ -159,42 +159,55 @@ class GatedModel:
         unsorted[order] = np.arange(len(order))
         return found[unsorted], None if slope is None else back[unsorted, :-1]
 
-    def _windows(
-        self, texts: list[np.ndarray], end: int, lanes: int = LANES
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        before, after, owner, used = in_lanes(texts, end, lanes)
-        starts = np.ones(owner.shape, dtype=bool)
-        starts[1:] = owner[1:] != owner[:-1]
-        for at in range(0, len(before), WINDOW):
-            window = slice(at, at + WINDOW), slice(0, int(used[at]))
-            yield before[window], after[window], owner[window], starts[window]
-
     def log_probabilities(self, texts: list[np.ndarray], end: int) -> np.ndarray:
         """The natural logarithm of each text's probability, its end included."""
+        before, after, owner, used = in_lanes(texts, end)
+        starts = np.ones(owner.shape, dtype=bool)
+        starts[1:] = owner[1:] != owner[:-1]
         total = np.zeros(len(texts))
         state = np.zeros((LANES, self.hidden), dtype=np.float32)
-        for before, after, owner, starts in self._windows(texts, end):
-            states = self._steps(before, starts, state[: before.shape[1]], None)
+        waiting, size = [], 0
+        for at in range(0, len(before), WINDOW):
+            window = slice(at, at + WINDOW), slice(0, int(used[at]))
+            states = self._steps(before[window], starts[window], state[: used[at]], None)
             state = states[-1]
-            real = owner >= 0
-            found, _ = self._outputs(states[real], after[real], None)
-            total += np.bincount(owner[real], weights=found, minlength=len(total))
+            real = owner[window] >= 0
+            waiting.append((states[real], after[window][real], owner[window][real]))
+            size += len(waiting[-1][0])
+            if size >= WINDOW * LANES or at + WINDOW >= len(before):
+                reached, tokens, owners = (np.concatenate(c) for c in zip(*waiting, strict=True))
+                total += np.bincount(owners, weights=self._outputs(reached, tokens, None)[0], minlength=len(total))
+                waiting, size = [], 0
         return total
 
     def learn(self, texts: list[np.ndarray], end: int, adam: Adam) -> None:
-        """Train on every token of ``texts``, one update per window; few texts share few lanes, for more updates."""
-        lanes = min(LANES, 1 + sum(map(len, texts)) // LANE_TOKENS)
+        """Train on every token of ``texts``, one update per window.
+
+        The texts are put one after the other and cut into lanes of equal
+        length.  Few texts make few lanes, for more updates.
+        """
+        after = np.concatenate([part for text in texts for part in (text, [end])]).astype(np.int32)
+        lanes = min(LANES, 1 + len(after) // LANE_TOKENS)
+        steps = -(-len(after) // lanes)
+        before, starts, real = np.full(lanes * steps, end, np.int32), np.ones(lanes * steps, bool), np.zeros(lanes * steps, bool)
+        before[1 : len(after)] = after[:-1]
+        starts[1 : len(after)] = False
+        starts[np.cumsum([len(text) + 1 for text in texts[:-1]], dtype=np.int64)] = True
+        real[: len(after)] = True
+        after = np.pad(after, (0, len(real) - len(after)))
+        before, after, starts, real = (c.reshape(lanes, steps).T for c in (before, after, starts, real))
         slope = GatedModel(self.words, len(self.part["tokens"]) - self.words, self.hidden)
-        state = np.zeros((LANES, self.hidden), dtype=np.float32)
-        for before, after, owner, starts in self._windows(texts, end, lanes):
+        state = np.zeros((lanes, self.hidden), dtype=np.float32)
+        for at in range(0, steps, WINDOW):
+            window = slice(at, at + WINDOW)
             kept: list = []
-            states = self._steps(before, starts, state[: before.shape[1]], kept)
+            states = self._steps(before[window], starts[window], state, kept)
             state = states[-1]
-            real = owner >= 0
+            learned = real[window]
             back = np.zeros_like(states)
-            back[real] = self._outputs(states[real], after[real], slope)[1]
-            self._backwards(before, starts, kept, back, slope)
-            adam.update(self.weights, slope.weights / max(1, int(real.sum())))
+            back[learned] = self._outputs(states[learned], after[window][learned], slope)[1]
+            self._backwards(before[window], starts[window], kept, back, slope)
+            adam.update(self.weights, slope.weights / max(1, int(learned.sum())))
 
     def _backwards(self, before: np.ndarray, starts: np.ndarray, kept: list, back: np.ndarray, slope: GatedModel) -> None:
         """Gradients of the recurrent weights, from those of the states of a window."""

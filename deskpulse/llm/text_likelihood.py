@@ -30,7 +30,7 @@ from deskpulse.session import fresh_path, store
 END = "\n"
 
 #: Words with weights of their own, groups of other words, and the size of the state.
-FREQUENT_WORDS = 2_048
+FREQUENT_WORDS = 1_024
 ENDINGS = 64
 HIDDEN = 16
 
