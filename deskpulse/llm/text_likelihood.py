@@ -86,9 +86,10 @@ class Vocabulary:
         """For each word of the texts its token and its place among the common words, -1 if it has none."""
         words, offsets = _words(texts)
         place = pc.fill_null(pc.index_in(words.dictionary, value_set=self.words), -1).to_numpy()
-        token = place.copy()
-        for i in np.flatnonzero((place < 0) | (place >= self.frequent)).tolist():
-            token[i] = self.model_words + zlib.crc32(words.dictionary[i].as_py()[-2:].encode()) % ENDINGS
+        last = pc.utf8_slice_codeunits(words.dictionary, -2).dictionary_encode()
+        groups = np.array([zlib.crc32(e.encode()) % ENDINGS for e in last.dictionary.to_pylist()], dtype=np.int32)
+        rare = (place < 0) | (place >= self.frequent)
+        token = np.where(rare, self.model_words + groups[last.indices.to_numpy()], place)
         at = words.indices.to_numpy()
         return token[at], place[at], offsets, words
 

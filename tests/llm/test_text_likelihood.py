@@ -54,7 +54,7 @@ def small_model(seed=2):
     model.start(np.arange(70) + 1.0, np.ones(3), seed)
     model.weights *= 3
     draw = np.random.default_rng(seed)
-    return model, [draw.integers(0, 131, n) % 131 for n in (5, 0, 9, 3)]
+    return model, [draw.integers(0, model.words + 3, n) for n in (5, 0, 9, 3)]
 
 
 def test_gradients_equal_differences():
@@ -91,6 +91,6 @@ def test_probabilities_of_all_next_tokens_sum_to_one():
     start = np.array([4, 7])
     ends = model.log_probabilities([start], 0)[0] - model.log_probabilities([start[:0]], 0)[0]
     assert math.isfinite(ends)
-    state = np.zeros((1, 4), dtype=np.float32)
-    states = np.repeat(model._steps(np.array([[4]]), np.array([[True]]), state, None)[0], 131, axis=0)
-    assert np.exp(model._outputs(states, np.arange(131), None)[0]).sum() == pytest.approx(1, abs=1e-4)
+    state, tokens = np.zeros((1, 4), dtype=np.float32), np.arange(model.words + 3)
+    states = np.repeat(model._steps(np.array([[4]]), np.array([[True]]), state, None)[0], len(tokens), axis=0)
+    assert np.exp(model._outputs(states, tokens, None)[0]).sum() == pytest.approx(1, abs=1e-4)
