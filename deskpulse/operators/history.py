@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.timeops import event_day, hour_label, micros_between, ntz_literal
+from deskpulse.operators.medians import exact_medians
+from deskpulse.session import fresh_path, store
 
 STATUSES = ("new", "open", "pending", "hold", "solved", "closed")
 
@@ -46,9 +48,17 @@ def status_history(events: DataFrame) -> DataFrame:
 
     Rows without a time or status don't count, and of rows at the same time
     only the one with the greatest event id does.  ``valid_to`` is the start
-    of the ticket's next period, NULL for its last.  Windows run per ticket
-    and day, so a ticket with a huge history is spread over many tasks.  Only
-    one row per day is ordered over the whole ticket.
+    of the ticket's next period, NULL for its last.
+    """
+    minutes = micros_between(F.col("valid_from"), F.col("valid_to")) / MICROS_PER_MINUTE
+    return status_periods(events).select("ticket_id", "value_status", "valid_from", "valid_to", minutes.alias("minutes"))
+
+
+def status_periods(events: DataFrame) -> DataFrame:
+    """The periods of ``status_history`` with the statuses ``before`` and ``after`` each, NULL at either end.
+
+    Windows run per ticket and day, so a ticket with a huge history is spread
+    over many tasks.  Only one row per day is ordered over the whole ticket.
     """
     rows = (
         events.where("created_at IS NOT NULL AND value_status IS NOT NULL")
@@ -68,16 +78,100 @@ def status_history(events: DataFrame) -> DataFrame:
     starts = rows.join(ends, key).withColumn("before", before).where("before IS NULL OR before <> value_status")
     later = (
         starts.groupBy(*key)
-        .agg(F.min("created_at").alias("first_start"))
-        .select(*key, F.lead("first_start").over(by_day).alias("later_start"))
+        .agg(F.min(F.struct("created_at", "value_status")).alias("first"))
+        .select(*key, F.lead("first").over(by_day).alias("later"))
+    )
+    following = F.coalesce(F.lead(F.struct("created_at", "value_status")).over(in_day), "later")
+    return (
+        starts.join(later, key)
+        .withColumn("following", following)
+        .select(
+            "ticket_id",
+            "value_status",
+            F.col("created_at").alias("valid_from"),
+            F.col("following.created_at").alias("valid_to"),
+            "before",
+            F.col("following.value_status").alias("after"),
+        )
     )
-    valid_to = F.coalesce(F.lead("created_at").over(in_day), "later_start")
-    return starts.join(later, key).select(
+
+
+def status_flow(events: DataFrame) -> DataFrame:
+    """Every move from one status to the next: how often, by how many tickets, and how long they waited before it.
+
+    A ticket also moves from NULL to its first status, and from its last one
+    to NULL.  ``median_minutes`` is the exact median length of the periods that
+    end with the move, NULL if either status is.  ``events`` have clean statuses.
+    """
+    spark = events.sparkSession
+    periods = status_periods(events)
+    left = periods.select(
         "ticket_id",
-        "value_status",
-        F.col("created_at").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        (micros_between(F.col("created_at"), valid_to) / MICROS_PER_MINUTE).alias("minutes"),
+        F.col("value_status").alias("from_status"),
+        F.col("after").alias("to_status"),
+        micros_between(F.col("valid_from"), F.col("valid_to")).alias("micros"),
+        F.col("before").isNull().alias("is_first"),
+    )
+    moves = store(left, fresh_path(spark, "status-moves"))
+    entered = moves.where("is_first").select(
+        "ticket_id", F.lit(None).cast("string").alias("from_status"), F.col("from_status").alias("to_status")
+    )
+    key = ["from_status", "to_status"]
+    counts = (
+        moves.select("ticket_id", *key)
+        .unionByName(entered)
+        .groupBy(*key, "ticket_id")
+        .count()
+        .groupBy(*key)
+        .agg(F.sum("count").alias("moves"), F.count(F.lit(1)).alias("tickets"))
+    )
+    medians = exact_medians(moves, key, "micros")
+    return counts.join(medians, key, "left").select(
+        *key, "moves", "tickets", (F.col("median") / MICROS_PER_MINUTE).alias("median_minutes")
+    )
+
+
+def arrival_backlog(events: DataFrame, statuses: Sequence[str] = ("open", "new")) -> DataFrame:
+    """Per ticket with a 'new' row: when it arrived, and how many other tickets were then in one of ``statuses``.
+
+    Tickets enter and leave the backlog at known times, so the backlog is a
+    running sum of entries less exits.  It runs within each day, on top of the
+    sums of the days before, so no task orders the whole table.
+    """
+    spark = events.sparkSession
+    periods = store(
+        status_periods(events).where(F.col("value_status").isin(*statuses)).select("ticket_id", "valid_from", "valid_to"),
+        fresh_path(spark, "backlog-periods"),
+    )
+    arrivals = events.where("value_status = 'new'").groupBy("ticket_id").agg(F.min("created_at").alias("arrived_at"))
+    arrivals = arrivals.where("arrived_at IS NOT NULL")
+    changes = periods.select(F.col("valid_from").alias("at"), F.lit(1).alias("change")).unionByName(
+        periods.where("valid_to IS NOT NULL").select(F.col("valid_to").alias("at"), F.lit(-1).alias("change"))
+    )
+    changes = changes.groupBy("at").agg(F.sum("change").alias("change"), F.lit(None).cast("long").alias("ticket_id"))
+    in_time = changes.unionByName(
+        arrivals.select(F.col("arrived_at").alias("at"), F.lit(0).cast("long").alias("change"), "ticket_id")
+    ).withColumn("day", event_day("at"))
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = (
+        in_time.groupBy("day")
+        .agg(F.sum("change").alias("of_day"))
+        .select("day", F.coalesce(F.sum("of_day").over(earlier_days), F.lit(0)).alias("carried"))
+    )
+    # Rows at one time share a frame, so changes at the arrival itself count.
+    so_far = F.sum("change").over(Window.partitionBy("day").orderBy("at"))
+    waiting = (
+        in_time.withColumn("so_far", so_far)
+        .where("ticket_id IS NOT NULL")
+        .join(by_day, "day")
+        .select("ticket_id", F.col("at").alias("arrived_at"), (F.col("so_far") + F.col("carried")).alias("all_tickets"))
+    )
+    itself = periods.join(arrivals, "ticket_id").where(
+        "valid_from <= arrived_at AND (valid_to IS NULL OR valid_to > arrived_at)"
+    )
+    itself = itself.select("ticket_id", F.lit(1).alias("itself"))
+    return waiting.join(itself, "ticket_id", "left").select(
+        "ticket_id", "arrived_at", (F.col("all_tickets") - F.coalesce("itself", F.lit(0))).alias("backlog")
     )
 
 
@@ -99,9 +193,13 @@ def backlog_age(
             F.filter(moments, lambda t: (t >= F.col("valid_from")) & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
         ).alias("instant"),
     )
-    hours = micros_between(F.col("valid_from"), F.col("instant")) / (60 * MICROS_PER_MINUTE)
-    ages = current.groupBy("instant", "value_status").agg(
-        F.count(F.lit(1)).alias("tickets"), F.median(hours).alias("median_hours"), F.max(hours).alias("max_hours")
+    age = micros_between(F.col("valid_from"), F.col("instant"))
+    key, per_hour = ["instant", "value_status"], 60 * MICROS_PER_MINUTE
+    current = store(current.select(*key, age.alias("age")), fresh_path(history.sparkSession, "backlog-ages"))
+    ages = (
+        current.groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("tickets"), (F.max("age") / per_hour).alias("max_hours"))
+        .join(exact_medians(current, key, "age").withColumn("median_hours", F.col("median") / per_hour), key)
     )
     return grid.join(ages, ["instant", "value_status"], "left").select(
         hour_label("instant").alias("Date"),

@@ -454,3 +454,84 @@ def daily_resolution_quantiles(
         for i, p in enumerate(quantiles)
     ]
     return per_day.select("Solved_date", "tickets", *cols).orderBy("Solved_date")
+
+
+def replied_tickets(events: DataFrame, rules: ResolutionRules = DEFAULT_RULES) -> DataFrame:
+    """The ids of tickets with a reply: a row later than a 'new' row, by another updater.
+
+    Each updater of a ticket counts with their first 'new' row and their last
+    row of any status.  The ticket has a reply if someone's last row is later
+    than another's first 'new' one, so no rows are paired.
+    """
+    is_new = F.col("value_status") == F.lit(rules.new_status)
+    updaters = (
+        events.where("created_at IS NOT NULL AND updater_id IS NOT NULL")
+        .groupBy("ticket_id", "updater_id")
+        .agg(F.min(F.when(is_new, F.col("created_at"))).alias("asked"), F.max("created_at").alias("seen"))
+    )
+    latest = updaters.groupBy("ticket_id").agg(F.max(F.struct("seen", "updater_id")).alias("latest"))
+    is_latest = F.col("updater_id") == F.col("latest.updater_id")
+    return (
+        updaters.join(latest, "ticket_id")
+        .groupBy("ticket_id")
+        .agg(
+            F.min(F.when(~is_latest, F.col("asked"))).alias("others_asked"),
+            F.max(F.when(~is_latest, F.col("seen"))).alias("others_seen"),
+            F.min(F.when(is_latest, F.col("asked"))).alias("latest_asked"),
+            F.max("latest.seen").alias("latest_seen"),
+        )
+        .where("others_asked < latest_seen OR latest_asked < others_seen")
+        .select("ticket_id")
+    )
+
+
+def unanswered_tickets(
+    events: DataFrame, now: str | dt.datetime, rules: ResolutionRules = DEFAULT_RULES
+) -> DataFrame:
+    """Tickets that wait at ``now`` and that nobody is known to have answered, longest waiting first.
+
+    A ticket's status is that of its latest row with one, by time, then event
+    id.  Rows later than ``now`` don't count.
+    """
+    known = events.where(F.col("created_at") <= ntz_literal(now))
+    when = F.when(F.col("value_status").isNotNull(), F.struct("created_at", "event_id"))
+    new_at = F.when(F.col("value_status") == F.lit(rules.new_status), F.col("created_at"))
+    waiting = (
+        known.groupBy("ticket_id")
+        .agg(F.max_by("value_status", when).alias("value_status"), F.min(new_at).alias("created_at"))
+        .where(F.col("created_at").isNotNull() & _status_in(rules.waiting_statuses))
+    )
+    return (
+        waiting.join(replied_tickets(known, rules), "ticket_id", "left_anti")
+        .withColumn("waiting_minutes", _minutes(micros_between(F.col("created_at"), ntz_literal(now))))
+        .orderBy(F.desc("waiting_minutes"), "ticket_id")
+    )
+
+
+def resolution_survival(events: DataFrame, rules: ResolutionRules = DEFAULT_RULES) -> DataFrame:
+    """The share of tickets still unresolved after each span of whole minutes.
+
+    This is the product-limit estimate: tickets without a resolution count as
+    unfinished up to the latest time in the table.  Tickets are first counted
+    per minute, so what one task orders is bounded by the time that the table
+    spans, not by its tickets.
+    """
+    t = F.col("created_at")
+    last = events.agg(F.max(t)).first()[0]
+    tickets = events.groupBy("ticket_id").agg(
+        F.min(F.when(F.col("value_status") == F.lit(rules.new_status), t)).alias("start"),
+        F.max(F.when(_status_in(rules.resolved_statuses), t)).alias("end"),
+    )
+    solved = F.coalesce(F.col("end") >= F.col("start"), F.lit(False))
+    until = F.when(solved, F.col("end")).otherwise(F.lit(last).cast("timestamp_ntz"))
+    per_minute = (
+        tickets.where("start IS NOT NULL")
+        .groupBy(F.floor(micros_between(F.col("start"), until) / MICROS_PER_MINUTE).alias("minutes"))
+        .agg(F.count_if(solved).alias("resolved"), F.count(F.lit(1)).alias("leaving"))
+    )
+    longest_first = Window.orderBy(F.desc("minutes"))
+    at_risk = per_minute.withColumn("at_risk", F.sum("leaving").over(longest_first)).where("resolved > 0")
+    # The logarithm of zero is NULL, and only the last row can have nobody left.
+    stayed = F.sum(F.log(1 - F.col("resolved") / F.col("at_risk"))).over(Window.orderBy("minutes"))
+    share = F.when(F.col("resolved") == F.col("at_risk"), 0.0).otherwise(F.exp(stayed))
+    return at_risk.select("minutes", "at_risk", "resolved", share.alias("unresolved_share")).orderBy("minutes")
