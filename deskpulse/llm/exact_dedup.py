@@ -1,79 +1,88 @@
 """Exact duplicates by progressive refinement.
 
 Documents are compared by length first, then by a hash of their first
-characters, and only those that still have a possible partner by a hash of
+characters.  Only those that may still have a partner are compared by a hash of
 their full content.  Lengths, prefixes and hashes are aggregated, never
 gathered, so a group of copies may hold any share of the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.texts import one_space, without_ids
+from deskpulse.llm.keep_one import keep_first, may_be_among, repeated
+from deskpulse.llm.texts import one_space, unused_name
 from deskpulse.session import fresh_path, store
 
+PREFIX_CHARS = 128
 
-def _shared(rows: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose ``keys`` another row has too."""
-    repeated = rows.groupBy(*keys).count().where("count > 1").select(*keys)
-    return rows.join(repeated, list(keys), "left_semi")
+
+def _length(body: Column) -> Column:
+    return F.length(body).alias("length")
+
+
+def _prefix(body: Column) -> Column:
+    return F.xxhash64(F.substring(body, 1, PREFIX_CHARS)).alias("prefix")
+
+
+def _may_have_copies(docs: DataFrame, body: Column) -> Column:
+    """A test for the rows of ``docs``: false only if no other text has the length and prefix of ``body``."""
+    marks = store(docs.select(_length(body), _prefix(body)), fresh_path(docs.sparkSession, "text-marks"))
+    same_length = marks.where(may_be_among(repeated(marks, "length"))("length"))
+    return may_be_among(repeated(same_length, "length", "prefix"))(_length(body), _prefix(body))
 
 
 def find_copies(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    prefix_chars: int = 128,
-    digest_col: str | None = None,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", digest_col: str | None = None
 ) -> DataFrame:
     """Per row of ``docs``, the document that stands for its text.
 
     Texts are equal if they agree after every run of ASCII white space became
     one space; a NULL text is an empty one.  Returns ``id_col``, ``keep_id``
     (the smallest id among equal texts), ``group_size`` (rows with that text)
-    and ``kept`` (whether the row's id is ``keep_id``).  An id names one
-    document: rows that repeat it are counted, and stay or go together.  Rows
-    without an id are never merged.  An empty table gives an empty result.
+    and ``kept``, true for exactly one row of each text.  Rows that repeat an id
+    are told apart by their texts.  A row without an id is kept only if no
+    equal one has an id.  An empty table gives an empty result.
     ``digest_col`` names a further column for the SHA-256 of each row's text.
     """
+    spark = docs.sparkSession
+    body = F.col("body")
     texts = docs.select(F.col(id_col).alias("id"), one_space(F.col(text_col)).alias("body"))
-    digest = [F.sha2("body", 256).alias("digest")] if digest_col else []
-    marks = store(
+    shared = _may_have_copies(texts, body)
+    digest = F.sha2(body, 256)
+    rows = store(
         texts.select(
             "id",
-            F.length("body").alias("length"),
-            F.xxhash64(F.substring("body", 1, prefix_chars)).alias("prefix"),
-            *digest,
+            F.monotonically_increasing_id().alias("row"),
+            F.when(shared, digest).alias("content"),
+            *([digest.alias("digest")] if digest_col else []),
         ),
-        fresh_path(docs.sparkSession, "text-marks"),
+        fresh_path(spark, "text-hashes"),
     )
-    suspects = _shared(_shared(marks.where("id IS NOT NULL"), "length"), "length", "prefix")
-    hashes = store(
-        texts.join(suspects.select("id").distinct(), "id", "left_semi").select(
-            "id", F.sha2("body", 256).alias("content")
-        ),
-        fresh_path(docs.sparkSession, "text-hashes"),
+    groups = (
+        rows.where("content IS NOT NULL")
+        .groupBy("content")
+        .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first"), F.count(F.lit(1)).alias("size"))
+        .where("size > 1")
     )
-    groups = hashes.groupBy("content").agg(
-        F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
-    )
-    copies = (
-        hashes.join(groups.where("group_size > 1"), "content")
-        .select("id", "keep_id", "group_size")
-        .dropDuplicates(["id"])
-    )
-    return marks.join(copies, "id", "left").select(
+    return rows.join(groups, "content", "left").select(
         F.col("id").alias(id_col),
-        F.coalesce("keep_id", "id").alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (F.col("keep_id").isNull() | (F.col("keep_id") == F.col("id"))).alias("kept"),
+        F.when(F.col("size") > 1, F.col("first.id")).otherwise(F.col("id")).alias("keep_id"),
+        F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
+        F.coalesce(F.col("first.row") == F.col("row"), F.lit(True)).alias("kept"),
         *([F.col("digest").alias(digest_col)] if digest_col else []),
     )
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, columns unchanged."""
-    dropped = find_copies(docs, id_col, text_col).where("NOT kept").select(id_col).distinct()
-    return without_ids(docs, dropped, id_col)
+    """``docs`` with one row of each text, the one that ``find_copies`` keeps, columns unchanged.
+
+    Texts that have no copy by length and prefix stay where they are; only the
+    others are shuffled.
+    """
+    body, content = one_space(F.col(text_col)), unused_name(docs, "content")
+    shared = _may_have_copies(docs, body)
+    return docs.where(~shared).union(
+        keep_first(docs.where(shared).withColumn(content, F.sha2(body, 256)), content, id_col)
+    )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.llm.texts import WORD, unused_name
@@ -55,15 +55,15 @@ def source_targets(
 
 def _round_in_pairs(table: pa.Table) -> pa.Table:
     """Round the open shares of a group; at most one stays open."""
-    rows = table.sort_by([("draw", "ascending"), ("id", "ascending")])
-    sizes, shares, draws = (rows[c].to_pylist() for c in ("size", "share", "draw"))
+    rows = table.sort_by([("draw", "ascending"), ("size", "ascending"), ("row", "ascending")])
+    sizes, shares, coins = (rows[c].to_pylist() for c in ("size", "share", "coin"))
     held = None
     for i, (size, share) in enumerate(zip(sizes, shares, strict=True)):
         if held is not None:
             other, had = sizes[held], shares[held]
             up = min((1 - had) * other, share * size)
             down = min(had * other, (1 - share) * size)
-            moved = up if draws[i] * (up + down) < down else -down
+            moved = up if coins[i] * (up + down) < down else -down
             shares[held] = had + moved / other
             share = shares[i] = share - moved / size
             shares[held], shares[i] = (0.0 if s < _EDGE else 1.0 if s > 1 - _EDGE else s for s in (shares[held], share))
@@ -77,14 +77,14 @@ def _settle(table: pa.Table) -> pa.Table:
     Each decision keeps the words still owed within what the smaller
     documents can make up; where both answers do, the share decides.
     """
-    rows = table.sort_by([("size", "descending"), ("draw", "ascending"), ("id", "ascending")])
-    sizes, shares, draws = (rows[c].to_pylist() for c in ("size", "share", "draw"))
+    rows = table.sort_by([("size", "descending"), ("draw", "ascending"), ("row", "ascending")])
+    sizes, shares, coins = (rows[c].to_pylist() for c in ("size", "share", "coin"))
     owed, smaller = sum(s * x for s, x in zip(sizes, shares, strict=True)), sum(sizes)
     taken = []
-    for size, share, draw in zip(sizes, shares, draws, strict=True):
+    for size, share, coin in zip(sizes, shares, coins, strict=True):
         smaller -= size
         missed = [max(0.0, -left, left - smaller) for left in (owed, owed - size)]
-        take = missed[1] < missed[0] or missed[1] == missed[0] and draw < share
+        take = missed[1] < missed[0] or missed[1] == missed[0] and coin < share
         owed -= size * take
         taken.append(float(take))
     return rows.set_column(rows.column_names.index("share"), "share", pa.array(taken, pa.float64()))
@@ -100,44 +100,76 @@ def mix_sources(
     most: float = 2.0,
     seed: int = 7,
 ) -> DataFrame:
-    """How often the mix takes each document.
+    """How often the mix takes each row of ``docs``.
 
     A document's size is its number of words, 0 for a NULL text.  Targets are
-    those of ``source_targets``.  Returns one row per id and source:
-    ``id_col``, ``source_col``, ``size``, ``source_size``, ``target`` (its
-    source's), ``copies`` and ``taken``, the words of all copies.  ``copies``
-    is the mean number rounded down or up; documents without words are
-    rounded down.  The words taken from a source miss its target by less than one
-    document, mostly by much less.  The choice depends on ids and ``seed`` alone.  Rows
-    that repeat an id within a source, NULL ids too, count as one document.
+    those of ``source_targets``.  Returns one row per row: ``id_col``,
+    ``source_col``, ``size``, ``source_size``, ``target`` (its source's),
+    ``copies`` and ``taken``, the words of all copies.  ``copies`` is the mean
+    number rounded down or up, at odds that give the mean; documents without
+    words are rounded down.  The words taken from a source miss its target by
+    less than one document, mostly by much less.  The choice depends on ids and
+    ``seed`` alone.  Rows that repeat an id, or have none, are documents of
+    their own; which of them is taken may change with the order of the rows.
     """
-    spark = docs.sparkSession
     sized = store(
         docs.select(
+            F.monotonically_increasing_id().alias("row"),
             F.col(id_col).alias("id"),
             F.col(source_col).alias("source"),
-            F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        )
-        .groupBy("id", "source")
-        .agg(F.sum("size").alias("size")),
-        fresh_path(spark, "document-sizes"),
+            _size(text_col).alias("size"),
+        ),
+        fresh_path(docs.sparkSession, "document-sizes"),
+    )
+    return _mixed(sized, weights, total_share, most, seed).select(
+        F.col("id").alias(id_col),
+        F.col("source").alias(source_col),
+        "size",
+        "source_size",
+        "target",
+        "copies",
+        (F.col("copies") * F.col("size")).alias("taken"),
     )
+
+
+def _size(text_col: str) -> Column:
+    return F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def _mixed(
+    sized: DataFrame,
+    weights: tuple[float, ...] = (3, 1, 2),
+    total_share: float = 1.5,
+    most: float = 2.0,
+    seed: int = 7,
+) -> DataFrame:
+    """The copies of each row of a stored table of ``row``, ``id``, ``source`` and ``size``."""
+    spark = sized.sparkSession
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
     sources = store(source_targets(sources, weights, total_share, most), fresh_path(spark, "source-targets"))
     mean = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     mine = sources.withColumnRenamed("source", "of_source")
     planned = sized.join(mine, F.col("source").eqNullSafe(F.col("of_source"))).select(
-        "id", "source", "size", "source_size", "target", "documents", F.floor(mean).alias("whole"), (mean - F.floor(mean)).alias("share")
+        "row", "id", "source", "size", "source_size", "target", "documents", F.floor(mean).alias("whole"), (mean - F.floor(mean)).alias("share")
     )
-    draw = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) / float(1 << 53)
+    # Rows without an id would all draw alike, so they draw by their place.
+    who = [F.col("id"), F.when(F.col("id").isNull(), F.col("row"))]
+
+    def draw(number: int) -> Column:
+        """A number from 0 to 1 per row, another one for each ``number``."""
+        return F.shiftrightunsigned(F.xxhash64(F.xxhash64(F.lit(seed), F.lit(number), *who)), 11) / float(1 << 53)
+
     open_shares = planned.where((F.col("size") > 0) & F.col("share").between(_EDGE, 1 - _EDGE)).select(
-        "id", "source", "size", "share", draw.alias("draw"), F.floor(F.log2("size")).alias("class"),
+        "row", "id", "source", "size", "share", draw(0).alias("draw"), draw(1).alias("coin"), F.floor(F.log2("size")).alias("class"),
         F.ceil(F.col("documents") / GROUP_ROWS).alias("groups"), F.lit(0).cast("long").alias("group"),
     )
     settled = []
     largest = sources.agg(F.max("documents")).first()[0] or 0
-    for level in count():
-        open_shares = open_shares.withColumn("group", F.pmod(F.xxhash64("id", F.lit(seed + 1 + level)), "groups"))
+    for level in count(1):
+        # Each level throws its own coins, whatever the order and groups are.
+        open_shares = open_shares.withColumns(
+            {"group": F.floor(draw(3 * level) * F.col("groups")), "draw": draw(3 * level + 1), "coin": draw(3 * level + 2)}
+        )
         rounded = store(
             open_shares.groupBy("source", "class", "group").applyInArrow(_round_in_pairs, open_shares.schema),
             fresh_path(spark, "rounded-shares"),
@@ -147,36 +179,26 @@ def mix_sources(
         largest = -(-largest // GROUP_ROWS)
         if largest <= 1:
             break
-    settled.append(open_shares.groupBy("source").applyInArrow(_settle, open_shares.schema))
+    settled.append(open_shares.withColumn("coin", draw(2)).groupBy("source").applyInArrow(_settle, open_shares.schema))
     taken_once = settled[0]
     for more in settled[1:]:
         taken_once = taken_once.unionByName(more)
-    extra = taken_once.where("share = 1").select(F.col("id").alias("extra_id"), F.col("source").alias("extra_source"), F.lit(1).alias("extra"))
-    same = F.col("id").eqNullSafe(F.col("extra_id")) & F.col("source").eqNullSafe(F.col("extra_source"))
+    extra = taken_once.where("share = 1").select("row", F.lit(1).alias("extra"))
     copies = F.when(F.col("share") > 1 - _EDGE, F.col("whole") + 1).otherwise(F.col("whole") + F.coalesce("extra", F.lit(0)))
-    return (
-        planned.join(extra, same, "left")
-        .withColumn("copies", copies.cast("long"))
-        .select(
-            F.col("id").alias(id_col),
-            F.col("source").alias(source_col),
-            "size",
-            "source_size",
-            "target",
-            "copies",
-            (F.col("copies") * F.col("size")).alias("taken"),
-        )
-    )
+    return planned.join(extra, "row", "left").withColumn("copies", copies.cast("long"))
 
 
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``docs`` as the mix takes them: rows repeated or left out, columns unchanged."""
-    mix = mix_sources(docs, id_col, text_col, source_col)
-    names = [unused_name(docs, n) for n in ("mix_id", "mix_source", "mix_copies", "mix_copy")]
-    chosen = mix.where("copies > 0").select(id_col, source_col, "copies").toDF(*names[:3])
-    same = docs[id_col].eqNullSafe(chosen[names[0]]) & docs[source_col].eqNullSafe(chosen[names[1]])
+    row, chosen_row, copies, copy = (unused_name(docs, n) for n in ("mix_row", "mix_chosen", "mix_copies", "mix_copy"))
+    numbered = store(docs.withColumn(row, F.monotonically_increasing_id()), fresh_path(docs.sparkSession, "mix-texts"))
+    sized = numbered.select(
+        F.col(row).alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"), _size(text_col).alias("size")
+    )
+    sized = store(sized, fresh_path(docs.sparkSession, "document-sizes"))
+    chosen = _mixed(sized).where("copies > 0").select(F.col("row").alias(chosen_row), F.col("copies").alias(copies))
     return (
-        docs.join(chosen, same)
-        .withColumn(names[3], F.explode(F.sequence(F.lit(1).cast("long"), F.col(names[2]))))
-        .drop(*names)
+        numbered.join(chosen, F.col(row) == F.col(chosen_row))
+        .withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies))))
+        .select(*docs.columns)
     )

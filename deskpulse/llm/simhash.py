@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.llm.components import smallest_reachable
-from deskpulse.llm.texts import without_ids
+from deskpulse.llm.keep_one import keep_first, may_be_among, repeated
+from deskpulse.llm.texts import unused_name
 from deskpulse.session import fresh_path, store
 
 HASH_SEED = 42
@@ -113,10 +114,9 @@ def near_copy_groups(
     others.  Equal fingerprints are compared once, however many rows have
     them.  Rows without an id take part, but never name a group.
     """
-    spark = docs.sparkSession
     prints = store(
         docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col), shingle_words).alias("print")),
-        fresh_path(spark, "simhash"),
+        fresh_path(docs.sparkSession, "simhash"),
     )
     roots = smallest_reachable(close_pairs(prints.select("print"), max_bits))
     members = (
@@ -132,8 +132,27 @@ def near_copy_groups(
     )
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the first document of each group of near copies, columns unchanged."""
-    groups = near_copy_groups(docs, id_col, text_col)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return without_ids(docs, dropped, id_col)
+def drop_near_copies(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = 3,
+    max_bits: int = MAX_BITS,
+) -> DataFrame:
+    """``docs`` with one row of each group of near copies, columns unchanged.
+
+    It is the row with the smallest id; a row without an id stays only if its
+    group has no ids.  Rows that repeat an id are told apart by their texts.
+    Rows without near copies stay where they are; only the others are shuffled.
+    """
+    spark = docs.sparkSession
+    name = unused_name(docs, "near_copy_print")
+    marked = store(docs.withColumn(name, simhash(F.col(text_col), shingle_words)), fresh_path(spark, "simhash-texts"))
+    prints = marked.select(F.col(name).alias("print"))
+    roots = store(smallest_reachable(close_pairs(prints, max_bits)), fresh_path(spark, "near-copy-roots"))
+    grouped = repeated(prints, "print").unionByName(roots.select(F.explode(F.array("node", "root")).alias("print")))
+    has_copies = may_be_among(grouped)(name)
+    root = unused_name(marked, "near_copy_root")
+    copies = marked.where(has_copies).join(roots.toDF(name, root), name, "left")
+    copies = copies.withColumn(root, F.coalesce(root, name)).select(*docs.columns, root)
+    return marked.where(~has_copies).select(*docs.columns).union(keep_first(copies, root, id_col))

@@ -21,10 +21,14 @@ def test_equal_texts_share_the_smallest_id(make_docs):
 
 
 def test_repeated_rows_and_missing_ids(make_docs):
-    got = find_copies(make_docs((1, "a"), (1, "a"), (2, "a"), (None, "a"), (None, "b"))).collect()
+    docs = make_docs((1, "a"), (1, "a"), (2, "a"), (None, "a"), (None, "b"), (None, "b"), (5, "a"), (5, "a unique text"))
+    got = find_copies(docs).collect()
     assert sorted((r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in got) == [
-        (0, 0, 1, True), (0, 0, 1, True), (1, 1, 3, True), (1, 1, 3, True), (2, 1, 3, False),
+        (0, 0, 2, False), (0, 0, 2, True), (0, 1, 5, False), (1, 1, 5, False), (1, 1, 5, True), (2, 1, 5, False),
+        (5, 1, 5, False), (5, 5, 1, True),
     ]
+    left = drop_copies(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, "b"), (1, "a"), (5, "a unique text")]
 
 
 def test_each_stored_row_has_its_own_digest(spark, make_docs, scratch):
@@ -40,7 +44,7 @@ def test_dropping_keeps_columns_and_clashing_names(make_docs):
     docs = docs.withColumns({"dropped_id": F.lit(1), "keep_id": F.lit(2), "length": F.lit(3)})
     left = drop_copies(docs)
     assert left.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 1, 3]
+    assert sorted(r.doc_id or 0 for r in left.collect()) == [1, 3]
 
 
 def test_empty_table(make_docs):

@@ -1,9 +1,11 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from deskpulse.llm import mixing
-from deskpulse.llm.mixing import mix_sources, source_targets, take_mix
+from deskpulse.llm.mixing import _round_in_pairs, mix_sources, source_targets, take_mix
 
 
 def reshared(sizes, weights, total, most):
@@ -54,6 +56,21 @@ def test_words_taken_come_near_the_targets(make_docs, monkeypatch):
     assert sorted(map(str, rows)) == sorted(map(str, again))
 
 
+@pytest.mark.parametrize("share", [0.3, 0.7])
+def test_a_document_is_taken_at_its_share_whatever_its_size(share):
+    pick = np.random.default_rng(3)
+    sizes = np.sort(pick.integers(128, 256, 100))
+    taken = np.zeros(100)
+    times = 3_000
+    for _ in range(times):
+        draws, coins = pick.random((2, 100))
+        table = pa.table({"row": range(100), "size": sizes, "share": [share] * 100, "draw": draws, "coin": coins})
+        rounded = _round_in_pairs(table)
+        taken[rounded["row"].to_numpy()] += rounded["share"].to_numpy()
+    fifths = taken.reshape(5, 20).mean(axis=1) / times
+    assert fifths == pytest.approx([share] * 5, abs=0.01)
+
+
 def test_documents_are_repeated_or_left_out(make_docs):
     docs = mixed_docs(make_docs, 200).withColumnRenamed("n_chars", "mix_id")
     copies = {r.doc_id: r.copies for r in mix_sources(docs).collect() if r.copies}
@@ -64,5 +81,5 @@ def test_documents_are_repeated_or_left_out(make_docs):
 
 def test_odd_rows(make_docs):
     rows = mix_sources(make_docs((1, "a b"), (1, "a b"), (None, "c"), (None, None), (2, "d"))).collect()
-    assert {r.doc_id: r.size for r in rows} == {1: 4, None: 1, 2: 1}
+    assert sorted((r.doc_id or 0, r.size) for r in rows) == [(0, 0), (0, 1), (1, 2), (1, 2), (2, 1)]
     assert mix_sources(make_docs((1, "a")).limit(0)).count() == 0

@@ -63,5 +63,10 @@ def test_groups_chain_and_one_document_stays(make_docs):
     assert groups == {4: 2, 2: 2, 9: 2, 1: 1, 7: 6, 6: 6, None: 2}
     left = drop_near_copies(docs)
     assert left.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 1, 2, 6]
+    assert sorted(r.doc_id or 0 for r in left.collect()) == [1, 2, 6]
     assert near_copy_groups(docs.limit(0)).count() == 0
+
+
+def test_rows_that_repeat_an_id_are_told_apart(make_docs):
+    left = drop_near_copies(make_docs((1, "a b c"), (5, "a b c"), (5, "other words here"), (5, "other words here"), (None, "alone")))
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, "alone"), (1, "a b c"), (5, "other words here")]
