@@ -1,14 +1,15 @@
 """The training-corpus pipeline: documents in, tokenised training mix out.
 
 Each stage takes the session, its documents and the folder of corpus tables,
-and returns the documents that go on.  Stages are written and read again, so
-a failed run can go on from the last finished stage.
+and returns the documents that go on.  Each stage is written before the next one
+starts, so a broken run can go on after its last finished stage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,9 +57,31 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the stored documents; returns the tokenised mix."""
+def _finished(spark: SparkSession, marker: str) -> str | None:
+    """Where a finished stage has its documents, if it has finished."""
+    try:
+        return spark.read.schema("path string").parquet(marker).agg(F.max("path")).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def run(spark: SparkSession, sf_dir: str, run_path: str | None = None) -> DataFrame:
+    """All stages over the stored documents; returns the tokenised mix.
+
+    ``run_path`` names the run.  A run that broke off goes on when it is
+    started again with the same one.
+    """
+    run_path = run_path or fresh_path(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), fresh_path(spark, f"corpus-{name}"))
+        marker = f"{run_path}/{name}-finished"
+        path = _finished(spark, marker)
+        if path:
+            docs = spark.read.parquet(path)
+            continue
+        path = fresh_path(spark, f"corpus-{name}")
+        docs = store(stage(spark, docs, sf_dir), path)
+        spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(marker)
     return docs
