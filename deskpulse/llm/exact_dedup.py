@@ -66,7 +66,12 @@ def find_copies(
         .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first"), F.count(F.lit(1)).alias("size"))
         .where("size > 1")
     )
-    return rows.join(groups, "content", "left").select(
+    # Rows that cannot have a copy have no content, and need no join.
+    group_columns = [F.lit(None).cast(groups.schema[c].dataType).alias(c) for c in ("first", "size")]
+    known = rows.where("content IS NULL").select("*", *group_columns).unionByName(
+        rows.where("content IS NOT NULL").join(groups, "content", "left")
+    )
+    return known.select(
         F.col("id").alias(id_col),
         F.when(F.col("size") > 1, F.col("first.id")).otherwise(F.col("id")).alias("keep_id"),
         F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),

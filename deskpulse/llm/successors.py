@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 BLOCK_ROWS = 2_000
 
+#: Blocks at most, so that what the driver holds does not grow with the documents; they get larger instead.
+MOST_BLOCKS = 10_000
+
 
 def map_with_next(
     docs: DataFrame,
@@ -27,15 +30,14 @@ def map_with_next(
     """Run ``function`` over (id, text, next text) in id order, block by block.
 
     ``id_col`` holds integers.  After the last document comes the first.  NULL
-    texts are empty; rows without an id have no place in the order and are
-    left out.  Rows that repeat an id follow each other in text order.
+    texts are empty.  A row without an id has no place in the order: its own
+    text counts as the next.  Rows that repeat an id follow each other in text order.
     ``function`` yields one tuple of ``schema`` for each of its inputs.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("body")).where(
-        "id IS NOT NULL"
-    )
+    everything = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("body"))
+    texts = everything.where("id IS NOT NULL")
     rows, first = texts.agg(F.count("id"), F.min("id")).first()
-    blocks = max(1, -(-rows // block_rows))
+    blocks = min(max(1, -(-rows // block_rows)), MOST_BLOCKS)
     cuts = texts.stat.approxQuantile("id", [i / blocks for i in range(1, blocks)], 0.2 / blocks) if blocks > 1 else []
     # Quantiles are doubles, which large ids are not: each block starts at its smallest id.
     bounds = np.array(sorted({min(int(c), (1 << 63) - 1) for c in cuts}), dtype=np.int64)
@@ -77,9 +79,14 @@ def map_with_next(
                     yield held[2], held[3], row[3]
                 held = row
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, str]]:
+        for batch in batches:
+            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                yield doc_id, text, text
+
+    def run(batches: Iterator[pa.RecordBatch], pairs: Callable = neighbours) -> Iterator[pa.RecordBatch]:
         made: list[tuple] = []
-        for row in function(neighbours(batches)):
+        for row in function(pairs(batches)):
             made.append(row)
             if len(made) == 1_000:
                 yield _batch(made, types)
@@ -88,9 +95,8 @@ def map_with_next(
             yield _batch(made, types)
 
     types = docs.sparkSession.createDataFrame([], schema).toArrow().schema
-    return (
-        placed.repartition("block").sortWithinPartitions("block", "ahead", "id", "body").mapInArrow(run, schema)
-    )
+    in_order = placed.repartition("block").sortWithinPartitions("block", "ahead", "id", "body").mapInArrow(run, schema)
+    return in_order.union(everything.where("id IS NULL").mapInArrow(lambda batches: run(batches, alone), schema))
 
 
 def _batch(rows: list[tuple], types: pa.Schema) -> pa.RecordBatch:

@@ -9,15 +9,13 @@ hashes in text order.
 
 from __future__ import annotations
 
-from bisect import bisect_left
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-KMER = 12
-SMER = 4
+KMER = 36
+SMER = 6
 HASH_BYTES = 3  # kept of an anchor's hash
 
 _BASE = 0x9E3779B97F4A7C15
@@ -68,17 +66,6 @@ def to_text(hashes: np.ndarray) -> str:
     return hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - HASH_BYTES :].tobytes().hex()
 
 
-def _numbered(hashes: np.ndarray) -> np.ndarray:
-    """Each hash with its occurrence number, so that repeats can be told apart."""
-    order = np.argsort(hashes, kind="stable")
-    ranked = hashes[order]
-    starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]])
-    occurrence = np.arange(len(ranked)) - np.repeat(starts, np.diff(np.r_[starts, len(ranked)]))
-    numbered = np.empty_like(hashes)
-    numbered[order] = (ranked << np.uint64(36)) | occurrence.astype(np.uint64)
-    return numbered
-
-
 def likeness(one: np.ndarray, other: np.ndarray) -> float:
     """Share of anchors that two fingerprints have in common in the same order, 0 to 1.
 
@@ -102,17 +89,21 @@ def _equal_start(one: np.ndarray, other: np.ndarray) -> int:
 
 
 def _in_order(one: np.ndarray, other: np.ndarray) -> int:
-    """Number of anchors that can be matched without crossing."""
-    common = np.array(list(set(one.tolist()).intersection(other.tolist())), dtype=np.uint64)
-    if not len(common):
-        return 0
-    one, other = one[np.isin(one, common)], other[np.isin(other, common)]
-    _, at, there = np.intersect1d(_numbered(one), _numbered(other), assume_unique=True, return_indices=True)
-    ends: list[int] = []
-    for position in there[np.argsort(at)].tolist():
-        i = bisect_left(ends, position)
-        ends[i : i + 1] = [position]
-    return len(ends)
+    """Number of anchors that can be matched without crossing: the longest common subsequence.
+
+    Each bit of one large number stands for an anchor of ``one``; it is cleared
+    when the best match grows there.
+    """
+    one, other = one[np.isin(one, other)].tolist(), other[np.isin(other, one)].tolist()
+    places: dict[int, int] = {}
+    for i, anchor in enumerate(one):
+        places[anchor] = places.get(anchor, 0) | 1 << i
+    everything = (1 << len(one)) - 1
+    unmatched = everything
+    for anchor in other:
+        met = unmatched & places[anchor]
+        unmatched = (unmatched + met | unmatched - met) & everything
+    return len(one) - unmatched.bit_count()
 
 
 def syncmer_fingerprint(text: Column) -> Column:

@@ -48,7 +48,7 @@ def test_shared_passages_have_shared_anchors():
 
 def test_next_document_in_id_order(spark, make_docs):
     texts = {i * 7: prose(i, 20) for i in range(500)} | {3: None, 4: ""}
-    docs = make_docs(*texts.items(), (None, "no place")).repartition(5)
+    docs = make_docs(*texts.items()).repartition(5)
     schema = "id long, n long, edited string, f string, g string, near_edited double, near_next double"
     rows = map_with_next(docs, _fingerprint_rows, schema, block_rows=30).collect()
     order = sorted(texts)
@@ -78,7 +78,41 @@ def test_single_and_no_documents(make_docs):
     assert map_with_next(make_docs((5, "a")).limit(0), list, schema).count() == 0
     twice = map_with_next(make_docs((5, "b"), (5, "a"), (6, "c")), list, schema).collect()
     assert sorted(tuple(r) for r in twice) == [(5, "a", "b"), (5, "b", "c"), (6, "c", "a")]
-    assert successors.BLOCK_ROWS > 1
+    unplaced = map_with_next(make_docs((5, "b"), (None, "a"), (None, None)), list, schema).collect()
+    assert sorted((r.id or 0, r.text, r.after) for r in unplaced) == [(0, "", ""), (0, "a", "a"), (5, "b", "b")]
+
+
+def test_block_number_is_bounded(make_docs, monkeypatch):
+    monkeypatch.setattr(successors, "MOST_BLOCKS", 3)
+    rows = map_with_next(make_docs(*[(i, str(i)) for i in range(200)]), list, "id long, text string, after string", block_rows=2)
+    assert sorted((r.id, r.after) for r in rows.collect()) == [(i, str((i + 1) % 200)) for i in range(200)]
+
+
+def common_in_order(one, other):
+    """Longest common subsequence by the table of all prefixes."""
+    best = [0] * (len(other) + 1)
+    for a in one:
+        before = 0
+        for j, b in enumerate(other):
+            before, best[j + 1] = best[j + 1], before + 1 if a == b else max(best[j], best[j + 1])
+    return best[-1]
+
+
+def test_likeness_equals_brute_force_on_repeated_anchors():
+    pick = np.random.default_rng(4)
+    pairs = [([1, 2, 7], [2, 1, 2, 9])] + [
+        (pick.integers(0, kinds, pick.integers(1, 60)), pick.integers(0, kinds, pick.integers(1, 60)))
+        for kinds in (1, 2, 5, 40)
+        for _ in range(50)
+    ]
+    for one, other in pairs:
+        one, other = np.array(one, dtype=np.uint64), np.array(other, dtype=np.uint64)
+        assert likeness(one, other) == 2 * common_in_order(one.tolist(), other.tolist()) / (len(one) + len(other))
+
+
+def test_fingerprint_is_much_shorter_than_the_text():
+    text = prose(5, 3_000)
+    assert len(to_text(anchors(text))) < 0.5 * len(text)
 
 
 def test_fingerprint_column(make_docs):
