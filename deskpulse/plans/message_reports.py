@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.text import contains_keyword, log_time_text
 from deskpulse.functions.timeops import wall_clock_time
+from deskpulse.operators import erasure, shifts
 from deskpulse.operators import keywords as kw
 from deskpulse.operators.requests import request_bounds
 from deskpulse.plans.upserts import archive_versions
-from deskpulse.session import fresh_path, table_path, use_utc
+from deskpulse.session import fresh_path, store, table_path, use_utc
 from deskpulse.sources.message_log import read_message_log
 from deskpulse.sources.messages import current_messages, scan_channels, scan_messages
 from deskpulse.sources.requests import scan_sync_requests
@@ -479,3 +480,40 @@ FROM (SELECT *, row_number() OVER () AS n FROM message_log) l
 LEFT JOIN v ON l.log_date = v.log_date AND l.log_text = v.log_text AND l.log_text <> ''
 GROUP BY n, l.log_date, l.log_text
 """
+
+
+def keyword_activity_shifts(spark: SparkSession, tables_dir: str, keyword: str = KEYWORD) -> DataFrame:
+    """Per channel, the days on which talk about the keyword rose or fell for good."""
+    use_utc(spark)
+    return shifts.keyword_activity_shifts(current_messages(scan_messages(spark, table_path(tables_dir, "messages"))), keyword)
+
+
+#: A member who asked to be forgotten.
+ERASED_AUTHOR = 7900000000
+
+
+def author_erasure(
+    spark: SparkSession, tables_dir: str, author_id: int = ERASED_AUTHOR, out_dir: str | None = None
+) -> DataFrame:
+    """Write the archive, the author table and the keyword log without what one member wrote; return the log."""
+    use_utc(spark)
+    out_dir = out_dir or fresh_path(spark, "author-erasure")
+    messages = scan_messages(spark, table_path(tables_dir, "messages"))
+    authors = spark.read.parquet(table_path(tables_dir, "message_authors"))
+    keys = erasure.authored_by(authors, author_id)
+    log = read_message_log(spark, table_path(tables_dir, "message_log"))
+    store(erasure.without_messages(messages, keys), table_path(out_dir, "messages"))
+    # An author's rows go even where others are named for the same message.
+    store(authors.where(~F.col("author_id").eqNullSafe(F.lit(author_id))), table_path(out_dir, "message_authors"))
+    return store(erasure.log_without(log, messages, keys, CHANNEL), table_path(out_dir, "message_log"))
+
+
+AUTHOR_ERASURE_SQL = """
+SELECT log_date, log_text FROM message_log l
+WHERE NOT EXISTS (
+    SELECT 1 FROM messages m JOIN message_authors a USING (channel, message_id)
+    WHERE a.author_id = 7900000000 AND channel = 'muenzkai_de'
+      AND strftime(m.sent_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') = l.log_date
+      AND trim(m.text, E' \\t\\r\\n') = trim(l.log_text, E' \\t\\r\\n') AND trim(l.log_text, E' \\t\\r\\n') <> ''
+)
+"""
