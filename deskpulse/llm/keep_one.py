@@ -23,22 +23,30 @@ def _slot(*key: Column | str) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(BITS))
 
 
-def may_be_among(keys: DataFrame) -> Callable[..., Column]:
-    """A test for columns like those of ``keys``: false only if no row of ``keys`` equals them."""
+def bitmap(slots: DataFrame, bits: int = BITS) -> np.ndarray:
+    """A bitmap, as 64-bit words, with the bits set that the single column of ``slots`` numbers."""
     words = (
-        keys.select(_slot(*keys.columns).alias("slot"))
+        slots.toDF("slot")
         .groupBy(F.shiftright("slot", 6).alias("word"))
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot").cast("int") % 64)).alias("bits"))
         .toArrow()
     )
-    bitmap = np.zeros(BITS // 64, dtype=np.int64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    sent = keys.sparkSession.sparkContext.broadcast(bitmap)
+    found = np.zeros(-(-bits // 64), dtype=np.int64)
+    found[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return found
+
+
+def is_set(words: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (words[slots >> 6] >> (slots & 63)) & 1 == 1
+
+
+def may_be_among(keys: DataFrame) -> Callable[..., Column]:
+    """A test for columns like those of ``keys``: false only if no row of ``keys`` equals them."""
+    sent = keys.sparkSession.sparkContext.broadcast(bitmap(keys.select(_slot(*keys.columns))))
 
     @F.arrow_udf("boolean")
     def look_up(slots: pa.Array) -> pa.Array:
-        at = slots.to_numpy()
-        return pa.array((sent.value[at >> 6] >> (at & 63)) & 1 == 1)
+        return pa.array(is_set(sent.value, slots.to_numpy()))
 
     return lambda *key: look_up(_slot(*key))
 

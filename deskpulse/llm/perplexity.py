@@ -1,13 +1,15 @@
 """Text quality by the perplexity of a word n-gram model.
 
-An interpolated modified Kneser-Ney model is counted on trusted text.  Counts
-live in tables that Spark shards by n-gram.  Joins between them give the
-probability of every n-gram that any document contains.  The commonest
-n-grams, a bounded number, are sent to each executor; the others are joined to
-the documents that contain them.  A document is good if its perplexity is
-within what trusted text of its language shows.
-
-An n-gram is one long: a 31-bit hash for each of its two words.  So a text of
+An interpolated modified Kneser-Ney model is counted on trusted text.  Pairs of
+words that it has once, and words that it has once, only add to what is left
+for unseen ones.  So the model is a table of words, of contexts and of known
+pairs, and a text's log-probability is the sum of their values; whatever the
+table lacks adds nothing.  The commonest values, a bounded number, are sent to
+each executor; the others are joined to the documents that need them.  A
+document is good if its perplexity is within what trusted text of its language
+shows.
+
+A pair is one long: a 31-bit hash for each of its two words.  So a text of
 known words in an order that trusted text does not have is an unlikely one.
 """
 
@@ -23,13 +25,23 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskpulse.llm.keep_one import bitmap, is_set, may_be_among
 from deskpulse.session import fresh_path, store
 
 ORDER = 2
 BITS = 31
 
-#: N-grams whose probabilities are sent to each executor, twelve bytes each.
-COMMON_NGRAMS = 1 << 20
+#: Stands before a text's first word; words have smaller numbers, from 1 on.
+START = (1 << BITS) - 1
+
+#: Values that are sent to each executor, twelve bytes each.
+COMMON_VALUES = 1 << 20
+
+#: Occurrences in trusted text from which on a word or a pair has a value of its own.
+LEAST_SEEN = 2
+
+#: Bits that tell which other values exist: a prime, so that remainders spread.
+FILTER_BITS = (1 << 27) - 39
 
 #: Words whose n-grams a task holds at once; a longer text is held whole.
 COUNTED_WORDS = 2_000_000
@@ -46,8 +58,8 @@ def ngrams(text: str) -> np.ndarray:
     put no spaces between words, each character is one.
     """
     words = _WORD.findall(text)
-    hashes = {w: zlib.crc32(w.encode("utf-8", "surrogatepass")) % ((1 << BITS) - 1) + 1 for w in set(words)}
-    padded = np.array([0] * (ORDER - 1) + [hashes[w] for w in words], dtype=np.int64)
+    hashes = {w: zlib.crc32(w.encode("utf-8", "surrogatepass")) % (START - 1) + 1 for w in set(words)}
+    padded = np.array([START] * (ORDER - 1) + [hashes[w] for w in words], dtype=np.int64)
     packed = np.zeros(len(words), dtype=np.int64)
     for i in range(ORDER):
         packed = (packed << BITS) | padded[i : i + len(words)]
@@ -65,36 +77,24 @@ def _squeezed(text: Column) -> Column:
     return squeeze(text)
 
 
-def _count(grams: list[np.ndarray], learns: list[bool]) -> pa.RecordBatch:
-    """Distinct n-grams with their number, and that in texts to learn from."""
-    everything = np.concatenate(grams)
-    learned, times = np.unique(everything[np.repeat(learns, [len(g) for g in grams])], return_counts=True)
-    found, seen = np.unique(everything, return_counts=True)
-    trusted = np.zeros(len(found), dtype=np.int64)
-    trusted[np.searchsorted(found, learned)] = times
-    return pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen), pa.array(trusted)], names=["gram", "seen", "trusted"])
+def _count(grams: list[np.ndarray]) -> pa.RecordBatch:
+    found, times = np.unique(np.concatenate(grams), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], names=["gram", "n"])
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """N-gram counts of squeezed texts, a bounded number of words at a time."""
     expand = zstandard.ZstdDecompressor().decompress
+    grams, size = [], 0
     for batch in batches:
-        grams, learns, size = [], [], 0
-        for squeezed, learn in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            found = ngrams(expand(squeezed).decode())
-            grams.append(found)
-            learns.append(learn)
-            size += len(found)
+        for squeezed in batch.column(0).to_pylist():
+            grams.append(ngrams(expand(squeezed).decode()))
+            size += len(grams[-1])
             if size >= COUNTED_WORDS:
-                yield _count(grams, learns)
-                grams, learns, size = [], [], 0
-        if size:
-            yield _count(grams, learns)
-
-
-def _tail(gram: Column, order: int) -> Column:
-    """The last ``order`` words of an n-gram."""
-    return gram.bitwiseAND(F.lit((1 << BITS * order) - 1))
+                yield _count(grams)
+                grams, size = [], 0
+    if size:
+        yield _count(grams)
 
 
 def discounts(times: dict[int, int]) -> list[float]:
@@ -107,51 +107,70 @@ def discounts(times: dict[int, int]) -> list[float]:
     return [min(max(d, 0.05), i + 0.95) for i, d in enumerate(found)]
 
 
-def ngram_probabilities(counts: DataFrame, words: int = 1 << BITS) -> DataFrame:
-    """The model's probability of every n-gram in ``counts``.
+def _discounted(counts: DataFrame, n: str) -> Column:
+    """A count less the discount for counts like it."""
+    taken = discounts({r[n]: r["count"] for r in counts.where(F.col(n) <= 4).groupBy(n).count().collect()})
+    return F.col(n) - F.when(F.col(n) == 1, taken[0]).when(F.col(n) == 2, taken[1]).otherwise(taken[2])
 
-    ``counts`` has ``gram``, ``seen`` and ``trusted``.  Full n-grams count as
-    often as trusted text has them, shorter ones by the number of different
-    words before them.  Returns ``gram``, ``seen`` and ``p``.
+
+def model_values(pairs: DataFrame) -> tuple[DataFrame, float]:
+    """What each known word, context and pair adds to a text's log-probability, and what each word adds anyway.
+
+    ``pairs`` is a stored table of ``gram`` and ``n``.  Returns ``key``,
+    ``value`` and ``n``.  The keys are a word, a context followed by no word,
+    and a pair.
     """
-    spark = counts.sparkSession
-    learned = {ORDER: counts.where("trusted > 0").select("gram", F.col("trusted").alias("n"))}
-    for order in range(ORDER - 1, 0, -1):
-        shorter = learned[order + 1].groupBy(_tail(F.col("gram"), order).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
-        learned[order] = store(shorter, fresh_path(spark, f"ngrams-{order}"))
-    lower: DataFrame | None = None
-    for order in range(1, ORDER + 1):
-        known = learned[order]
-        taken = discounts({r.n: r["count"] for r in known.where("n <= 4").groupBy("n").count().collect()})
-        off = F.when(F.col("n") == 1, taken[0]).when(F.col("n") == 2, taken[1]).otherwise(taken[2])
-        context = F.shiftright("gram", BITS)
-        contexts = known.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.sum(off).alias("left"))
-        wanted = counts.select(_tail(F.col("gram"), order).alias("gram")).distinct() if order < ORDER else counts.select("gram")
-        rows = (
-            wanted.join(known.withColumn("kept", F.col("n") - off), "gram", "left")
-            .withColumn("context", context)
-            .join(contexts, "context", "left")
-        )
-        if lower is None:
-            below = F.lit(1.0 / words)
-        else:
-            rows = rows.withColumn("tail", _tail(F.col("gram"), order - 1)).join(lower.toDF("tail", "below"), "tail")
-            below = F.col("below")
-        p = F.coalesce(F.col("kept") / F.col("total"), F.lit(0.0)) + F.coalesce(F.col("left") / F.col("total"), F.lit(1.0)) * below
-        lower = store(rows.select("gram", p.alias("p")), fresh_path(spark, f"probabilities-{order}"))
-    return lower.join(counts.select("gram", "seen"), "gram").select("gram", "seen", "p")
-
-
-def _common(probabilities: DataFrame, most: int) -> tuple[int, DataFrame]:
-    """The count from which on at most ``most`` n-grams occur, and those n-grams."""
-    sizes = probabilities.groupBy(F.floor(F.log2("seen")).alias("power")).count().orderBy(F.desc("power")).collect()
+    spark = pairs.sparkSession
+    context, word = F.shiftright("gram", BITS), F.col("gram").bitwiseAND(F.lit((1 << BITS) - 1))
+    known = F.col("n") >= LEAST_SEEN
+    words = store(
+        pairs.groupBy(word.alias("word")).agg(F.count(F.lit(1)).alias("starts"), F.sum("n").alias("n")),
+        fresh_path(spark, "model-words"),
+    )
+    own = _discounted(words, "starts")
+    total, given, once = words.agg(F.sum("starts"), F.sum(F.when(known, own)), F.count_if(~known)).first()
+    unknown = (1 - (given or 0) / total) / (once + 1) if total else 1.0
+    unknown = max(unknown, 1e-12)
+    words = words.where(known).select("word", (own / total if total else own).alias("p"), "n")
+    kept = F.when(known, _discounted(pairs, "n"))
+    contexts = (
+        pairs.groupBy(context.alias("context"))
+        .agg(F.sum("n").alias("total"), F.sum(kept).alias("given"))
+        .where("given IS NOT NULL")
+        .withColumn("left", 1 - F.col("given") / F.col("total"))
+    )
+    contexts = store(contexts, fresh_path(spark, "model-contexts"))
+    seen = (
+        pairs.where(known)
+        .select("gram", "n", kept.alias("kept"), context.alias("context"), word.alias("word"))
+        .join(contexts.select("context", "total", "left"), "context")
+        .join(words.select("word", "p"), "word")
+    )
+    more = F.log1p(F.col("kept") / F.col("total") / (F.col("left") * F.col("p")))
+    values = (
+        words.select(F.col("word").alias("key"), F.log(F.col("p") / unknown).alias("value"), "n")
+        .union(contexts.select(F.shiftleft("context", BITS), F.log("left"), "total"))
+        .union(seen.select("gram", more, "n"))
+    )
+    return store(values, fresh_path(spark, "model-values")), float(np.log(unknown))
+
+
+def _common(values: DataFrame, most: int) -> tuple[int, DataFrame]:
+    """The count from which on there are at most ``most`` values, and those values."""
+    sizes = values.groupBy(F.floor(F.log2("n")).alias("power")).count().orderBy(F.desc("power")).collect()
     least, total = 1 << 62, 0
     for power, n in sizes:
         total += n
         if total > most:
             break
         least = 1 << power
-    return least, probabilities.where(F.col("seen") >= least)
+    return least, values.where(F.col("n") >= least)
+
+
+def _keys(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all values that a text's pairs call for, and how often."""
+    mask = np.int64((1 << BITS) - 1)
+    return np.unique(np.concatenate([grams & mask, grams & ~mask, grams]), return_counts=True)
 
 
 def document_perplexity(
@@ -161,7 +180,7 @@ def document_perplexity(
     text_col: str = "text",
     lang_col: str = "lang",
     quantile: float = 0.99,
-    common_ngrams: int = COMMON_NGRAMS,
+    common_values: int = COMMON_VALUES,
 ) -> DataFrame:
     """Perplexity per word of each row of ``docs``, and whether it is acceptable.
 
@@ -180,52 +199,55 @@ def document_perplexity(
         .withColumn("fold", F.pmod(F.xxhash64("trusted_id"), F.lit(5)))
     )
     texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("body"))
-    # The list of trusted documents grows with the documents, so it is joined
-    # by a shuffle at any size.  It is the only one that moves texts.
-    learns = folds.where("fold > 0").hint("merge")
-    counts = (
-        texts.select("id", _squeezed(F.col("body")).alias("squeezed"))
-        .join(learns, F.col("id") == F.col("trusted_id"), "left")
-        .select("squeezed", F.col("fold").isNotNull().alias("learns"))
-        .mapInArrow(_counted, "gram long, seen long, trusted long")
-    )
-    counts = store(
-        counts.groupBy("gram").agg(F.sum("seen").alias("seen"), F.sum("trusted").alias("trusted")),
+    # Only trusted texts move.  Their list grows with the documents, so it is
+    # joined by a shuffle at any size.
+    learns = folds.where("fold > 0").select("trusted_id")
+    pairs = store(
+        texts.where(may_be_among(learns)("id"))
+        .select("id", _squeezed(F.col("body")).alias("squeezed"))
+        .join(learns.hint("merge"), F.col("id") == F.col("trusted_id"), "left_semi")
+        .select("squeezed")
+        .mapInArrow(_counted, "gram long, n long")
+        .groupBy("gram")
+        .agg(F.sum("n").alias("n")),
         fresh_path(spark, "ngrams"),
     )
-    probabilities = store(ngram_probabilities(counts), fresh_path(spark, "probabilities"))
-    least, common = _common(probabilities, common_ngrams)
-    table = common.select("gram", F.log("p").cast("float").alias("log_p")).orderBy("gram").toArrow()
-    sent = spark.sparkContext.broadcast((table.column(0).to_numpy(), table.column(1).to_numpy()))
-
-    @F.arrow_udf("n_chars long, n_words long, log_p double, rare array<struct<gram:long,times:long>>")
+    values, unknown = model_values(pairs)
+    least, common = _common(values, common_values)
+    table = common.select("key", F.col("value").cast("float")).orderBy("key").toArrow()
+    others = values.where(F.col("n") < least)
+    exists = bitmap(others.select(F.pmod("key", F.lit(FILTER_BITS))), FILTER_BITS)
+    sent = spark.sparkContext.broadcast((table.column(0).to_numpy(), table.column(1).to_numpy(), exists))
+    rare_type = pa.list_(pa.struct([("key", pa.int64()), ("times", pa.int64())]))
+
+    @F.arrow_udf("n_chars long, n_words long, log_p double, rare array<struct<key:long,times:long>>")
     def look_up(bodies: pa.Array) -> pa.Array:
-        keys, values = sent.value
+        known, added, exist = sent.value
         rows = []
         for text in bodies.to_pylist():
-            grams = np.sort(ngrams(text or ""))
-            at = np.minimum(np.searchsorted(keys, grams), max(0, len(keys) - 1))
-            known = keys[at] == grams if len(keys) else np.zeros(len(grams), dtype=bool)
-            rare, times = np.unique(grams[~known], return_counts=True)
+            grams = ngrams(text or "")
+            keys, times = _keys(grams)
+            at = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
+            here = known[at] == keys if len(known) else np.zeros(len(keys), dtype=bool)
+            rare = ~here & is_set(exist, keys % FILTER_BITS)
             rows.append(
                 {
                     "n_chars": len(text or ""),
                     "n_words": len(grams),
-                    "log_p": float(values[at[known]].sum(dtype=np.float64)),
-                    "rare": [{"gram": g, "times": t} for g, t in zip(rare.tolist(), times.tolist(), strict=True)],
+                    "log_p": float((added[at[here]] * times[here]).sum()) + unknown * len(grams),
+                    "rare": [{"key": k, "times": t} for k, t in zip(keys[rare].tolist(), times[rare].tolist(), strict=True)],
                 }
             )
         return pa.array(rows, pa.struct([("n_chars", pa.int64()), ("n_words", pa.int64()), ("log_p", pa.float64()), ("rare", rare_type)]))
 
-    rare_type = pa.list_(pa.struct([("gram", pa.int64()), ("times", pa.int64())]))
     scored = store(
         texts.select("id", "lang", look_up("body").alias("found"), F.monotonically_increasing_id().alias("row")).select(
             "id", "lang", "row", "found.*"
         ),
         fresh_path(spark, "text-scores"),
     )
-    rare = scored.select("row", F.inline("rare")).join(probabilities.where(F.col("seen") < least), "gram")
-    more = rare.groupBy("row").agg(F.sum(F.col("times") * F.log("p")).alias("more"))
+    rare = scored.select("row", F.inline("rare")).join(others, "key")
+    more = rare.groupBy("row").agg(F.sum(F.col("times") * F.col("value")).alias("more"))
     results = (
         scored.drop("rare")
         .join(more, "row", "left")

@@ -3,8 +3,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from deskpulse.llm.perplexity import BITS, ORDER, discounts, document_perplexity, ngram_probabilities, ngrams
+from deskpulse.llm.perplexity import BITS, discounts, document_perplexity, ngrams
 
 WORDS = "the thing is in there and then their other ring sings on".split()
 
@@ -15,47 +16,52 @@ def prose(seed, n=40):
 
 
 def kneser_ney(texts):
-    """A plain dictionary model: counts, then for shorter runs the number of different starts."""
-    counts = {ORDER: Counter(g for t in texts for g in ngrams(t).tolist())}
-    for order in range(ORDER - 1, 0, -1):
-        counts[order] = Counter(g & ((1 << BITS * order) - 1) for g in counts[order + 1])
-    taken = {o: discounts(Counter(c.values())) for o, c in counts.items()}
-    followers = {o: {} for o in counts}
-    for order, table in counts.items():
-        for gram, n in table.items():
-            followers[order].setdefault(gram >> BITS, []).append(n)
-
-    def p(gram, order=ORDER):
-        if not order:
-            return 1 / (1 << BITS)
-        gram &= (1 << BITS * order) - 1
-        below = p(gram, order - 1)
-        seen = followers[order].get(gram >> BITS)
+    """A plain dictionary model: a pair's probability from its count, then from the words before its second word."""
+    pairs = Counter(g for t in texts for g in ngrams(t).tolist())
+    starts = Counter(g % (1 << BITS) for g in pairs)
+    times, followed = Counter(), {}
+    for gram, n in pairs.items():
+        times[gram % (1 << BITS)] += n
+        followed.setdefault(gram >> BITS, []).append(n)
+    off_pair, off_word = discounts(Counter(pairs.values())), discounts(Counter(starts.values()))
+
+    def less(n, off):
+        return n - off[min(n, 3) - 1]
+
+    known = {w: less(starts[w], off_word) / len(pairs) for w in starts if times[w] > 1}
+    unknown = (1 - sum(known.values())) / (len(starts) - len(known) + 1)
+
+    def p(gram):
+        below = known.get(gram % (1 << BITS), unknown)
+        seen = followed.get(gram >> BITS)
         if not seen:
             return below
-        off = taken[order]
-        n = counts[order][gram]
-        own = n - off[min(n, 3) - 1] if n else 0
-        return (own + sum(off[min(m, 3) - 1] for m in seen) * below) / sum(seen)
+        left = 1 - sum(less(n, off_pair) for n in seen if n > 1) / sum(seen)
+        return (less(pairs[gram], off_pair) if pairs[gram] > 1 else 0) / sum(seen) + left * below
 
     return p
 
 
-def test_probabilities_equal_a_plain_model(spark):
-    taught, other = [prose(i) for i in range(12)], ["strange zebra", prose(99), "é漢🙂"]
-    seen = Counter(g for t in taught + other for g in ngrams(t).tolist())
-    trusted = Counter(g for t in taught for g in ngrams(t).tolist())
-    counts = spark.createDataFrame([(g, n, trusted[g]) for g, n in seen.items()], "gram long, seen long, trusted long")
-    p = kneser_ney(taught)
-    got = {r.gram: r.p for r in ngram_probabilities(counts).collect()}
-    assert got == pytest.approx({g: p(g) for g in seen})
+def some_text(seed):
+    return prose(seed) + f" once{seed}"
+
+
+def test_perplexity_equals_a_plain_model(make_docs):
+    texts = {i: some_text(i) for i in range(40)} | {50: "strange zebra", 51: some_text(99), 52: "é漢🙂", 53: "the the"}
+    docs = make_docs(*texts.items())
+    trusted = docs.select("doc_id").where("doc_id < 40")
+    taught = trusted.where(F.pmod(F.xxhash64("doc_id"), F.lit(5)) > 0).collect()
+    p = kneser_ney([texts[r.doc_id] for r in taught])
+    for r in document_perplexity(docs, trusted).collect():
+        logs = [math.log(p(g)) for g in ngrams(texts[r.doc_id]).tolist()]
+        assert r.perplexity == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-4)
 
 
 @pytest.mark.parametrize("common", [1 << 20, 40, 0])
 def test_perplexity_with_common_and_joined_ngrams(spark, make_docs, common):
     texts = {i: prose(i) for i in range(60)} | {100: "x$ %q " * 30, 101: None, 102: "", 103: "t"}
     docs = make_docs(*[(i, t, "en" if i % 2 else None) for i, t in texts.items()])
-    rows = {r.doc_id: r for r in document_perplexity(docs, docs.select("doc_id").where("doc_id < 60"), common_ngrams=common).collect()}
+    rows = {r.doc_id: r for r in document_perplexity(docs, docs.select("doc_id").where("doc_id < 60"), common_values=common).collect()}
     assert set(rows) == set(texts)
     assert not rows[100].good and not rows[101].good and rows[102].perplexity is None
     assert sum(rows[i].good for i in range(60)) >= 57
