@@ -204,6 +204,8 @@ def requests_over_time(matches: DataFrame, valid: DataFrame) -> tuple[DataFrame,
         F.sum("copies").over(forward).alias("so_far"),
         F.min("ord").over(backward).alias("holder"),
     )
+    # Both results read it, so the passes run once.
+    line = store(line, fresh_path(matches.sparkSession, "replay_line"))
     held = line.where(~is_end).select(F.col("at").alias("sent"), "holder")
     return held, line.where(is_end).groupBy("ord").agg(F.sum("so_far").alias("matched"))
 
