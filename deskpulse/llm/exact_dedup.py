@@ -16,6 +16,9 @@ from deskpulse.llm.texts import one_space, unused_name
 from deskpulse.session import fresh_path, store
 
 PREFIX_CHARS = 128
+#: A text with more rows than this is looked up in as many lanes as below, so no task holds all its rows.
+LARGE_GROUP = 10_000
+LANES = 256
 
 
 def _length(body: Column) -> Column:
@@ -60,16 +63,24 @@ def find_copies(
         ),
         fresh_path(spark, "text-hashes"),
     )
-    groups = (
+    groups = store(
         rows.where("content IS NOT NULL")
         .groupBy("content")
         .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first"), F.count(F.lit(1)).alias("size"))
-        .where("size > 1")
+        .where("size > 1"),
+        fresh_path(spark, "text-groups"),
     )
+    # Rows and groups judge by the text's hash alone, so they agree on the lanes.
+    large = may_be_among(groups.where(F.col("size") > LARGE_GROUP).select("content"))("content")
+    lanes = F.when(large, F.sequence(F.lit(0), F.lit(LANES - 1))).otherwise(F.array(F.lit(0)))
+    lane = F.when(large, F.col("row") % LANES).otherwise(0).cast("int")
     # Rows that cannot have a copy have no content, and need no join.
     group_columns = [F.lit(None).cast(groups.schema[c].dataType).alias(c) for c in ("first", "size")]
     known = rows.where("content IS NULL").select("*", *group_columns).unionByName(
-        rows.where("content IS NOT NULL").join(groups, "content", "left")
+        rows.where("content IS NOT NULL")
+        .withColumn("lane", lane)
+        .join(groups.withColumn("lanes", lanes).select("*", F.explode("lanes").alias("lane")), ["content", "lane"], "left")
+        .drop("lane", "lanes")
     )
     return known.select(
         F.col("id").alias(id_col),

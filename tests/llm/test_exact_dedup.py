@@ -3,6 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from deskpulse.llm import exact_dedup
 from deskpulse.llm.exact_dedup import drop_copies, find_copies
 from deskpulse.llm.jobs import exact_copies
 
@@ -31,6 +32,14 @@ def test_repeated_rows_and_missing_ids(make_docs):
     assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, "b"), (1, "a"), (5, "a unique text")]
 
 
+def test_large_groups_are_spread_and_stay_whole(make_docs, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "LARGE_GROUP", 5)
+    docs = make_docs(*[(i, "hot" if i % 3 else f"pair {i // 6}") for i in range(600)])
+    got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in find_copies(docs).collect()}
+    pairs = {i: (i - i % 6, 2, i % 6 == 0) for i in range(0, 600, 3)}
+    assert got == pairs | {i: (1, 400, i == 1) for i in range(600) if i % 3}
+
+
 def test_each_stored_row_has_its_own_digest(spark, make_docs, scratch):
     rows = [(1, "a"), (1, "b"), (2, "a  c"), (None, "d"), (None, None)]
     make_docs(*rows).write.parquet(f"{scratch}/documents.parquet")
