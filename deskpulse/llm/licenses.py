@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 _VERSION = r"(?:[ ,(-]*(?:version |v\.? ?)?(\d(?:\.\d)?)(?!\d))?"
 
 #: The version of a GNU licence, before its name or later in the sentence.
-_OF = r"(?:\bversion (\d(?:\.\d)?) (?:\([^)]*\) )?of the )?"
+_OF = r"(?:\bversion (\d(?:\.\d)?) (?:\([^()]*\) )?of the )?"
 _LATER = r"(?:(?:(?!apache|boost|eclipse|mozilla|gnu|mit licen).)*?\b(?:version |v\.? ?)(\d(?:\.\d)?))?"
 
 #: Licence sentences: an identifier, words that each such sentence contains, and
 #: a pattern, both over lower-case text with single spaces and no slashes.  The
 #: words are quick to look for.  A version that a pattern captures is added to
-#: the identifier.
+#: the identifier.  Where a pattern has ".*", its second part is looked for once,
+#: after the first, so that long texts take no longer than their length asks.
 SENTENCES = (
     ("apache", "apache", r"\bapache(?: software)? license" + _VERSION),
     ("apache", "apache", r"\bapache[ -](\d\.\d) license"),
@@ -37,14 +38,17 @@ SENTENCES = (
     ("boost-grant", "license_1_0.txt", r"\blicense_1_0\.txt\b"),
     ("mit-name", "mit license", r"\b(?:under|subject to|or|and) (?:the )?(?:terms of the )?mit license\b"),
     ("mit-grant", "permission is hereby granted", r"\bpermission is hereby granted, free of charge, to any person obtaining a copy\b"),
+    ("mit-free", "furnished to do so", r"\bfurnished to do so\.?$"),
     ("mit-notice", "this permission notice", r"\babove copyright notice and this permission notice shall be included\b"),
     ("isc-grant", "permission to use, copy", r"\bpermission to use, copy, modify, and(?: or)? distribute this software for any purpose\b"),
+    ("isc-free", "without fee", r"\bwith or without fee is hereby granted\.?$"),
     ("zlib-grant", "permission is granted to anyone", r"\bpermission is granted to anyone to use this software for any purpose\b"),
     ("unlicense", "unencumbered software", r"\bfree and unencumbered software released into the public domain\b"),
     ("unlicense", "unlicense.org", r"\bunlicense\.org\b"),
     ("bsd-forms", "redistribution and use", r"\bredistribution and use in source and binary forms\b"),
     ("bsd-source", "redistributions of source", r"\bredistributions of source code must retain\b"),
     ("bsd-binary", "redistributions in binary", r"\bredistributions in binary form must reproduce\b"),
+    ("bsd-advertising", "advertising materials", r"\badvertising materials mentioning features or use of this software must display\b"),
     ("bsd-endorse", "endorse or promote", r"\bneither the name of\b.*\bendorse or promote\b"),
     ("as-is", "software is provided", r"\bsoftware is provided\b.*\bas[ -]is\b"),
     ("cc0", "cc0", r"\bcc0(?:[ -](\d\.\d))?\b"),
@@ -59,9 +63,13 @@ SENTENCES = (
 #: Licences by their sequence of sentences.  The first rule that fits at a
 #: sentence wins; {} stands for the version of its first sentence.
 RULES = (
+    (("bsd-forms", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorse", "as-is"), "BSD-4-Clause"),
     (("bsd-forms", "bsd-source", "bsd-binary", "bsd-endorse", "as-is"), "BSD-3-Clause"),
     (("bsd-forms", "bsd-source", "bsd-binary", "as-is"), "BSD-2-Clause"),
     (("mit-grant", "mit-notice", "as-is"), "MIT"),
+    (("mit-grant", "mit-free", "mit-notice"), "MIT"),
+    (("mit-grant", "mit-free"), "MIT-0"),
+    (("isc-grant", "isc-free"), "0BSD"),
     (("isc-grant",), "ISC"),
     (("mit-grant",), "MIT"),
     (("mit-name",), "MIT"),
@@ -84,13 +92,20 @@ RULES = (
 #: Parts of Creative Commons names, and their short forms.
 _SHORT = (("attribution", "by"), (r"non-?commercial", "nc"), (r"share ?alike", "sa"), (r"no ?deriv(?:ative)?s", "nd"), (" license", ""))
 
-_KNOWN = [(name, words, re.compile(pattern)) for name, words, pattern in SENTENCES]
+_KNOWN = [(name, words, [re.compile(part) for part in pattern.split(".*")]) for name, words, pattern in SENTENCES]
 _MARKS = str.maketrans(dict.fromkeys("*#/|\"'`“”‘’", " "))
 #: Comment marks that are only such at the start of a line.
 _LINE_MARKS = re.compile(r"\n[^\S\n]*(?:--+|;+|%+|>+)(?=\s)")
 #: How the sentences after a licence's name speak of it.
 _REFERS = re.compile(r"\b(?:the|this)(?: above)? licen[cs]e\b|\.org licenses\b")
 
+#: What stands before a licence that a sentence says does not apply.
+_DENIED = re.compile(
+    r"\b(?:not|never|no longer) (?:(?:made )?(?:available|covered|distributed|licensed|offered|provided|published|released) )?"
+    r"(?:(?:under|by|subject to) )?(?:the )?(?:terms of (?:the )?)?$"
+)
+_DENIAL_CHARS = 80
+
 
 def flatten(text: str) -> str:
     """Lower-case text with comment marks and line breaks removed."""
@@ -99,7 +114,7 @@ def flatten(text: str) -> str:
 
 def sentences(flat: str) -> list[str]:
     """The sentences of a flattened text; a version stays with the name before it."""
-    return re.split(r"(?<!identifier)(?<!\bv)[.;:!?]+ (?!(?:either )?(?:version\b|v\.? ?\d))", flat)
+    return re.split(r"(?<!identifier)(?<!\bv)(?<![.;:!?])[.;:!?]+ (?!(?:either )?(?:version\b|v\.? ?\d))", flat)
 
 
 def _version(name: str, match: re.Match) -> str:
@@ -111,22 +126,35 @@ def _version(name: str, match: re.Match) -> str:
     return version.rstrip(".")
 
 
+def _matches(parts: list[re.Pattern], sentence: str) -> list[re.Match]:
+    """Where a known sentence's pattern fits, licences that are denied left in."""
+    if len(parts) == 1:
+        return list(parts[0].finditer(sentence))
+    first = parts[0].search(sentence)
+    return [first] if first and parts[1].search(sentence, first.end()) else []
+
+
 def identify(text: str) -> tuple[list[tuple[str, str]], int]:
     """Known licence sentences in order with their versions, and the number of unknown ones.
 
-    A sentence that states several licences is listed once for each.
+    A sentence that states several licences is listed once for each.  One that
+    says a licence does not apply is known, but not listed.
     """
     flat = flatten(text)
-    known = [(name, words, pattern) for name, words, pattern in _KNOWN if words in flat]
+    known = [(name, words, parts) for name, words, parts in _KNOWN if words in flat]
     found, unknown = [], 0
     for sentence in sentences(flat) if known or "licen" in flat else []:
         matches = sorted(
             (m.start(), name, _version(name, m))
-            for name, words, pattern in known
+            for name, words, parts in known
             if words in sentence
-            for m in pattern.finditer(sentence)
+            for m in _matches(parts, sentence)
         )
-        found += [(name, version) for _, name, version in matches]
+        found += [
+            (name, version)
+            for start, name, version in matches
+            if not _DENIED.search(sentence[max(0, start - _DENIAL_CHARS) : start])
+        ]
         unknown += not matches and "licen" in sentence and not (found and _REFERS.search(sentence))
     return found, unknown
 

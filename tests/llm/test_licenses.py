@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from deskpulse.llm.licenses import SENTENCES, apply_rules, identify, scan_licenses
@@ -62,6 +64,9 @@ KNOWN = {
     "bsd-forms": "Redistribution and use in source and binary forms",
     "bsd-source": "Redistributions of source code must retain the notice",
     "bsd-binary": "Redistributions in binary form must reproduce the notice",
+    "mit-free": "To permit persons to whom the software is furnished to do so",
+    "isc-free": "Use with or without fee is hereby granted",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display a line",
     "bsd-endorse": "Neither the name of the holder may be used to endorse or promote products",
     "as-is": "The software is provided as is",
     "cc0": "Available under CC0 1.0",
@@ -127,6 +132,18 @@ The above copyright notice and this permission notice shall be included in all c
 Software.
 
 """ + AS_IS_ALL,
+    "MIT-0": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, and to permit persons to whom the
+Software is furnished to do so.
+
+""" + AS_IS_ALL,
+    "0BSD": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted.
+
+""" + AS_IS_ALL,
+    "BSD-4-Clause": BSD.replace(" * ", "") + """3. All advertising materials mentioning features or use of this software must
+display the following acknowledgement: This product includes software developed by the holder.
+""" + (ENDORSE + AS_IS).replace(" * ", "").replace("3.", "4."),
     "CC-BY-NC-SA-4.0": "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
 }
 
@@ -151,3 +168,27 @@ def test_standard_notices(name, mark):
 )
 def test_several_licences_and_leading_versions(text, licenses):
     assert apply_rules(identify(text)[0]) == licenses
+
+
+@pytest.mark.parametrize(
+    "text,licenses",
+    [
+        ("This file is not licensed under the MIT License.", []),
+        ("It is no longer available under the terms of the GNU General Public License.", []),
+        ("Not under the Apache License, Version 2.0, but under the MIT License.", ["MIT"]),
+        ("Do not remove the Apache License, Version 2.0 header.", ["Apache-2.0"]),
+    ],
+)
+def test_denied_licences_are_not_stated(text, licenses):
+    assert identify(text)[1] == 0
+    assert apply_rules(identify(text)[0]) == licenses
+
+
+@pytest.mark.parametrize(
+    "phrase",
+    ["software is provided ", "neither the name of endorse or promot ", "version 2 (gnu general ", "gnu general public license ", "licen...."],
+)
+def test_long_texts_of_repeated_phrases_take_time_by_their_length(phrase):
+    start = time.process_time()
+    identify(phrase * (1_000_000 // len(phrase)))
+    assert time.process_time() - start < 20
