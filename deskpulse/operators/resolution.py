@@ -378,10 +378,14 @@ def ticket_resolution_metrics(
     )
 
 
+def lasts_at_least(min_minutes: float) -> Column:
+    """Whether a ticket's total time is at least ``min_minutes``; exactly the threshold counts."""
+    return F.col("total_micros") >= F.lit(int(round(min_minutes * MICROS_PER_MINUTE)))
+
+
 def filter_min_duration(tickets: DataFrame, min_minutes: float) -> DataFrame:
     """Tickets whose total time is at least ``min_minutes``; exactly the threshold stays."""
-    threshold = int(round(min_minutes * MICROS_PER_MINUTE))
-    return tickets.where(F.col("total_micros") >= F.lit(threshold))
+    return tickets.where(lasts_at_least(min_minutes))
 
 
 def daily_metric_sums(tickets: DataFrame) -> DataFrame:

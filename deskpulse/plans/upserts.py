@@ -1,32 +1,21 @@
-"""Stored tables kept current by merging loads of new rows.
-
-Plain Parquet has no MERGE and no transactions, and nothing here deletes or
-overwrites files.  Each store is a folder with an append-only commit log:
-
-* every write goes to a new folder ``<table>/v=<version>``, with a fresh
-  version number larger than any before it;
-* a write either *appends* to the table's earlier versions or *replaces*
-  them; a table's rows are its last replacement and all appends since;
-* a write becomes visible only when its row is appended to ``_commits``; all
-  writes of one load commit together, in one appended file, with a row that
-  marks the load as applied.
-
-Loads append only what they bring or change, so a small load writes little
-however large the store is; readers merge the versions of a key.  Only small
-summaries (rows per hour or day) are replaced.  The ``compact_`` functions
-merge a store's versions now and then, to keep reading fast.
-
-A load interrupted before its commit is never read, and repeating it starts
-from the same committed state, so it ends in the same result.  A load whose
-marker is committed is recognised and skipped.  Superseded versions stay on
-disk for a retention job outside this library.  One writer per store at a
+"""Stored tables kept current as loads of new rows arrive.
+
+Each table is a plain Parquet folder to which loads only append.  What a load
+appends depends on its rows alone or says how much was known when it was
+written, so readers get the current state by an ordinary aggregation, and rows
+that were appended twice count once:
+
+* messages are stored as fetched; the latest fetch of each is the current one;
+* counts per hour and states per ticket carry the load they come from;
+* counts per day say how many message versions they rest on, and the count that
+  rests on most is the current one.
+
+A load that broke off can simply be applied again.  One writer per store at a
 time.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,155 +27,51 @@ from deskpulse.operators import backlog, resolution
 from deskpulse.schemas import MESSAGES
 from deskpulse.sources.messages import MESSAGE_KEY, current_messages
 
-_APPEND, _REPLACE, _LOAD = "append", "replace", "load"
-
-COMMIT_SCHEMA = "entry string, name string, version bigint, committed_at timestamp"
-
-
-def _check_load_id(load_id: str) -> str:
-    ok = load_id and all(ch.isalnum() or ch in "._-" for ch in load_id) and load_id.isascii()
-    if not ok:
-        raise ValueError(f"load id {load_id!r} must be ASCII letters, digits, '.', '_' or '-'")
-    return load_id
-
-
-class Store:
-    """A folder of versioned tables with an append-only commit log."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.pending: list[tuple[str, str, int]] = []
-        commits = self._commits()
-        self._last_version = 0 if commits is None else int(commits.agg(F.max("version")).first()[0] or 0)
-
-    # -- commit log -------------------------------------------------------
 
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return None
+def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, without rows if no load was applied yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
             raise
+        return spark.createDataFrame([], schema)
 
-    def applied(self, load_ids: list[str]) -> set[str]:
-        """Which of ``load_ids`` have a committed marker."""
-        commits = self._commits()
-        if commits is None or not load_ids:
-            return set()
-        found = commits.where((F.col("entry") == _LOAD) & F.col("name").isin(load_ids))
-        return {r.name for r in found.select(F.col("name")).distinct().collect()}
-
-    def commit(self, load_ids: list[str] = ()) -> None:
-        """Make every pending write visible, and mark ``load_ids`` applied, in one append."""
-        version = self._new_version()
-        rows = self.pending + [(_LOAD, i, version) for i in load_ids]
-        if not rows:
-            return
-        self.spark.createDataFrame(rows, "entry string, name string, version bigint").withColumn(
-            "committed_at", F.current_timestamp()
-        ).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        self.pending = []
-
-    # -- tables -----------------------------------------------------------
-
-    def _new_version(self) -> int:
-        self._last_version = max(self._last_version + 1, time.time_ns())
-        return self._last_version
-
-    def _write(self, entry: str, table: str, df: DataFrame, partition_by: str | None) -> DataFrame:
-        path = f"{self.root}/{table}/v={self._new_version()}"
-        if partition_by is None:
-            df.write.mode("errorifexists").parquet(path)
-        else:
-            # One task per partition value, or several for a large one: few files.
-            rows = df.hint("rebalance", partition_by)
-            rows.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
-        self.pending.append((entry, table, self._last_version))
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def append(self, table: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add ``df`` to ``table`` and return it read back; visible to others after ``commit``."""
-        return self._write(_APPEND, table, df, partition_by)
-
-    def replace(self, table: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Put ``df`` in place of ``table`` and return it read back; visible to others after ``commit``."""
-        return self._write(_REPLACE, table, df, partition_by)
-
-    def read(self, table: str, schema: T.StructType) -> DataFrame:
-        """The rows of ``table`` as of now, none if it was never written.
-
-        A column ``v`` in ``schema`` gives each row's version.  The versions
-        are listed on the driver: one number per load since the last
-        replacement.  Later writes do not change a DataFrame returned earlier.
-        """
-        entries = [(e, v) for e, name, v in self.pending if name == table]
-        commits = self._commits()
-        if commits is not None:
-            own = commits.where((F.col("entry") != _LOAD) & (F.col("name") == table))
-            entries += [tuple(r) for r in own.select("entry", "version").collect()]
-        start = max((v for e, v in entries if e == _REPLACE), default=0)
-        paths = [f"{self.root}/{table}/v={v}" for _, v in sorted(entries) if v >= start]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*paths)
-        return rows.select(*schema.fieldNames())
-
-
-def _new_loads(store: Store, loads: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The rows of loads not applied yet, and their load ids.
-
-    A batch holds few loads (one per file or per call), so their ids are
-    a short list on the driver.
-    """
-    ids = sorted(r.load_id for r in loads.select("load_id").distinct().collect())
-    for i in ids:
-        _check_load_id(i)
-    done = store.applied(ids)
-    todo = [i for i in ids if i not in done]
-    return loads.where(F.col("load_id").isin(todo)), todo
+
+def _append(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Append ``rows`` with few files: one task per partition value, or several for a large one."""
+    rows.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
 
 
-def _add_up(rows: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Sums of every other column per key, in the types of ``schema``."""
-    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in keys]
-    return rows.groupBy(*keys).agg(*sums)
+def _tagged(load: DataFrame, load_id: str) -> DataFrame:
+    if not load_id:
+        raise ValueError("a load needs an id")
+    return load.withColumn("load_id", F.lit(load_id))
 
 
 # ---------------------------------------------------------------------------
 # Message archive
 
-ARCHIVE_TABLE = "messages"
-ARCHIVE_SCHEMA = T.StructType(MESSAGES.fields + [T.StructField("sent_day", T.LongType())])
-
-
-def _with_sent_day(messages: DataFrame) -> DataFrame:
-    """Days since 1970 in UTC, whatever the session's time zone; 0 without a post time."""
-    day = F.floor(F.unix_seconds("sent_at") / F.lit(86_400)).cast("bigint")
-    return messages.withColumn("sent_day", F.coalesce(day, F.lit(0).cast("bigint")))
-
-
-def _append_messages(store: Store, load: DataFrame) -> DataFrame:
-    newest = current_messages(load.select(*MESSAGES.fieldNames()))
-    return store.append(ARCHIVE_TABLE, _with_sent_day(newest), "sent_day")
-
 
 def merge_into_archive(spark: SparkSession, archive_path: str, load: DataFrame) -> None:
     """Merge a load of message versions into the archive, which shows one row per (channel, message_id).
 
-    Only the load's own rows are written, by day of posting.  Readers take
-    the version with the latest ``fetched_at``, so an older version never
-    replaces a newer one, and merging a load again gives the same rows.
+    Only the load's own rows are written, by UTC day of posting (1970-01-01 for
+    messages without a post time).  Readers take the version with the latest
+    ``fetched_at``, so an older version never replaces a newer one.
     """
-    store = Store(spark, archive_path)
-    _append_messages(store, load)
-    store.commit()
+    newest = current_messages(load.select(*MESSAGES.fieldNames()))
+    _append(newest.withColumn("sent_day", _sent_day()), archive_path, "sent_day")
+
+
+def _sent_day() -> Column:
+    """Days since 1970 in UTC, whatever the session's time zone."""
+    return F.coalesce(F.floor(F.unix_seconds("sent_at") / F.lit(86_400)).cast("int"), F.lit(0))
 
 
 def archive_versions(spark: SparkSession, archive_path: str) -> DataFrame:
     """The message versions in the archive, outdated ones included; filters on them reach the scan."""
-    return Store(spark, archive_path).read(ARCHIVE_TABLE, MESSAGES)
+    return _stored(spark, archive_path, MESSAGES).select(*MESSAGES.fieldNames())
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
@@ -194,171 +79,92 @@ def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     return current_messages(archive_versions(spark, archive_path)).select(*MESSAGES.fieldNames())
 
 
-def compact_archive(spark: SparkSession, archive_path: str) -> None:
-    """Store the current rows alone, so that readers no longer meet outdated versions."""
-    store = Store(spark, archive_path)
-    store.replace(ARCHIVE_TABLE, _with_sent_day(read_archive(spark, archive_path)), "sent_day")
-    store.commit()
-
-
 # ---------------------------------------------------------------------------
-# Daily keyword counts from archive changes
-
-DAILY_SCHEMA = T.StructType(
-    [
-        T.StructField("channel", T.StringType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("matches", T.LongType()),
-    ]
-)
+# Daily keyword counts over the archive
+
+KEYWORD_DAYS = "channel string, day date, matches long, versions long"
 
 
-def _keyword_day_changes(stored: DataFrame, incoming: DataFrame, keyword: str) -> DataFrame:
-    """By how much the incoming versions change the matches of each (channel, day).
+def apply_keyword_day_load(spark: SparkSession, store_path: str, load: DataFrame, keyword: str) -> None:
+    """Merge a load into the store's archive and count its days' keyword messages anew.
 
-    A message counts on its day if its latest version has the keyword: once
-    more for the latest version of all, once less for the latest stored one.
+    A message keeps its post time in every version, so only the days on which
+    the load's messages were posted are read.
     """
-    key = list(MESSAGE_KEY)
-    stored = stored.join(incoming.select(*key), key, "left_semi")
-    versions = stored.withColumn("is_stored", F.lit(True)).unionByName(incoming.withColumn("is_stored", F.lit(False)))
+    archive = f"{store_path}/messages"
+    merge_into_archive(spark, archive, load)
+    days = [r.sent_day for r in load.select(_sent_day().alias("sent_day")).distinct().collect()]
+    stored = _stored(spark, archive, T.StructType([*MESSAGES.fields, T.StructField("sent_day", T.IntegerType())]))
     match = F.struct(
         F.to_date(F.col("sent_at").cast("timestamp_ntz")).alias("day"),
-        F.coalesce(contains_keyword("text", keyword), F.lit(False)).cast("bigint").alias("matches"),
+        F.coalesce(contains_keyword("text", keyword), F.lit(False)).alias("matches"),
     )
-    versions = versions.select(*key, "fetched_at", "is_stored", match.alias("match"))
-    messages = versions.groupBy(*key).agg(
-        F.max_by("match", "fetched_at").alias("now"),
-        F.max_by("match", F.when(F.col("is_stored"), F.col("fetched_at"))).alias("was"),
+    messages = (
+        stored.where(F.col("sent_day").isin(days))
+        .groupBy(*MESSAGE_KEY)
+        .agg(F.max_by(match, "fetched_at").alias("now"), F.count_distinct("fetched_at").alias("versions"))
     )
-    more = messages.select("channel", "now.day", "now.matches")
-    less = messages.select("channel", "was.day", (-F.col("was.matches")).alias("matches"))
-    return _add_up(more.unionByName(less).where("matches <> 0"), ["channel", "day"], DAILY_SCHEMA)
-
-
-def apply_keyword_day_load(
-    spark: SparkSession, store_path: str, load: DataFrame, load_id: str, keyword: str
-) -> bool:
-    """Merge a load into the store's archive and update its daily keyword counts.
-
-    A message keeps its post time in every version, so earlier versions are
-    looked up only among the days on which the load's messages were posted.
-    Returns False when the load was applied before.
-    """
-    _check_load_id(load_id)
-    store = Store(spark, store_path)
-    if store.applied([load_id]):
-        return False
-    stored = store.read(ARCHIVE_TABLE, ARCHIVE_SCHEMA)
-    incoming = _append_messages(store, load)
-    days = [r.sent_day for r in incoming.select("sent_day").distinct().collect()]
-    changes = _keyword_day_changes(stored.where(F.col("sent_day").isin(days)), incoming, keyword)
-    counts = store.read("daily", DAILY_SCHEMA).unionByName(changes)
-    store.replace("daily", _add_up(counts, ["channel", "day"], DAILY_SCHEMA).where("matches > 0"))
-    store.commit([load_id])
-    return True
+    counts = messages.groupBy("channel", "now.day").agg(
+        F.count_if("now.matches").alias("matches"), F.sum("versions").alias("versions")
+    )
+    counts.coalesce(1).write.mode("append").parquet(f"{store_path}/days")
 
 
 def read_keyword_days(spark: SparkSession, store_path: str, channels: DataFrame) -> DataFrame:
     """The stored daily counts with channel id and language from the directory."""
-    daily = Store(spark, store_path).read("daily", DAILY_SCHEMA)
+    counts = _stored(spark, f"{store_path}/days", KEYWORD_DAYS)
+    daily = counts.groupBy("channel", "day").agg(F.max_by("matches", "versions").alias("matches"))
     listed = channels.select("channel", "channel_id", "lang")
-    return daily.join(listed, "channel", "left").select("channel", "channel_id", "lang", "day", "matches")
+    return (
+        daily.where("matches > 0").join(listed, "channel", "left").select("channel", "channel_id", "lang", "day", "matches")
+    )
 
 
 # ---------------------------------------------------------------------------
 # Hourly backlog report
 
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("Date", T.StringType()),
-        T.StructField("Tickets_Open", T.LongType()),
-        T.StructField("Tickets_New", T.LongType()),
-        T.StructField("Total", T.LongType()),
-    ]
-)
+REPORT = "Date string, Tickets_Open long, Tickets_New long, Total long, load_id string"
 
 
-def apply_backlog_loads(
-    spark: SparkSession, store_path: str, loads: DataFrame, period_end: str, hours=(0, 7)
-) -> list[str]:
-    """Merge loads of ticket events (rows tagged with ``load_id``) into the stored hourly report.
+def apply_backlog_loads(spark: SparkSession, store_path: str, loads: DataFrame, period_end: str, hours=(0, 7)) -> None:
+    """Add loads of ticket events (rows tagged with ``load_id``) to the stored hourly report.
 
-    The loads' counts are added to those stored; earlier loads are not read.
-    Loads applied before are skipped; returns the ids applied now.
+    Only the loads' counts are written; earlier loads are not read.
     """
-    store = Store(spark, store_path)
-    loads, todo = _new_loads(store, loads)
-    if not todo:
-        return []
     kept = backlog.filter_hours(backlog.filter_through_period_end(loads, period_end), hours)
-    added = kept.groupBy(hour_label("created_at").alias("Date")).agg(
+    counts = kept.groupBy("load_id", hour_label("created_at").alias("Date")).agg(
         F.count_if(F.col("value_status") == "open").alias("Tickets_Open"),
         F.count_if(F.col("value_status") == "new").alias("Tickets_New"),
         F.count_if(F.col("value_status").isin("open", "new")).alias("Total"),
     )
-    report = store.read("report", REPORT_SCHEMA).unionByName(added)
-    store.replace("report", _add_up(report, ["Date"], REPORT_SCHEMA))
-    store.commit(todo)
-    return todo
+    _append(counts, f"{store_path}/report", "load_id")
 
 
 def apply_backlog_load(
     spark: SparkSession, store_path: str, load: DataFrame, load_id: str, period_end: str, hours=(0, 7)
-) -> bool:
-    """Merge one load of ticket events into the stored report; False if it was applied before."""
-    tagged = load.withColumn("load_id", F.lit(_check_load_id(load_id)))
-    return bool(apply_backlog_loads(spark, store_path, tagged, period_end, hours))
+) -> None:
+    """Add one load of ticket events to the stored hourly report."""
+    apply_backlog_loads(spark, store_path, _tagged(load, load_id), period_end, hours)
 
 
 def read_backlog_report(spark: SparkSession, store_path: str) -> DataFrame:
     """The stored hourly backlog report, ordered by Date."""
-    return Store(spark, store_path).read("report", REPORT_SCHEMA).orderBy("Date")
+    counts = _stored(spark, f"{store_path}/report", REPORT).distinct()
+    sums = [F.sum(c).alias(c) for c in ("Tickets_Open", "Tickets_New", "Total")]
+    return counts.groupBy("Date").agg(*sums).orderBy("Date")
 
 
 # ---------------------------------------------------------------------------
 # Daily resolution KPIs
 
-LIFE_SCHEMA = T.StructType(
-    [
-        T.StructField("ticket_id", T.LongType()),
-        T.StructField("first_new_at", T.TimestampNTZType()),
-        T.StructField("last_resolved_at", T.TimestampNTZType()),
-        T.StructField("waiting_rows", T.LongType()),
-        T.StructField("waiting_timed", T.LongType()),
-        T.StructField("waiting_first", T.TimestampNTZType()),
-        T.StructField("waiting_last", T.TimestampNTZType()),
-    ]
-)
-INSTANT_SCHEMA = T.StructType(
-    [
-        T.StructField("ticket_id", T.LongType()),
-        T.StructField("created_at", T.TimestampNTZType()),
-        T.StructField("u_lo", T.LongType()),
-        T.StructField("u_hi", T.LongType()),
-        T.StructField("n_lo", T.LongType()),
-        T.StructField("n_hi", T.LongType()),
-    ]
-)
-TICKET_SCHEMA = T.StructType(
-    [
-        T.StructField("ticket_id", T.LongType()),
-        T.StructField("solved_closed_at", T.TimestampNTZType()),
-        T.StructField("total_micros", T.LongType()),
-        T.StructField("waiting_micros", T.LongType()),
-        T.StructField("first_reply_micros", T.LongType()),
-    ]
+LIFE = (
+    "ticket_id long, first_new_at timestamp_ntz, last_resolved_at timestamp_ntz, waiting_rows long,"
+    " waiting_timed long, waiting_first timestamp_ntz, waiting_last timestamp_ntz, load_id string"
 )
-DAY_SCHEMA = T.StructType(
-    [
-        T.StructField("Solved_date", T.DateType()),
-        T.StructField("total_sum", T.DecimalType(38, 0)),
-        T.StructField("total_count", T.LongType()),
-        T.StructField("waiting_sum", T.DecimalType(38, 0)),
-        T.StructField("waiting_count", T.LongType()),
-        T.StructField("first_reply_sum", T.DecimalType(38, 0)),
-        T.StructField("first_reply_count", T.LongType()),
-    ]
+INSTANTS = "ticket_id long, created_at timestamp_ntz, u_lo long, u_hi long, n_lo long, n_hi long, load_id string"
+_SUMS = [f"{metric}_{part}" for metric in resolution.DAILY_METRICS for part in ("sum", "count")]
+DAYS = ", ".join(
+    ["Solved_date date", *(f"{c} {'decimal(38,0)' if c.endswith('sum') else 'long'}" for c in _SUMS), "load_ids array<string>"]
 )
 
 #: A ticket's instants are joined in this many groups, so that one busy ticket keeps several tasks at work.
@@ -372,16 +178,22 @@ def _instants_of(instants: DataFrame, tickets: DataFrame) -> DataFrame:
     return instants.withColumn("slot", slot).join(slots, ["ticket_id", "slot"], "left_semi").drop("slot")
 
 
-def _latest_metrics(store: Store) -> DataFrame:
-    """Each ticket's metrics as last stored."""
-    rows = store.read("tickets", T.StructType(TICKET_SCHEMA.fields + [T.StructField("v", T.LongType())]))
-    metrics = F.struct(*TICKET_SCHEMA.fieldNames()[1:])
-    return rows.groupBy("ticket_id").agg(F.max_by(metrics, F.col("v")).alias("m")).select("ticket_id", "m.*")
+def _add_up(days: DataFrame) -> DataFrame:
+    """Sums and counts per resolution day."""
+    sums = [F.sum(c).cast("decimal(38,0)" if c.endswith("sum") else "long").alias(c) for c in _SUMS]
+    return days.groupBy("Solved_date").agg(*sums)
 
 
-def _day_sums(tickets: DataFrame, rules: resolution.ResolutionRules, sign: Column) -> DataFrame:
-    sums = resolution.daily_metric_sums(resolution.filter_min_duration(tickets, rules.min_minutes))
-    return sums.select("Solved_date", *[(F.col(c) * sign).alias(c) for c in DAY_SCHEMA.fieldNames()[1:]])
+def _day_sums(life: DataFrame, instants: DataFrame, rules: resolution.ResolutionRules) -> DataFrame:
+    """Sums per resolution day of the tickets in a state.
+
+    A day whose tickets were all resolved too fast to count has zeros.
+    """
+    once = resolution.merge_lifecycle_partials(life.dropDuplicates(["ticket_id", "load_id"]))
+    tickets = resolution.metrics_from_partials(once, instants, rules, keep_micros=True)
+    counts = resolution.lasts_at_least(rules.min_minutes)
+    metrics = [F.when(counts, F.col(f"{m}_micros")).alias(f"{m}_micros") for m in resolution.DAILY_METRICS]
+    return resolution.daily_metric_sums(tickets.select("solved_closed_at", *metrics))
 
 
 def apply_kpi_loads(
@@ -389,40 +201,41 @@ def apply_kpi_loads(
     store_path: str,
     loads: DataFrame,
     rules: resolution.ResolutionRules = resolution.DEFAULT_RULES,
-) -> list[str]:
-    """Merge loads of ticket events into the stored per-ticket state, metrics and daily KPIs.
-
-    The state is one row of lifecycle partials per load and ticket, and one
-    of updater bounds per load, ticket and instant; both merge by min, max
-    and sum.  A load appends its own partials and the new metrics of its
-    tickets.  The days keep exact sums and counts: the tickets' old metrics
-    are taken off them and the new ones added, and a day left without tickets
-    disappears.  Rows carry their load in ``load_id``; loads applied before
-    are skipped.  Returns the ids applied now.
+) -> None:
+    """Add loads of ticket events (rows tagged with ``load_id``) to the stored tickets and daily KPIs.
+
+    The state of a ticket is one row of lifecycle partials per load, and one of
+    updater bounds per load and instant; both merge by min, max and sum.  From
+    the state of the loads' tickets without and with the new rows follows by how
+    much each resolution day changes.  These changes are written last, in one
+    file, and name their loads: a load is applied once its changes are stored,
+    and until then its state is not read.
     """
-    store = Store(spark, store_path)
-    loads, todo = _new_loads(store, loads)
-    if not todo:
-        return []
-    touched = store.append("life", resolution.lifecycle_partials(loads, rules)).select("ticket_id")
-    store.append("instants", resolution.instant_partials(loads, rules.new_status))
-    before = _latest_metrics(store).join(touched, "ticket_id", "left_semi")
-
-    life = store.read("life", LIFE_SCHEMA).join(touched, "ticket_id", "left_semi")
-    instants = _instants_of(store.read("instants", INSTANT_SCHEMA), touched)
-    metrics = resolution.metrics_from_partials(
-        resolution.merge_lifecycle_partials(life), instants, rules, keep_micros=True
-    )
-    fresh = store.append("tickets", metrics.select(*TICKET_SCHEMA.fieldNames()))
-
-    days = (
-        store.read("days", DAY_SCHEMA)
-        .unionByName(_day_sums(fresh, rules, F.lit(1)))
-        .unionByName(_day_sums(before, rules, F.lit(-1)))
-    )
-    store.replace("days", _add_up(days, ["Solved_date"], DAY_SCHEMA).where("total_count > 0"))
-    store.commit(todo)
-    return todo
+    applied = _stored(spark, f"{store_path}/days", DAYS).select(F.explode("load_ids").alias("load_id")).distinct()
+    # A batch holds few loads, one per file or call.
+    ids = [r.load_id for r in loads.select("load_id").distinct().collect()]
+    if None in ids:
+        raise ValueError("a load needs an id")
+    done = {r.load_id for r in applied.where(F.col("load_id").isin(ids)).collect()}
+    ids = [i for i in ids if i not in done]
+    if not ids:
+        return
+    is_new = F.col("load_id").isin(ids)
+    loads = loads.where(is_new)
+    _append(resolution.lifecycle_partials(loads, rules, ["load_id"]), f"{store_path}/life", "load_id")
+    _append(resolution.instant_partials(loads, rules.new_status, ["load_id"]), f"{store_path}/instants", "load_id")
+
+    life, instants = _stored(spark, f"{store_path}/life", LIFE), _stored(spark, f"{store_path}/instants", INSTANTS)
+    # These loads and the few that broke off.
+    not_applied = life.select("load_id").distinct().join(applied, "load_id", "left_anti")
+    is_old = ~F.col("load_id").isin([r.load_id for r in not_applied.collect()])
+    tickets = life.where(is_new).select("ticket_id").distinct()
+    life, instants = life.join(tickets, "ticket_id", "left_semi"), _instants_of(instants, tickets)
+    before = _day_sums(life.where(is_old), instants.where(is_old), rules)
+    after = _day_sums(life.where(is_old | is_new), instants.where(is_old | is_new), rules)
+    changes = _add_up(after.unionByName(before.select("Solved_date", *[(-F.col(c)).alias(c) for c in _SUMS])))
+    changes = changes.withColumn("load_ids", F.array(*map(F.lit, ids)))
+    changes.coalesce(1).write.mode("append").parquet(f"{store_path}/days")
 
 
 def apply_kpi_load(
@@ -431,21 +244,12 @@ def apply_kpi_load(
     load: DataFrame,
     load_id: str,
     rules: resolution.ResolutionRules = resolution.DEFAULT_RULES,
-) -> bool:
-    """Merge one load of ticket events into the KPI store; False if it was applied before."""
-    tagged = load.withColumn("load_id", F.lit(_check_load_id(load_id)))
-    return bool(apply_kpi_loads(spark, store_path, tagged, rules))
-
-
-def compact_kpis(spark: SparkSession, store_path: str) -> None:
-    """Store one row of state per ticket, and per ticket and instant, in place of one per load."""
-    store = Store(spark, store_path)
-    store.replace("life", resolution.merge_lifecycle_partials(store.read("life", LIFE_SCHEMA)))
-    store.replace("instants", resolution.merge_instant_partials(store.read("instants", INSTANT_SCHEMA)))
-    store.replace("tickets", _latest_metrics(store))
-    store.commit()
+) -> None:
+    """Add one load of ticket events to the stored tickets and daily KPIs."""
+    apply_kpi_loads(spark, store_path, _tagged(load, load_id), rules)
 
 
 def read_kpis(spark: SparkSession, store_path: str) -> DataFrame:
-    """The stored KPI table, ordered by Solved_date."""
-    return resolution.daily_means(Store(spark, store_path).read("days", DAY_SCHEMA)).orderBy("Solved_date")
+    """The stored KPI table, ordered by Solved_date; days left without tickets are gone."""
+    days = _add_up(_stored(spark, f"{store_path}/days", DAYS))
+    return resolution.daily_means(days.where("total_count > 0")).orderBy("Solved_date")

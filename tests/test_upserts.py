@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -5,6 +6,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.plans import ticket_reports as tr
 from deskpulse.plans import upserts
+from deskpulse.schemas import MESSAGES
 from tests.helpers import duck, rows, same_bag
 
 
@@ -18,30 +20,23 @@ def _halves(spark, folder):
     return events.where(part == 0), events.where(part == 1)
 
 
-def test_uncommitted_write_is_invisible(spark, scratch):
-    store = upserts.Store(spark, os.path.join(scratch, "store"))
-    store.replace("report", spark.createDataFrame([("x", 1, 1, 2)], upserts.REPORT_SCHEMA))
-    assert store.read("report", upserts.REPORT_SCHEMA).count() == 1
-    assert upserts.Store(spark, store.root).read("report", upserts.REPORT_SCHEMA).count() == 0
-
-
 def test_interrupted_load_retried_equals_clean_load(spark, sf0_01, scratch, monkeypatch):
     a, b = _halves(spark, sf0_01)
     path = os.path.join(scratch, "kpi")
-    assert upserts.apply_kpi_load(spark, path, a, "a")
-    real_commit = upserts.Store.commit
+    upserts.apply_kpi_load(spark, path, a, "a")
 
-    def failing_commit(self, load_ids=()):
-        raise RuntimeError("interrupted before commit")
+    def interrupted(*args):
+        raise RuntimeError("interrupted before its changes are stored")
 
-    monkeypatch.setattr(upserts.Store, "commit", failing_commit)
-    with pytest.raises(RuntimeError):
-        upserts.apply_kpi_load(spark, path, b, "b")
-    monkeypatch.setattr(upserts.Store, "commit", real_commit)
+    with monkeypatch.context() as patch:
+        patch.setattr(upserts, "_day_sums", interrupted)
+        for load_id in ("b", "never repeated"):
+            with pytest.raises(RuntimeError):
+                upserts.apply_kpi_load(spark, path, b, load_id)
     only_a = os.path.join(scratch, "only_a")
     a.write.parquet(os.path.join(only_a, "ticket_events.parquet"))
     assert same_bag(upserts.read_kpis(spark, path), duck(only_a, tr.DAILY_RESOLUTION_KPIS_SQL))
-    assert upserts.apply_kpi_load(spark, path, b, "b")
+    upserts.apply_kpi_load(spark, path, b, "b")
     assert same_bag(upserts.read_kpis(spark, path), duck(sf0_01, tr.DAILY_RESOLUTION_KPIS_SQL))
 
 
@@ -50,10 +45,38 @@ def test_loads_never_remove_files(spark, sf0_01, scratch):
     path = os.path.join(scratch, "backlog")
     upserts.apply_backlog_load(spark, path, a, "a", tr.PERIOD_END)
     first = _files(path)
-    upserts.apply_backlog_load(spark, path, b, "b", tr.PERIOD_END)
-    assert first <= _files(path)
-    assert not upserts.apply_backlog_load(spark, path, b, "b", tr.PERIOD_END)
-    assert same_bag(upserts.read_backlog_report(spark, path), duck(sf0_01, tr.HOURLY_BACKLOG_REPORT_SQL))
+    for _ in range(2):
+        upserts.apply_backlog_load(spark, path, b, "b", tr.PERIOD_END)
+        assert first <= _files(path)
+        assert same_bag(upserts.read_backlog_report(spark, path), duck(sf0_01, tr.HOURLY_BACKLOG_REPORT_SQL))
+
+
+def test_stores_without_loads_are_empty_and_loads_need_an_id(spark, sf0_01, scratch):
+    events, _ = _halves(spark, sf0_01)
+    path = os.path.join(scratch, "none")
+    upserts.apply_kpi_load(spark, path, events.limit(0), "empty")
+    for read in (upserts.read_kpis, upserts.read_backlog_report, upserts.read_archive):
+        assert read(spark, path).count() == 0
+    with pytest.raises(ValueError):
+        upserts.apply_kpi_load(spark, path, events, "")
+    with pytest.raises(ValueError):
+        upserts.apply_kpi_loads(spark, path, events.withColumn("load_id", F.lit(None).cast("string")))
+
+
+def test_keyword_days_follow_edits_in_any_order(spark, scratch):
+    # Made-up versions: an edit takes the keyword out of message 1 and puts it into message 2.
+    at = dt.datetime(2024, 4, 1, 10)
+    fetch = [at + dt.timedelta(hours=h) for h in range(3)]
+    first = [(1, "c", at, None, "btc up", fetch[0]), (2, "c", at, None, "hello", fetch[0])]
+    second = [(1, "c", at, fetch[1], "up", fetch[1])]
+    third = [(2, "c", at, fetch[2], "hello BTC", fetch[2]), (3, "c", None, None, "btc", fetch[2])]
+    channels = spark.createDataFrame([("c", 7, "t", "en")], "channel string, channel_id long, title string, lang string")
+    for n, order in enumerate(([first, second, third], [third, first, second, first], [second, second, third, first])):
+        path = os.path.join(scratch, f"days-{n}")
+        for load in order:
+            upserts.apply_keyword_day_load(spark, path, spark.createDataFrame(load, MESSAGES), "btc")
+        days = upserts.read_keyword_days(spark, path, channels).select("day", "matches")
+        assert set(rows(days)) == {(at.date(), 1), (None, 1)}
 
 
 def test_archive_merge_keeps_newest_whatever_the_order(spark, sf0_01, scratch):
@@ -81,15 +104,12 @@ def test_small_load_writes_little(spark, sf0_01, scratch):
     ticket = events.where("value_status = 'new'").agg(F.max("ticket_id")).first()[0]
     small = events.where(F.col("ticket_id") == ticket)
     path = os.path.join(scratch, "kpi_small")
-    assert upserts.apply_kpi_load(spark, path, events.where(F.col("ticket_id") != ticket), "most")
+    upserts.apply_kpi_load(spark, path, events.where(F.col("ticket_id") != ticket), "most")
     first = _files(path)
-    assert upserts.apply_kpi_load(spark, path, small, "one")
+    upserts.apply_kpi_load(spark, path, small, "one")
     added = [f for f in _files(path) - first if f.endswith(".parquet")]
-    per_ticket = [f for f in added if f"{os.sep}days{os.sep}" not in f and "_commits" not in f]
-    assert sum(spark.read.parquet(f).count() for f in per_ticket) <= 2 + small.count()
-    upserts.compact_kpis(spark, path)
-    assert not upserts.apply_kpi_load(spark, path, small, "one")
-    assert upserts.apply_kpi_load(spark, path, small, "again")
+    assert sum(spark.read.parquet(f).count() for f in added) <= 3 + small.count()
+    upserts.apply_kpi_load(spark, path, small, "one")
     assert same_bag(upserts.read_kpis(spark, path), duck(sf0_01, tr.DAILY_RESOLUTION_KPIS_SQL))
 
 
@@ -101,10 +121,8 @@ def test_archive_writes_the_load_alone(spark, sf0_01, scratch):
     first = _files(path)
     some = msgs.where("message_id % 50 = 0")
     upserts.merge_into_archive(spark, path, some.repartition(40))
-    added = [f for f in _files(path) - first if f.endswith(".parquet") and "_commits" not in f]
+    added = [f for f in _files(path) - first if f.endswith(".parquet")]
     assert len(added) <= some.select(F.to_date("sent_at")).distinct().count()
     written = sum(spark.read.parquet(f).count() for f in added)
     assert written == some.select("channel", "message_id").distinct().count()
     assert same_bag(upserts.read_archive(spark, path), before)
-    upserts.compact_archive(spark, path)
-    assert same_bag(upserts.read_archive(spark, path), before)
