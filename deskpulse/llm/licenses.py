@@ -20,6 +20,24 @@ _VERSION = r"(?:[ ,(-]*(?:version |v\.? ?)?(\d(?:\.\d)?)(?!\d))?"
 _OF = r"(?:\bversion (\d(?:\.\d)?) (?:\([^()]*\) )?of the )?"
 _LATER = r"(?:(?:(?!apache|boost|eclipse|mozilla|gnu|mit licen).)*?\b(?:version |v\.? ?)(\d(?:\.\d)?))?"
 
+#: Licences that texts state by name alone, with the name before "license".
+NAMED = (
+    ("AFL", "academic free"),
+    ("Artistic", "artistic"),
+    ("BUSL", "business source"),
+    ("CDDL", "common development and distribution"),
+    ("ECL", "educational community"),
+    ("EPL", "eclipse public"),
+    ("EUPL", "european union public"),
+    ("MPL", "mozilla public"),
+    ("ODbL", "open database"),
+    ("OFL", "open font"),
+    ("OSL", "open software"),
+    ("PSF", "python software foundation"),
+    ("SSPL", "server side public"),
+    ("UPL", "universal permissive"),
+)
+
 #: Licence sentences: an identifier, words that each such sentence contains, and
 #: a pattern, both over lower-case text with single spaces and no slashes.  The
 #: words are quick to look for.  A version that a pattern captures is added to
@@ -31,8 +49,12 @@ SENTENCES = (
     ("agpl", "gnu affero", _OF + r"\bgnu affero general public license\b" + _LATER),
     ("lgpl", "gnu l", _OF + r"\bgnu (?:lesser|library) general public license\b" + _LATER),
     ("gpl", "gnu general", _OF + r"\bgnu general public license\b" + _LATER),
-    ("mpl", "mozilla public", r"\bmozilla public license\b" + _VERSION),
-    ("epl", "eclipse public", r"\beclipse public license\b" + _VERSION),
+    ("gfdl", "gnu free documentation", _OF + r"\bgnu free documentation license\b" + _LATER),
+    ("or-later", "later", r"\bany later version\b|\bversion \d(?:\.\d)? or (?:later|newer)\b"),
+    *((name.lower(), words, rf"\b{words} licen[cs]e\b" + _VERSION) for name, words in NAMED),
+    ("eupl", "eupl", r"\beupl\b" + _VERSION),
+    ("ms-pl", "microsoft public", r"\bmicrosoft public license\b"),
+    ("wtfpl", "what the fuck you want", r"\bdo what the fuck you want to public license\b"),
     ("boost", "boost software", r"\bboost software license\b" + _VERSION),
     ("boost-grant", "any person or organization", r"\bpermission is hereby granted, free of charge, to any person or organization obtaining a copy\b"),
     ("boost-grant", "license_1_0.txt", r"\blicense_1_0\.txt\b"),
@@ -42,6 +64,8 @@ SENTENCES = (
     ("mit-notice", "this permission notice", r"\babove copyright notice and this permission notice shall be included\b"),
     ("isc-grant", "permission to use, copy", r"\bpermission to use, copy, modify, and(?: or)? distribute this software for any purpose\b"),
     ("isc-free", "without fee", r"\bwith or without fee is hereby granted\.?$"),
+    ("hpnd-grant", "permission to use, copy", r"\bpermission to use, copy, modify,? and distribute this software and its documentation for any purpose\b"),
+    ("hpnd-free", "written agreement", r"\bwithout a written agreement is hereby granted\b"),
     ("zlib-grant", "permission is granted to anyone", r"\bpermission is granted to anyone to use this software for any purpose\b"),
     ("unlicense", "unencumbered software", r"\bfree and unencumbered software released into the public domain\b"),
     ("unlicense", "unlicense.org", r"\bunlicense\.org\b"),
@@ -49,7 +73,8 @@ SENTENCES = (
     ("bsd-source", "redistributions of source", r"\bredistributions of source code must retain\b"),
     ("bsd-binary", "redistributions in binary", r"\bredistributions in binary form must reproduce\b"),
     ("bsd-advertising", "advertising materials", r"\badvertising materials mentioning features or use of this software must display\b"),
-    ("bsd-endorse", "endorse or promote", r"\bneither the name of\b.*\bendorse or promote\b"),
+    ("bsd-endorse", "endorse or promote", r"\bneither the names? of\b.*\bendorse or promote\b"),
+    ("mit-advertising", "used in advertising", r"\bshall not be used in advertising or otherwise to promote\b"),
     ("as-is", "software is provided", r"\bsoftware is provided\b.*\bas[ -]is\b"),
     ("cc0", "cc0", r"\bcc0(?:[ -](\d\.\d))?\b"),
     ("cc", "cc by", r"\bcc (by(?:-(?:nc-sa|nc-nd|nc|sa|nd))?[ -]\d\.\d)"),
@@ -66,11 +91,19 @@ RULES = (
     (("bsd-forms", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorse", "as-is"), "BSD-4-Clause"),
     (("bsd-forms", "bsd-source", "bsd-binary", "bsd-endorse", "as-is"), "BSD-3-Clause"),
     (("bsd-forms", "bsd-source", "bsd-binary", "as-is"), "BSD-2-Clause"),
+    (("mit-grant", "bsd-source", "bsd-binary", "bsd-endorse", "as-is"), "NCSA"),
+    (("mit-grant", "mit-notice", "as-is", "mit-advertising"), "X11"),
     (("mit-grant", "mit-notice", "as-is"), "MIT"),
     (("mit-grant", "mit-free", "mit-notice"), "MIT"),
     (("mit-grant", "mit-free"), "MIT-0"),
     (("isc-grant", "isc-free"), "0BSD"),
+    (("hpnd-grant", "hpnd-free"), "PostgreSQL"),
+    (("agpl", "or-later"), "AGPL-{}-or-later"),
+    (("lgpl", "or-later"), "LGPL-{}-or-later"),
+    (("gpl", "or-later"), "GPL-{}-or-later"),
+    (("gfdl", "or-later"), "GFDL-{}-or-later"),
     (("isc-grant",), "ISC"),
+    (("hpnd-grant",), "HPND"),
     (("mit-grant",), "MIT"),
     (("mit-name",), "MIT"),
     (("zlib-grant",), "Zlib"),
@@ -81,8 +114,10 @@ RULES = (
     (("agpl",), "AGPL-{}"),
     (("lgpl",), "LGPL-{}"),
     (("gpl",), "GPL-{}"),
-    (("mpl",), "MPL-{}"),
-    (("epl",), "EPL-{}"),
+    (("gfdl",), "GFDL-{}"),
+    *(((name.lower(),), name + "-{}") for name, _ in NAMED),
+    (("ms-pl",), "MS-PL"),
+    (("wtfpl",), "WTFPL"),
     (("cc0",), "CC0-{}"),
     (("cc",), "CC-{}"),
     (("spdx",), "{}"),
@@ -97,7 +132,7 @@ _MARKS = str.maketrans(dict.fromkeys("*#/|\"'`“”‘’", " "))
 #: Comment marks that are only such at the start of a line.
 _LINE_MARKS = re.compile(r"\n[^\S\n]*(?:--+|;+|%+|>+)(?=\s)")
 #: How the sentences after a licence's name speak of it.
-_REFERS = re.compile(r"\b(?:the|this)(?: above)? licen[cs]e\b|\.org licenses\b")
+_REFERS = re.compile(r"\b(?:the|this)(?: above)? licen[cs]e\b|\.(?:com|org) licenses\b|license\.org\b")
 
 #: What stands before a licence that a sentence says does not apply.
 _DENIED = re.compile(

@@ -2,7 +2,7 @@ import time
 
 import pytest
 
-from deskpulse.llm.licenses import SENTENCES, apply_rules, identify, scan_licenses
+from deskpulse.llm.licenses import NAMED, SENTENCES, apply_rules, identify, scan_licenses
 
 BSD = """ * Redistribution and use in source and binary forms, with or without modification, are permitted
  * provided that the following conditions are met:
@@ -47,7 +47,13 @@ def test_unknown_statements_are_counted(make_docs):
 
 #: One sentence for each identifier.
 KNOWN = {
-    "epl": "Under the Eclipse Public License",
+    "gfdl": "Under the GNU Free Documentation License",
+    "or-later": "Or, at your option, any later version",
+    "ms-pl": "Subject to the Microsoft Public License",
+    "wtfpl": "Under the Do What The Fuck You Want To Public License",
+    "hpnd-grant": "Permission to use, copy, modify, and distribute this software and its documentation for any purpose",
+    "hpnd-free": "Use without fee, and without a written agreement is hereby granted",
+    "mit-advertising": "The name shall not be used in advertising or otherwise to promote the sale of this software",
     "boost": "Under the Boost Software License",
     "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy",
     "zlib-grant": "Permission is granted to anyone to use this software for any purpose",
@@ -56,7 +62,6 @@ KNOWN = {
     "agpl": "Under the GNU Affero General Public License",
     "lgpl": "Under the GNU Library General Public License",
     "gpl": "Under the GNU General Public License",
-    "mpl": "Under the Mozilla Public License",
     "mit-name": "Subject to the terms of the MIT License",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy",
     "mit-notice": "The above copyright notice and this permission notice shall be included",
@@ -73,7 +78,7 @@ KNOWN = {
     "cc": "Available under CC BY-SA 4.0",
     "spdx": "SPDX-License-Identifier: MIT",
     "reserved": "All rights reserved",
-}
+} | {name.lower(): f"Under the {words} license" for name, words in NAMED}
 
 
 def test_every_known_sentence_is_found_alone_and_wrapped(make_docs):
@@ -103,10 +108,10 @@ compliance with the License. You may obtain a copy of the License at
 
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
 "AS IS" BASIS. See the License for the specific language governing permissions and limitations under the License.""",
-    "GPL-3": GNU.format("GNU General Public License", ", either", 3),
-    "GPL-2": GNU.format("GNU General Public License", "; either", 2),
-    "LGPL-2.1": GNU.format("GNU Lesser General Public License", "; either", 2.1),
-    "AGPL-3": GNU.format("GNU Affero General Public License", ", either", 3),
+    "GPL-3-or-later": GNU.format("GNU General Public License", ", either", 3),
+    "GPL-2-or-later": GNU.format("GNU General Public License", "; either", 2),
+    "LGPL-2.1-or-later": GNU.format("GNU Lesser General Public License", "; either", 2.1),
+    "AGPL-3-or-later": GNU.format("GNU Affero General Public License", ", either", 3),
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "EPL-2.0": """This program and the accompanying materials are made available under the terms of the Eclipse Public
@@ -144,9 +149,50 @@ hereby granted.
     "BSD-4-Clause": BSD.replace(" * ", "") + """3. All advertising materials mentioning features or use of this software must
 display the following acknowledgement: This product includes software developed by the holder.
 """ + (ENDORSE + AS_IS).replace(" * ", "").replace("3.", "4."),
+    "NCSA": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal with the Software without restriction, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions:
+
+Redistributions of source code must retain the above copyright notice and this list of conditions.
+Redistributions in binary form must reproduce the above copyright notice and this list of conditions.
+Neither the names of the holders, nor the names of its contributors may be used to endorse or promote products.
+
+""" + AS_IS_ALL,
+    "HPND": """Permission to use, copy, modify, and distribute this software and its documentation for any purpose and
+without fee is hereby granted, provided that the above copyright notice appear in all copies.""",
+    "PostgreSQL": """Permission to use, copy, modify, and distribute this software and its documentation for any purpose,
+without fee, and without a written agreement is hereby granted, provided that the above copyright notice and this
+paragraph appear in all copies.""",
+    "GFDL-1.3-or-later": """Permission is granted to copy, distribute and/or modify this document under the terms of the GNU
+Free Documentation License, Version 1.3 or any later version published by the Free Software Foundation; with no Invariant
+Sections. A copy of the license is included in the section entitled "GNU Free Documentation License".""",
+    "Artistic-2.0": "You can redistribute it and/or modify it under the terms of the Artistic License (2.0).",
+    "OFL-1.1": """This Font Software is licensed under the SIL Open Font License, Version 1.1.
+This license is copied below, and is also available with a FAQ at: https://openfontlicense.org""",
+    "CDDL-1.0": """The contents of this file are subject to the terms of the Common Development and Distribution License,
+Version 1.0 only (the "License"). You may not use this file except in compliance with the License.""",
+    "MPL-1.1": """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may
+not use this file except in compliance with the License.""",
+    "WTFPL": """You can redistribute it and/or modify it under the terms of the Do What The Fuck You Want To Public License,
+Version 2, as published by Sam Hocevar.""",
+    "EUPL-1.2": """Licensed under the EUPL, Version 1.2 or - as soon they will be approved by the European Commission -
+subsequent versions of the EUPL (the "Licence"); You may not use this work except in compliance with the Licence.""",
+    "PSF-2": "PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2",
+    "MS-PL": "This source is subject to the Microsoft Public License (Ms-PL).",
+    "ODbL-1.0": "made available under the Open Database License 1.0: http://opendatacommons.org/licenses/odbl/1.0/",
+    "UPL-1.0": "Licensed under the Universal Permissive License v 1.0 as shown at https://oss.oracle.com/licenses/upl",
+    "OSL-3.0": "Licensed under the Open Software License version 3.0",
+    "AFL-3.0": "Licensed under the Academic Free License version 3.0",
+    "BUSL-1.1": "Use of this software is governed by the Business Source License 1.1 included in the file.",
+    "CC0-1.0": "This work is marked with CC0 1.0 Universal.",
     "CC-BY-NC-SA-4.0": "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
 }
 
+NOTICES["X11"] = NOTICES["MIT"] + """
+
+Except as contained in this notice, the name of the holder shall not be used in advertising or otherwise to promote the
+sale, use or other dealings in this Software without prior written authorization."""
+
 
 @pytest.mark.parametrize("name", NOTICES)
 @pytest.mark.parametrize("mark", ["", " * ", "# ", "// ", "-- ", ";; "])
