@@ -218,27 +218,35 @@ def document_perplexity(
     others = values.where(F.col("n") < least)
     exists = bitmap(others.select(F.pmod("key", F.lit(FILTER_BITS))), FILTER_BITS)
     sent = spark.sparkContext.broadcast((table.column(0).to_numpy(), table.column(1).to_numpy(), exists))
-    rare_type = pa.list_(pa.struct([("key", pa.int64()), ("times", pa.int64())]))
 
     @F.arrow_udf("n_chars long, n_words long, log_p double, rare array<struct<key:long,times:long>>")
     def look_up(bodies: pa.Array) -> pa.Array:
         known, added, exist = sent.value
-        rows = []
-        for text in bodies.to_pylist():
-            grams = ngrams(text or "")
+        n_chars, n_words, log_p = [], [], []
+        rare_keys, rare_times, ends = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [0]
+        for body in bodies:
+            text = body.as_py() or ""
+            grams = ngrams(text)
             keys, times = _keys(grams)
             at = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
             here = known[at] == keys if len(known) else np.zeros(len(keys), dtype=bool)
             rare = ~here & is_set(exist, keys % FILTER_BITS)
-            rows.append(
-                {
-                    "n_chars": len(text or ""),
-                    "n_words": len(grams),
-                    "log_p": float((added[at[here]] * times[here]).sum()) + unknown * len(grams),
-                    "rare": [{"key": k, "times": t} for k, t in zip(keys[rare].tolist(), times[rare].tolist(), strict=True)],
-                }
-            )
-        return pa.array(rows, pa.struct([("n_chars", pa.int64()), ("n_words", pa.int64()), ("log_p", pa.float64()), ("rare", rare_type)]))
+            n_chars.append(len(text))
+            n_words.append(len(grams))
+            log_p.append(float((added[at[here]] * times[here]).sum()) + unknown * len(grams))
+            rare_keys.append(keys[rare])
+            rare_times.append(times[rare])
+            ends.append(ends[-1] + len(rare_keys[-1]))
+        pairs = pa.StructArray.from_arrays([np.concatenate(rare_keys), np.concatenate(rare_times)], names=["key", "times"])
+        return pa.StructArray.from_arrays(
+            [
+                pa.array(n_chars, pa.int64()),
+                pa.array(n_words, pa.int64()),
+                pa.array(log_p, pa.float64()),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs),
+            ],
+            names=["n_chars", "n_words", "log_p", "rare"],
+        )
 
     scored = store(
         texts.select("id", "lang", look_up("body").alias("found"), F.monotonically_increasing_id().alias("row")).select(
