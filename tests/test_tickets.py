@@ -95,8 +95,10 @@ def _pairwise_first_reply(events):
     return pairs.groupBy(F.col("a.ticket_id").alias("ticket_id")).agg(F.min(gap).alias("first_reply_micros"))
 
 
+@pytest.mark.parametrize("busy_rows", [0, 10, 200_000])
 @pytest.mark.parametrize("bucket_hours", [1, 24, 24 * 400])
-def test_first_reply_matches_pairs_on_dense_ties(spark, bucket_hours):
+def test_first_reply_matches_pairs_on_dense_ties(spark, monkeypatch, bucket_hours, busy_rows):
+    monkeypatch.setattr(resolution, "BUSY_ROWS", busy_rows)
     # Generated rows dense with same-instant ties, repeated updaters and NULLs.
     import random
 

@@ -126,3 +126,10 @@ def test_archive_writes_the_load_alone(spark, sf0_01, scratch):
     written = sum(spark.read.parquet(f).count() for f in added)
     assert written == some.select("channel", "message_id").distinct().count()
     assert same_bag(upserts.read_archive(spark, path), before)
+
+
+def test_loads_of_many_tickets_need_no_list_of_them(spark, sf0_01, scratch, monkeypatch):
+    monkeypatch.setattr(upserts, "FEW_TICKETS", 10)
+    for load_id, load in zip("ab", _halves(spark, sf0_01)):
+        upserts.apply_kpi_load(spark, os.path.join(scratch, "kpi"), load, load_id)
+    assert same_bag(upserts.read_kpis(spark, os.path.join(scratch, "kpi")), duck(sf0_01, tr.DAILY_RESOLUTION_KPIS_SQL))
