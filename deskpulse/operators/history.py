@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.timeops import event_day, hour_label, micros_between, ntz_literal
 from deskpulse.operators.medians import exact_medians
+from deskpulse.operators.resolution import busy_tickets, is_busy
 from deskpulse.session import fresh_path, store
 
 STATUSES = ("new", "open", "pending", "hold", "solved", "closed")
@@ -25,7 +26,12 @@ def clean_status(status: Column) -> Column:
 
 
 def clean_events(events: DataFrame) -> DataFrame:
-    """One row per event with its cleaned status, or with the ``reason`` no report can use it.
+    """One row per event, judged by ``judge_events``."""
+    return judge_events(events.dropDuplicates(["event_id"]))
+
+
+def judge_events(events: DataFrame) -> DataFrame:
+    """Events with their cleaned status, or with the ``reason`` no report can use them.
 
     Reasons are 'no_time', 'no_status' and 'unknown_status', the first that
     applies.  Rejected events keep the status as stored.
@@ -36,10 +42,8 @@ def clean_events(events: DataFrame) -> DataFrame:
         .when(F.coalesce(cleaned, F.lit("")) == "", F.lit("no_status"))
         .when(~cleaned.isin(*STATUSES), F.lit("unknown_status"))
     )
-    return (
-        events.dropDuplicates(["event_id"])
-        .withColumn("reason", reason)
-        .withColumn("value_status", F.when(F.col("reason").isNull(), cleaned).otherwise(F.col("value_status")))
+    return events.withColumn("reason", reason).withColumn(
+        "value_status", F.when(F.col("reason").isNull(), cleaned).otherwise(F.col("value_status"))
     )
 
 
@@ -57,12 +61,37 @@ def status_history(events: DataFrame) -> DataFrame:
 def status_periods(events: DataFrame) -> DataFrame:
     """The periods of ``status_history`` with the statuses ``before`` and ``after`` each, NULL at either end.
 
-    Windows run per ticket and day, so a ticket with a huge history is spread
-    over many tasks.  Only one row per day is ordered over the whole ticket.
+    One task orders a ticket's rows, except those of tickets with a huge history.
+    """
+    rows = events.where("ticket_id IS NOT NULL AND created_at IS NOT NULL AND value_status IS NOT NULL")
+    busy = busy_tickets(rows)
+    latest_last = Window.partitionBy("ticket_id").orderBy("created_at", "event_id")
+    in_time = Window.partitionBy("ticket_id").orderBy("created_at")
+    periods = (
+        rows.where(~is_busy(busy))
+        .select("ticket_id", "created_at", "event_id", "value_status", F.lead("created_at").over(latest_last).alias("next_at"))
+        .where("next_at IS NULL OR next_at > created_at")
+        .withColumn("before", F.lag("value_status").over(in_time))
+        .where("before IS NULL OR before <> value_status")
+        .select(
+            "ticket_id",
+            "value_status",
+            F.col("created_at").alias("valid_from"),
+            F.lead("created_at").over(in_time).alias("valid_to"),
+            "before",
+            F.lead("value_status").over(in_time).alias("after"),
+        )
+    )
+    return periods.unionByName(_busy_status_periods(rows.where(is_busy(busy)))) if busy else periods
+
+
+def _busy_status_periods(rows: DataFrame) -> DataFrame:
+    """``status_periods`` with windows per ticket and day, so that a huge history is spread over many tasks.
+
+    Only one row per day is ordered over the whole ticket.
     """
     rows = (
-        events.where("created_at IS NOT NULL AND value_status IS NOT NULL")
-        .groupBy("ticket_id", "created_at")
+        rows.groupBy("ticket_id", "created_at")
         .agg(F.max_by("value_status", "event_id").alias("value_status"))
         .withColumn("day", event_day("created_at"))
     )
@@ -101,7 +130,8 @@ def status_flow(events: DataFrame) -> DataFrame:
 
     A ticket also moves from NULL to its first status, and from its last one
     to NULL.  ``median_minutes`` is the exact median length of the periods that
-    end with the move, NULL if either status is.  ``events`` have clean statuses.
+    end with the move, NULL if either status is.  ``events`` have clean statuses;
+    copies of an event change nothing.
     """
     spark = events.sparkSession
     periods = status_periods(events)

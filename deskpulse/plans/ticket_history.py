@@ -101,8 +101,7 @@ FROM a GROUP BY ALL ORDER BY ALL
 
 def ticket_status_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How tickets move from status to status, over cleaned events."""
-    cleaned = history.clean_events(_events(spark, tables_dir)).where("reason IS NULL")
-    return history.status_flow(cleaned)
+    return history.status_flow(history.judge_events(_events(spark, tables_dir)).where("reason IS NULL"))
 
 
 TICKET_STATUS_FLOW_SQL = """
