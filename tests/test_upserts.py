@@ -133,3 +133,14 @@ def test_loads_of_many_tickets_need_no_list_of_them(spark, sf0_01, scratch, monk
     for load_id, load in zip("ab", _halves(spark, sf0_01)):
         upserts.apply_kpi_load(spark, os.path.join(scratch, "kpi"), load, load_id)
     assert same_bag(upserts.read_kpis(spark, os.path.join(scratch, "kpi")), duck(sf0_01, tr.DAILY_RESOLUTION_KPIS_SQL))
+
+
+def test_large_loads_start_from_the_stored_days(spark, sf0_01, scratch, monkeypatch):
+    monkeypatch.setattr(upserts, "FEW_TICKETS", 10)
+    worked_out, day_sums = [], upserts._day_sums
+    monkeypatch.setattr(upserts, "_day_sums", lambda *args: worked_out.append(1) or day_sums(*args))
+    store = os.path.join(scratch, "kpi")
+    for load_id, load in zip("ab", _halves(spark, sf0_01)):
+        upserts.apply_kpi_load(spark, store, load, load_id)
+    assert len(worked_out) == 2
+    assert same_bag(upserts.read_kpis(spark, store), duck(sf0_01, tr.DAILY_RESOLUTION_KPIS_SQL))
