@@ -58,13 +58,15 @@ def status_history(events: DataFrame) -> DataFrame:
     return status_periods(events).select("ticket_id", "value_status", "valid_from", "valid_to", minutes.alias("minutes"))
 
 
-def status_periods(events: DataFrame) -> DataFrame:
+def status_periods(events: DataFrame, busy: Sequence[int] | None = None) -> DataFrame:
     """The periods of ``status_history`` with the statuses ``before`` and ``after`` each, NULL at either end.
 
-    One task orders a ticket's rows, except those of tickets with a huge history.
+    One task orders a ticket's rows, except those of the ``busy`` tickets with a
+    huge history (by default found by ``busy_tickets``).
     """
     rows = events.where("ticket_id IS NOT NULL AND created_at IS NOT NULL AND value_status IS NOT NULL")
-    busy = busy_tickets(rows)
+    if busy is None:
+        busy = busy_tickets(rows)
     latest_last = Window.partitionBy("ticket_id").orderBy("created_at", "event_id")
     in_time = Window.partitionBy("ticket_id").orderBy("created_at")
     periods = (
@@ -161,30 +163,33 @@ def status_flow(events: DataFrame) -> DataFrame:
     )
 
 
-def arrival_backlog(events: DataFrame, statuses: Sequence[str] = ("open", "new")) -> DataFrame:
+def arrival_backlog(
+    events: DataFrame, statuses: Sequence[str] = ("open", "new"), busy: Sequence[int] | None = None
+) -> DataFrame:
     """Per ticket with a 'new' row: when it arrived, and how many other tickets were then in one of ``statuses``.
 
     Tickets enter and leave the backlog at known times, so the backlog is a
     running sum of entries less exits.  It runs within each day, on top of the
-    sums of the days before, so no task orders the whole table.
+    sums of the days before, so no task orders the whole table.  ``busy`` is that
+    of ``status_periods``.
     """
     spark = events.sparkSession
     periods = store(
-        status_periods(events).where(F.col("value_status").isin(*statuses)).select("ticket_id", "valid_from", "valid_to"),
+        status_periods(events, busy).where(F.col("value_status").isin(*statuses)).select("ticket_id", "valid_from", "valid_to"),
         fresh_path(spark, "backlog-periods"),
     )
     arrivals = events.where("value_status = 'new'").groupBy("ticket_id").agg(F.min("created_at").alias("arrived_at"))
-    arrivals = arrivals.where("arrived_at IS NOT NULL")
+    arrivals = store(arrivals.where("arrived_at IS NOT NULL"), fresh_path(spark, "ticket-arrivals"))
     changes = periods.select(F.col("valid_from").alias("at"), F.lit(1).alias("change")).unionByName(
         periods.where("valid_to IS NOT NULL").select(F.col("valid_to").alias("at"), F.lit(-1).alias("change"))
     )
-    changes = changes.groupBy("at").agg(F.sum("change").alias("change"), F.lit(None).cast("long").alias("ticket_id"))
-    in_time = changes.unionByName(
-        arrivals.select(F.col("arrived_at").alias("at"), F.lit(0).cast("long").alias("change"), "ticket_id")
-    ).withColumn("day", event_day("at"))
+    arriving = arrivals.select(F.col("arrived_at").alias("at"), F.lit(0).cast("long").alias("change"), "ticket_id")
+    per_time = changes.groupBy("at").agg(F.sum("change").alias("change"), F.lit(None).cast("long").alias("ticket_id"))
+    in_time = per_time.unionByName(arriving).withColumn("day", event_day("at"))
     earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     by_day = (
-        in_time.groupBy("day")
+        changes.unionByName(arriving.drop("ticket_id"))
+        .groupBy(event_day("at").alias("day"))
         .agg(F.sum("change").alias("of_day"))
         .select("day", F.coalesce(F.sum("of_day").over(earlier_days), F.lit(0)).alias("carried"))
     )

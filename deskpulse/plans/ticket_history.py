@@ -129,8 +129,9 @@ FROM m GROUP BY ALL
 def backlog_at_ticket_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticket, how many others were open or new when it came in, and how soon it got its first reply."""
     events = _events(spark, tables_dir)
-    replies = ticket_first_reply(events).select("ticket_id", "first_reply_time_minutes")
-    return history.arrival_backlog(events).join(replies, "ticket_id", "left")
+    busy = resolution.busy_tickets(events)
+    replies = ticket_first_reply(events, busy=busy).select("ticket_id", "first_reply_time_minutes")
+    return history.arrival_backlog(events, busy=busy).join(replies, "ticket_id", "left")
 
 
 BACKLOG_AT_TICKET_ARRIVAL_SQL = (

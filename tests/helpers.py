@@ -51,3 +51,15 @@ def same_bag(left, right, digits: int = 6) -> bool:
         only_b = list((b - a).elements())[:5]
         raise AssertionError(f"bags differ: spark-only {only_a} duck-only {only_b} sizes {sum(a.values())}/{sum(b.values())}")
     return True
+
+
+def made_up_events(spark, folder: str) -> str:
+    """Write 2,000 ticket events, made up for the test, as a table in ``folder``; ticket 0 has half of them."""
+    spark.range(2_000).selectExpr(
+        "id AS event_id",
+        "if(id % 2 = 0, 0, id % 101) AS ticket_id",
+        "timestamp_ntz'2024-04-20 00:00:00' + make_interval(0, 0, 0, 0, 0, cast(pmod(xxhash64(id), 9000) AS int)) AS created_at",
+        "element_at(array('new', 'open', 'hold', 'solved', 'closed'), cast(pmod(xxhash64(id, 1), 5) AS int) + 1) AS value_status",
+        "pmod(xxhash64(id, 2), 3) AS updater_id",
+    ).write.parquet(os.path.join(folder, "ticket_events.parquet"))
+    return folder

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from deskpulse.plans import ticket_reports as tr
 from deskpulse.plans import upserts
 from deskpulse.schemas import MESSAGES
-from tests.helpers import duck, rows, same_bag
+from tests.helpers import duck, made_up_events, rows, same_bag
 
 
 def _files(root):
@@ -135,12 +135,12 @@ def test_loads_of_many_tickets_need_no_list_of_them(spark, sf0_01, scratch, monk
     assert same_bag(upserts.read_kpis(spark, os.path.join(scratch, "kpi")), duck(sf0_01, tr.DAILY_RESOLUTION_KPIS_SQL))
 
 
-def test_large_loads_start_from_the_stored_days(spark, sf0_01, scratch, monkeypatch):
+def test_large_loads_start_from_the_stored_days(spark, scratch, monkeypatch):
     monkeypatch.setattr(upserts, "FEW_TICKETS", 10)
     worked_out, day_sums = [], upserts._day_sums
     monkeypatch.setattr(upserts, "_day_sums", lambda *args: worked_out.append(1) or day_sums(*args))
-    store = os.path.join(scratch, "kpi")
-    for load_id, load in zip("ab", _halves(spark, sf0_01)):
+    folder, store = made_up_events(spark, scratch), os.path.join(scratch, "kpi")
+    for load_id, load in zip("ab", _halves(spark, folder)):
         upserts.apply_kpi_load(spark, store, load, load_id)
     assert len(worked_out) == 2
-    assert same_bag(upserts.read_kpis(spark, store), duck(sf0_01, tr.DAILY_RESOLUTION_KPIS_SQL))
+    assert same_bag(upserts.read_kpis(spark, store), duck(folder, tr.DAILY_RESOLUTION_KPIS_SQL))
