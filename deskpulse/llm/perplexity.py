@@ -256,10 +256,13 @@ def document_perplexity(
     )
     rare = scored.select("row", F.inline("rare")).join(others, "key")
     more = rare.groupBy("row").agg(F.sum(F.col("times") * F.col("value")).alias("more"))
-    results = (
+    log_p = F.col("log_p") + F.coalesce("more", F.lit(0.0))
+    # Both the limits and the result need the perplexities.
+    results = store(
         scored.drop("rare")
         .join(more, "row", "left")
-        .withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(-(F.col("log_p") + F.coalesce("more", F.lit(0.0))) / F.col("n_words"))))
+        .select("id", "lang", "n_chars", F.when(F.col("n_words") > 0, F.exp(-log_p / F.col("n_words"))).alias("perplexity")),
+        fresh_path(spark, "text-perplexities"),
     )
     held = results.join(folds.where("fold = 0"), F.col("id") == F.col("trusted_id"))
     bound = F.percentile_approx("perplexity", quantile)

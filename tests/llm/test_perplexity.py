@@ -105,3 +105,10 @@ def test_known_words_in_a_meaningless_order_are_not_good(make_docs):
 def test_characters_of_unspaced_scripts_are_words_of_their_own():
     assert len(set(ngrams("".join(map(chr, range(0x4E00, 0x9FFF)))).tolist())) == 0x9FFF - 0x4E00
     assert len(ngrams("one two, 漢字")) == 5
+
+
+def test_perplexities_are_worked_out_once(make_docs):
+    docs = make_docs(*[(i, prose(i)) for i in range(40)])
+    files = document_perplexity(docs, docs.select("doc_id")).inputFiles()
+    assert any("text-perplexities" in f for f in files)
+    assert not any("model-values" in f or "text-scores" in f for f in files)
