@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 BITS = 1 << 26
 
 
-def _slot(*key: Column | str) -> Column:
+def slot(*key: Column | str) -> Column:
+    """The bit of a bitmap that stands for a key."""
     return F.pmod(F.xxhash64(*key), F.lit(BITS))
 
 
@@ -42,13 +43,13 @@ def is_set(words: np.ndarray, slots: np.ndarray) -> np.ndarray:
 
 def may_be_among(keys: DataFrame) -> Callable[..., Column]:
     """A test for columns like those of ``keys``: false only if no row of ``keys`` equals them."""
-    sent = keys.sparkSession.sparkContext.broadcast(bitmap(keys.select(_slot(*keys.columns))))
+    sent = keys.sparkSession.sparkContext.broadcast(bitmap(keys.select(slot(*keys.columns))))
 
     @F.arrow_udf("boolean")
     def look_up(slots: pa.Array) -> pa.Array:
         return pa.array(is_set(sent.value, slots.to_numpy()))
 
-    return lambda *key: look_up(_slot(*key))
+    return lambda *key: look_up(slot(*key))
 
 
 def repeated(rows: DataFrame, *keys: str) -> DataFrame:

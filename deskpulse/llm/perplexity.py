@@ -5,8 +5,9 @@ words that it has once, and words that it has once, only add to what is left
 for unseen ones.  So the model is a table of words, of contexts and of known
 pairs, and a text's log-probability is the sum of their values; whatever the
 table lacks adds nothing.  The commonest values, a bounded number, are sent to
-each executor; the others are joined to the documents that need them.  A
-document is good if its perplexity is within what trusted text of its language
+each executor; the others are joined to the documents that need them, a portion
+of the documents at a time, so that only one portion's n-grams are on disk twice.
+A document is good if its perplexity is within what trusted text of its language
 shows.
 
 A pair is one long: a 31-bit hash for each of its two words.  So a text of
@@ -17,16 +18,18 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.llm.keep_one import bitmap, is_set, may_be_among
-from deskpulse.session import fresh_path, store
+from deskpulse.llm.keep_one import bitmap, is_set, slot
+from deskpulse.session import brief_shuffles, fresh_path, store
 
 ORDER = 2
 BITS = 31
@@ -43,6 +46,9 @@ LEAST_SEEN = 2
 #: Bits that tell which other values exist: a prime, so that remainders spread.
 FILTER_BITS = (1 << 27) - 39
 
+#: Portions of the documents whose rarer values are looked up one after the other.
+PORTIONS = 4
+
 #: Words whose n-grams a task holds at once; a longer text is held whole.
 COUNTED_WORDS = 2_000_000
 
@@ -66,15 +72,17 @@ def ngrams(text: str) -> np.ndarray:
     return packed
 
 
-def _squeezed(text: Column) -> Column:
-    """Texts as compressed UTF-8, for a shuffle of whole documents."""
+def _squeezed(trusted: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Picks texts by the bitmap of trusted ids and compresses them, for a shuffle of whole documents."""
 
-    @F.arrow_udf("binary")
-    def squeeze(texts: pa.Array) -> pa.Array:
+    def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=5).compress
-        return pa.array([compress((t or "").encode()) for t in texts.to_pylist()], pa.binary())
+        for batch in batches:
+            some = batch.filter(pa.array(is_set(trusted.value, batch["slot"].to_numpy())))
+            texts = [compress((t.as_py() or "").encode()) for t in some["body"]]
+            yield pa.RecordBatch.from_arrays([some["id"], pa.array(texts, pa.binary())], names=["id", "squeezed"])
 
-    return squeeze(text)
+    return squeeze
 
 
 def _count(grams: list[np.ndarray]) -> pa.RecordBatch:
@@ -173,38 +181,15 @@ def _keys(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate([grams & mask, grams & ~mask, grams]), return_counts=True)
 
 
-def document_perplexity(
-    docs: DataFrame,
-    trusted: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    lang_col: str = "lang",
-    quantile: float = 0.99,
-    common_values: int = COMMON_VALUES,
-) -> DataFrame:
-    """Perplexity per word of each row of ``docs``, and whether it is acceptable.
-
-    ``trusted`` has one column, the ids of trusted documents.  Four fifths of
-    them are counted.  The others set each language's ``limit``: the
-    ``quantile`` of their perplexities.  Languages without trusted
-    text, and rows without a language, go by the limit over all languages.
-    Returns ``id_col``, ``lang_col``, ``n_chars``, ``perplexity``, ``limit``
-    and ``good``.  A text without words has no perplexity and is not good.
-    """
-    spark = docs.sparkSession
-    folds = (
-        trusted.toDF("trusted_id")
-        .where("trusted_id IS NOT NULL")
-        .distinct()
-        .withColumn("fold", F.pmod(F.xxhash64("trusted_id"), F.lit(5)))
-    )
-    texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("body"))
+def _perplexities(texts: DataFrame, learns: DataFrame, common_values: int) -> DataFrame:
+    """The stored perplexity of each text, by a model of those whose ids ``learns`` lists."""
+    spark = texts.sparkSession
     # Only trusted texts move.  Their list grows with the documents, so it is
     # joined by a shuffle at any size.
-    learns = folds.where("fold > 0").select("trusted_id")
+    among = spark.sparkContext.broadcast(bitmap(learns.select(slot("trusted_id"))))
     pairs = store(
-        texts.where(may_be_among(learns)("id"))
-        .select("id", _squeezed(F.col("body")).alias("squeezed"))
+        texts.select("id", slot("id").alias("slot"), "body")
+        .mapInArrow(_squeezed(among), f"id {texts.schema['id'].dataType.simpleString()}, squeezed binary")
         .join(learns.hint("merge"), F.col("id") == F.col("trusted_id"), "left_semi")
         .select("squeezed")
         .mapInArrow(_counted, "gram long, n long")
@@ -254,20 +239,51 @@ def document_perplexity(
         ),
         fresh_path(spark, "text-scores"),
     )
-    rare = scored.select("row", F.inline("rare")).join(others, "key")
-    more = rare.groupBy("row").agg(F.sum(F.col("times") * F.col("value")).alias("more"))
     log_p = F.col("log_p") + F.coalesce("more", F.lit(0.0))
-    # Both the limits and the result need the perplexities.
-    results = store(
-        scored.drop("rare")
-        .join(more, "row", "left")
-        .select("id", "lang", "n_chars", F.when(F.col("n_words") > 0, F.exp(-log_p / F.col("n_words"))).alias("perplexity")),
-        fresh_path(spark, "text-perplexities"),
+    results = []
+    for portion in range(PORTIONS):
+        some = scored.where(F.pmod(F.xxhash64("row"), F.lit(PORTIONS)) == portion)
+        rare = some.select("row", F.inline("rare")).join(others, "key")
+        more = rare.groupBy("row").agg(F.sum(F.col("times") * F.col("value")).alias("more"))
+        perplexity = F.when(F.col("n_words") > 0, F.exp(-log_p / F.col("n_words"))).alias("perplexity")
+        found = some.drop("rare").join(more, "row", "left").select("id", "lang", "n_chars", perplexity)
+        results.append(store(found, fresh_path(spark, "text-perplexities")))
+    return reduce(DataFrame.union, results)
+
+
+def document_perplexity(
+    docs: DataFrame,
+    trusted: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str = "lang",
+    quantile: float = 0.99,
+    common_values: int = COMMON_VALUES,
+) -> DataFrame:
+    """Perplexity per word of each row of ``docs``, and whether it is acceptable.
+
+    ``trusted`` has one column, the ids of trusted documents.  Four fifths of
+    them are counted.  The others set each language's ``limit``: the
+    ``quantile`` of their perplexities.  Languages without trusted
+    text, and rows without a language, go by the limit over all languages.
+    Returns ``id_col``, ``lang_col``, ``n_chars``, ``perplexity``, ``limit``
+    and ``good``.  A text without words has no perplexity and is not good.
+    """
+    spark = docs.sparkSession
+    folds = (
+        trusted.toDF("trusted_id")
+        .where("trusted_id IS NOT NULL")
+        .distinct()
+        .withColumn("fold", F.pmod(F.xxhash64("trusted_id"), F.lit(5)))
     )
-    held = results.join(folds.where("fold = 0"), F.col("id") == F.col("trusted_id"))
-    bound = F.percentile_approx("perplexity", quantile)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("body"))
+    # Both the limits and the result need the perplexities.
+    with brief_shuffles(spark):
+        results = _perplexities(texts, folds.where("fold > 0").select("trusted_id"), common_values)
+        held = results.join(folds.where("fold = 0"), F.col("id") == F.col("trusted_id"))
+        bound = F.percentile_approx("perplexity", quantile)
+        common_limit = held.agg(bound).first()[0]
     limits = held.where("lang IS NOT NULL").groupBy("lang").agg(bound.alias("own_limit"))
-    common_limit = held.agg(bound).first()[0]
     limit = F.coalesce(F.col("own_limit"), F.lit(common_limit).cast("double"))
     return results.join(limits, "lang", "left").select(
         F.col("id").alias(id_col),

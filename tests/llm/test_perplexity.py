@@ -1,6 +1,8 @@
 import math
 import random
+import time
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,3 +114,22 @@ def test_perplexities_are_worked_out_once(make_docs):
     files = document_perplexity(docs, docs.select("doc_id")).inputFiles()
     assert any("text-perplexities" in f for f in files)
     assert not any("model-values" in f or "text-scores" in f for f in files)
+
+
+def test_no_shuffled_rows_stay_on_disk(spark, make_docs):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffled():
+        return {f for folder in folders for f in Path(folder).glob("*/shuffle_*.data")}
+
+    before = shuffled()
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    was = spark.conf.get(setting)
+    docs = make_docs(*[(i, prose(i)) for i in range(40)])
+    found = document_perplexity(docs, docs.select("doc_id"), common_values=0)
+    until = time.time() + 20
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert spark.conf.get(setting) == was
+    assert found.count() == found.where("perplexity > 1").count() == 40
